@@ -43,9 +43,10 @@ def tenant_forecast(totals: Mapping[int, int]) -> list[float]:
 
 def forecast_week(events: DataFrame, first_day: date) -> DataFrame:
     """Seven rows per capacity with events before ``first_day``: the forecast, the outcome and the week before."""
-    counted = distinct_events(events, "capacity_id").where(is_filled("capacity_id") & F.isnotnull("created"))
+    counted = distinct_events(events).where(is_filled("capacity_id") & F.isnotnull("created"))
     daily = cut_lineage(counted.groupBy("capacity_id", F.date_diff("created", F.lit(first_day)).alias("day")).count())
     is_training = F.col("day") < 0
+    # One number per calendar day is collected, however many events and capacities there are.
     totals = dict(sorted(daily.where(is_training).groupBy("day").sum("count").collect()))
     newest = max(totals, default=0)
     tenant_weight = sum(count * 0.5 ** ((newest - day) / HALF_LIFE_DAYS) for day, count in totals.items())
@@ -81,5 +82,5 @@ def capacity_load_forecast(
         "sum(pow(week_before_events - actual_events, 2)) AS week_before_error",
     ).first()
     log.info("capacity load forecast: %s", evaluation)
-    Store(spark, store_dir).add_note(EVALUATIONS, "evaluation", evaluation.asDict())
+    Store(spark, store_dir).ledger.add_note(EVALUATIONS, "evaluation", evaluation.asDict())
     return forecast

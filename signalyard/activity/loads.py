@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.activity.records import PAGE_EVENT_COLUMNS, event_workspace, paged_events
+from signalyard.activity.records import FEED_WINDOW_HOURS, PAGE_EVENT_COLUMNS, event_workspace, paged_events
 from signalyard.functions.text import first_filled
 from signalyard.functions.times import in_lookback, read_time
-from signalyard.operators.joins import key_set
+from signalyard.operators.joins import flag_matching
 from signalyard.operators.latest import latest_by
 from signalyard.plans.loading import Job, Loader
 from signalyard.settings import DEFAULTS, Settings
@@ -16,9 +16,6 @@ from signalyard.sources.pages import of_feed, records_and_broken_pages
 from signalyard.sources.responses import HTTP_OK
 from signalyard.storage.tables import Table
 
-# The audit feed answers for at most this long a time in one call.
-FEED_WINDOW_HOURS = 24
-
 
 def user_activity(events: DataFrame, lookback_hours: int) -> DataFrame:
     """The polled events, but for those known to have been older than the lookback when they were polled."""
@@ -42,8 +39,7 @@ def audit_page_events(pages: DataFrame, items: DataFrame | None) -> DataFrame:
     events = paged_events(records_and_broken_pages(of_feed(pages, "audit_feed")))
     if items is None:
         return events
-    monitored = key_set(items, "workspace_id").withColumn("is_monitored", F.lit(True))
-    return events.join(monitored, "workspace_id", "left").where("is_monitored OR broken_page")
+    return flag_matching(events, items, "workspace_id", flag="is_monitored").where("is_monitored OR broken_page")
 
 
 def access_events(snapshots: DataFrame, as_of: datetime) -> DataFrame:
@@ -74,6 +70,7 @@ USER_ACTIVITY = Loader(
     ),
     lambda raw, settings: user_activity(raw["audit_events"], settings.lookback_hours),
     follows="audit_events",
+    in_time_order=True,
 )
 
 WIDE_ACTIVITY = Table("wide_activity", f"time_generated timestamp, {PAGE_EVENT_COLUMNS}", required=("activity_id",))
@@ -92,6 +89,7 @@ ACCESS_FALLBACK = Loader(
     WIDE_ACTIVITY,
     lambda raw, settings: access_events(raw["workspace_snapshots"], settings.as_of),
     identity=("activity_id",),
+    in_time_order=True,
     name="fallback",
 )
 

@@ -8,6 +8,9 @@ from signalyard.functions.text import first_filled
 from signalyard.functions.times import read_time
 from signalyard.operators.latest import earliest_by
 
+# The audit feed answers for at most this long a time in one call.
+FEED_WINDOW_HOURS = 24
+
 # The fields of an event on a landed page. Its keys are these names in Pascal case, but for the three below.
 PAGE_FIELDS = {
     "activity_id": "string",
@@ -50,10 +53,9 @@ def event_workspace() -> Column:
     return first_filled("workspace_id", "caller_workspace_id")
 
 
-def distinct_events(events: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each event once, as first polled: its id, its time as ``created`` (null if unreadable) and the ``columns``."""
-    narrow = events.select("event_id", "fetched_at", read_time("creation_time").alias("created"), *columns)
-    return earliest_by(narrow, ["event_id"], ["fetched_at"])
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event once, as it was first polled, with its time as ``created``, which is null if unreadable."""
+    return earliest_by(events.withColumn("created", read_time("creation_time")), ["event_id"], ["fetched_at"])
 
 
 def paged_events(records: DataFrame) -> DataFrame:

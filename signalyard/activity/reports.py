@@ -14,17 +14,12 @@ SKETCH_BITS = 14
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events, failures and users per workspace and kind of activity, each event once."""
-    events = distinct_events(
-        read_raw(spark, data_dir, "audit_events"),
-        event_workspace().alias("workspace_id"),
-        or_empty("activity").alias("activity"),
-        ascii_lower("user_id").alias("user"),
-        "is_success",
-    )
+    polled = read_raw(spark, data_dir, "audit_events").withColumn("workspace_id", event_workspace())
+    events = distinct_events(polled).fillna({"activity": ""})
     return events.groupBy("workspace_id", "activity").agg(
         F.count("*").alias("event_count"),
         F.count_if(~F.col("is_success")).alias("failed_events"),
-        F.count_distinct("user").alias("user_count"),
+        F.count_distinct(ascii_lower("user_id")).alias("user_count"),
         F.max("created").alias("last_activity"),
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signalyard.activity.records import distinct_events
 from signalyard.functions.text import ascii_lower, is_any_of, is_filled
-from signalyard.operators.joins import key_set
+from signalyard.operators.joins import flag_matching
 from signalyard.session import cut_lineage
 from signalyard.sources.raw import RawTables
 
@@ -30,17 +30,16 @@ ADMIN_WEIGHT = 1.5
 
 def user_days(events: DataFrame, grants: DataFrame) -> DataFrame:
     """The signal counts per user and day. A workspace is ungranted if the user never had a role or item in it."""
-    acts = distinct_events(
-        events,
-        ascii_lower("user_id").alias("user_id"),
-        F.nullif(ascii_lower("workspace_id"), F.lit("")).alias("workspace_id"),
-        is_any_of("activity", SENSITIVE_ACTIVITIES).alias("is_sensitive"),
-        "is_success",
-        "client_ip",
-    ).where(is_filled("user_id") & F.isnotnull("created"))
-    granted = key_set(grants, "user_id", "workspace_id").withColumn("is_granted", F.lit(True))
+    normalised = events.withColumns(
+        {
+            "user_id": ascii_lower("user_id"),
+            "workspace_id": F.nullif(ascii_lower("workspace_id"), F.lit("")),
+            "is_sensitive": is_any_of("activity", SENSITIVE_ACTIVITIES),
+        }
+    )
+    acts = distinct_events(normalised).where(is_filled("user_id") & F.isnotnull("created"))
     return (
-        acts.join(granted, ["user_id", "workspace_id"], "left")
+        flag_matching(acts, grants, "user_id", "workspace_id", flag="is_granted")
         .groupBy("user_id", F.to_date("created").alias("activity_date"))
         .agg(
             F.count("*").alias("events"),
@@ -48,7 +47,7 @@ def user_days(events: DataFrame, grants: DataFrame) -> DataFrame:
             F.count_if(~F.col("is_success")).alias("failed_events"),
             F.count_if("is_sensitive").alias("sensitive_events"),
             F.count_distinct("client_ip").alias("client_addresses"),
-            F.count_distinct(F.when(F.isnull("is_granted"), F.col("workspace_id"))).alias("ungranted_workspaces"),
+            F.count_distinct(F.when(~F.col("is_granted"), F.col("workspace_id"))).alias("ungranted_workspaces"),
         )
     )
 
@@ -78,8 +77,8 @@ def suspicious_user_scores(spark: SparkSession, data_dir: str, threshold: float
         f"usual_{signal}": (F.zeroifnull(F.sum(signal).over(earlier)) + PRIOR_DAYS * mean) / history
         for signal, mean in zip(SIGNALS, tenant_means)
     }
-    admins = key_set(grants.where(is_any_of("role_name", ["admin"])), "user_id").withColumn("is_admin", F.lit(True))
-    compared = days.withColumns(habits).join(admins, "user_id", "left").fillna({"is_admin": False})
+    admins = grants.where(is_any_of("role_name", ["admin"]))
+    compared = flag_matching(days.withColumns(habits), admins, "user_id", flag="is_admin")
 
     surprises = {signal: _surprise(signal) for signal in SIGNALS}
     score = reduce(add, surprises.values()) * F.when(F.col("is_admin"), ADMIN_WEIGHT).otherwise(1.0)

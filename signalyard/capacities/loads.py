@@ -26,6 +26,7 @@ CAPACITY_WORKLOADS = Loader(
     ),
     _configured_workloads,
     follows="capacity_polls",
+    in_time_order=True,
     scope="capacity_id",
 )
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.capacities.records import workload_states
 from signalyard.functions.times import DAY, WEEK
 from signalyard.inventory.records import ORCHESTRATION
+from signalyard.operators.joins import look_up
 from signalyard.operators.latest import latest_by
 from signalyard.operators.ordered import OrderedRows
 from signalyard.runs.reports import runs_of_last_day
@@ -15,7 +16,8 @@ from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import RawTables, read_raw
 
 WORKLOAD = ["capacity_id", "workload_name"]
-OBSERVATION_ORDER = ["time_generated", "poll_id", "place"]
+POLL_ORDER = ["time_generated", "poll_id"]
+OBSERVATION_ORDER = [*POLL_ORDER, "place"]
 
 
 def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def capacity_enabled_workloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def capacity_high_memory(spark: SparkSession, data_dir: str, above_percent: int = 50) -> DataFrame:
     """List the workloads that have ever reserved most of a capacity's memory, and when they last did."""
     high = _observations(spark, data_dir).where(F.col("max_memory_percentage") > above_percent)
-    last = latest_by(high.drop("workload_state"), WORKLOAD, OBSERVATION_ORDER)
+    last = latest_by(high, WORKLOAD, OBSERVATION_ORDER)
     return last.select(*WORKLOAD, "max_memory_percentage", F.col("time_generated").alias("last_seen"))
 
 
@@ -52,13 +54,10 @@ def capacity_state_changes(spark: SparkSession, data_dir: str, as_of: datetime =
     Of the time before that week, only each workload's last observation matters, so only that one is shuffled.
     """
     in_week = F.col("time_generated") > as_of - WEEK
-    seen = _observations(spark, data_dir).drop("max_memory_percentage")
-    needed = latest_by(
-        seen.withColumn("poll_in_week", F.when(in_week, F.col("poll_id"))),
-        [*WORKLOAD, "poll_in_week"],
-        OBSERVATION_ORDER,
-    )
-    history = OrderedRows.of(needed, WORKLOAD, OBSERVATION_ORDER).with_previous("previous", "workload_state").rows
+    seen = _observations(spark, data_dir).withColumn("poll_in_week", F.when(in_week, F.col("poll_id")))
+    needed = latest_by(seen, [*WORKLOAD, "poll_in_week"], OBSERVATION_ORDER)
+    states = needed.select(*WORKLOAD, *POLL_ORDER, "workload_state")
+    history = OrderedRows.of(states, WORKLOAD, POLL_ORDER).with_previous("previous", "workload_state").rows
     changes = history.where(in_week).where("previous IS NOT NULL AND NOT previous.workload_state <=> workload_state")
     return changes.selectExpr(
         "poll_id",
@@ -78,8 +77,7 @@ def capacity_run_correlation(spark: SparkSession, data_dir: str, as_of: datetime
     hourly = runs.groupBy(hour_start).agg(F.count("*").alias("run_count"))
     enabled = _observations(spark, data_dir).where("workload_state = 'Enabled'")
     recent = enabled.where(F.col("time_generated") > as_of - DAY).select("*", hour_start)
-    # The run counts have one row per hour, however many runs there are.
-    return recent.join(F.broadcast(hourly), "hour_start").select(
+    return look_up(recent, hourly, "hour_start", how="inner").select(
         "time_generated", "hour_start", *WORKLOAD, "max_memory_percentage", "run_count"
     )
 

@@ -1,11 +1,12 @@
 """The jobs' results restated in plain DuckDB SQL, as an independent check on the Spark code.
 
 Each package keeps these statements in its ``sql`` folder, one file per job. They read the raw tables as views of
-the same names. ``{{name}}`` or ``{{name: a | b}}`` stands for the fragment ``sources/sql_fragments/name.sql``, with
-``$1``, ``$2`` and so on replaced by the arguments.
+the same names. ``{{name}}`` or ``{{name: a | b}}`` stands for another job's statement, or for a shared part in
+``sources/sql_fragments`` with ``$1``, ``$2`` and so on replaced by the arguments.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _PACKAGE = Path(__file__).parent
@@ -14,7 +15,7 @@ _INNERMOST_FRAGMENT = re.compile(r"\{\{(\w+)(?::((?:(?!\{\{).)*?))?\}\}", re.DOT
 
 def crosscheck_sql() -> dict[str, str]:
     """One self-contained statement per job name."""
-    return {path.stem: expand(path.read_text()) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
+    return {path.stem: expand(_read(path.stem)) for path in sorted(_PACKAGE.glob("*/sql/*.sql"))}
 
 
 def expand(sql: str) -> str:
@@ -26,6 +27,10 @@ def expand(sql: str) -> str:
 
 def _fragment(call: re.Match) -> str:
     name, arguments = call[1], (call[2] or "").split(" | ")
-    lines = (_PACKAGE / "sources" / "sql_fragments" / f"{name}.sql").read_text().splitlines()
-    body = "\n".join(line for line in lines if not line.startswith("--"))
-    return "(" + re.sub(r"\$(\d)", lambda number: arguments[int(number[1]) - 1].strip(), body) + ")"
+    return "(" + re.sub(r"\$(\d)", lambda number: arguments[int(number[1]) - 1].strip(), _read(name)) + ")"
+
+
+@cache
+def _read(name: str) -> str:
+    (path,) = _PACKAGE.glob(f"*/sql*/{name}.sql")
+    return "\n".join(line for line in path.read_text().splitlines() if not line.startswith("--"))

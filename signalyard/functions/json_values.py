@@ -14,9 +14,8 @@ from signalyard.functions.times import read_time
 
 _END_MARK = "signalyard: end of text"
 
-# What ``schema_of_variant`` calls the JSON values that each Spark type may be read from.
+# What ``schema_of_variant`` calls the JSON values that each Spark type, other than string, may be read from.
 _JSON_TYPE_TEST = {
-    "string": "= 'STRING'",
     "boolean": "= 'BOOLEAN'",
     "int": "= 'BIGINT'",
     "bigint": "= 'BIGINT'",
@@ -32,7 +31,8 @@ def with_parsed(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     parse, which would repeat it for each of them.
     """
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    whole = F.expr(f"IF(try_variant_get(_marked, '$[1]', 'string') = '{_END_MARK}', variant_get(_marked, '$[0]'), NULL)")
+    is_whole = F.try_variant_get("_marked", "$[1]", "string") == _END_MARK
+    whole = F.when(is_whole, F.variant_get("_marked", "$[0]", "variant"))
     return rows.withColumn("_marked", F.explode(F.array(marked))).withColumn(name, whole).drop("_marked")
 
 
@@ -45,6 +45,9 @@ def _member(column: str, path: str) -> str:
 
 
 def _typed(column: str, path: str, data_type: str) -> str:
+    if data_type == "string":
+        # Every JSON value can be cast to a string, but only a string can be cast to binary.
+        return f"string(try_variant_get({column}, {_path(path)}, 'binary'))"
     fits = f"schema_of_variant({_member(column, path)}) {_JSON_TYPE_TEST[data_type]}"
     return f"IF({fits}, try_variant_get({column}, {_path(path)}, '{data_type}'), NULL)"
 

@@ -3,6 +3,8 @@
 import re
 import string
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,11 +12,20 @@ from pyspark.sql import functions as F
 GUID = r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 
 # The code points that have Unicode's White_Space property.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B))
-    + (0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E),
+    0x20,
+    0x85,
+    0xA0,
+    0x1680,
+    *range(0x2000, 0x200B),
+    0x2028,
+    0x2029,
+    0x202F,
+    0x205F,
+    0x3000,
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 ELLIPSIS = "..."
 
@@ -41,16 +52,13 @@ def matches(text: Column | str, pattern: str) -> Column:
 
 def is_any_of(text: Column | str, words: Iterable[str]) -> Column:
     """Whether the text is one of the words, whatever its case."""
-    return matches(text, _any_word(words))
+    return matches(text, "(?i)" + "|".join(map(re.escape, words)))
 
 
 def mentions(text: Column | str, words: Iterable[str]) -> Column:
     """Whether the text contains one of the words, whatever its case."""
-    return F.rlike(text, F.lit(_any_word(words)))
-
-
-def _any_word(words: Iterable[str]) -> str:
-    return "(?i)" + "|".join(map(re.escape, words))
+    # On long texts, one search per word is faster than one for any of them.
+    return reduce(or_, (F.rlike(text, F.lit(f"(?i){re.escape(word)}")) for word in words))
 
 
 def ascii_lower(text: Column | str) -> Column:

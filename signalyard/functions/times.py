@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A full date, then optionally a time with seconds, a fraction and a zone.
-ISO_TIME = r"\A *\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)? *\z"
+ISO_TIME = r"\A *(?!0000)\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)? *\z"
 
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)

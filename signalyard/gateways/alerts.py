@@ -1,116 +1,126 @@
-"""Alerts on the health of the gateways."""
+"""Threshold alerts on the health of the gateways. Each rule serves a batch over the history and a stream alike."""
 
-from datetime import datetime, timedelta
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import HOUR, interval
 from signalyard.gateways.records import CPU_COUNTER, MEMORY_COUNTER, counters, executions, service_events
-from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import read_raw
 
-# The alert's name, its counter, the minutes for which it must stay high, and the percentage that is high.
-PRESSURE_RULES = (("cpu", CPU_COUNTER, 10, 80), ("memory", MEMORY_COUNTER, 5, 90))
-FAILURE_RATE_LIMIT = 10
-SILENCE_LIMIT = HOUR
+WINDOW = ("window_start", "window_end")
 
 
-def _check_window() -> Column:
-    """Queries are judged every 5 minutes, over the last 15."""
-    return F.window("time_generated", "15 minutes", "5 minutes")
+@dataclass(frozen=True)
+class AlertRule:
+    """Group some readings, measure each group, and raise an alert for those that meet a condition.
 
-
-def query_outcomes(lines: DataFrame) -> DataFrame:
-    """The queries of each window, over all gateways, and the percentage that failed. ``lines`` may be a stream."""
-    windows = executions(lines).groupBy(_check_window())
-    counts = windows.agg(F.count("*").alias("total_queries"), F.count_if(~F.col("success")).alias("failed_queries"))
-    return counts.selectExpr(
-        "window.start AS window_start",
-        "window.end AS window_end",
-        "total_queries",
-        "failed_queries",
-        "100 * failed_queries / total_queries AS failure_rate",
-        f"100 * failed_queries > {FAILURE_RATE_LIMIT} * total_queries AS is_alert",
-    )
-
-
-def failing_windows(outcomes: DataFrame) -> DataFrame:
-    """The ``query_outcomes`` in which too many queries failed."""
-    return outcomes.where("is_alert").drop("is_alert")
-
-
-def signs_of_life(lines: DataFrame) -> DataFrame:
-    """When each machine first and last reported in each period. ``lines`` may be a stream.
-
-    The periods are as long as the silence that raises an alert, so no such silence fits inside one, and these two
-    times are all that matter of however many lines a machine sends.
+    Attributes:
+        name: Names the rule's stream and table.
+        readings: Turns gateway lines into rows with the ``keys`` and all that the ``measures`` need.
+        keys: What one alert is about.
+        measures: SQL aggregates, by column.
+        condition: SQL over the keys and measures. For another threshold, ``dataclasses.replace`` it.
+        time_key: The key that places an alert in time.
     """
-    period = F.window("time_generated", f"{SILENCE_LIMIT // timedelta(seconds=1)} seconds")
-    return (
-        executions(lines)
-        .groupBy("computer", period)
-        .agg(F.min("time_generated").alias("first_seen"), F.max("time_generated").alias("last_seen"))
-        .selectExpr("computer", "window.start AS period_start", "first_seen", "last_seen")
+
+    name: str
+    readings: Callable[[DataFrame], DataFrame]
+    keys: tuple[str, ...]
+    measures: Mapping[str, str]
+    condition: str = "true"
+    time_key: str = "window_end"
+
+    def check(self, readings: DataFrame) -> DataFrame:
+        """Every group with its measures and ``is_alert``."""
+        measures = (F.expr(aggregate).alias(name) for name, aggregate in self.measures.items())
+        return readings.groupBy(*self.keys).agg(*measures).withColumn("is_alert", F.expr(self.condition))
+
+    def alerts(self, lines: DataFrame) -> DataFrame:
+        """The alerts that the gateway lines raise."""
+        return raised(self.check(self.readings(lines)))
+
+
+def raised(checks: DataFrame) -> DataFrame:
+    """The checks that are alerts."""
+    return checks.where("is_alert").drop("is_alert")
+
+
+def _executions_by_window(lines: DataFrame) -> DataFrame:
+    """Queries are judged every 5 minutes over the last 15, so each lies in three windows."""
+    windowed = executions(lines).withColumn("window", F.window("time_generated", "15 minutes", "5 minutes"))
+    return windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
+
+
+def _counters_by_window(lines: DataFrame) -> DataFrame:
+    """CPU use is judged over 10 minutes at a time and memory use over 5."""
+    readings = counters(lines).where(F.col("counter_name").isin(CPU_COUNTER, MEMORY_COUNTER))
+    is_cpu, start = F.col("counter_name") == CPU_COUNTER, F.unix_seconds("start_time")
+    seconds = F.when(is_cpu, 600).otherwise(300)
+    window_start = start - F.pmod(start, seconds)
+    return readings.where(F.isnotnull("start_time")).withColumns(
+        {
+            "alert_name": F.when(is_cpu, "cpu").otherwise("memory"),
+            "window_start": F.timestamp_seconds(window_start),
+            "window_end": F.timestamp_seconds(window_start + seconds),
+        }
     )
 
 
-def silences(signs: DataFrame, now: Column) -> DataFrame:
-    """The long gaps between ``signs_of_life``; ``resumed_at`` is null for one that still lasts at ``now``."""
-    gaps = signs.select(
-        "computer",
-        "last_seen",
-        (F.col("last_seen") + interval(SILENCE_LIMIT)).alias("alert_at"),
-        F.lead("first_seen").over(Window.partitionBy("computer").orderBy("period_start")).alias("resumed_at"),
-    )
-    return gaps.where(F.coalesce("resumed_at", now) > F.col("alert_at"))
+def _service_errors(lines: DataFrame) -> DataFrame:
+    return service_events(lines).where("event_level IN (1, 2)").fillna({"event_message": ""})
+
+
+FAILURE_RATE = AlertRule(
+    name="gateway_failure_rate",
+    readings=_executions_by_window,
+    keys=WINDOW,
+    measures={
+        "total_queries": "count(*)",
+        "failed_queries": "count_if(NOT success)",
+        "failure_rate": "100 * count_if(NOT success) / count(*)",
+    },
+    condition="failure_rate > 10",
+)
+SLOW_QUERIES = AlertRule(
+    name="gateway_slow_queries",
+    readings=_executions_by_window,
+    keys=("gateway_id", *WINDOW),
+    measures={"timed_queries": "count(execution_ms)", "avg_duration_ms": "avg(execution_ms)"},
+    condition="avg_duration_ms > 30000",
+)
+RESOURCE_PRESSURE = AlertRule(
+    name="gateway_resource_pressure",
+    readings=_counters_by_window,
+    keys=("gateway_id", "alert_name", *WINDOW),
+    measures={"readings": "count(avg_value)", "lowest_value": "min(avg_value)"},
+    condition="lowest_value > IF(alert_name = 'cpu', 80, 90)",
+)
+SERVICE_ERRORS = AlertRule(
+    name="gateway_service_errors",
+    readings=_service_errors,
+    keys=("computer", "time_generated", "severity", "event_message"),
+    measures={"occurrences": "count(*)"},
+    time_key="time_generated",
+)
 
 
 def alert_gateway_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find, in one batch over the history, every 15 minutes in which over a tenth of the gateway queries failed."""
-    return failing_windows(query_outcomes(read_raw(spark, data_dir, "gateway_lines")))
+    """Find every 15 minutes in which over a tenth of the queries of all gateways together failed."""
+    return FAILURE_RATE.alerts(read_raw(spark, data_dir, "gateway_lines"))
 
 
-def alert_gateway_silence(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Find, in one batch over the history, every time that a gateway machine reported no query for over an hour."""
-    return silences(signs_of_life(read_raw(spark, data_dir, "gateway_lines")), F.lit(as_of))
+def alert_gateway_slow_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find every 15 minutes in which a gateway's queries took over 30 seconds on average."""
+    return SLOW_QUERIES.alerts(read_raw(spark, data_dir, "gateway_lines"))
 
 
-def alert_gateway_slow_queries(spark: SparkSession, data_dir: str, above_ms: int = 30_000) -> DataFrame:
-    """Find every 15 minutes in which a gateway's queries took too long on average."""
-    timed = executions(read_raw(spark, data_dir, "gateway_lines")).select("gateway_id", "time_generated", "execution_ms")
-    windows = timed.groupBy("gateway_id", _check_window()).agg(
-        F.count("execution_ms").alias("timed_queries"), F.avg("execution_ms").alias("avg_duration_ms")
-    )
-    return windows.where(F.col("avg_duration_ms") > above_ms).selectExpr(
-        "gateway_id", "window.start AS window_start", "window.end AS window_end", "timed_queries", "avg_duration_ms"
-    )
+def alert_gateway_resource_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert when a gateway's CPU stays above 80 percent for 10 minutes, or its memory above 90 percent for 5."""
+    return RESOURCE_PRESSURE.alerts(read_raw(spark, data_dir, "gateway_lines"))
 
 
 def alert_gateway_service_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on the critical and error entries of the gateway service, once for each distinct entry."""
-    errors = service_events(read_raw(spark, data_dir, "gateway_lines")).where("event_level IN (1, 2)")
-    entries = errors.fillna({"event_message": ""}).groupBy("computer", "time_generated", "severity", "event_message")
-    return entries.agg(F.count("*").alias("occurrences"))
-
-
-def alert_gateway_resource_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alert when a gateway's CPU or memory use stays high for a whole window; one lower reading clears it."""
-    rules = ", ".join(
-        f"'{counter}', named_struct('name', '{name}', 'seconds', {minutes * 60}, 'high', {percent})"
-        for name, counter, minutes, percent in PRESSURE_RULES
-    )
-    readings = counters(read_raw(spark, data_dir, "gateway_lines")).withColumn("rule", F.expr(f"map({rules})[counter_name]"))
-    windows = (
-        readings.where(F.isnotnull("rule"))
-        .groupBy("gateway_id", "rule", F.expr("floor(unix_seconds(start_time) / rule.seconds) AS number"))
-        .agg(F.count("avg_value").alias("readings"), F.min("avg_value").alias("lowest_value"))
-    )
-    return windows.where("number IS NOT NULL AND lowest_value > rule.high").selectExpr(
-        "gateway_id",
-        "rule.name AS alert_name",
-        "timestamp_seconds(number * rule.seconds) AS window_start",
-        "timestamp_seconds((number + 1) * rule.seconds) AS window_end",
-        "readings",
-        "lowest_value",
-    )
+    return SERVICE_ERRORS.alerts(read_raw(spark, data_dir, "gateway_lines"))

@@ -19,6 +19,7 @@ GATEWAY_EXECUTIONS = Loader(
     ),
     lambda raw, settings: executions(raw[GATEWAY_REPORTS]),
     follows=GATEWAY_REPORTS,
+    in_time_order=True,
 )
 
 GATEWAY_QUERY_STARTS = Loader(
@@ -28,6 +29,7 @@ GATEWAY_QUERY_STARTS = Loader(
     ),
     lambda raw, settings: query_starts(raw[GATEWAY_REPORTS]),
     follows=GATEWAY_REPORTS,
+    in_time_order=True,
 )
 
 GATEWAY_COUNTERS = Loader(
@@ -38,6 +40,7 @@ GATEWAY_COUNTERS = Loader(
     ),
     lambda raw, settings: counters(raw[GATEWAY_REPORTS]),
     follows=GATEWAY_REPORTS,
+    in_time_order=True,
 )
 
 GATEWAY_EVENTS = Loader(
@@ -48,6 +51,7 @@ GATEWAY_EVENTS = Loader(
     ),
     lambda raw, settings: service_events(raw["gateway_lines"]),
     follows="gateway_lines",
+    in_time_order=True,
 )
 
 

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from signalyard.functions.text import decode_base64, read_decimal, read_flag, read_int
 from signalyard.functions.times import read_time
 
+EXECUTION_REPORT = "QueryExecutionReport"
+START_REPORT = "QueryStartReport"
+COUNTER_REPORT = "SystemCounterAggregationReport"
+
 CPU_COUNTER = "SystemCPUPercent"
 MEMORY_COUNTER = "SystemMEMUsedPercent"
 # The names of the event log levels.
@@ -40,9 +44,13 @@ COUNTER_FIELDS: Fields = {
 }
 
 
+def of_report(lines: DataFrame, report: str) -> DataFrame:
+    """The lines of the files ``<report>*.csv``."""
+    return lines.where(F.col("file_name").startswith(report) & F.col("file_name").endswith(".csv"))
+
+
 def _report(lines: DataFrame, report: str, log_type: str, fields: Fields) -> DataFrame:
-    name = F.col("file_name")
-    split = lines.where(name.startswith(report) & name.endswith(".csv")).withColumn("fields", F.split("raw_data", ","))
+    split = of_report(lines, report).withColumn("fields", F.split("raw_data", ","))
     texts = split.selectExpr(
         "fetched_at AS time_generated",
         "computer",
@@ -54,18 +62,18 @@ def _report(lines: DataFrame, report: str, log_type: str, fields: Fields) -> Dat
 
 def executions(lines: DataFrame) -> DataFrame:
     """The lines of the query execution reports: one per query that ended."""
-    return _report(lines, "QueryExecutionReport", "query_execution", EXECUTION_FIELDS)
+    return _report(lines, EXECUTION_REPORT, "query_execution", EXECUTION_FIELDS)
 
 
 def query_starts(lines: DataFrame) -> DataFrame:
     """The lines of the query start reports, with the query's text decoded."""
-    starts = _report(lines, "QueryStartReport", "query_start", START_FIELDS)
+    starts = _report(lines, START_REPORT, "query_start", START_FIELDS)
     return starts.withColumn("query_text", decode_base64("query_text_base64"))
 
 
 def counters(lines: DataFrame) -> DataFrame:
     """The lines of the system counter reports: one per counter and interval."""
-    return _report(lines, "SystemCounterAggregationReport", "system_counters", COUNTER_FIELDS)
+    return _report(lines, COUNTER_REPORT, "system_counters", COUNTER_FIELDS)
 
 
 def service_events(lines: DataFrame) -> DataFrame:

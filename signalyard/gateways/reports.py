@@ -3,7 +3,7 @@
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import DAY, HOUR, duration_ms
@@ -41,12 +41,11 @@ def gateway_top_errors(
 ) -> DataFrame:
     """Rank the last day's most frequent query errors by message and data source."""
     failures = executions(_lines_from(spark, data_dir, as_of - DAY)).where("NOT success")
-    errors = failures.groupBy("error_message", "data_source").agg((-F.count("*")).alias("minus_count"))
-    order = ["minus_count", "error_message", "data_source"]
-    top = errors.orderBy(*order).limit(limit).agg(F.sort_array(F.collect_list(F.struct(*order))).alias("top"))
-    return top.select(F.posexplode("top").alias("place", "error")).selectExpr(
-        "place + 1 AS error_rank", "error.error_message", "error.data_source", "-error.minus_count AS error_count"
-    )
+    errors = failures.groupBy("error_message", "data_source").agg(F.count("*").alias("error_count"))
+    order = [F.desc("error_count"), "error_message", "data_source"]
+    # Each task keeps its own top few, and the window sees only the final ones.
+    top = errors.orderBy(*order).limit(limit)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("error_rank"), "*")
 
 
 def gateway_query_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +71,7 @@ def gateway_collection_check(spark: SparkSession, data_dir: str, as_of: datetime
     """Count the last hour's records of each machine by log type and event severity, to verify that all arrive."""
     lines = _lines_from(spark, data_dir, as_of - HOUR)
     reports = [read(lines).withColumn("severity", F.lit("")) for read in (executions, query_starts, counters)]
-    kinds = [rows.select("computer", "log_type", "severity", "time_generated") for rows in (*reports, service_events(lines))]
-    return reduce(DataFrame.union, kinds).groupBy("computer", "log_type", "severity").agg(
-        F.count("*").alias("records"), F.max("time_generated").alias("last_seen")
-    )
+    kind = ["computer", "log_type", "severity"]
+    parts = (rows.select(*kind, "time_generated") for rows in (*reports, service_events(lines)))
+    records = reduce(DataFrame.union, parts)
+    return records.groupBy(*kind).agg(F.count("*").alias("records"), F.max("time_generated").alias("last_seen"))

@@ -91,7 +91,8 @@ def _item_loader(name: str, item_types: tuple[str, ...], retention_days: int) ->
     return Loader(
         Table(name, ddl, retention_days=retention_days),
         lambda raw, settings: listed_items(raw["workspace_items"], *item_types),
-        identity=("item_id", "time_generated"),
+        identity=("item_id",),
+        in_time_order=True,
     )
 
 
@@ -107,8 +108,9 @@ LAKEHOUSES = Loader(
         description string, item_type string""",
     ),
     lambda raw, settings: lakehouses(raw["workspace_items"], raw["detail_responses"]),
-    identity=("lakehouse_id", "time_generated"),
+    identity=("lakehouse_id",),
     count_flags=("no_details",),
+    in_time_order=True,
 )
 
 MIRRORED_DATABASES = Loader(
@@ -119,8 +121,9 @@ MIRRORED_DATABASES = Loader(
         retention_days=60,
     ),
     lambda raw, settings: mirrored_databases(raw["workspace_items"], raw["detail_responses"]),
-    identity=("mirrored_db_id", "time_generated"),
+    identity=("mirrored_db_id",),
     count_flags=("no_details",),
+    in_time_order=True,
 )
 
 SEMANTIC_MODELS = Loader(
@@ -134,7 +137,8 @@ SEMANTIC_MODELS = Loader(
     lambda raw, settings: semantic_models(
         raw["workspace_items"], raw["job_runs"], settings.as_of, settings.lookback_hours
     ),
-    identity=("dataset_id", "time_generated"),
+    identity=("dataset_id",),
+    in_time_order=True,
 )
 
 

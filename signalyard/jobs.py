@@ -17,7 +17,6 @@ from signalyard.gateways.alerts import (
     alert_gateway_failure_rate,
     alert_gateway_resource_pressure,
     alert_gateway_service_errors,
-    alert_gateway_silence,
     alert_gateway_slow_queries,
 )
 from signalyard.gateways.loads import (
@@ -33,6 +32,7 @@ from signalyard.gateways.reports import (
     gateway_source_performance,
     gateway_top_errors,
 )
+from signalyard.gateways.silence import alert_gateway_silence
 from signalyard.inventory.loads import (
     ingest_lakehouse_inventory,
     ingest_mirror_status,
@@ -53,7 +53,7 @@ from signalyard.plans.cycles import (
 )
 from signalyard.plans.drilldown import cycle_spark_drilldown
 from signalyard.plans.strategy import collection_recommendations, detect_workspace_monitoring, strategy_comparison
-from signalyard.quality.audits import audit_guid_ids, audit_timestamps
+from signalyard.quality.audits import audit_arrivals, audit_guid_ids, audit_timestamps
 from signalyard.quality.custom_records import sink_safe_fields, validate_required_keys
 from signalyard.quality.flatten import flatten_landed_pages
 from signalyard.runs.failure_model import run_failure_model
@@ -71,7 +71,7 @@ from signalyard.sessions.history import ingest_history_metrics
 from signalyard.sessions.loads import ingest_item_applications, ingest_livy_sessions, ingest_spark_applications
 from signalyard.sessions.logs import ingest_session_logs
 from signalyard.sessions.profiles import usage_profile_clusters
-from signalyard.sessions.reports import failed_sessions, session_state_counts
+from signalyard.sessions.reports import failed_sessions, recent_sessions, session_state_counts
 from signalyard.sessions.resources import (
     executor_capacity_waste,
     ingest_active_session_usage,
@@ -81,8 +81,15 @@ from signalyard.sessions.resources import (
 )
 from signalyard.sessions.templates import log_message_templates
 from signalyard.streaming.activity import stream_hourly_activity, stream_notebook_outbound
-from signalyard.streaming.gateways import stream_gateway_failure_rate, stream_gateway_silence
+from signalyard.streaming.gateways import (
+    stream_gateway_failure_rate,
+    stream_gateway_resource_pressure,
+    stream_gateway_service_errors,
+    stream_gateway_silence,
+    stream_gateway_slow_queries,
+)
 from signalyard.streaming.runs import stream_dedup_runs, stream_landed_runs
+from signalyard.streaming.workspaces import stream_workspace_exposure
 from signalyard.uploads.batches import batch_by_bytes, batch_by_count, upload_summary
 from signalyard.uploads.payloads import export_json_payloads
 from signalyard.workspaces.alerts import (
@@ -114,6 +121,7 @@ __all__ = [
     "apply_retention",
     "approx_active_users",
     "approx_run_duration_percentiles",
+    "audit_arrivals",
     "audit_guid_ids",
     "audit_timestamps",
     "batch_by_bytes",
@@ -179,6 +187,7 @@ __all__ = [
     "lineage_failure_exposure",
     "log_message_templates",
     "recent_runs",
+    "recent_sessions",
     "resource_bottlenecks",
     "run_failure_model",
     "session_resource_summary",
@@ -188,10 +197,14 @@ __all__ = [
     "strategy_comparison",
     "stream_dedup_runs",
     "stream_gateway_failure_rate",
+    "stream_gateway_resource_pressure",
+    "stream_gateway_service_errors",
     "stream_gateway_silence",
+    "stream_gateway_slow_queries",
     "stream_hourly_activity",
     "stream_landed_runs",
     "stream_notebook_outbound",
+    "stream_workspace_exposure",
     "suspicious_user_scores",
     "upload_summary",
     "upsert_run_state",

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from signalyard.lineage.links import lineage_links
 from signalyard.operators import graph
+from signalyard.operators.joins import look_up
 from signalyard.operators.latest import latest_by
 from signalyard.runs.records import decided_runs
-from signalyard.session import cut_lineage
+from signalyard.session import as_work_table
 from signalyard.sources.raw import read_raw
 from signalyard.storage.store import Store
 from signalyard.storage.tables import Table
@@ -21,22 +22,21 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_components(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group the linked items into data products, each named by its smallest item id, and save the links."""
-    store = Store(spark, store_dir)
-    store.revise(LINEAGE_LINKS, _links(spark, data_dir))
-    links = store.read(LINEAGE_LINKS)
-    members = cut_lineage(graph.components(links))
-    # The key is taken from an aggregate so that the join gets a shuffle of its own, where a giant group is split.
-    groups = members.groupBy(F.col("component").alias("group")).agg(
-        F.min("component").alias("component"), F.min("node").alias("component_id"), F.count("*").alias("component_size")
-    )
-    return members.join(graph.degrees(links), "node").join(groups, "component").selectExpr(
-        "node AS item_id", "component_id", "component_size", "links_in AS upstream_links", "links_out AS downstream_links"
+    links = Store(spark, store_dir).replace(LINEAGE_LINKS, _links(spark, data_dir))
+    members = as_work_table(graph.components(links))
+    products = members.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("size"))
+    return look_up(members.join(graph.degrees(links), "node"), products, "component").selectExpr(
+        "node AS item_id",
+        "component_id",
+        "size AS component_size",
+        "links_in AS upstream_links",
+        "links_out AS downstream_links",
     )
 
 
 def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every linked item how many others a change to it would reach, and how far away they are."""
-    return graph.reach(cut_lineage(_links(spark, data_dir))).selectExpr(
+    return graph.reach(as_work_table(_links(spark, data_dir))).selectExpr(
         "node AS item_id", "links_out AS direct_dependents", "reached AS all_dependents", "max_hops", "on_cycle"
     )
 
@@ -45,5 +45,5 @@ def lineage_failure_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the items whose data may be stale, each with the nearest item at or above it whose last run failed."""
     runs = decided_runs(read_raw(spark, data_dir, "job_runs")).select("item_id", "start_time", "run_id", "did_fail")
     failing = latest_by(runs, ["item_id"], ["start_time", "run_id"]).where("did_fail").selectExpr("item_id AS node")
-    exposed = graph.nearest_origin(cut_lineage(_links(spark, data_dir)), failing)
+    exposed = graph.nearest_origin(as_work_table(_links(spark, data_dir)), failing)
     return exposed.toDF("item_id", "failed_item_id", "hops")

@@ -38,8 +38,9 @@ ITEM_LINEAGE = Loader(
         retention_days=90,
     ),
     lambda raw, settings: item_lineage(raw["workspace_items"], raw["detail_responses"]),
-    identity=("item_id", "time_generated"),
+    identity=("item_id",),
     count_flags=("no_details",),
+    in_time_order=True,
 )
 
 

@@ -1,7 +1,7 @@
 """Components, nearest origins and reach in a directed graph, as repeated joins.
 
 A graph is a DataFrame of distinct ``source``, ``target`` links without self links. It is read many times, so it
-should come from a table or a checkpoint. Every loop runs until nothing changes and checkpoints each pass.
+should come from a table. Every loop runs until nothing changes and writes each pass to the shared folder.
 """
 
 import itertools
@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signalyard.session import cut_lineage
+from signalyard.session import as_work_table
 
 HOPS_PER_PASS = 4
 
@@ -33,9 +33,9 @@ def components(links: DataFrame) -> DataFrame:
     for seed in itertools.count():
         neighbours = links.selectExpr("explode(array(source, target)) AS node", "source", "target")
         lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in links.columns))
-        merged = cut_lineage(neighbours.groupBy("node").agg(F.min(lowest)["id"].alias("component")))
+        merged = as_work_table(neighbours.groupBy("node").agg(F.min(lowest)["id"].alias("component")))
         merges.append(merged)
-        links = cut_lineage(
+        links = as_work_table(
             links.join(merged.toDF("source", "one"), "source")
             .join(merged.toDF("target", "other"), "target")
             .where("one != other")
@@ -57,14 +57,14 @@ def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     Of equally near origins the smallest counts. One breadth-first search serves all origins together, so a node
     has one row however many of them lead to it.
     """
-    found = frontier = cut_lineage(origins.selectExpr("node", "node AS origin", "0 AS hops"))
+    found = frontier = as_work_table(origins.selectExpr("node", "node AS origin", "0 AS hops"))
     for depth in itertools.count(HOPS_PER_PASS, HOPS_PER_PASS):
         levels = []
         for _ in range(HOPS_PER_PASS):
             onward = frontier.join(links.withColumnRenamed("source", "node"), "node")
             frontier = _nearest(onward.selectExpr("target AS node", "origin", "hops + 1 AS hops"))
             levels.append(frontier)
-        new = cut_lineage(_nearest(reduce(DataFrame.union, levels)).join(found.select("node"), "node", "left_anti"))
+        new = as_work_table(_nearest(reduce(DataFrame.union, levels)).join(found.select("node"), "node", "left_anti"))
         found, frontier = found.union(new), new.where(F.col("hops") == depth)
         if frontier.isEmpty():
             return found
@@ -82,7 +82,7 @@ def reach(links: DataFrame, hub_links: int = 256) -> DataFrame:
     So paths are listed only up to the first hub. What lies behind hubs is worked out once for all nodes that meet
     the same hubs at the same distances, and handed to them as counts per distance.
     """
-    nodes = cut_lineage(degrees(links))
+    nodes = as_work_table(degrees(links))
     hubs = nodes.where(f"links_in > 0 AND links_out > 0 AND links_in + links_out > {hub_links}").select("node")
     if hubs.isEmpty():
         paths = _shortest_paths(links, stops=None)
@@ -115,7 +115,7 @@ def _shortest_paths(links: DataFrame, stops: DataFrame | None) -> DataFrame:
     for doubling in itertools.count(1):
         if stops is not None:
             longest = longest.join(stops.toDF("target"), "target", "left_anti")
-        paths = cut_lineage(_shortest(paths.unionByName(_chained(longest, paths))))
+        paths = as_work_table(_shortest(paths.unionByName(_chained(longest, paths))))
         longest = paths.where(F.col("hops") == 2**doubling)
         if longest.isEmpty():
             return paths
@@ -125,7 +125,7 @@ def _paths_from_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
     """The shortest paths from each hub to all that it reaches, through other hubs too."""
     paths, before = near.join(hubs.toDF("source"), "source", "left_semi"), None
     while True:
-        paths = cut_lineage(_shortest(paths.unionByName(_chained(paths, paths))))
+        paths = as_work_table(_shortest(paths.unionByName(_chained(paths, paths))))
         now = paths.agg(F.count("*"), F.sum("hops")).first()
         if now == before:
             return paths
@@ -133,13 +133,17 @@ def _paths_from_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
 
 
 def _tally_through_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
-    """How many ``nodes`` each ``node`` reaches at each number of ``hops``, given the paths up to the first hub."""
+    """How many ``nodes`` each ``node`` reaches at each number of ``hops``, given the paths up to the first hub.
+
+    A node's *view* is the set of hubs that it meets first, with their distances, named by a 128-bit hash.
+    """
     to_hubs = near.join(hubs.toDF("target"), "target", "left_semi")
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "target", "hops")) for seed in (1, 2)))
-    views = cut_lineage(to_hubs.groupBy("source").agg(digest.alias("view")))
+    views = as_work_table(to_hubs.groupBy("source").agg(digest.alias("view")))
     examples = views.groupBy("view").agg(F.min("source").alias("source"))
     view_to_hubs = to_hubs.join(examples, "source").selectExpr("view AS source", "target", "hops")
-    far = cut_lineage(_shortest(_chained(view_to_hubs, _paths_from_hubs(near, hubs)))).toDF("view", "target", "far_hops")
+    beyond_hubs = _shortest(_chained(view_to_hubs, _paths_from_hubs(near, hubs)))
+    far = as_work_table(beyond_hubs.toDF("view", "target", "far_hops"))
 
     shared = views.join(far.groupBy("view", "far_hops").count(), "view")
     itself = views.selectExpr("source", "source AS target", "CAST(NULL AS INT) AS hops")

@@ -1,4 +1,8 @@
-"""Joins that stay spread out when one key holds a large share of the rows."""
+"""Joins that stay spread out when one key holds a large share of the rows.
+
+None of them forces a broadcast. Spark broadcasts a side that it has measured to be small; otherwise it shuffles
+both, and adaptive execution splits the partition of a hot key, the null key included, over many tasks.
+"""
 
 from datetime import timedelta
 
@@ -8,23 +12,29 @@ from pyspark.sql import functions as F
 from signalyard.functions.times import interval
 
 
-def key_set(rows: DataFrame, *keys: str) -> DataFrame:
-    """The distinct keys, as the other side of a join whose first side may have a hot key.
+def look_up(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join ``rows``, in which any key may be hot, to a ``table`` that has only one or a few rows per key.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle. A plain
-    ``distinct`` would be joined in the partitioning it already has; grouping by a struct gives the join its own.
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which a table that was just
+    grouped by its keys would be spared. ``greatest(key, key)`` is the key, but hides that grouping from the planner.
     """
-    return rows.select(F.struct(*keys).alias("key")).distinct().select("key.*")
+    return rows.join(table.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
 def only_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys occur in ``others``. Either side may repeat a key any number of times."""
-    return rows.join(key_set(others, *keys), list(keys), "left_semi")
+    return look_up(rows, others.select(*keys).distinct(), *keys, how="left_semi")
 
 
 def without_matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The rows whose keys do not occur in ``others``. Either side may repeat a key any number of times."""
-    return rows.join(key_set(others, *keys), list(keys), "left_anti")
+    return look_up(rows, others.select(*keys).distinct(), *keys, how="left_anti")
+
+
+def flag_matching(rows: DataFrame, others: DataFrame, *keys: str, flag: str) -> DataFrame:
+    """All the rows, with a column ``flag`` that says whether their keys occur in ``others``."""
+    found = others.select(*keys).distinct().withColumn(flag, F.lit(True))
+    return look_up(rows, found, *keys).fillna({flag: False})
 
 
 def join_followed_by(
@@ -33,16 +43,20 @@ def join_followed_by(
     """Pair rows of the same key where ``then_time`` is more than 0 and less than ``within`` after ``first_time``.
 
     Time is cut into periods of that length, so that a row meets only the rows of its own period and the next,
-    not all rows of its key. A busy key and period is further dealt out over ``lanes`` tasks. Both sides may be
-    streams.
+    not all rows of its key. A busy key and period is further salted over ``lanes`` tasks, since both sides may be
+    streams, which adaptive execution leaves alone.
     """
     period = within // timedelta(microseconds=1)
     first_period = F.floor(F.unix_micros(first_time) / period)
-    earlier = first.withColumn("_lane", F.pmod(F.hash(*first.columns), F.lit(lanes))).withColumn(
-        "_period", F.explode(F.array(first_period, first_period + 1))
+    earlier = first.select(
+        "*",
+        F.pmod(F.hash(*first.columns), F.lit(lanes)).alias("_lane"),
+        F.explode(F.array(first_period, first_period + 1)).alias("_period"),
     )
-    later = then.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))).withColumn(
-        "_period", F.floor(F.unix_micros(then_time) / period)
+    later = then.select(
+        "*",
+        F.explode(F.lit(list(range(lanes)))).alias("_lane"),
+        F.floor(F.unix_micros(then_time) / period).alias("_period"),
     )
     follows = (F.col(then_time) > F.col(first_time)) & (F.col(then_time) < F.col(first_time) + interval(within))
     return earlier.join(later, [key, "_period", "_lane"]).where(follows).drop("_period", "_lane")

@@ -1,32 +1,35 @@
-"""Picking the first, the last or the top few rows of each key."""
+"""Picking the first, the last or the top few rows of each key.
 
-from collections.abc import Callable, Sequence
+These are ranking windows with a limit, which Spark applies in every task before the shuffle (``WindowGroupLimit``
+in the plan). So a hot key sends only its few best rows from each task, as with a partial aggregate, and unlike with
+``max_by`` over a struct, columns that nobody reads afterwards are pruned.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Spark applies no greater limit before the shuffle (``spark.sql.optimizer.windowGroupLimitThreshold``).
+MAX_PER_KEY = 1000
+_RANK = "_rank"
+
+
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+) -> DataFrame:
+    """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``."""
+    if not 1 <= limit <= MAX_PER_KEY:
+        raise ValueError(f"the limit must lie between 1 and {MAX_PER_KEY}, not {limit}")
+    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(F.col(rank) <= limit)
+
 
 def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes last in ``order``, with all its values, nulls included."""
-    return _pick(rows, keys, order, F.max_by)
+    return top_per_key(rows, keys, [F.desc(column) for column in order], 1, _RANK).drop(_RANK)
 
 
 def earliest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first in ``order``."""
-    return _pick(rows, keys, order, F.min_by)
-
-
-def _pick(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: Callable[..., Column]) -> DataFrame:
-    """An aggregate rather than a window, so that each task reduces a hot key to one row before the shuffle."""
-    chosen = choose(F.struct(*rows.columns), F.struct(*order))
-    return rows.groupBy(*keys).agg(chosen.alias("chosen")).select("chosen.*")
-
-
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str) -> DataFrame:
-    """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
-
-    Spark applies the limit in each task before the shuffle (up to ``spark.sql.optimizer.windowGroupLimitThreshold``),
-    so a hot key sends at most ``limit`` rows from each.
-    """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= limit)
+    return top_per_key(rows, keys, order, 1, _RANK).drop(_RANK)

@@ -1,4 +1,4 @@
-"""Running totals, positions and previous values over groups that are too large for one task.
+"""Row numbers, running totals and previous values over groups that are too large for one task.
 
 A window partitioned by key puts a whole key into one task. Here the rows are range-partitioned by key and order
 into *slices* of even size instead, so a hot key spreads over many. Each window runs inside a slice, and what a key
@@ -7,6 +7,7 @@ carries over from its earlier slices is added from a summary of one row per slic
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -18,24 +19,48 @@ SLICE = "_slice"
 _EARLIER = "_earlier"
 _WHOLE = "_whole"
 
+# ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
+_PLACE_MASK = 2**33 - 1
+
+
+def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows in order, one slice per partition, with the number of their slice in the column ``SLICE``.
+
+    Rows that tie come in any order. The partition that a row came from ends the range key, which splits even a heap
+    of tied rows. The borders come from a sample, so the result is checkpointed to give all its readers the same ones.
+    """
+    ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*order, SLICE)
+    return cut_lineage(ranged.sortWithinPartitions(*order).withColumn(SLICE, F.spark_partition_id()))
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1, in ``order``. The rows are shuffled once, and one count per slice is collected."""
+    sliced = sorted_slices(rows, order)
+    sizes = dict(sliced.groupBy(SLICE).count().collect())
+    first_numbers = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
+    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+    return sliced.withColumn(name, F.get(F.lit(first_numbers), SLICE) + place).drop(SLICE)
+
 
 @dataclass(frozen=True)
 class OrderedRows:
-    """Rows in a fixed order within their keys. Keys must not be null; no keys means one order over all rows."""
+    """Rows in a fixed order within their keys, to which columns can be added. Keys must not be null.
+
+    Attributes:
+        sliced: The rows with their slice, from which the summaries are taken.
+        placed: The same rows with each slice in a task of its own, as the planner knows; the windows run on these.
+    """
 
     sliced: DataFrame
+    placed: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
-        """Slice the rows. Rows that tie in ``order`` come in any order among themselves.
-
-        The partition that a row came from ends the range key, which splits even a heap of tied rows. The slice
-        borders come from a sample, so the result is checkpointed to give all its readers the same ones.
-        """
-        ranged = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*keys, *order, SLICE)
-        return cls(cut_lineage(ranged.withColumn(SLICE, F.spark_partition_id())), keys, order)
+        """Slice the rows, which should hold only the columns that are needed."""
+        sliced = sorted_slices(rows, [*keys, *order])
+        return cls(sliced, sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), SLICE), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -47,11 +72,12 @@ class OrderedRows:
         in_slice = F.sum(value).over(self._in_slice().rowsBetween(Window.unboundedPreceding, Window.currentRow))
         return self._with_columns({name: in_slice + F.zeroifnull(_EARLIER)}, F.sum(value), F.sum)
 
-    def with_position(self, name: str, group_size: str | None = None) -> Self:
-        """Add the place of each row within its key, from 1, and if it is named, the number of rows of that key."""
-        columns = {name: F.row_number().over(self._in_slice()) + F.zeroifnull(_EARLIER)}
-        if group_size:
-            columns[group_size] = F.coalesce(_WHOLE, F.count("*").over(Window.partitionBy(SLICE, *self.keys)))
+    def with_position(self, name: str, group_size: str) -> Self:
+        """Add the place of each row within its key, from 1, and the number of rows of that key."""
+        columns = {
+            name: F.row_number().over(self._in_slice()) + F.zeroifnull(_EARLIER),
+            group_size: F.coalesce(_WHOLE, F.count("*").over(Window.partitionBy(SLICE, *self.keys))),
+        }
         return self._with_columns(columns, F.count("*"), F.sum)
 
     def with_previous(self, name: str, *columns: str) -> Self:
@@ -78,5 +104,6 @@ class OrderedRows:
             F.when(F.count("*").over(all_slices) > 1, combine("summary").over(all_slices)).alias(_WHOLE),
         ).where(F.isnotnull(_WHOLE))
         # Only the first and the last key of a slice can lie in others too: at most two rows per shuffle partition.
-        joined = self.sliced.join(F.broadcast(crossing), [SLICE, *self.keys], "left")
-        return replace(self, sliced=joined.withColumns(columns).drop(_EARLIER, _WHOLE))
+        joined = self.placed.join(F.broadcast(crossing), [SLICE, *self.keys], "left")
+        extended = joined.withColumns(columns).drop(_EARLIER, _WHOLE)
+        return replace(self, sliced=extended, placed=extended)

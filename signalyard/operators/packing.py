@@ -1,13 +1,22 @@
-"""Cutting ordered records into batches of a bounded count or size."""
+"""Cutting records into batches of a bounded count or size."""
 
-from collections.abc import Sequence
+import itertools
+import math
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
-from signalyard.operators.ordered import SLICE, OrderedRows
+from signalyard.operators.ordered import SLICE, sorted_slices, with_row_numbers
+from signalyard.session import cut_lineage
+
+# How many sparse bins one task takes apart and fills anew.
+BINS_PER_REFILL = 256
 
 
 def batch_of(position: Column, batch_size: int) -> Column:
@@ -15,70 +24,114 @@ def batch_of(position: Column, batch_size: int) -> Column:
     return F.call_function("div", position - 1, F.lit(batch_size)) + 1
 
 
-def pack_by_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str], batch_size: int) -> DataFrame:
-    """Add each record's ``position`` within its key and the ``batch_number`` of consecutive, equally full batches."""
-    numbered = OrderedRows.of(rows, keys, order).with_position("position").rows
-    return numbered.withColumn("batch_number", batch_of(F.col("position"), batch_size))
+def pack_by_count(rows: DataFrame, order: Sequence[str], batch_size: int) -> DataFrame:
+    """Add each record's ``position`` in ``order`` and the ``batch_number`` of consecutive, equally full batches."""
+    return with_row_numbers(rows, order, "position").withColumn("batch_number", batch_of(F.col("position"), batch_size))
 
 
-def pack_by_offset(rows: DataFrame, order: Sequence[str], size: str, capacity: int) -> DataFrame:
-    """Add a ``bin_id`` such that a bin holds at most ``capacity``, or a single record. Sizes must be positive.
+def pack_into_bins(rows: DataFrame, size: str, capacity: int) -> DataFrame:
+    """Gather the rows, in no set order, into bins: ``bin_id``, ``bin_size`` and the array of ``records``.
 
-    The records are laid end to end and a bin takes those that start in its stretch of that line. The stretch is
-    shorter than the capacity by the largest record, so the last one always fits. Records of half the capacity or
-    more get a bin each, which keeps the bins at least half full on average, and nearly full when records are small.
+    A bin holds at most ``capacity``, or a single record, and all bins but one are at least half full. Each task fills
+    bins with the rows that it has, so there is no shuffle but that of the few sparse bins, which are filled anew.
     """
-    is_large = F.col(size) >= capacity // 2
-    shared_size = F.when(is_large, 0).otherwise(F.col(size))
-    ordered = OrderedRows.of(rows, [], order)
-    largest_shared, any_large = ordered.rows.agg(F.max(shared_size), F.bool_or(is_large)).first()
-    stretch = capacity + 1 - (largest_shared or 1)
-
-    ordered = ordered.with_running_total("_end", shared_size)
-    bin_id = F.format_string("shared-%09d", batch_of(F.col("_end") - shared_size + 1, stretch))
-    if any_large:
-        ordered = ordered.with_running_total("_large", is_large.cast("int"))
-        bin_id = F.when(is_large, F.format_string("single-%09d", "_large")).otherwise(bin_id)
-    return ordered.rows.withColumn("bin_id", bin_id).drop("_end", "_large")
-
-
-def pack_greedily(rows: DataFrame, key: str, order: Sequence[str], size: str, limit: int) -> DataFrame:
+    finished = []
+    for number in itertools.count():
+        is_sparse, observation = 2 * F.col("bin_size") < capacity, Observation()
+        bin_id = F.format_string(f"p{number}-%012x", F.monotonically_increasing_id())
+        filled = _fill_bins(rows, size, capacity).withColumn("bin_id", bin_id)
+        bins = cut_lineage(filled.observe(observation, F.count_if(is_sparse).alias("sparse")))
+        sparse = observation.get["sparse"]
+        if sparse <= 1:
+            return reduce(DataFrame.union, finished, bins)
+        finished.append(bins.where(~is_sparse))
+        rows = bins.where(is_sparse).select(F.inline("records")).repartition(math.ceil(sparse / BINS_PER_REFILL))
+
+
+def _fill_bins(rows: DataFrame, size: str, capacity: int) -> DataFrame:
+    def as_bins(records: pa.RecordBatch, offsets: np.ndarray, cuts: list[int]) -> pa.RecordBatch:
+        lists = pa.ListArray.from_arrays(cuts, records.to_struct_array())
+        return pa.record_batch({"bin_size": np.diff(offsets[cuts]), "records": lists})
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_bin = []
+        for batch in batches:
+            records = pa.concat_batches([*open_bin, batch])
+            offsets = np.append(0, records[size].to_numpy().cumsum(dtype="int64"))
+            first_misfit = offsets.searchsorted(offsets + capacity, side="right") - 1
+            cuts = [0]
+            while (cut := max(first_misfit[cuts[-1]], cuts[-1] + 1)) < len(records):
+                cuts.append(int(cut))
+            yield as_bins(records, offsets, cuts)
+            open_bin = [records.slice(cuts[-1])]
+        if open_bin:
+            yield as_bins(records, offsets, [cuts[-1], len(records)])
+
+    schema = StructType().add("bin_size", LongType()).add("records", ArrayType(rows.schema.toNullable()))
+    return rows.mapInArrow(fill, schema)
+
+
+def pack_in_order(rows: DataFrame, key: str, order: Sequence[str], size: str, limit: int) -> DataFrame:
     """Add the ``batch_number``, from 1 within each key, that filling batches one record after the other gives.
 
     A record opens a new batch if it would take the current one over ``limit``. That rule is sequential, yet no key
     passes through one task: each slice works out what it would do for any fill that it may be handed, the hand-overs
-    are chained on those summaries, and then all slices number their records at the same time. The rows pass through
-    pandas, so give only the key, order and size columns, without nulls.
+    are chained on those summaries, and then all slices number their records at the same time. The rows are shuffled
+    once, and only their keys and sizes, which must not be null, pass through Python.
     """
-    sliced = OrderedRows.of(rows, [key], order).sliced
-    # At most one key crosses each slice border, so both broadcasts are bounded by the number of shuffle partitions.
-    crossing = sliced.groupBy(key).agg((F.min(SLICE) < F.max(SLICE)).alias("crosses")).where("crosses")
-    outcomes = _slice_outcomes(sliced.join(F.broadcast(crossing), key, "left_semi"), key, order, size, limit)
-    handed_over = sliced.join(F.broadcast(_hand_overs(outcomes, key, limit)), [SLICE, key], "left")
-    return _number_batches(handed_over.fillna({"_fill": limit + 1, "_batches": 0}), key, order, size, limit)
-
-
-def _slice_outcomes(sliced: DataFrame, key: str, order: Sequence[str], size: str, limit: int) -> DataFrame:
-    """For each record that may be the first of its slice to open a batch: the batches opened and the final fill.
-
-    ``reach`` is the size of the slice up to and including that record; a smaller room makes it open a batch.
+    sliced = sorted_slices(rows, [key, *order])
+    hand_overs = _hand_overs(_slice_outcomes(sliced, key, size, limit), key, limit)
+    # There are at most two hand-overs per shuffle partition. A key without one starts with no room in any batch.
+    handed = sliced.join(F.broadcast(hand_overs), [SLICE, key], "left").fillna({"_fill": limit + 1, "_batches": 0})
+
+    @F.pandas_udf("int")
+    def batch_number(chunks: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        current_key, fill, batch = None, 0, 0
+        for chunk in chunks:
+            numbers = []
+            for record_key, length, handed_fill, handed_batches in zip(*chunk):
+                if record_key != current_key:
+                    current_key, fill, batch = record_key, handed_fill, handed_batches
+                fill, batch = (length, batch + 1) if fill + length > limit else (fill + length, batch)
+                numbers.append(batch)
+            yield pd.Series(numbers)
+
+    # The number depends on the rows before, so the planner must not move a filter or a limit in front of it.
+    number = batch_number.asNondeterministic()(key, size, "_fill", "_batches")
+    return handed.select(*rows.columns, number.alias("batch_number"))
+
+
+def _slice_outcomes(sliced: DataFrame, key: str, size: str, limit: int) -> DataFrame:
+    """What the first and the last key of each slice, the only ones that can lie in others too, would do there.
+
+    One row for each record that may be the first to open a batch: the batches ``opened`` and the final ``fill``.
+    ``reach`` is the size up to and including that record; being handed less room than that makes it open a batch.
     """
 
-    def outcomes(group: tuple, records: pd.DataFrame) -> pd.DataFrame:
-        sizes = records.sort_values(list(order))[size].to_numpy("int64")
+    def of_key(sizes: np.ndarray) -> pd.DataFrame:
         ends, places = sizes.cumsum(), np.arange(len(sizes))
         starts = ends - sizes
         next_opener = np.maximum(places + 1, ends.searchsorted(starts + limit, side="right"))
         goes_on = next_opener < len(sizes)
+        # Follow all chains of openers at once, doubling the stride each time.
         last_opener, further = np.where(goes_on, next_opener, places), goes_on.astype("int64")
         for _ in range(len(sizes).bit_length()):
             last_opener, further = last_opener[last_opener], further + further[last_opener]
         found = pd.DataFrame({"reach": ends, "opened": further + 1, "fill": ends[-1] - starts[last_opener]})
-        found = found[starts <= limit].drop_duplicates(["opened", "fill"], keep="last")
-        return found.assign(**dict(zip((SLICE, key), group)))
+        return found[starts <= limit].drop_duplicates(["opened", "fill"], keep="last")
+
+    def of_slice(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sizes = {}
+        for chunk in chunks:
+            for edge in chunk[key].iloc[[0, -1]].unique():
+                sizes.setdefault(edge, []).append(chunk.loc[chunk[key] == edge, size].to_numpy("int64"))
+            for inner in list(sizes)[1:-1]:
+                del sizes[inner]
+        for edge, parts in sizes.items():
+            yield of_key(np.concatenate(parts)).assign(**{SLICE: chunk[SLICE].iloc[0], key: edge})
 
-    schema = f"{sliced.select(SLICE, key).schema.toDDL()}, reach bigint, opened bigint, fill bigint"
-    return sliced.groupBy(SLICE, key).applyInPandas(outcomes, schema)
+    schema = f"reach bigint, opened bigint, fill bigint, {sliced.select(SLICE, key).schema.toDDL()}"
+    return sliced.select(SLICE, key, size).mapInPandas(of_slice, schema)
 
 
 def _hand_overs(outcomes: DataFrame, key: str, limit: int) -> DataFrame:
@@ -97,20 +150,3 @@ def _hand_overs(outcomes: DataFrame, key: str, limit: int) -> DataFrame:
 
     schema = f"{outcomes.select(SLICE, key).schema.toDDL()}, _fill bigint, _batches bigint"
     return outcomes.groupBy(key).applyInPandas(chain, schema)
-
-
-def _number_batches(sliced: DataFrame, key: str, order: Sequence[str], size: str, limit: int) -> DataFrame:
-    helpers = [SLICE, "_fill", "_batches"]
-
-    def number(records: pd.DataFrame) -> pd.DataFrame:
-        records = records.sort_values([key, *order])
-        columns = (~records[key].duplicated(), records["_fill"], records["_batches"], records[size])
-        fill, batch, numbers = 0, 0, []
-        for begins_key, handed_fill, handed_batches, length in zip(*columns):
-            if begins_key:
-                fill, batch = handed_fill, handed_batches
-            fill, batch = (length, batch + 1) if fill + length > limit else (fill + length, batch)
-            numbers.append(batch)
-        return records.drop(columns=helpers).assign(batch_number=numbers)
-
-    return sliced.groupBy(SLICE).applyInPandas(number, f"{sliced.drop(*helpers).schema.toDDL()}, batch_number int")

@@ -1,0 +1,23 @@
+"""Thinning out repeated rows before a shuffle that Spark does not combine for."""
+
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+
+def without_close_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The first row of each key in each Arrow batch of each task; repeats that lie further apart stay.
+
+    A streaming ``dropDuplicates`` sends every row to the task that holds its key. After this step, a heap of copies
+    arrives there as one row per batch of ``spark.sql.execution.arrow.maxRecordsPerBatch``.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            placed = pa.table(batch).append_column("_place", pa.array(np.arange(len(batch))))
+            firsts = placed.group_by(list(keys), use_threads=False).aggregate([("_place", "min")])
+            yield batch.take(firsts["_place_min"].combine_chunks())
+
+    return rows.mapInArrow(thin_out, rows.schema)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.plans import cycles
-from signalyard.plans.cycles import Source, run_cycle, tally
+from signalyard.plans.cycling import Source, run_cycle, tally
 from signalyard.plans.loading import Job, Loader
 from signalyard.plans.strategy import MONITORING_STATES, decide, known_strategy, monitoring_states, with_decisions
 from signalyard.runs.loads import DATA_FLOW_RUNS, ORCHESTRATION_RUNS
-from signalyard.session import cut_lineage
+from signalyard.session import as_work_table
 from signalyard.settings import Settings
 from signalyard.sources.raw import RawTables
 from signalyard.storage.tables import Table
@@ -25,7 +25,10 @@ WORKSPACE_SOURCES = (
     *cycles.OPERATIONAL,
 )
 # The raw table and column that say which workspace a source's records belong to, if not the inventory.
-WORKSPACE_COLUMNS = {"user_activity": ("audit_events", "workspace_id"), "git_integration": ("detail_responses", "object_id")}
+WORKSPACE_COLUMNS = {
+    "user_activity": ("audit_events", "workspace_id"),
+    "git_integration": ("detail_responses", "object_id"),
+}
 
 SKIPPED_SOURCES = Table(
     "skipped_sources",
@@ -41,13 +44,27 @@ def _narrowed(source: Source, workspaces: DataFrame) -> Source:
 
     def narrow(loader: Loader) -> Loader:
         def build(raw: RawTables, settings: Settings) -> DataFrame:
-            return loader.build(raw.replacing(**{table: raw[table].join(wanted, column, "left_semi")}), settings)
+            return loader.build(raw.replacing(table, raw[table].join(wanted, column, "left_semi")), settings)
 
-        return replace(loader, build=build)
+        return replace(loader, build=build, in_time_order=False)
 
     return replace(source, loaders=[narrow(loader) for loader in source.loaders])
 
 
+def _choose_sources(strategy: str, states: DataFrame) -> tuple[list[Source], dict[str, str]]:
+    """The sources, each narrowed to the workspaces that collect it, and the reasons for those that none does."""
+    chosen, skipped = [], {}
+    for source in WORKSPACE_SOURCES:
+        collecting = [state for state in MONITORING_STATES if decide(strategy, source.name, state).should_collect]
+        if not collecting:
+            skipped[source.name] = decide(strategy, source.name, "disabled").skip_reason
+        elif len(collecting) == len(MONITORING_STATES) and source.name not in WORKSPACE_COLUMNS:
+            chosen.append(source)
+        else:
+            chosen.append(_narrowed(source, states.where(F.col("monitoring_state").isin(collecting))))
+    return chosen, skipped
+
+
 def cycle_by_strategy(
     spark: SparkSession,
     data_dir: str,
@@ -61,37 +78,20 @@ def cycle_by_strategy(
     and "auto" everything that is not likely to. Each skip is stored with its reason.
     """
     job, strategy = Job.open(spark, data_dir, store_dir, settings), known_strategy(strategy)
-    states = cut_lineage(monitoring_states(job.raw["workspace_items"], job.raw["detail_responses"]))
-    decisions = with_decisions(states, strategy)
-    chosen, skipped = [], {}
-    if not settings.has_capacity:
-        skipped[cycles.CAPACITY.name] = cycles.NO_CAPACITY
-        decisions = decisions.where(F.col("source_name") != cycles.CAPACITY.name)
+    states = as_work_table(monitoring_states(job.raw["workspace_items"], job.raw["detail_responses"]))
+    unconfigured = cycles.unconfigured_sources(settings)
+    decisions = with_decisions(states, strategy).where(~F.col("source_name").isin(list(unconfigured)))
+    skips = decisions.where("NOT should_collect").withColumn("time_generated", F.lit(settings.as_of))
+    job.run(Loader(SKIPPED_SOURCES, lambda raw, settings: skips, identity=("workspace_id", "strategy", "source_name")))
 
-    for source in WORKSPACE_SOURCES:
-        collecting = [state for state in MONITORING_STATES if decide(strategy, source.name, state).should_collect]
-        if not collecting:
-            skipped[source.name] = decide(strategy, source.name, "disabled").skip_reason
-        elif len(collecting) == len(MONITORING_STATES) and source.name not in WORKSPACE_COLUMNS:
-            chosen.append(source)
-        else:
-            chosen.append(_narrowed(source, states.where(F.col("monitoring_state").isin(collecting))))
+    chosen, skipped = _choose_sources(strategy, states)
+    report = run_cycle(job, "cycle_by_strategy", [*chosen, cycles.CAPACITY], skipped=unconfigured | skipped)
 
-    skips = decisions.where("NOT should_collect").withColumn("time_generated", F.lit(settings.as_of))
-    skip_log = Loader(SKIPPED_SOURCES, lambda raw, settings: skips, identity=tuple(SKIPPED_SOURCES.columns))
-    job.run(skip_log)
-    report = run_cycle(job, "adaptive", [*chosen, cycles.CAPACITY], skipped=skipped)
-
-    stored = tally(job, report.succeeded(chosen), with_collected=False).selectExpr("scope_id AS workspace_id", "ingested")
-    return (
-        decisions.select("workspace_id", "monitoring_state", "should_collect")
-        .unionByName(stored, allowMissingColumns=True)
-        .groupBy("workspace_id")
-        .agg(
-            F.expr("bool_or(monitoring_state = 'enabled') AS monitoring_enabled"),
-            F.expr("int(count_if(should_collect)) AS collected_sources"),
-            F.expr("int(count_if(NOT should_collect)) AS skipped_sources"),
-            F.count("ingested").alias("total_records"),
-        )
-        .where(F.isnotnull("monitoring_enabled"))
+    stored = tally(job, report.succeeded(chosen), with_collected=False)
+    records = stored.groupBy(F.col("scope_id").alias("workspace_id")).agg(F.count("*").alias("total_records"))
+    workspaces = decisions.groupBy("workspace_id").agg(
+        F.bool_or(F.col("monitoring_state") == "enabled").alias("monitoring_enabled"),
+        F.count_if("should_collect").cast("int").alias("collected_sources"),
+        F.count("skip_reason").cast("int").alias("skipped_sources"),
     )
+    return workspaces.join(records, "workspace_id", "left").fillna({"total_records": 0})

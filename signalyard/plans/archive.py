@@ -1,54 +1,35 @@
 """Keeping the raw telemetry for as long as each kind of it may be kept, and no longer."""
 
-from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signalyard.plans.loading import Job, Loader
-from signalyard.session import cut_lineage, side_by_side
+from signalyard.session import side_by_side
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.schemas import RAW_SCHEMAS
-from signalyard.storage.retention import expire
-from signalyard.storage.tables import EVENT_DATE, Table
+from signalyard.storage.retention import expire_and_count
+from signalyard.storage.tables import Table
 
 
-def _archive(name: str, days: int, source: str, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Loader:
-    table = Table(name, RAW_SCHEMAS[source], "fetched_at", retention_days=days)
-    return Loader(table, lambda raw, settings: keep(raw[source]), follows=source)
-
-
-def _response_archive(endpoint: str, days: int) -> Loader:
-    return _archive(endpoint, days, "detail_responses", lambda rows: rows.where(F.col("endpoint") == endpoint))
+def _archive(name: str, retention_days: int, source: str, condition: str = "true") -> Loader:
+    return Loader(
+        Table(name, RAW_SCHEMAS[source], time_column="fetched_at", retention_days=retention_days),
+        lambda raw, settings: raw[source].where(condition),
+        follows=source,
+        in_time_order=True,
+    )
 
 
 ARCHIVES = (
     _archive("audit_events", 30, "audit_events"),
     _archive("job_runs", 30, "job_runs"),
-    _response_archive("mirror_status", 60),
-    _response_archive("lineage", 90),
+    _archive("mirror_status", 60, "detail_responses", "endpoint = 'mirror_status'"),
+    _archive("lineage", 90, "detail_responses", "endpoint = 'lineage'"),
     _archive("role_assignments", 90, "role_assignments"),
 )
 
 
-def expire_and_count(job: Job, table: Table) -> DataFrame:
-    """Expire a stored table and compare, day by day, what it held before with what it holds now."""
-
-    def rows_per_day(name: str) -> DataFrame:
-        return job.store.read(table, with_date=True).groupBy(EVENT_DATE).agg(F.count("*").alias(name))
-
-    before = cut_lineage(rows_per_day("rows_before"))
-    expire(job.store, table, job.settings.as_of)
-    return before.join(rows_per_day("rows_after"), EVENT_DATE, "left").selectExpr(
-        f"'{table.name}' AS store_name",
-        EVENT_DATE,
-        f"{table.retention_days} AS retention_days",
-        "coalesce(rows_after, 0) AS rows_kept",
-        "rows_before - coalesce(rows_after, 0) AS rows_removed",
-    )
-
-
 def apply_retention(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -57,7 +38,7 @@ def apply_retention(
 
     def archive_and_expire(loader: Loader) -> DataFrame:
         job.run(loader)
-        return expire_and_count(job, loader.table)
+        return expire_and_count(job.store, loader.table, settings.as_of)
 
     actions = [partial(archive_and_expire, loader) for loader in ARCHIVES]
     return reduce(DataFrame.union, (done.result() for done in side_by_side(spark, actions, settings.parallel_writes)))

@@ -1,77 +1,24 @@
-"""Cycles: several sources loaded in one job, in which one failing source does not stop the others.
+"""The fixed cycles: which sources are loaded together."""
 
-Every table commits on its own, so running a cycle again finishes what is missing and appends nothing twice.
-"""
-
-import logging
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.activity.loads import USER_ACTIVITY
 from signalyard.capacities.loads import CAPACITY_WORKLOADS
+from signalyard.functions.text import ascii_lower
 from signalyard.inventory import loads as inventory
 from signalyard.lineage.links import ITEM_LINEAGE
-from signalyard.plans.loading import Job, Loader
+from signalyard.plans.cycling import Source, account, run_cycle, tally
+from signalyard.plans.loading import Job
 from signalyard.runs import loads as runs
-from signalyard.session import side_by_side
 from signalyard.settings import DEFAULTS, Settings
-from signalyard.storage.store import WriteReport
 from signalyard.workspaces.loads import GIT_STATES, PERMISSIONS
 
-log = logging.getLogger(__name__)
-
-SUMMARIES = "cycle_summaries"
-NO_CAPACITY = "no capacity is configured"
-
-
-@dataclass(frozen=True)
-class Source:
-    """Loaders that a cycle reports on together. ``label``, in SQL, splits their rows into several named sources."""
-
-    name: str
-    loaders: Sequence[Loader]
-    label: str | None = None
-
-
-@dataclass
-class CycleReport:
-    """What each source wrote, why each skipped one was skipped, and the errors of those that failed."""
-
-    writes: dict[str, list[WriteReport]] = field(default_factory=dict)
-    skipped: dict[str, str] = field(default_factory=dict)
-    errors: list[tuple[str, str]] = field(default_factory=list)
-
-    @property
-    def status(self) -> str:
-        """Whether the cycle is "completed" or, because a source failed, "partial"."""
-        return "partial" if self.errors else "completed"
-
-    def summary(self) -> dict:
-        """The totals, as they are logged and saved."""
-        writes = [write for of_source in self.writes.values() for write in of_source]
-        return {
-            "status": self.status,
-            "total_collected": sum(write.collected for write in writes),
-            "total_ingested": sum(write.written for write in writes),
-            "total_failed": sum(write.failed for write in writes),
-            "ingested": {name: sum(write.written for write in of_source) for name, of_source in self.writes.items()},
-            "skipped": self.skipped,
-            "errors": [f"{source}: {error}" for source, error in self.errors],
-        }
-
-    def succeeded(self, sources: Sequence[Source]) -> list[Source]:
-        """Those of the sources that ran without an error."""
-        failed = {name for name, _ in self.errors}
-        return [source for source in sources if source.name in self.writes and source.name not in failed]
-
-
+ACTIVITY = Source("user_activity", [USER_ACTIVITY])
 FLOW_RUNS = Source("flow_runs", [runs.ORCHESTRATION_RUNS, runs.DATA_FLOW_RUNS])
 DATASETS = Source("dataset_refreshes", [runs.DATASET_REFRESHES, runs.DATASET_METADATA])
-ACTIVITY = Source("user_activity", [USER_ACTIVITY])
 CAPACITY = Source("capacity_utilization", [CAPACITY_WORKLOADS])
 
 CORE = (ACTIVITY, FLOW_RUNS, DATASETS, CAPACITY)
@@ -82,7 +29,7 @@ OPERATIONAL = (
     Source("git_integration", [GIT_STATES]),
 )
 COMPLIANCE = (
-    Source("permissions", [PERMISSIONS], label="translate(assignment_type, 'WIC', 'wic') || '_permissions'"),
+    Source("permissions", [PERMISSIONS], lambda: F.concat(ascii_lower("assignment_type"), F.lit("_permissions"))),
     Source("data_lineage", [ITEM_LINEAGE]),
     Source("semantic_models", [inventory.SEMANTIC_MODELS]),
 )
@@ -91,54 +38,12 @@ ADVANCED = (
     Source("mirroring", [inventory.MIRRORED_DATABASES]),
     Source("ml_ai", [inventory.MACHINE_LEARNING_ITEMS]),
 )
+PHASES = {"operational": OPERATIONAL, "compliance": COMPLIANCE, "advanced": ADVANCED}
 
 
-def run_cycle(job: Job, name: str, *phases: Sequence[Source], skipped: Mapping[str, str] | None = None) -> CycleReport:
-    """Run the phases in turn and the sources of a phase side by side, then log the summary and save it."""
-    report = CycleReport(skipped=dict(skipped or {}))
-    for sources in phases:
-        tasks = [(source, loader) for source in sources if source.name not in report.skipped for loader in source.loaders]
-        actions = [partial(job.run, loader) for _, loader in tasks]
-        for (source, loader), done in zip(tasks, side_by_side(job.store.spark, actions, job.settings.parallel_writes)):
-            if error := done.exception():
-                log.error("%s: could not load %s", name, loader.table.name, exc_info=error)
-                report.errors.append((source.name, f"{type(error).__name__}: {error}".splitlines()[0]))
-            else:
-                report.writes.setdefault(source.name, []).append(done.result())
-    log.info("%s: %s", name, report.summary())
-    job.store.add_note(SUMMARIES, name, report.summary())
-    return report
-
-
-def tally(job: Job, sources: Sequence[Source], *, with_collected: bool = True) -> DataFrame:
-    """One row for each record that the raw tables give the sources, and one for each that their tables hold.
-
-    The columns are ``source_name``, ``scope_id``, and ``collected`` and ``ingested``, of which one is 1 and the
-    other 0. The two sides are derived apart, so comparing their sums does check the load.
-    """
-
-    def marked(rows: DataFrame, label: str, scope: str, collected: int) -> DataFrame:
-        return rows.selectExpr(
-            f"{label} AS source_name",
-            f"coalesce({scope}, '') AS scope_id",
-            f"{collected} AS collected",
-            f"{1 - collected} AS ingested",
-        )
-
-    parts = [marked(job.store.spark.range(0), "''", "''", 0)]
-    for source in sources:
-        label = source.label or f"'{source.name}'"
-        for loader in source.loaders:
-            parts.append(marked(job.store.read(loader.table), label, loader.scope, 0))
-            if with_collected:
-                parts.append(marked(job.records(loader), label, loader.scope, 1))
-    return reduce(DataFrame.union, parts)
-
-
-def _account(records: DataFrame) -> DataFrame:
-    return records.groupBy("source_name", "scope_id").agg(
-        F.sum("collected").alias("collected"), F.sum("ingested").alias("ingested")
-    )
+def unconfigured_sources(settings: Settings) -> dict[str, str]:
+    """The sources that the settings leave nothing to do for, each with the reason."""
+    return {} if settings.has_capacity else {CAPACITY.name: "no capacity is configured"}
 
 
 def cycle_full(
@@ -146,8 +51,8 @@ def cycle_full(
 ) -> DataFrame:
     """Load runs, refreshes, user activity and capacities in one cycle, and account for every record."""
     job = Job.open(spark, data_dir, store_dir, settings)
-    skipped = {} if settings.has_capacity else {CAPACITY.name: NO_CAPACITY}
-    return _account(tally(job, run_cycle(job, "full", CORE, skipped=skipped).succeeded(CORE)))
+    report = run_cycle(job, "cycle_full", CORE, skipped=unconfigured_sources(settings))
+    return account(tally(job, report.succeeded(CORE)))
 
 
 def cycle_operational(
@@ -155,8 +60,8 @@ def cycle_operational(
 ) -> DataFrame:
     """Load lakehouses, Spark jobs, notebooks and version control in one cycle, and account for every record."""
     job = Job.open(spark, data_dir, store_dir, settings)
-    loaded = run_cycle(job, "operational", OPERATIONAL).succeeded(OPERATIONAL)
-    return _account(tally(job, loaded)).withColumnRenamed("scope_id", "workspace_id")
+    report = run_cycle(job, "cycle_operational", OPERATIONAL)
+    return account(tally(job, report.succeeded(OPERATIONAL))).withColumnRenamed("scope_id", "workspace_id")
 
 
 def cycle_compliance(
@@ -164,7 +69,8 @@ def cycle_compliance(
 ) -> DataFrame:
     """Load permissions, lineage and semantic models in one governance cycle, and account for every record."""
     job = Job.open(spark, data_dir, store_dir, settings)
-    return _account(tally(job, run_cycle(job, "compliance", COMPLIANCE).succeeded(COMPLIANCE)))
+    report = run_cycle(job, "cycle_compliance", COMPLIANCE)
+    return account(tally(job, report.succeeded(COMPLIANCE)))
 
 
 def cycle_advanced_workloads(
@@ -172,10 +78,14 @@ def cycle_advanced_workloads(
 ) -> DataFrame:
     """Load real-time, mirrored and machine learning items in one cycle, with counts for every workspace."""
     job = Job.open(spark, data_dir, store_dir, settings)
-    loaded = run_cycle(job, "advanced", ADVANCED).succeeded(ADVANCED)
-    names = F.lit([source.name for source in loaded]).cast("array<string>")
-    zeros = job.raw["workspace_items"].select(F.explode(names), "workspace_id", F.lit(0), F.lit(0))
-    return _account(tally(job, loaded).union(zeros)).withColumnRenamed("scope_id", "workspace_id")
+    loaded = run_cycle(job, "cycle_advanced_workloads", ADVANCED).succeeded(ADVANCED)
+    zeros = job.raw["workspace_items"].select(
+        F.explode(F.lit([source.name for source in loaded])).alias("source_name"),
+        F.col("workspace_id").alias("scope_id"),
+        F.lit(0).alias("collected"),
+        F.lit(0).alias("ingested"),
+    )
+    return account(tally(job, loaded).unionByName(zeros)).withColumnRenamed("scope_id", "workspace_id")
 
 
 def cycle_comprehensive(
@@ -183,12 +93,11 @@ def cycle_comprehensive(
 ) -> DataFrame:
     """Run the operational, compliance and advanced cycles in turn as one job, with totals per listed workspace."""
     job = Job.open(spark, data_dir, store_dir, settings)
-    phases = {"operational": OPERATIONAL, "compliance": COMPLIANCE, "advanced": ADVANCED}
-    report = run_cycle(job, "comprehensive", *phases.values())
-    per_phase = (tally(job, report.succeeded(sources)).withColumn("phase", F.lit(name)) for name, sources in phases.items())
-    of_workspaces = reduce(DataFrame.union, per_phase).where("source_name != 'capacity_permissions'")
+    report = run_cycle(job, "cycle_comprehensive", *PHASES.values())
+    tallies = (tally(job, report.succeeded(phase)).withColumn("phase", F.lit(name)) for name, phase in PHASES.items())
+    of_workspaces = reduce(DataFrame.union, tallies).where("source_name != 'capacity_permissions'")
     totals = of_workspaces.groupBy(F.col("scope_id").alias("workspace_id")).agg(
-        *(F.expr(f"sum(IF(phase = '{name}', collected, 0)) AS {name}_records") for name in phases),
+        *(F.sum(F.when(F.col("phase") == name, F.col("collected"))).alias(f"{name}_records") for name in PHASES),
         F.sum("collected").alias("total_collected"),
         F.sum("ingested").alias("total_ingested"),
     )

@@ -1,21 +1,22 @@
 """The cycle that loads all Spark applications, and logs and metrics for the newest ones of each workspace."""
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import HOUR, read_time
+from signalyard.functions.text import is_filled
+from signalyard.functions.times import HOUR
 from signalyard.operators.joins import only_matching
 from signalyard.operators.latest import latest_by, top_per_key
-from signalyard.plans.cycles import Source, run_cycle
+from signalyard.plans.cycling import Source, run_cycle
 from signalyard.plans.loading import Job, Loader
-from signalyard.session import cut_lineage
+from signalyard.session import as_work_table
 from signalyard.sessions.history import HISTORY_METRICS, history_calls, history_metrics
 from signalyard.sessions.loads import APPLICATIONS
 from signalyard.sessions.logs import LOG_LINES, log_tails
-from signalyard.sessions.records import current_sessions
+from signalyard.sessions.records import current_sessions, submitted_from
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.raw import RawTables
 from signalyard.storage.tables import Table
@@ -31,38 +32,52 @@ SESSION_PROBLEMS = Table(
 
 def newest_sessions(polls: DataFrame, as_of: datetime, per_workspace: int) -> DataFrame:
     """The sessions submitted last in each workspace, within the recent hours; those of unknown age come last."""
-    sessions = current_sessions(
-        polls, F.col("app_id").alias("application_id"), read_time("submission_time").alias("submission_time")
-    )
-    recent = sessions.where(F.isnull("submission_time") | (F.col("submission_time") >= as_of - RECENT_HOURS * HOUR))
+    recent = submitted_from(current_sessions(polls), as_of - RECENT_HOURS * HOUR)
     newest_first = [F.desc_nulls_last("submission_time"), "session_id"]
     ranked = top_per_key(recent, ["workspace_id"], newest_first, per_workspace, "recency_rank")
-    return ranked.select("session_id", "workspace_id", "recency_rank", "application_id", "submission_time")
+    return ranked.select(
+        "session_id", "workspace_id", "recency_rank", F.col("app_id").alias("application_id"), "submission_time"
+    )
 
 
-def _latest_logs(raw: RawTables, sessions: DataFrame) -> DataFrame:
-    logs = raw["session_logs"].where(F.col("log_type").isin(*LOG_TYPES)).join(sessions, "session_id", "left_semi")
-    return latest_by(logs, ["session_id", "log_type"], ["fetched_at", "log_id"])
+@dataclass(frozen=True)
+class Drilldown:
+    """What the raw tables hold about some chosen sessions."""
 
+    sessions: DataFrame
+    with_logs: bool
+    with_metrics: bool
 
-def _history_responses(raw: RawTables, sessions: DataFrame) -> DataFrame:
-    return only_matching(raw["detail_responses"], sessions.selectExpr("application_id AS object_id"), "object_id")
+    def log_lines(self, raw: RawTables, settings: Settings) -> DataFrame:
+        """The tail of each session's latest log of each type."""
+        return log_tails(self._latest_logs(raw), LOG_TYPES, TAIL_LINES)
 
+    def metrics(self, raw: RawTables, settings: Settings) -> DataFrame:
+        """The history metrics of the sessions' applications."""
+        return history_metrics(self._history_responses(raw))
 
-def _problems(raw: RawTables, sessions: DataFrame, with_logs: bool, with_metrics: bool) -> DataFrame:
-    """What kept a chosen session from giving its logs or metrics."""
-    found = sessions.where(F.lit(with_metrics) & F.isnull("application_id")).selectExpr(
-        "workspace_id", "session_id", "'no application' AS problem"
-    )
-    if with_logs:
-        empty = _latest_logs(raw, sessions).where(F.isnull("log_text"))
-        found = found.union(empty.selectExpr("workspace_id", "session_id", "log_type || ' log has no text'"))
-    if with_metrics:
-        failed = history_calls(_history_responses(raw, sessions)).where("failed_call").select("application_id", "endpoint")
-        found = found.union(
-            sessions.join(failed, "application_id").selectExpr("workspace_id", "session_id", "endpoint || ' failed'")
-        )
-    return found
+    def problems(self, raw: RawTables, settings: Settings) -> DataFrame:
+        """What kept a session from giving its logs or metrics."""
+
+        def noted(rows: DataFrame, problem: str) -> DataFrame:
+            return rows.selectExpr("workspace_id", "session_id", f"{problem} AS problem")
+
+        found = noted(self.sessions.where(F.lit(self.with_metrics) & ~is_filled("application_id")), "'no application'")
+        if self.with_logs:
+            empty_logs = self._latest_logs(raw).where(F.isnull("log_text"))
+            found = found.union(noted(empty_logs, "log_type || ' log has no text'"))
+        if self.with_metrics:
+            failed_calls = history_calls(self._history_responses(raw)).where("failed_call").drop("workspace_id")
+            found = found.union(noted(self.sessions.join(failed_calls, "application_id"), "endpoint || ' failed'"))
+        return found.withColumn("time_generated", F.lit(settings.as_of))
+
+    def _latest_logs(self, raw: RawTables) -> DataFrame:
+        logs = only_matching(raw["session_logs"].where(F.col("log_type").isin(*LOG_TYPES)), self.sessions, "session_id")
+        return latest_by(logs, ["session_id", "log_type"], ["fetched_at", "log_id"])
+
+    def _history_responses(self, raw: RawTables) -> DataFrame:
+        applications = self.sessions.withColumnRenamed("application_id", "object_id")
+        return only_matching(raw["detail_responses"], applications, "object_id")
 
 
 def cycle_spark_drilldown(
@@ -80,35 +95,20 @@ def cycle_spark_drilldown(
     or history call failed is noted in a table of problems, and the others go on.
     """
     job = Job.open(spark, data_dir, store_dir, settings)
-    sessions = cut_lineage(newest_sessions(job.raw["livy_sessions"], settings.as_of, per_workspace))
-    logs = replace(
-        LOG_LINES,
-        build=lambda raw, settings: log_tails(_latest_logs(raw, sessions), LOG_TYPES, TAIL_LINES),
-        follows=None,
-        identity=("log_id",),
-        name="drilldown",
-    )
-    metrics = replace(HISTORY_METRICS, build=lambda raw, settings: history_metrics(_history_responses(raw, sessions)))
-    problems = Loader(
-        SESSION_PROBLEMS,
-        lambda raw, settings: _problems(raw, sessions, with_logs, with_metrics).withColumn(
-            "time_generated", F.lit(settings.as_of)
-        ),
-        identity=("session_id", "problem"),
-    )
-    details = {
-        "log_lines": (Source("logs", [logs]), "session_id", with_logs),
-        "metric_records": (Source("metrics", [metrics]), "application_id", with_metrics),
-    }
-    sources = [Source("applications", [APPLICATIONS]), *(source for source, _, _ in details.values())]
-    skipped = {source.name: "switched off" for source, _, wanted in details.values() if not wanted}
-    loaded = run_cycle(job, "drilldown", [*sources, Source("problems", [problems])], skipped=skipped).succeeded(sources)
-
-    counted = sessions
-    for column, (source, key, _) in details.items():
-        if source in loaded:
-            counts = job.records(source.loaders[0]).groupBy(key).agg(F.count("*").alias(column))
-            counted = counted.join(counts, key, "left").fillna({column: 0})
-        else:
-            counted = counted.withColumn(column, F.lit(0).cast("bigint"))
-    return counted.select(*sessions.columns, *details)
+    sessions = as_work_table(newest_sessions(job.raw["livy_sessions"], settings.as_of, per_workspace))
+    drilldown = Drilldown(sessions, with_logs, with_metrics)
+    logs = Source("logs", [Loader(LOG_LINES.table, drilldown.log_lines, identity=("log_id",), name="drilldown")])
+    metrics = Source("metrics", [replace(HISTORY_METRICS, build=drilldown.metrics)])
+    problems = Source("problems", [Loader(SESSION_PROBLEMS, drilldown.problems, identity=("session_id", "problem"))])
+    sources = [Source("applications", [APPLICATIONS]), logs, metrics, problems]
+    skipped = {source.name: "switched off" for source, on in ((logs, with_logs), (metrics, with_metrics)) if not on}
+    report = run_cycle(job, "cycle_spark_drilldown", sources, skipped=skipped)
+
+    def with_count(rows: DataFrame, name: str, source: Source, key: str) -> DataFrame:
+        if not report.succeeded([source]):
+            return rows.withColumn(name, F.lit(0).cast("bigint"))
+        counts = job.records(source.loaders[0]).groupBy(key).agg(F.count("*").alias(name))
+        return rows.join(counts, key, "left").select(*rows.columns, F.zeroifnull(name).alias(name))
+
+    with_lines = with_count(sessions, "log_lines", logs, "session_id")
+    return with_count(with_lines, "metric_records", metrics, "application_id")

@@ -6,13 +6,14 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from signalyard.operators.joins import without_matching
-from signalyard.session import side_by_side
+from signalyard.session import cut_lineage, side_by_side
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.raw import RawTables
-from signalyard.storage.store import Store, WriteReport
+from signalyard.storage.store import Store
 from signalyard.storage.tables import Table
+from signalyard.storage.writing import WriteOptions, WriteReport
 
 
 @dataclass(frozen=True)
@@ -23,10 +24,11 @@ class Loader:
         table: The table to append to.
         build: Maps the raw tables to its rows, plus any flag columns.
         follows: The raw table whose files are each loaded once; a rerun reads only those that are new.
-        identity: The columns that tell a row which is already stored; such rows are left out. This serves loaders
-            that describe a current state and so must look at all of their input.
-        skip_flags: Boolean columns that mark rows which are counted as failed and not written.
-        count_flags: Boolean columns that are only counted.
+        identity: The columns that, with the table's time, tell a row which is already stored and is left out. This
+            serves loaders that describe a current state and so must look at all of their input.
+        skip_flags: See ``WriteOptions``.
+        count_flags: See ``WriteOptions``.
+        in_time_order: See ``WriteOptions``; it holds where a loader does not shuffle, or loads a single listing.
         scope: The column, or SQL expression, by which cycles account for the rows.
         name: Tells apart the loaders that share a table.
     """
@@ -37,6 +39,7 @@ class Loader:
     identity: tuple[str, ...] = ()
     skip_flags: tuple[str, ...] = ()
     count_flags: tuple[str, ...] = ()
+    in_time_order: bool = False
     scope: str = "workspace_id"
     name: str = "load"
 
@@ -57,35 +60,29 @@ class Job:
         settings.check()
         return cls(RawTables(spark, data_dir, settings), Store(spark, store_dir), settings)
 
-    def unread(self, name: str, note: dict) -> tuple[RawTables | None, dict]:
-        """Narrow a raw table to the files that an earlier load's ``note`` does not list; ``None`` if there are none.
-
-        Also gives the note for the load that reads them.
-        """
-        files = sorted(self.raw[name].inputFiles())
-        new_files = sorted(set(files) - set(note.get("files", ())))
-        if not new_files:
-            return None, note
-        return self.raw if new_files == files else self.raw.only_files(name, new_files), {"files": files}
-
     def records(self, loader: Loader) -> DataFrame:
         """All the rows that the raw tables give the loader, stored or not. Nothing is written."""
         rows = loader.build(self.raw, self.settings)
-        return loader.table.conform(rows.where(" AND ".join(["true", *(f"NOT {flag}" for flag in loader.skip_flags)])))
+        for flag in loader.skip_flags:
+            rows = rows.where(~F.col(flag).eqNullSafe(True))
+        return loader.table.conform(rows)
 
     def run(self, loader: Loader) -> WriteReport:
         """Append what the loader has not loaded yet."""
         table, raw, note = loader.table, self.raw, {}
-        # The number is taken first, so that of two jobs that race for the same input only one can publish.
-        path = self.store.load_path(table.name, loader.name)
+        # The load is named first, so that of two jobs that race for the same input only one can publish it.
+        load = self.store.ledger.next_load(table.name, loader.name)
         if loader.follows:
-            raw, note = self.unread(loader.follows, self.store.last_note(table.name, loader.name))
-            if raw is None:
+            files = self.store.ledger.unread(table.name, loader.name, raw.files(loader.follows))
+            if not files:
                 return WriteReport(table.name)
+            raw, note = raw.only_files(loader.follows, files), {"files": files}
         rows = loader.build(raw, self.settings)
-        if loader.identity and self.store.folder.exists(table.name):
-            rows = without_matching(rows, self.store.read(table), *loader.identity)
-        return self.store.append(table, rows, path, note, loader.skip_flags, loader.count_flags)
+        if loader.identity and self.store.holds(table):
+            built_once = cut_lineage(table.conform(rows, *loader.skip_flags, *loader.count_flags))
+            rows = self.store.unseen(table, built_once, loader.identity)
+        options = WriteOptions(loader.skip_flags, loader.count_flags, loader.in_time_order)
+        return self.store.append(table, rows, load, note, options)
 
     def run_all(self, loaders: Sequence[Loader]) -> list[WriteReport]:
         """Run several loaders side by side. If one fails, the others still finish before its error is raised."""

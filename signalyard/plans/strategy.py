@@ -1,8 +1,10 @@
 """Deciding per workspace what to collect, so as not to repeat what the platform's own monitoring already keeps."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from itertools import product
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +69,9 @@ def monitoring_states(items: DataFrame, responses: DataFrame, snapshots: DataFra
     evidence = items.select("workspace_id", "item_id", F.when(is_for_monitoring, F.col("item_id")).alias("found_id"))
     if snapshots is not None:
         evidence = evidence.unionByName(snapshots.select("workspace_id"), allowMissingColumns=True)
-    scans = evidence.groupBy("workspace_id").agg(F.count("item_id").alias("item_count"), F.min("found_id").alias("found_id"))
+    scans = evidence.groupBy("workspace_id").agg(
+        F.count("item_id").alias("item_count"), F.min("found_id").alias("found_id")
+    )
     answers = (
         latest_responses(responses, "monitoring")
         .where(F.col("http_status").isin(HTTP_OK, HTTP_NOT_FOUND))
@@ -88,23 +92,15 @@ def monitoring_states(items: DataFrame, responses: DataFrame, snapshots: DataFra
 
 
 def with_decisions(states: DataFrame, *strategies: str) -> DataFrame:
-    """One row per strategy and source for each row that has a ``monitoring_state``, with the ``Decision``.
-
-    The rules are a few dozen constants, so they are put into the plan as literals and need no join.
-    """
-
-    def row(strategy: str, source: str, state: str) -> str:
-        decision = decide(strategy, source, state)
-        return (
-            f"struct('{strategy}' AS strategy, '{source}' AS source_name, '{decision.conflict_level}' AS conflict_level,"
-            f" {decision.should_collect} AS should_collect, '{decision.skip_reason or ''}' AS skip_reason)"
-        )
-
-    cases = " ".join(
-        f"WHEN '{state}' THEN array({', '.join(row(each, source, state) for each in strategies for source in SOURCES)})"
-        for state in MONITORING_STATES
-    )
-    return states.selectExpr("*", f"inline(CASE monitoring_state {cases} END)")
+    """One row per strategy and source for each row that has a ``monitoring_state``, with the ``Decision``."""
+    cases = ("strategy", "source_name", "monitoring_state")
+    rules = [
+        {**dict(zip(cases, case)), **asdict(decide(*case))} for case in product(strategies, SOURCES, MONITORING_STATES)
+    ]
+    schema = pa.schema((column, pa.string()) for column in rules[0])
+    table = states.sparkSession.createDataFrame(pa.Table.from_pylist(rules, schema))
+    # There is one rule per strategy, source and state: 108 rows at most.
+    return states.join(F.broadcast(table), "monitoring_state").withColumn("should_collect", F.isnull("skip_reason"))
 
 
 def detect_workspace_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +118,10 @@ def collection_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare how many sources each strategy would collect across the workspaces, to help choose one."""
-    states = detect_workspace_monitoring(spark, data_dir).groupBy("monitoring_state").agg(F.count("*").alias("workspaces"))
-    return with_decisions(states, *STRATEGIES).groupBy("strategy", "monitoring_state", "workspaces").agg(
-        F.expr("count_if(should_collect) * workspaces AS collected_sources"),
-        F.expr("count(*) * workspaces AS total_sources"),
+    detected = detect_workspace_monitoring(spark, data_dir)
+    states = detected.groupBy("monitoring_state").agg(F.count("*").alias("workspaces"))
+    decisions = with_decisions(states, *STRATEGIES)
+    return decisions.groupBy("strategy", "monitoring_state", "workspaces").agg(
+        (F.count_if("should_collect") * F.col("workspaces")).alias("collected_sources"),
+        (F.count("*") * F.col("workspaces")).alias("total_sources"),
     )

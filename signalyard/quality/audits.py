@@ -1,13 +1,16 @@
-"""Audits of the time and id columns of the raw tables."""
+"""Audits of the raw tables: do rows arrive, and can their times and ids be read?"""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import GUID, is_filled, matches
-from signalyard.functions.times import read_time
+from signalyard.functions.times import DAY, HOUR, read_time
 from signalyard.plans.loading import Job, Loader
+from signalyard.settings import DEFAULT_AS_OF
+from signalyard.sources.raw import RawTables
 from signalyard.sources.schemas import RAW_SCHEMAS
 from signalyard.storage.tables import Table
 
@@ -28,8 +31,9 @@ def id_verdict(text: Column | str) -> Column:
 
 def with_malformed_ids(rows: DataFrame, columns: list[str]) -> DataFrame:
     """The rows that have an invalid id, with the names of the columns at fault in ``invalid_columns``."""
-    at_fault = F.array_compact(F.array(*(F.when(id_verdict(name) == "invalid", name) for name in columns)))
-    return rows.withColumn("invalid_columns", at_fault).where("size(invalid_columns) > 0")
+    at_fault = [F.when(id_verdict(name) == "invalid", name) for name in columns]
+    malformed = rows.where(F.coalesce(*at_fault).isNotNull())
+    return malformed.withColumn("invalid_columns", F.array_compact(F.array(*at_fault)))
 
 
 MALFORMED_EVENTS = Loader(
@@ -69,7 +73,7 @@ def audit_timestamps(spark: SparkSession, data_dir: str, store_dir: str | None =
     is_unreadable = ~is_missing & F.isnull("time")
 
     unreadable = values.where(is_unreadable).groupBy("field_name", "text").agg(F.count("*").alias("occurrences"))
-    job.store.revise(UNREADABLE_TIMES, unreadable)
+    job.store.replace(UNREADABLE_TIMES, unreadable)
     return values.groupBy("field_name", "fetch_date").agg(
         F.count("*").alias("total_values"),
         F.count_if(is_missing).alias("missing_values"),
@@ -78,3 +82,20 @@ def audit_timestamps(spark: SparkSession, data_dir: str, store_dir: str | None =
         F.min("time").alias("earliest"),
         F.max("time").alias("latest"),
     )
+
+
+def audit_arrivals(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Count each raw table's rows in all, in the last day and in the last hour, to verify that every collector runs."""
+    raw, time = RawTables(spark, data_dir), F.col("fetched_at")
+    counts = (
+        raw[name].select(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("total_rows"),
+            F.count_if(time > as_of - DAY).alias("rows_last_day"),
+            F.count_if(time > as_of - HOUR).alias("rows_last_hour"),
+            F.count_if(time.isNull()).alias("rows_without_time"),
+            F.max(time).alias("last_fetched"),
+        )
+        for name in RAW_SCHEMAS
+    )
+    return reduce(DataFrame.union, counts)

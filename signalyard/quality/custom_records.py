@@ -116,7 +116,7 @@ def validate_required_keys(
         log.warning("%d handed-in records lack a required key", incomplete)
     records = job.store.read(CHECKED_RECORDS.table)
     missing = records.select("record_kind", F.explode("missing_keys").alias("missing_key"))
-    job.store.revise(MISSING_KEYS, missing.groupBy("record_kind", "missing_key").agg(F.count("*").alias("records")))
+    job.store.replace(MISSING_KEYS, missing.groupBy("record_kind", "missing_key").agg(F.count("*").alias("records")))
     return records.select("page_id", "element_number", "record_kind", "is_valid", "missing_keys")
 
 

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from signalyard.activity.records import PAGE_EVENT_COLUMNS, paged_events
 from signalyard.functions import json_values as js
+from signalyard.operators.latest import earliest_by
 from signalyard.plans.loading import Job, Loader
 from signalyard.quality.custom_records import KEYS_BY_KIND, required_keys
 from signalyard.runs.records import paged_runs
 from signalyard.runs.steps import STEP_COLUMNS, unified_steps
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.pages import distinct_pages, of_feed, page_elements, page_records
+from signalyard.sources.raw import RawTables
 from signalyard.storage.tables import Table
 
 # The type of a custom record's key follows from how it ends; all other keys hold text.
@@ -83,14 +85,13 @@ def quarantine_table(name: str) -> Table:
     return Table(name, f"{_ELEMENT}, feed string, workspace_id string, reason string, raw_text string", "fetched_at")
 
 
-QUARANTINE = Loader(
-    quarantine_table("quarantined_pages"),
-    lambda raw, settings: unreadable_elements(page_elements(raw["landed_pages"]))
-    .drop("body", "record")
-    .dropDuplicates(["page_id", "element_number"]),
-    follows="landed_pages",
-    identity=("page_id",),
-)
+def _quarantined(raw: RawTables, settings: Settings) -> DataFrame:
+    """Repeats are removed after the filter, so that only what is unreadable is shuffled."""
+    unreadable = unreadable_elements(page_elements(raw["landed_pages"]))
+    return earliest_by(unreadable, ["page_id", "element_number"], ["fetched_at"])
+
+
+QUARANTINE = Loader(quarantine_table("quarantined_pages"), _quarantined, follows="landed_pages", identity=("page_id",))
 
 
 def flatten_landed_pages(

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.times import DAY
 from signalyard.runs.records import decided_runs
-from signalyard.session import cut_lineage
+from signalyard.session import as_work_table, cut_lineage
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import RawTables
-from signalyard.storage.store import REVISION, Store
+from signalyard.storage.store import Store
 from signalyard.storage.tables import Table
 
 log = logging.getLogger(__name__)
@@ -46,16 +46,19 @@ def train(store: Store, runs: DataFrame) -> None:
     observed_rate = runs.agg(F.avg(F.col("did_fail").cast("double"))).first()[0]
     base_rate = UNINFORMED_RATE if observed_rate is None else observed_rate
     expected = runs.withColumn("chance", F.lit(base_rate))
-    circumstances = cut_lineage(_fit_factors(expected, CIRCUMSTANCES))
+    circumstances = as_work_table(_fit_factors(expected, CIRCUMSTANCES))
     own_records = _fit_factors(_apply_factors(expected, circumstances, CIRCUMSTANCES), OWN_RECORD)
-    store.revise(FAILURE_FACTORS, circumstances.unionByName(own_records), note={"base_rate": base_rate})
+    store.replace(FAILURE_FACTORS, circumstances.unionByName(own_records), note={"base_rate": base_rate})
 
 
 def score(store: Store, runs: DataFrame) -> DataFrame:
     """Add the saved model's ``failure_probability``, and the ``base_rate`` it starts from, to runs with features."""
-    base_rate = F.lit(store.last_note(FAILURE_FACTORS.name, REVISION)["base_rate"])
+    base_rate = F.lit(store.last_revision(FAILURE_FACTORS)["base_rate"])
     expected = runs.withColumns({"base_rate": base_rate, "chance": base_rate})
-    scored = _apply_factors(expected, store.read(FAILURE_FACTORS), CIRCUMSTANCES + OWN_RECORD)
+    factors = store.read(FAILURE_FACTORS)
+    # Apart from the factors of the items, these are few enough for Spark to see that it can broadcast them.
+    circumstances = as_work_table(factors.where(F.col("feature").isin(*CIRCUMSTANCES)))
+    scored = _apply_factors(_apply_factors(expected, circumstances, CIRCUMSTANCES), factors, OWN_RECORD)
     return scored.withColumnRenamed("chance", "failure_probability")
 
 
@@ -103,7 +106,7 @@ def run_failure_model(
     The mean squared error on the scored runs is logged and saved beside that of always predicting the base rate.
     """
     raw, store = RawTables(spark, data_dir), Store(spark, store_dir)
-    featured = with_features(decided_runs(raw["job_runs"], "invoke_type"), raw["workspace_items"])
+    featured = with_features(decided_runs(raw["job_runs"]), raw["workspace_items"])
     runs = cut_lineage(featured.select("run_id", "start_time", "did_fail", *CIRCUMSTANCES, *OWN_RECORD))
     is_training = F.col("start_time") < as_of - held_out_days * DAY
     train(store, runs.where(is_training))
@@ -115,5 +118,5 @@ def run_failure_model(
         "avg(pow(int(did_fail) - base_rate, 2)) AS baseline_error",
     ).first()
     log.info("run failure model: %s", evaluation)
-    store.add_note(EVALUATIONS, "evaluation", evaluation.asDict())
+    store.ledger.add_note(EVALUATIONS, "evaluation", evaluation.asDict())
     return scored.select("run_id", "item_id", "did_fail", "failure_probability")

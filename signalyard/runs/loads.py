@@ -126,7 +126,8 @@ DATASET_METADATA = Loader(
         required=("workspace_id", "dataset_name"),
     ),
     _dataset_metadata,
-    identity=("dataset_id", "time_generated"),
+    identity=("dataset_id",),
+    in_time_order=True,
 )
 
 REFRESH_REPORT = Loader(
@@ -148,7 +149,8 @@ REFRESH_REPORT_DATASETS = Loader(
         description string, item_type string""",
     ),
     _report_datasets,
-    identity=("dataset_id", "time_generated"),
+    identity=("dataset_id",),
+    in_time_order=True,
 )
 
 

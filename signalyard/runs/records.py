@@ -35,10 +35,9 @@ def recently_started(polls: DataFrame, lookback_hours: int) -> DataFrame:
     return with_times(polls).where(in_lookback("start_time", lookback_hours))
 
 
-def current_runs(polls: DataFrame, *columns: str) -> DataFrame:
-    """Each run once, as its last poll saw it: its ids, job type, status and times, and any further ``columns``."""
-    kept = ["run_id", "item_id", "job_type", "status", "start_time", "end_time", "duration_ms", "time_generated"]
-    return latest_by(with_times(polls).select(*kept, *columns, "fetched_at"), ["run_id"], ["fetched_at"])
+def current_runs(polls: DataFrame) -> DataFrame:
+    """Each run once, as its last poll saw it, ``with_times``."""
+    return latest_by(with_times(polls), ["run_id"], ["fetched_at"])
 
 
 def completed_runs(polls: DataFrame) -> DataFrame:
@@ -46,9 +45,9 @@ def completed_runs(polls: DataFrame) -> DataFrame:
     return current_runs(polls).where(is_any_of("status", ["completed"]) & (F.col("end_time") >= F.col("start_time")))
 
 
-def decided_runs(polls: DataFrame, *columns: str) -> DataFrame:
+def decided_runs(polls: DataFrame) -> DataFrame:
     """The current runs with a readable start that either completed or failed; ``did_fail`` says which."""
-    runs = current_runs(polls, *columns).where(F.isnotnull("start_time") & is_any_of("status", ["completed", "failed"]))
+    runs = current_runs(polls).where(F.isnotnull("start_time") & is_any_of("status", ["completed", "failed"]))
     return runs.withColumn("did_fail", is_any_of("status", ["failed"]))
 
 

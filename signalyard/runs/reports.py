@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.times import DAY
 from signalyard.inventory.records import DATA_FLOW, ORCHESTRATION, item_labels
+from signalyard.operators.joins import look_up
 from signalyard.operators.latest import top_per_key
 from signalyard.operators.ordered import OrderedRows
 from signalyard.runs.records import completed_runs, current_runs
@@ -17,18 +18,26 @@ from signalyard.sources.raw import RawTables, read_raw
 PERCENTILE_ACCURACY = 10_000
 
 
-def runs_of_last_day(raw: RawTables, as_of: datetime, item_types: list[str], *columns: str) -> DataFrame:
+def runs_of_last_day(raw: RawTables, as_of: datetime, item_types: list[str]) -> DataFrame:
     """The current runs of some types of item that ended, or else started, in the day before ``as_of``."""
-    runs = current_runs(raw["job_runs"], *columns).where(F.col("time_generated") > as_of - DAY)
+    runs = current_runs(raw["job_runs"]).where(F.col("time_generated") > as_of - DAY)
     return runs.join(item_labels(raw["workspace_items"], *item_types), "item_id")
 
 
 def recent_runs(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limit: int = 20) -> DataFrame:
     """Show the newest orchestration runs and the newest data flow runs of the last day."""
-    shown = ["root_activity_id", "failure_reason"]
-    runs = runs_of_last_day(RawTables(spark, data_dir), as_of, [ORCHESTRATION, DATA_FLOW], *shown)
+    runs = runs_of_last_day(RawTables(spark, data_dir), as_of, [ORCHESTRATION, DATA_FLOW])
     newest = top_per_key(runs, ["item_type"], [F.desc("time_generated"), "run_id"], limit, "recency_rank")
-    return newest.select("item_type", "recency_rank", "time_generated", "run_id", "item_id", "status", *shown)
+    return newest.select(
+        "item_type",
+        "recency_rank",
+        "time_generated",
+        "run_id",
+        "item_id",
+        "status",
+        "root_activity_id",
+        "failure_reason",
+    )
 
 
 def slow_runs(spark: SparkSession, data_dir: str, factor: float = 3, min_runs: int = 5) -> DataFrame:
@@ -46,8 +55,8 @@ def slow_runs(spark: SparkSession, data_dir: str, factor: float = 3, min_runs: i
         .agg(F.avg("duration_ms").alias("median_ms"))
         .where((F.col("item_runs") >= min_runs) & (F.col("median_ms") > 0))
     )
-    slow = by_duration.rows.join(medians, "item_id").where(F.col("duration_ms") > factor * F.col("median_ms"))
-    return slow.selectExpr(
+    compared = look_up(by_duration.rows, medians, "item_id", how="inner")
+    return compared.where(F.col("duration_ms") > factor * F.col("median_ms")).selectExpr(
         "run_id", "item_id", "duration_ms", "item_runs", "median_ms", "duration_ms / median_ms AS slowdown"
     )
 

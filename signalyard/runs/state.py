@@ -1,12 +1,14 @@
 """A stored table that holds the current state of every run once, kept up to date from overlapping polls."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.operators.joins import only_matching
 from signalyard.plans.loading import Job
 from signalyard.runs.records import with_times
-from signalyard.settings import DEFAULTS, Settings
+from signalyard.settings import DEFAULTS, Settings, SettingsError
 from signalyard.storage.store import REVISION, Store
 from signalyard.storage.tables import EVENT_DATE, Table
 
@@ -25,17 +27,24 @@ def merge_polls(store: Store, polls: DataFrame, note: dict | None = None) -> Non
     """
     seen = F.col("fetched_at")
     states = RUN_STATE.conform(with_times(polls).withColumns({"first_seen": seen, "last_seen": seen}))
-    touched_days = []
-    if store.folder.exists(RUN_STATE.name):
+    days = []
+    if store.holds(RUN_STATE):
         stored = store.read(RUN_STATE, with_date=True)
-        touched_days = [row[0] for row in only_matching(stored, polls, "run_id").select(EVENT_DATE).distinct().collect()]
-        states = states.unionByName(stored.where(F.col(EVENT_DATE).isin(touched_days)).drop(EVENT_DATE))
+        days = [row[0] for row in only_matching(stored, polls, "run_id").select(EVENT_DATE).distinct().collect()]
+        states = states.unionByName(stored.where(F.col(EVENT_DATE).isin(days)).drop(EVENT_DATE))
     merged = states.groupBy("run_id").agg(
         F.max_by(F.struct(*states.drop("run_id", "first_seen").columns), "last_seen").alias("newest"),
         F.min("first_seen").alias("first_seen"),
     )
-    replaced = {day.isoformat() for day in touched_days}
-    store.revise(RUN_STATE, merged.select("run_id", "first_seen", "newest.*"), lambda day: day in replaced, note)
+    store.revise(RUN_STATE, {day.isoformat() for day in days}, merged.select("run_id", "first_seen", "newest.*"), note)
+
+
+def _stretches(polls: DataFrame, count: int) -> list[DataFrame]:
+    """The polls, cut into equally long stretches of poll time."""
+    time = F.col("fetched_at")
+    first, last = (second or 0 for second in polls.agg(*(F.unix_seconds(end(time)) for end in (F.min, F.max))).first())
+    borders = (F.timestamp_seconds(F.lit(first + (last + 1 - first) * part // count)) for part in range(count + 1))
+    return [polls.where((time >= start) & (time < end)) for start, end in pairwise(borders)]
 
 
 def upsert_run_state(
@@ -44,21 +53,16 @@ def upsert_run_state(
     """Merge the polls that are new into the table of each run's current state.
 
     The backlog is merged in ``loads`` stretches of poll time, each of which becomes visible as a whole. A restart
-    goes on after the last stretch that did.
+    goes on after the last stretch that did, and the files count as read with the final one.
     """
     if loads < 1:
-        raise ValueError("loads must be at least 1")
+        raise SettingsError("loads must be at least 1")
     job = Job.open(spark, data_dir, store_dir, settings)
-    before = job.store.last_note(RUN_STATE.name, REVISION)
-    raw, after = job.unread("job_runs", before)
-    if raw is not None:
-        polls, poll_time = raw["job_runs"], F.unix_seconds("fetched_at")
-        first, last = (second or 0 for second in polls.agg(F.min(poll_time), F.max(poll_time)).first())
-        borders = [first + (last + 1 - first) * part // loads for part in range(loads + 1)]
-        backlog = {"files": after["files"], "loads": loads}
-        for part in range(before["merged"] if before.get("backlog") == backlog else 0, loads):
-            start, end = (F.timestamp_seconds(F.lit(border)) for border in borders[part : part + 2])
-            progress = {"files": before.get("files", []), "backlog": backlog, "merged": part + 1}
-            stretch = polls.where((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
-            merge_polls(job.store, stretch, after if part + 1 == loads else progress)
+    if files := job.store.ledger.unread(RUN_STATE.name, REVISION, job.raw.files("job_runs")):
+        backlog, before = {"files": files, "loads": loads}, job.store.last_revision(RUN_STATE)
+        merged = before["merged"] if before.get("backlog") == backlog else 0
+        stretches = _stretches(job.raw.only_files("job_runs", files)["job_runs"], loads)
+        for number, polls in enumerate(stretches[merged:], start=merged + 1):
+            note = {"files": files} if number == loads else {"backlog": backlog, "merged": number}
+            merge_polls(job.store, polls, note)
     return job.store.read(RUN_STATE)

@@ -92,7 +92,7 @@ def activity_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the last page of each run counts, since it repeats the steps of the earlier ones.
     """
     pages = of_feed(read_raw(spark, data_dir, "landed_pages"), "activity_runs").where(F.isnotnull("run_id"))
-    last_pages = latest_by(pages.drop("workspace_id", "record_kind"), ["run_id"], ["fetched_at", "page_id"])
+    last_pages = latest_by(pages, ["run_id"], ["fetched_at", "page_id"])
     steps = page_records(last_pages).select(
         or_empty("item_id").alias("item_id"),
         or_empty(_text("activityType", "ActivityType")).alias("activity_type"),

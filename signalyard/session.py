@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,31 +18,58 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Speed and stability depend on these.
-TUNING_CONF = {
-    "spark.sql.adaptive.enabled": "true",
+# Only speed depends on these, so a session that sets one itself keeps its own value.
+PREFERRED_CONF = {
+    # Split the hot key of a join even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a longer method, and reading dozens of JSON fields in one stage generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # The default, INT96, has no statistics by which a time filter could skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The day folders of one load are listed faster than a listing job starts.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+}
+
+# These can only be chosen before a session starts.
+STARTUP_CONF = {
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("signalyard").config(map={**TUNING_CONF, **REQUIRED_CONF, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("signalyard").config(map={**STARTUP_CONF, **(conf or {})})
+    return prepare((builder.master(master) if master else builder).getOrCreate())
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Give a session that was started elsewhere the settings that results depend on."""
-    for key, value in REQUIRED_CONF.items():
+    """Give a session, wherever it was started, the required settings and the preferred ones that it lacks."""
+    for key, value in (_unset(spark, PREFERRED_CONF) | REQUIRED_CONF).items():
         spark.conf.set(key, value)
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Give a session those of the settings that it lacks, for the length of the block."""
+    added = _unset(spark, conf)
+    for key, value in added.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)
+
+
+def _unset(spark: SparkSession, conf: Mapping[str, str]) -> dict[str, str]:
+    return {key: value for key, value in conf.items() if spark.conf.get(key, None) is None}
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -62,11 +90,22 @@ def new_work_folder(spark: SparkSession) -> str:
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where the result outlives any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor. Partitions and order stay."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def as_work_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table in the shared folder.
+
+    Loops need this rather than ``cut_lineage``. A checkpoint keeps the planner's size estimate, which every join
+    multiplies, until after a dozen passes the arithmetic on it takes longer than the work. A table has a true size.
+    """
+    folder = new_work_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]], threads: int) -> list[Future[T]]:
     """Submit independent Spark actions together and wait for all of them, whether or not some fail."""
     with ThreadPoolExecutor(threads) as pool:

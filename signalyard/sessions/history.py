@@ -96,7 +96,7 @@ HISTORY_METRICS = Loader(
         time_column="collected_at",
     ),
     lambda raw, settings: history_metrics(raw["detail_responses"]),
-    identity=("application_id", "metric_category", "collected_at"),
+    identity=("application_id", "metric_category"),
     skip_flags=("failed_call",),
 )
 

@@ -3,27 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions import json_values as js
 from signalyard.functions.text import first_filled, is_any_of
 from signalyard.functions.times import in_lookback, read_time
 from signalyard.inventory.records import LAKEHOUSE, NOTEBOOK, SPARK_JOB, item_labels
 from signalyard.operators.latest import top_per_key
 from signalyard.plans.loading import Job, Loader
-from signalyard.sessions.records import application_id, last_log_lines
+from signalyard.sessions.records import TIME_SPELLINGS, application_id, last_log_lines, with_sizing
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.raw import RawTables
-from signalyard.sources.responses import with_details
 from signalyard.storage.tables import Table
 
-# The key and the type of each value in a session's detail response, by column.
-SESSION_DETAILS = {
-    "driver_cores": ("driverCores", "int"),
-    "driver_memory": ("driverMemory", "string"),
-    "executor_cores": ("executorCores", "int"),
-    "executor_memory": ("executorMemory", "string"),
-    "executor_count": ("numExecutors", "int"),
-    "duration_ms": ("duration", "bigint"),
-}
 _APPLICATION = """
     session_id string, application_id string, application_name string, session_state string,
     submission_time timestamp, kind string, spark_version string, driver_cores int, driver_memory string,
@@ -36,9 +25,7 @@ def polled_sessions(polls: DataFrame, items: DataFrame, lookback_hours: int) ->
     unified = polls.withColumns(
         {
             "created_time": read_time(first_filled("created_at", "created_time")),
-            "last_updated_time": read_time(
-                first_filled("last_updated_at", "last_updated_time", "created_at", "created_time")
-            ),
+            "last_updated_time": read_time(first_filled(*TIME_SPELLINGS)),
             "application_id": application_id(),
             "spark_ui_url": first_filled("spark_ui_url", "app_info.spark_ui_url"),
             "log_lines": last_log_lines(),
@@ -64,9 +51,8 @@ def applications(polls: DataFrame, responses: DataFrame, settings: Settings, cap
     if settings.max_applications:
         newest_first = [F.desc("submission_time"), "session_id", F.desc("fetched_at")]
         recent = top_per_key(recent, [capped_per], newest_first, settings.max_applications, "recency_rank")
-    sizing = {name: js.typed("content", key, data_type) for name, (key, data_type) in SESSION_DETAILS.items()}
-    sized = with_details(recent, "session_id", responses, "session_detail", sizing)
-    return sized.fillna({"tags": "{}"}).withColumnsRenamed(
+    sized = with_sizing(recent, responses).fillna({"tags": "{}"})
+    return sized.withColumnsRenamed(
         {"fetched_at": "collected_at", "app_id": "application_id", "session_name": "application_name"}
     )
 

@@ -46,6 +46,7 @@ LOG_LINES = Loader(
     lambda raw, settings: log_tails(raw["session_logs"], settings.log_types, settings.log_tail_lines),
     follows="session_logs",
     skip_flags=("unsupported_type",),
+    in_time_order=True,
 )
 
 

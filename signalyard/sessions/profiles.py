@@ -47,11 +47,11 @@ def usage_profile_clusters(
         k_means = KMeans(k=profiles, seed=1, maxIter=50, tol=0.01, predictionCol="cluster_id")
         assigned = k_means.fit(points).transform(points)
 
-    store = Store(spark, store_dir)
     means = (F.avg(f"avg_{name}").alias(f"mean_{name}") for name in RESOURCES)
-    store.revise(USAGE_PROFILES, assigned.groupBy("cluster_id").agg(F.count("*").alias("applications"), *means))
+    clusters = assigned.groupBy("cluster_id").agg(F.count("*").alias("applications"), *means)
+    saved = Store(spark, store_dir).replace(USAGE_PROFILES, clusters)
     distance = " + ".join(f"pow(avg_{name} - mean_{name}, 2)" for name in RESOURCES)
     # One row per profile is broadcast.
-    return assigned.join(F.broadcast(store.read(USAGE_PROFILES)), "cluster_id").selectExpr(
+    return assigned.join(F.broadcast(saved), "cluster_id").selectExpr(
         *loads.columns, "cluster_id", f"sqrt({distance}) AS centre_distance"
     )

@@ -1,19 +1,51 @@
 """Polled Spark sessions, whose fields the service spells in several ways."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions import json_values as js
 from signalyard.functions.text import first_filled
+from signalyard.functions.times import read_time
 from signalyard.operators.latest import latest_by
+from signalyard.sources.responses import with_details
 
 ACTIVE_STATES = ("idle", "busy", "starting")
 FAILED_STATES = ("error", "dead", "killed")
 
+# The times of a session, the most telling first.
+TIME_SPELLINGS = ("last_updated_at", "last_updated_time", "created_at", "created_time")
+
+# The key and the type of each value in a session's detail response, by column.
+SESSION_DETAILS = {
+    "driver_cores": ("driverCores", "int"),
+    "driver_memory": ("driverMemory", "string"),
+    "executor_cores": ("executorCores", "int"),
+    "executor_memory": ("executorMemory", "string"),
+    "executor_count": ("numExecutors", "int"),
+    "duration_ms": ("duration", "bigint"),
+}
+
+
+def current_sessions(polls: DataFrame) -> DataFrame:
+    """Each session once, as its last poll saw it, with ``submission_time`` as a timestamp and ``time_generated``."""
+    times = {
+        "submission_time": read_time("submission_time"),
+        "time_generated": F.coalesce(*map(read_time, TIME_SPELLINGS), "fetched_at"),
+    }
+    return latest_by(polls.withColumns(times), ["session_id"], ["fetched_at"])
+
+
+def submitted_from(sessions: DataFrame, time: datetime) -> DataFrame:
+    """The ``current_sessions``, but for those that are known to have been submitted before ``time``."""
+    return sessions.where(F.isnull("submission_time") | (F.col("submission_time") >= time))
+
 
-def current_sessions(polls: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each session once, as its last poll saw it: its ids, ``session_state``, ``fetched_at`` and the ``columns``."""
-    narrow = polls.select("session_id", "workspace_id", "session_state", "fetched_at", *columns)
-    return latest_by(narrow, ["session_id"], ["fetched_at"])
+def with_sizing(sessions: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add the cores, memory, executors and duration that each session's detail call gave."""
+    sizing = {name: js.typed("content", key, data_type) for name, (key, data_type) in SESSION_DETAILS.items()}
+    return with_details(sessions, "session_id", responses, "session_detail", sizing)
 
 
 def application_id() -> Column:

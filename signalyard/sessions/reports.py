@@ -5,25 +5,28 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import DAY, read_time
-from signalyard.sessions.records import FAILED_STATES, current_sessions, last_log_lines
+from signalyard.functions.times import DAY
+from signalyard.sessions.records import FAILED_STATES, current_sessions, last_log_lines, with_sizing
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import read_raw
 
-# The times of a session, the most telling first.
-TIME_SPELLINGS = ("last_updated_at", "last_updated_time", "created_at", "created_time")
+SHOWN = ["session_id", "time_generated", "workspace_id", "session_name", "session_state"]
+
+
+def _sessions_of_last_day(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return current_sessions(read_raw(spark, data_dir, "livy_sessions")).where(F.col("time_generated") > as_of - DAY)
+
+
+def recent_sessions(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """List the sessions of the last day with their state and the number and cores of their executors."""
+    sized = with_sizing(_sessions_of_last_day(spark, data_dir, as_of), read_raw(spark, data_dir, "detail_responses"))
+    return sized.select(*SHOWN, "executor_count", "executor_cores")
 
 
 def failed_sessions(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """List the sessions that ended in error, died or were killed in the last day, with their last log lines."""
-    sessions = current_sessions(
-        read_raw(spark, data_dir, "livy_sessions"),
-        F.coalesce(*map(read_time, TIME_SPELLINGS), "fetched_at").alias("time_generated"),
-        "session_name",
-        last_log_lines().alias("log_lines"),
-    )
-    failed = sessions.where(F.col("session_state").isin(*FAILED_STATES) & (F.col("time_generated") > as_of - DAY))
-    return failed.select("session_id", "time_generated", "workspace_id", "session_name", "session_state", "log_lines")
+    failed = _sessions_of_last_day(spark, data_dir, as_of).where(F.col("session_state").isin(*FAILED_STATES))
+    return failed.select(*SHOWN, last_log_lines().alias("log_lines"))
 
 
 def session_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """The CPU, memory and disk that Spark applications use: loads, summaries and waste."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,12 @@ from signalyard.functions.text import is_filled
 from signalyard.functions.times import DAY, HOUR, read_time
 from signalyard.inventory.records import item_labels
 from signalyard.plans.loading import Job, Loader
-from signalyard.sessions.records import ACTIVE_STATES, application_id, current_sessions
+from signalyard.sessions.records import ACTIVE_STATES, application_id, current_sessions, submitted_from
 from signalyard.settings import DEFAULT_AS_OF, DEFAULTS, Settings
 from signalyard.sources.raw import RawTables, read_raw
 from signalyard.sources.schemas import MEASURE_TYPES, MEASURES
 from signalyard.storage.tables import Table
+from signalyard.storage.writing import gather_by_day
 
 
 def timed_samples(samples: DataFrame) -> DataFrame:
@@ -24,7 +26,7 @@ def timed_samples(samples: DataFrame) -> DataFrame:
 def readings(samples: DataFrame) -> DataFrame:
     """One row per Spark driver, executor and aggregate of each sample, with ``resource_type`` and the measures.
 
-    Joins and filters belong before this step, while there is still one row per sample.
+    Joins, filters and shuffles belong before this step, while there is still one row per sample.
     """
 
     def reading(source: str, resource_type: str, executor_id: str = "string(NULL)") -> str:
@@ -50,17 +52,18 @@ def _usage_in_range(raw: RawTables, settings: Settings) -> DataFrame:
         samples = samples.where(F.col("time_generated") >= settings.samples_from)
     if settings.samples_until:
         samples = samples.where(F.col("time_generated") < settings.samples_until)
-    return readings(samples.join(item_labels(raw["workspace_items"]), "item_id", "left"))
+    labelled = samples.join(item_labels(raw["workspace_items"]), "item_id", "left")
+    return readings(gather_by_day(labelled, "time_generated"))
 
 
 def _usage_of_active_sessions(raw: RawTables, settings: Settings) -> DataFrame:
-    sessions = current_sessions(
-        raw["livy_sessions"], application_id().alias("application_id"), read_time("submission_time").alias("submitted")
-    )
-    is_recent = F.isnull("submitted") | (F.col("submitted") >= settings.as_of - settings.lookback_hours * HOUR)
-    active = sessions.where(is_filled("application_id") & F.col("session_state").isin(*ACTIVE_STATES) & is_recent)
-    samples = timed_samples(raw["resource_samples"]).drop("workspace_id", "session_id", "fetched_at")
-    return readings(samples.join(active, "application_id"))
+    sessions = current_sessions(raw["livy_sessions"].withColumn("application_id", application_id()))
+    recent = submitted_from(sessions, settings.as_of - settings.lookback_hours * HOUR)
+    active = recent.where(is_filled("application_id") & F.col("session_state").isin(*ACTIVE_STATES))
+    of_session = ["workspace_id", "session_id", "session_state"]
+    samples = timed_samples(raw["resource_samples"]).drop(*of_session)
+    labelled = samples.join(active.select("application_id", *of_session), "application_id")
+    return readings(gather_by_day(labelled, "time_generated"))
 
 
 # Both loads append here; only the rows of the load of active sessions have a ``session_state``.
@@ -69,8 +72,8 @@ RESOURCE_USAGE_TABLE = Table(
     f"""time_generated timestamp, workspace_id string, session_id string, application_id string, item_id string,
     item_type string, item_name string, session_state string, resource_type string, executor_id string, {MEASURES}""",
 )
-RESOURCE_USAGE = Loader(RESOURCE_USAGE_TABLE, _usage_in_range, follows="resource_samples", name="all")
-ACTIVE_USAGE = Loader(RESOURCE_USAGE_TABLE, _usage_of_active_sessions, follows="resource_samples", name="active")
+RESOURCE_USAGE = Loader(RESOURCE_USAGE_TABLE, _usage_in_range, follows="resource_samples", in_time_order=True)
+ACTIVE_USAGE = replace(RESOURCE_USAGE, build=_usage_of_active_sessions, name="active")
 
 
 def ingest_resource_usage(

@@ -1,15 +1,17 @@
 """Message templates learned from session logs, and how each goes with the failure of a session.
 
-Parts of a line that are variable on sight, such as numbers and paths, are masked first; that leaves far fewer
-distinct *shapes* than there are lines. The remaining variables are learned: a word is one if many shapes differ in
-that word and in nothing else.
+Every line is first reduced to its *shape* by one cheap step, which turns each number into 0. All further work is
+done on the far fewer distinct shapes. Parts that are variable on sight, such as ids and paths, are masked. The
+remaining variables are learned: a word is one if many messages differ in that word and in nothing else.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import is_any_of, trim_white_space
-from signalyard.session import cut_lineage
+from signalyard.operators.joins import flag_matching, look_up, only_matching
+from signalyard.operators.latest import earliest_by
+from signalyard.session import as_work_table
 from signalyard.sessions.logs import lines_of
 from signalyard.sessions.records import FAILED_STATES, current_sessions
 from signalyard.sources.raw import RawTables
@@ -17,72 +19,86 @@ from signalyard.sources.raw import RawTables
 WILDCARD = "<*>"
 # What is masked on sight, in this order: the leading time, addresses, paths, and words with a digit in them.
 MASKS = (
-    (r"\A\d{2,4}[-/]\d\d[-/]\d\d[T ]\d\d:\d\d\S*\s*", ""),
+    (r"\A\d+[-/]\d+[-/]\d+[T ]\d+:\d+\S*\s*", ""),
     (r"\b[A-Za-z]++://\S++", "<url>"),
     (r"(?<!\S)/\S++", "<path>"),
     (r"(?<![\w.-])[A-Za-z_.-]*+\d[\w.-]*+", WILDCARD),
 )
-# Each pass finds one more variable word per message.
+# A pass can find variables that were hidden by those which the pass before has found.
 LEARNING_PASSES = 2
 # How many standard errors above the other sessions' failure rate a template must be to count as going with failure.
 SIGNIFICANCE = 3.0
 
 
+def line_shapes(logs: DataFrame) -> DataFrame:
+    """How many ``lines`` of each ``shape`` the distinct logs of each session hold."""
+    distinct_logs = earliest_by(logs, ["log_id"], ["fetched_at"])
+    shapes = lines_of(F.regexp_replace("log_text", r"\d+", "0"))
+    lines = distinct_logs.select("session_id", F.explode(shapes).alias("shape"))
+    return lines.groupBy("session_id", "shape").agg(F.count("*").alias("lines"))
+
+
 def masked(line: Column | str) -> Column:
-    """The shape of a log line: trimmed, without its time, and with the obviously variable parts masked."""
-    shape = trim_white_space(line)
+    """The line trimmed, without its time, and with the obviously variable parts masked."""
+    message = trim_white_space(line)
     for pattern, mask in MASKS:
-        shape = F.regexp_replace(shape, pattern, mask)
-    return shape
+        message = F.regexp_replace(message, pattern, mask)
+    return message
 
 
 def learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """The ``template`` of each distinct ``shape``.
+    """The ``template`` of each distinct ``shape`` that is not blank."""
+    learned = as_work_table(shapes.withColumn("template", masked("shape"))).where("template != ''")
+    for _ in range(LEARNING_PASSES):
+        variables = _variable_places(learned.select("template").distinct(), min_variants)
+        widened = F.transform(
+            F.split("template", " "),
+            lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word),
+        )
+        marked = look_up(learned.withColumn("message_id", F.xxhash64("template")), variables, "message_id")
+        learned = as_work_table(marked.select("shape", F.array_join(widened, " ").alias("template")))
+    return learned
+
+
+def _variable_places(messages: DataFrame, min_variants: int) -> DataFrame:
+    """The ``places`` of the words in which each message differs from enough others that are otherwise the same.
 
     A word's *context* is a hash of all the other words of its message with their places. It is found by taking the
     word's own hash out of that of the whole, so the work is linear in the length of a line, however long.
     """
-    learned = shapes.withColumn("template", F.col("shape"))
-    for _ in range(LEARNING_PASSES):
-        messages = learned.select("template").distinct().selectExpr("xxhash64(template) AS id", "split(template, ' ') AS words")
-        whole = "aggregate(transform(words, (word, place) -> xxhash64(place, word)), 0L, (all, one) -> all ^ one)"
-        words = messages.withColumn("whole", F.expr(whole)).selectExpr("id", "whole", "posexplode(words) AS (place, word)")
-        contexts = words.selectExpr("id", "place", "whole ^ xxhash64(place, word) AS context").where("context != 0")
-        variable = contexts.groupBy("context", "place").count().where(F.col("count") >= min_variants).select("context")
-        places = contexts.join(variable, "context", "left_semi").groupBy("id").agg(F.collect_set("place").alias("places"))
-        widened = f"transform(split(template, ' '), (word, place) -> IF(array_contains(places, place), '{WILDCARD}', word))"
-        learned = cut_lineage(
-            learned.join(places, F.xxhash64("template") == F.col("id"), "left").selectExpr(
-                "shape", f"array_join({widened}, ' ') AS template"
-            )
-        )
-    return learned
+    hashed = messages.selectExpr(
+        "xxhash64(template) AS message_id",
+        "transform(split(template, ' '), (word, place) -> xxhash64(place, word)) AS hashes",
+    ).withColumn("whole", F.expr("aggregate(hashes, 0L, (all, one) -> all ^ one)"))
+    words = hashed.selectExpr("message_id", "whole", "posexplode(hashes) AS (place, own)")
+    contexts = words.selectExpr("message_id", "place", "whole ^ own AS context").where("context != 0")
+    shared = contexts.groupBy("context").count().where(F.col("count") >= min_variants)
+    return only_matching(contexts, shared, "context").groupBy("message_id").agg(F.collect_set("place").alias("places"))
 
 
 def log_message_templates(spark: SparkSession, data_dir: str, min_variants: int = 4) -> DataFrame:
     """Learn the recurring messages of the session logs, and find those that go with failed sessions.
 
     One row per ``template``: the ``lines`` and ``sessions`` that show it, how many of those sessions failed, their
-    ``failure_rate``, its ``lift`` over that of all sessions with logs, and a ``z_score`` against the sessions without
-    the template. A session that no poll saw counts as not failed.
+    ``failure_rate``, its ``lift`` over that of all sessions with logs, a ``z_score`` against the sessions without
+    the template, and whether it ``goes_with_failure``. A session that no poll saw counts as not failed.
     """
     raw = RawTables(spark, data_dir)
-    logs = raw["session_logs"].select("log_id", "session_id", "log_text").dropDuplicates(["log_id"])
-    lines = logs.select("session_id", F.explode(F.transform(lines_of("log_text"), masked)).alias("shape"))
-    seen = cut_lineage(lines.where("shape != ''").groupBy("session_id", "shape").agg(F.count("*").alias("lines")))
-
-    outcomes = current_sessions(raw["livy_sessions"]).select(
-        "session_id", is_any_of("session_state", FAILED_STATES).alias("failed")
-    )
-    judged = seen.join(outcomes, "session_id", "left")
-    per_session = judged.join(learn_templates(seen.select("shape").distinct(), min_variants), "shape").groupBy(
-        "template", "session_id", "failed"
-    )
-    templates = per_session.agg(F.sum("lines").alias("lines")).groupBy("template").agg(
-        F.sum("lines").alias("lines"), F.count("*").alias("sessions"), F.count_if("failed").alias("failed_sessions")
+    failures = current_sessions(raw["livy_sessions"]).where(is_any_of("session_state", FAILED_STATES))
+    seen = as_work_table(flag_matching(line_shapes(raw["session_logs"]), failures, "session_id", flag="failed"))
+    templates = (
+        seen.join(learn_templates(seen.select("shape").distinct(), min_variants), "shape")
+        .groupBy("template", "session_id", "failed")
+        .agg(F.sum("lines").alias("lines"))
+        .groupBy("template")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("sessions"),
+            F.count_if("failed").alias("failed_sessions"),
+        )
     )
 
-    total, failed = judged.select("session_id", "failed").distinct().agg(F.count("*"), F.count_if("failed")).first()
+    total, failed = seen.select("session_id", "failed").distinct().agg(F.count("*"), F.count_if("failed")).first()
     base_rate, sessions = failed / max(total, 1), F.col("sessions")
     rate = F.col("failed_sessions") / sessions
     z_score = F.try_divide(rate - base_rate, F.sqrt(base_rate * (1 - base_rate) * (1 / sessions - 1 / max(total, 1))))

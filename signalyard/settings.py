@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from signalyard.functions.text import GUID
+from signalyard.operators.latest import MAX_PER_KEY
 
 # The "now" of a job that is not given one. It is fixed so that a result never depends on the day it is asked for.
 DEFAULT_AS_OF = datetime(2025, 6, 1, tzinfo=UTC)
@@ -72,10 +73,11 @@ class Settings:
         for name in ("lookback_hours", "refresh_report_hours"):
             if not 1 <= getattr(self, name) <= MAX_LOOKBACK_HOURS:
                 problems.append(f"{name} must lie between 1 and {MAX_LOOKBACK_HOURS}")
-        for name in ("max_applications", "log_tail_lines", "parallel_writes"):
-            value = getattr(self, name)
-            if value is not None and value < 1:
+        for name in ("log_tail_lines", "parallel_writes"):
+            if getattr(self, name) < 1:
                 problems.append(f"{name} must be at least 1")
+        if self.max_applications is not None and not 1 <= self.max_applications <= MAX_PER_KEY:
+            problems.append(f"max_applications must lie between 1 and {MAX_PER_KEY}")
         return problems
 
     def _id_problems(self) -> list[str]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import json_values as js
+from signalyard.operators.latest import earliest_by
 
 
 def of_feed(pages: DataFrame, feed: str) -> DataFrame:
@@ -13,7 +14,7 @@ def of_feed(pages: DataFrame, feed: str) -> DataFrame:
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
     """Each page once, however often it was delivered."""
-    return pages.dropDuplicates(["page_id"])
+    return earliest_by(pages, ["page_id"], ["fetched_at"])
 
 
 def page_elements(pages: DataFrame) -> DataFrame:
@@ -22,14 +23,10 @@ def page_elements(pages: DataFrame) -> DataFrame:
     The list is the body itself or sits in an envelope. The outcome is "record" for an object and "not_object" for
     any other element. A page without elements keeps one row, number 0, which is "broken" or "empty".
     """
-    enveloped = F.when(F.col("feed") == "audit_feed", js.elements("parsed", "activityEventEntities")).otherwise(
-        js.elements("parsed", "value")
-    )
-    exploded = js.with_parsed(pages, "body", "parsed").withColumn("unreadable", F.isnull("parsed")).select(
-        *pages.columns,
-        "unreadable",
-        F.posexplode_outer(F.coalesce(js.elements("parsed"), enveloped)).alias("place", "record"),
-    )
+    parsed = js.with_parsed(pages, "body", "parsed").withColumn("unreadable", F.isnull("parsed"))
+    of_audit_feed = F.when(F.col("feed") == "audit_feed", js.elements("parsed", "activityEventEntities"))
+    listed = F.coalesce(js.elements("parsed"), of_audit_feed.otherwise(js.elements("parsed", "value")))
+    exploded = parsed.select(*pages.columns, "unreadable", F.posexplode_outer(listed).alias("place", "record"))
     outcome = (
         F.when(F.col("unreadable"), "broken")
         .when(F.isnull("place"), "empty")

@@ -17,6 +17,8 @@ from signalyard.sources.schemas import RAW_SCHEMAS
 # The report lines of the gateways: text files if report folders are configured, else ``gateway_lines``.
 GATEWAY_REPORTS = "gateway_reports"
 
+_GLOB_CHARACTER = re.compile(r"[*?\[\]{}\\]")
+
 
 def raw_path(data_dir: str, name: str) -> str:
     """Where a raw table lies."""
@@ -38,20 +40,26 @@ class RawTables:
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            self._tables.setdefault(name, self._read(name))
-        return self._tables[name]
+        if name in self._tables:
+            return self._tables[name]
+        # Loaders run in threads; should two list a table at once, both get the listing of the first.
+        return self._tables.setdefault(name, self._read(name))
+
+    def files(self, name: str) -> list[str]:
+        """The URIs of a table's files, sorted."""
+        return sorted(self[name].inputFiles())
 
-    def replacing(self, **tables: DataFrame) -> Self:
-        """The same tables, but for the given ones."""
+    def replacing(self, name: str, rows: DataFrame) -> Self:
+        """The same tables, but for one."""
         changed = copy.copy(self)
-        changed._tables = self._tables | tables
+        changed._tables = self._tables | {name: rows}
         return changed
 
     def only_files(self, name: str, uris: Sequence[str]) -> Self:
-        """The same tables, with one of them narrowed to some of its ``inputFiles``."""
-        paths = [re.sub(r"([*?\[\]{}\\])", r"\\\1", unquote(uri)) for uri in uris]
-        return self.replacing(**{name: self._read(name, paths)})
+        """The same tables, with one of them narrowed to some of its ``files``."""
+        if list(uris) == self.files(name):
+            return self
+        return self.replacing(name, self._read(name, [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]))
 
     def _read(self, name: str, paths: Sequence[str] = ()) -> DataFrame:
         settings = self._settings

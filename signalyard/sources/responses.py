@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import json_values as js
+from signalyard.operators.joins import look_up
 from signalyard.operators.latest import latest_by
 
 HTTP_OK = 200
@@ -43,7 +44,7 @@ def with_details(
         *(value.alias(name) for name, value in fields.items()),
         F.lit(False).alias("no_details"),
     )
-    joined = rows.join(details, key, "left").fillna({"no_details": True})
+    joined = look_up(rows, details, key).fillna({"no_details": True})
     return joined.withColumns(
         {name: F.when(F.col("no_details"), value).otherwise(F.col(name)) for name, value in (fallbacks or {}).items()}
     )

@@ -48,10 +48,10 @@ class Folder:
             stream.close()
 
     def write_json(self, path: str, content: Any) -> None:
-        """Write a small JSON file that does not exist yet."""
+        """Write a small JSON file, of one line, that does not exist yet."""
         stream = self._file_system.create(self._at(path), False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(json.dumps(content).encode())
         finally:
             stream.close()
 

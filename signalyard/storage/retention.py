@@ -1,10 +1,12 @@
-"""Expiring the rows of a stored table."""
+"""Expiring the rows of stored tables."""
 
 from datetime import UTC, datetime, time
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import DAY
+from signalyard.session import cut_lineage
 from signalyard.storage.store import Store
 from signalyard.storage.tables import EVENT_DATE, Table
 
@@ -16,11 +18,30 @@ def expire(store: Store, table: Table, as_of: datetime) -> None:
     an expired row.
     """
     cutoff = as_of.astimezone(UTC) - table.retention_days * DAY
-    cutoff_day = cutoff.date().isoformat()
+    expired, rest_of_day = {day for day in store.days(table) if day < cutoff.date().isoformat()}, None
     if cutoff.time() != time.min:
         of_that_day = store.read(table, with_date=True).where(F.col(EVENT_DATE) == cutoff.date())
         is_kept = F.col(table.time_column) >= cutoff
         if not of_that_day.where(~is_kept).isEmpty():
-            store.revise(table, of_that_day.where(is_kept), lambda day: day <= cutoff_day)
-    if any(day < cutoff_day for day in store.days(table)):
-        store.revise(table, None, lambda day: day < cutoff_day)
+            expired.add(cutoff.date().isoformat())
+            rest_of_day = of_that_day.where(is_kept)
+    if expired:
+        store.revise(table, expired, rest_of_day, {"kept_from": cutoff.isoformat()})
+
+
+def expire_and_count(store: Store, table: Table, as_of: datetime) -> DataFrame:
+    """Expire a stored table and compare, day by day, what it held before with what it holds now."""
+
+    def rows_per_day(name: str) -> DataFrame:
+        return store.read(table, with_date=True).groupBy(EVENT_DATE).agg(F.count("*").alias(name))
+
+    before = cut_lineage(rows_per_day("rows_before"))
+    expire(store, table, as_of)
+    days = before.join(rows_per_day("rows_kept"), EVENT_DATE, "left").fillna({"rows_kept": 0})
+    return days.select(
+        F.lit(table.name).alias("store_name"),
+        EVENT_DATE,
+        F.lit(table.retention_days).alias("retention_days"),
+        "rows_kept",
+        (F.col("rows_before") - F.col("rows_kept")).alias("rows_removed"),
+    )

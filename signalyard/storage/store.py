@@ -1,137 +1,124 @@
-"""A folder of Parquet tables that jobs can be stopped and rerun on.
+"""A folder of Parquet tables, each partitioned by load and by day.
 
-Each write is a *load*: the folder ``<table>/load_id=<writer>-<number>``, which holds one folder per ``event_date``
-and a small JSON note. A load appears with one rename, so a stop leaves either all of it or nothing. A load may
-*retire* day folders of earlier loads, which is how rows are updated and expired; ``Store.read`` leaves those out.
+Loads are only ever added. To update or expire rows, a *revision* load retires day folders of earlier loads, and
+``Store.read`` leaves those out.
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.operators.joins import without_matching
 from signalyard.session import new_work_folder, prepare
 from signalyard.storage.files import Folder
+from signalyard.storage.ledger import LOAD_ID, Ledger
 from signalyard.storage.tables import EVENT_DATE, Table
+from signalyard.storage.writing import BY_DAY, WriteOptions, WriteReport, write_rows
 
 log = logging.getLogger(__name__)
 
-LOAD_ID = "load_id"
-NOTE = "_note.json"
 REVISION = "revision"
 
 
-@dataclass(frozen=True)
-class WriteReport:
-    """What became of the rows handed to one write: ``collected`` is ``written`` plus ``failed``.
-
-    ``invalid`` counts the written rows that lack a required column; ``flags`` counts the rows by each named flag.
-    """
-
-    table: str
-    collected: int = 0
-    written: int = 0
-    failed: int = 0
-    invalid: int = 0
-    flags: Mapping[str, int] = field(default_factory=dict)
-
-
 class Store:
     """The stored tables under ``root``. Without a root, a new folder under ``spark.checkpoint.dir`` is used."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = prepare(spark)
         self.folder = Folder(spark, root or new_work_folder(spark))
+        self.ledger = Ledger(spark, self.folder)
+
+    def tables(self) -> list[Table]:
+        """The tables that are here, as their loads declared them."""
+        notes = (self.ledger.last_note(name) for name in self.folder.glob("[!_]*"))
+        return [Table.from_json(note["table"]) for note in notes if "table" in note]
+
+    def holds(self, table: Table) -> bool:
+        """Whether anything was ever published to the table."""
+        return bool(self.ledger.loads(table.name))
 
     def read(self, table: Table, *, with_date: bool = False) -> DataFrame:
         """What the table holds now. ``with_date`` adds ``event_date``, on which filters skip whole folders."""
-        if not self.folder.exists(table.name):
-            return table.conform(self.spark.range(0), *[f"CAST(NULL AS DATE) AS {EVENT_DATE}"] * with_date)
         if table.time_column is None:
-            newest = self.loads(table.name, REVISION)[-1]
-            return self.spark.read.schema(table.ddl).parquet(self.folder.url(newest))
-        schema = f"{table.ddl}, {LOAD_ID} string, {EVENT_DATE} date"
-        rows = self.spark.read.schema(schema).parquet(self.folder.url(table.name))
+            newest = self.ledger.loads(table.name, REVISION)[-1:]
+            return self.spark.read.schema(table.ddl).parquet(*map(self.folder.url, newest))
+        paths = [self.folder.url(table.name)] if self.folder.exists(table.name) else []
+        rows = self.spark.read.schema(f"{table.ddl}, {LOAD_ID} string, {EVENT_DATE} date").parquet(*paths)
         if retired := self.retired(table):
-            path = F.expr(f"concat('{table.name}/{LOAD_ID}=', {LOAD_ID}, '/{EVENT_DATE}=', {EVENT_DATE})")
-            rows = rows.where(~path.isin(retired))
+            folder = F.expr(f"concat('{table.name}/{LOAD_ID}=', {LOAD_ID}, '/{EVENT_DATE}=', {EVENT_DATE})")
+            rows = rows.where(~folder.isin(retired))
         return rows.drop(LOAD_ID) if with_date else rows.drop(LOAD_ID, EVENT_DATE)
 
-    def loads(self, name: str, writer: str) -> list[str]:
-        """The paths of a writer's loads in a table, oldest first."""
-        return self.folder.glob(f"{name}/{LOAD_ID}={writer}-[0-9]*")
-
-    def load_path(self, name: str, writer: str, number: int | None = None) -> str:
-        """The path of a writer's load with the given number, or of its next one."""
-        if number is None:
-            earlier = self.loads(name, writer)
-            number = int(earlier[-1].rpartition("-")[2]) + 1 if earlier else 0
-        return f"{name}/{LOAD_ID}={writer}-{number:09d}"
-
-    def last_note(self, name: str, writer: str) -> dict[str, Any]:
-        """The note of a writer's newest load in a table; empty if there is none."""
-        earlier = self.loads(name, writer)
-        return self.folder.read_json(f"{earlier[-1]}/{NOTE}") if earlier else {}
-
-    def add_note(self, name: str, writer: str, note: Mapping[str, Any]) -> None:
-        """Publish a load that holds nothing but its note."""
-        with self.folder.publishing(self.load_path(name, writer)) as draft:
-            self.folder.write_json(f"{draft}/{NOTE}", note)
+    def days(self, table: Table) -> set[str]:
+        """The days (``YYYY-MM-DD``) for which the table holds rows."""
+        return {_day(folder) for folder in set(self._day_folders(table)) - set(self.retired(table))}
 
     def retired(self, table: Table) -> list[str]:
         """The folders that no longer belong to the table, whether or not they are gone yet."""
-        return self.last_note(table.name, REVISION).get("retired", [])
+        return self.last_revision(table).get("retired", [])
 
-    def days(self, table: Table) -> set[str]:
-        """The days (``YYYY-MM-DD``) for which the table holds rows."""
-        return {_day(folder) for folder in set(self._day_folders(table)) - set(self.retired(table))}
+    def last_revision(self, table: Table) -> dict[str, Any]:
+        """The note of the table's last revision; empty if there is none."""
+        return self.ledger.last_note(table.name, REVISION)
+
+    def unseen(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """The rows that are neither stored yet, going by their time and ``identity``, nor too old to be kept.
+
+        Only the stored rows from the same stretch of time are read.
+        """
+        if not self.holds(table):
+            return rows
+        time = F.col(table.time_column)
+        if kept_from := self.last_revision(table).get("kept_from"):
+            rows = rows.where(time.isNull() | (time >= datetime.fromisoformat(kept_from)))
+        span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+        first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
+        nearby = F.col(EVENT_DATE).between(F.to_date(first), F.to_date(last)) & time.between(first, last)
+        return without_matching(rows, self.read(table, with_date=True).where(nearby), table.time_column, *identity)
 
     def append(
         self,
         table: Table,
         rows: DataFrame,
-        path: str,
+        load: str,
         note: Mapping[str, Any] | None = None,
-        skip_flags: Sequence[str] = (),
-        count_flags: Sequence[str] = (),
+        options: WriteOptions = BY_DAY,
     ) -> WriteReport:
-        """Conform the rows to the table and publish them as the load at ``path``.
-
-        The flags are boolean columns of ``rows``. Rows with a skip flag, and rows without a time, are counted as
-        failed and left out. All counting happens in the pass that writes.
-        """
-        with self.folder.publishing(path) as draft:
-            report = _write(table, rows, self.folder.url(draft), skip_flags, count_flags)
-            self.folder.write_json(f"{draft}/{NOTE}", {**(note or {}), "report": asdict(report)})
+        """Conform the rows to the table and publish them as the given load. Failed or invalid rows only warn."""
+        with self.ledger.publishing(load, note) as draft:
+            report = write_rows(table, rows, draft.url, options)
+            draft.note.update(table=asdict(table), report=asdict(report))
         log.log(logging.WARNING if report.failed or report.invalid else logging.INFO, "%s", report)
         return report
 
+    def replace(self, table: Table, rows: DataFrame, note: Mapping[str, Any] | None = None) -> DataFrame:
+        """Make ``rows`` the whole content of a table without a time column, and give them as they are stored."""
+        load, earlier = self.ledger.next_load(table.name, REVISION), self.ledger.loads(table.name, REVISION)
+        self.append(table, rows, load, {**(note or {}), "retired": earlier})
+        self._discard(table, earlier)
+        return self.read(table)
+
     def revise(
-        self,
-        table: Table,
-        rows: DataFrame | None,
-        days: Callable[[str], bool] = lambda day: True,
-        note: Mapping[str, Any] | None = None,
+        self, table: Table, days: Collection[str], rows: DataFrame | None, note: Mapping[str, Any] | None = None
     ) -> None:
-        """In one step, retire the chosen days (``YYYY-MM-DD``) of the table, all by default, and add ``rows``.
-
-        Retired folders that this store object wrote are removed at once. Those of earlier runs stay on disk,
-        unread, and are listed by ``retired`` for whoever owns the storage.
-        """
-        path = self.load_path(table.name, REVISION)
-        if table.time_column is None:
-            retired = self.loads(table.name, REVISION)
-        else:
-            already = set(self.retired(table))
-            retired = [folder for folder in self._day_folders(table) if folder in already or days(_day(folder))]
-        note = {**(note or {}), "retired": retired}
+        """In one step, retire some days (``YYYY-MM-DD``) of the table and add ``rows``, if there are any."""
+        load, before = self.ledger.next_load(table.name, REVISION), self.last_revision(table)
+        already = set(before.get("retired", ()))
+        retired = [folder for folder in self._day_folders(table) if folder in already or _day(folder) in days]
+        note = {"kept_from": before.get("kept_from"), **(note or {}), "retired": retired, "table": asdict(table)}
         if rows is None:
-            self.add_note(table.name, REVISION, note)
+            self.ledger.add_note(table.name, REVISION, note)
         else:
-            self.append(table, rows, path, note)
+            self.append(table, rows, load, note)
+        self._discard(table, retired)
+
+    def _discard(self, table: Table, retired: Sequence[str]) -> None:
+        """Remove the retired folders that this run wrote. Those of earlier runs are left to the storage's owner."""
         if left := [folder for folder in retired if not self.folder.discard(folder)]:
             log.info("%s has %d retired folders of earlier runs that can be removed", table.name, len(left))
 
@@ -141,38 +128,3 @@ class Store:
 
 def _day(folder: str) -> str:
     return folder.rpartition("=")[2]
-
-
-def _write(
-    table: Table, rows: DataFrame, url: str, skip_flags: Sequence[str], count_flags: Sequence[str]
-) -> WriteReport:
-    flags = [*skip_flags, *count_flags]
-    rows = table.conform(rows, *flags)
-    reasons_to_skip = [f"{flag} IS TRUE" for flag in skip_flags]
-    partitions = []
-    if table.time_column:
-        reasons_to_skip.append(f"{table.time_column} IS NULL")
-        partitions.append(EVENT_DATE)
-        rows = rows.withColumn(EVENT_DATE, F.to_date(table.time_column))
-    skipped = " OR ".join(reasons_to_skip) or "false"
-    incomplete = " OR ".join(f"{column} IS NULL" for column in table.required) or "false"
-
-    conditions = {"collected": "true", "failed": skipped, "invalid": f"NOT ({skipped}) AND ({incomplete})"}
-    conditions.update((flag, flag) for flag in flags)
-    observation = Observation()
-    # Rebalancing gives files of even size and splits a heavy day. Counting after it, in the last stage, keeps the
-    # counts exact when lost tasks are run again.
-    counted = rows.hint("rebalance", *partitions).observe(
-        observation, *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
-    )
-    counted.where(f"NOT ({skipped})").drop(*flags).write.partitionBy(*partitions).parquet(url)
-
-    counts = observation.get
-    return WriteReport(
-        table=table.name,
-        collected=counts["collected"],
-        written=counts["collected"] - counts["failed"],
-        failed=counts["failed"],
-        invalid=counts["invalid"],
-        flags={flag: counts[flag] for flag in flags},
-    )

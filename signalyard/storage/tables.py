@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Any, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -28,6 +29,11 @@ class Table:
     retention_days: int = 30
     required: tuple[str, ...] = ()
 
+    @classmethod
+    def from_json(cls, fields: dict[str, Any]) -> Self:
+        """The table whose attributes were saved as a JSON object."""
+        return cls(**{**fields, "required": tuple(fields["required"])})
+
     @cached_property
     def types(self) -> dict[str, str]:
         """The type of each column, in order."""
@@ -39,7 +45,7 @@ class Table:
         return list(self.types)
 
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
-        """The declared columns in their order and types, then the ``extra`` SQL expressions.
+        """The declared columns in their order and types, then the ``extra`` columns as they are.
 
         A missing column or a value that does not fit its type becomes null; undeclared columns are dropped.
         """

@@ -5,19 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.activity.loads import FEED_WINDOW_HOURS
-from signalyard.functions.text import or_empty
-from signalyard.functions.times import HOUR, in_lookback, read_time
+from signalyard.activity.records import FEED_WINDOW_HOURS
+from signalyard.functions.times import in_lookback, read_time
 from signalyard.operators.joins import join_followed_by
 from signalyard.storage.tables import Table
 from signalyard.streaming.runner import CATCH_UP, Stream, StreamOptions
 from signalyard.workspaces.alerts import OUTBOUND_WINDOW, logs_with_calls, notebook_creations
 
+HOUR_KEYS = ("workspace_id", "hour_start")
+COUNTERS = ("event_count", "failed_events", "late_rows", "unreadable_rows")
+
 # What each batch adds to each hour. Ignored rows are counted in the hour of their poll.
 HOURLY_INCREMENTS = Table(
     "hourly_activity",
-    """workspace_id string, hour_start timestamp, event_count bigint, failed_events bigint, late_rows bigint,
-    unreadable_rows bigint""",
+    "workspace_id string, hour_start timestamp, " + ", ".join(f"{counter} bigint" for counter in COUNTERS),
     time_column="hour_start",
 )
 NOTEBOOK_CALLS = Table(
@@ -37,31 +38,28 @@ def stream_hourly_activity(
     claim through once, so an event still counts as failed when only a later poll says so.
     """
     stream = Stream(spark, data_dir, store_dir, "hourly_activity", options)
-    polled = stream.read("audit_events", "event_id", "workspace_id", "creation_time", "is_success")
-    events = stream.with_watermark(polled, "fetched_at", FEED_WINDOW_HOURS * HOUR).withColumns(
-        {"workspace_id": or_empty("workspace_id"), "created": read_time("creation_time")}
-    )
+    polled = stream.read("audit_events", "event_id", "workspace_id", "creation_time", "is_success", "fetched_at")
+    events = polled.fillna({"workspace_id": ""}).withColumn("created", read_time("creation_time"))
     is_timely = in_lookback("created", FEED_WINDOW_HOURS)
     claims = events.where(is_timely).selectExpr(
         "workspace_id",
         "date_trunc('hour', created) AS hour_start",
         "explode(IF(NOT is_success, array('event_count', 'failed_events'), array('event_count'))) AS counter",
         "event_id",
-        "fetched_at",
     )
-    new_claims = stream.distinct(claims, "workspace_id", "hour_start", "counter", "event_id")
     ignored = events.where(~is_timely).selectExpr(
-        "workspace_id", "date_trunc('hour', fetched_at)", "IF(created IS NULL, 'unreadable_rows', 'late_rows')"
+        "workspace_id",
+        "date_trunc('hour', fetched_at) AS hour_start",
+        "IF(created IS NULL, 'unreadable_rows', 'late_rows') AS counter",
     )
-    hour, counters = HOURLY_INCREMENTS.columns[:2], HOURLY_INCREMENTS.columns[2:]
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*hour).agg(*(F.expr(f"count_if(counter = '{name}') AS {name}") for name in counters))
-        stream.append(HOURLY_INCREMENTS, counts, batch_id)
+        counts = (F.count_if(F.col("counter") == counter).alias(counter) for counter in COUNTERS)
+        stream.append(HOURLY_INCREMENTS, batch.groupBy(*HOUR_KEYS).agg(*counts), batch_id)
 
-    stream.run(new_claims.select(*hour, "counter").union(ignored), "append", add_up)
-    increments = stream.store.read(HOURLY_INCREMENTS).groupBy(*hour)
-    return increments.agg(*(F.sum(name).alias(name) for name in ("event_count", "failed_events"))).where("event_count > 0")
+    stream.run(stream.first_arrivals(claims).select(*ignored.columns).union(ignored), add_up)
+    sums = (F.sum(counter).alias(counter) for counter in ("event_count", "failed_events"))
+    return stream.store.read(HOURLY_INCREMENTS).groupBy(*HOUR_KEYS).agg(*sums).where("event_count > 0")
 
 
 def stream_notebook_outbound(
@@ -72,19 +70,19 @@ def stream_notebook_outbound(
     Either side may arrive first. Logs are reduced to a count of their calls before they enter any state.
     """
     stream = Stream(spark, data_dir, store_dir, "notebook_outbound", options)
-    events = stream.read("audit_events", "event_id", "workspace_id", "user_id", "activity", "creation_time")
-    timely = notebook_creations(events).where(in_lookback("notebook_created", FEED_WINDOW_HOURS))
-    creations = timely.where(F.isnotnull("workspace_id")).select("event_id", "workspace_id", "user_id", "notebook_created")
-    logs = logs_with_calls(stream.read("session_logs", "log_id", "session_id", "workspace_id", "log_text"))
-    calls = logs.select("log_id", "workspace_id", "session_id", "network_call", F.size("calls").alias("outbound_lines"))
-
+    who = ["event_id", "workspace_id", "user_id"]
+    created = notebook_creations(stream.read("audit_events", *who, "activity", "creation_time", "fetched_at"))
+    timely = created.where(in_lookback("notebook_created", FEED_WINDOW_HOURS) & F.isnotnull("workspace_id"))
+    calls = logs_with_calls(stream.read("session_logs")).select(
+        "log_id", "workspace_id", "session_id", "network_call", F.size("calls").alias("outbound_lines")
+    )
     pairs = join_followed_by(
-        stream.with_watermark(creations, "notebook_created", FEED_WINDOW_HOURS * HOUR).dropDuplicates(),
-        stream.with_watermark(calls, "network_call").dropDuplicates(),
+        stream.first_arrivals(timely.select(*who, "notebook_created"), arrival="creation_arrived"),
+        stream.first_arrivals(calls, arrival="call_arrived"),
         "workspace_id",
         "notebook_created",
         "network_call",
         OUTBOUND_WINDOW,
-    )
-    stream.run(pairs, "append", partial(stream.append, NOTEBOOK_CALLS))
+    ).where(stream.both_remembered("creation_arrived", "call_arrived"))
+    stream.run(pairs.select(*NOTEBOOK_CALLS.columns), partial(stream.append, NOTEBOOK_CALLS))
     return stream.store.read(NOTEBOOK_CALLS)

@@ -8,55 +8,80 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.gateways.alerts import failing_windows, query_outcomes, signs_of_life, silences
+from signalyard.gateways import alerts
+from signalyard.gateways.silence import active_stretches, judge_silences, signs_of_life, silence_alerts
 from signalyard.operators.latest import latest_by
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.storage.store import Store
 from signalyard.storage.tables import Table
 from signalyard.streaming.runner import CATCH_UP, Stream, StreamOptions
 
-# Each batch appends the windows that it changed; the row of the last batch is the one that holds.
-QUERY_OUTCOMES = Table(
-    "gateway_query_outcomes",
-    """window_start timestamp, window_end timestamp, total_queries bigint, failed_queries bigint,
-    failure_rate double, is_alert boolean, batch_id bigint""",
-    time_column="window_start",
-)
-SIGNS_OF_LIFE = Table(
-    "gateway_signs_of_life",
-    "computer string, period_start timestamp, first_seen timestamp, last_seen timestamp",
-    time_column="period_start",
-)
-SILENCES = Table(
-    "gateway_silences", "computer string, last_seen timestamp, alert_at timestamp, resumed_at timestamp", None
+# One row for each stretch in which a machine kept reporting, with the silence that follows it.
+STRETCHES = Table(
+    "gateway_active_stretches",
+    """computer string, first_seen timestamp, last_seen timestamp, alert_at timestamp, resumed_at timestamp,
+    is_alert boolean""",
+    time_column=None,
 )
 
 
+def stream_alerts(
+    rule: alerts.AlertRule, spark: SparkSession, data_dir: str, store_dir: str | None, options: StreamOptions
+) -> DataFrame:
+    """Run an alert rule on the gateway lines as they land, and give the alerts that hold in the end.
+
+    Each batch appends the windows that it changed to the table ``<rule name>_checks``; a window's last row holds.
+    """
+    stream = Stream(spark, data_dir, store_dir, rule.name, options)
+    checks = rule.check(stream.closing_windows(rule.readings(stream.read("gateway_lines")), rule.time_key))
+    table = Table(f"{rule.name}_checks", f"{checks.schema.toNullable().toDDL()}, batch_id bigint", rule.time_key)
+
+    def record(changed: DataFrame, batch_id: int) -> None:
+        stream.append(table, changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
+    stream.run(checks, record, output_mode="update")
+    return alerts.raised(latest_by(stream.store.read(table), rule.keys, ["batch_id"]).drop("batch_id"))
+
+
 def stream_gateway_failure_rate(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
     """Alert whenever over a tenth of the gateway queries fail within 15 minutes, judged every 5 minutes."""
-    stream = Stream(spark, data_dir, store_dir, "gateway_failure_rate", options)
-    lines = stream.with_watermark(stream.read("gateway_lines", "computer", "file_name", "raw_data"), "fetched_at")
+    return stream_alerts(alerts.FAILURE_RATE, spark, data_dir, store_dir, options)
 
-    def record(changed: DataFrame, batch_id: int) -> None:
-        stream.append(QUERY_OUTCOMES, changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    stream.run(query_outcomes(lines), "update", record)
-    return failing_windows(latest_by(stream.store.read(QUERY_OUTCOMES), ["window_start"], ["batch_id"]).drop("batch_id"))
+def stream_gateway_slow_queries(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Alert whenever a gateway's queries average over 30 seconds within 15 minutes, judged every 5 minutes."""
+    return stream_alerts(alerts.SLOW_QUERIES, spark, data_dir, store_dir, options)
 
 
-def review_silences(store: Store, now: Column | None) -> None:
-    """Replace the stored silence alerts by those that hold at ``now``, or else at the newest sign of any machine."""
-    signs = (
-        store.read(SIGNS_OF_LIFE)
-        .repartition("computer")
-        .groupBy("computer", "period_start")
-        .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
-    )
+def stream_gateway_resource_pressure(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Alert as the counter reports land when a gateway's CPU or memory use stays high for a whole window."""
+    return stream_alerts(alerts.RESOURCE_PRESSURE, spark, data_dir, store_dir, options)
+
+
+def stream_gateway_service_errors(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Alert on the critical and error entries of the gateway service as they land, once for each distinct entry."""
+    return stream_alerts(alerts.SERVICE_ERRORS, spark, data_dir, store_dir, options)
+
+
+def review_silences(store: Store, now: Column | None, new_signs: DataFrame | None = None) -> None:
+    """Merge any new signs of life into the stored stretches, and judge the silences between them anew.
+
+    Without ``now``, the time is that of the newest sign of any machine. Merging the same signs again changes nothing.
+    """
+    signs = store.read(STRETCHES).select("computer", "first_seen", "last_seen")
+    if new_signs is not None:
+        signs = signs.unionByName(new_signs)
     if now is None:
-        now = store.read(SIGNS_OF_LIFE).select(F.max("last_seen")).scalar()
-    store.revise(SILENCES, silences(signs, now))
+        now = signs.select(F.max("last_seen")).scalar()
+    store.replace(STRETCHES, judge_silences(active_stretches(signs), now))
 
 
 def stream_gateway_silence(
@@ -69,17 +94,16 @@ def stream_gateway_silence(
     """Alert when a gateway machine reports no query for over an hour, without waiting for it to report again.
 
     The alerts are reviewed after every batch. While catching up, time is told by the other machines' lines, and in
-    the end it is ``as_of``. A stream that keeps running goes by the clock, also while nothing lands.
+    the end it is ``as_of``. A stream that keeps running goes by the clock, also while nothing lands. All that it
+    remembers is one row per machine and silence.
     """
     stream = Stream(spark, data_dir, store_dir, "gateway_silence", options)
-    lines = stream.read("gateway_lines", "computer", "file_name", "raw_data")
-
-    def review(changed: DataFrame, batch_id: int) -> None:
-        stream.append(SIGNS_OF_LIFE, changed, batch_id)
-        review_silences(stream.store, F.current_timestamp() if options.every else None)
-
-    signs = signs_of_life(stream.with_watermark(lines, "fetched_at"))
-    stream.run(signs, "update", review, on_idle=lambda: review_silences(stream.store, F.current_timestamp()))
+    now = F.current_timestamp() if options.every else None
+    stream.run(
+        stream.read("gateway_lines", "computer", "file_name", "fetched_at"),
+        on_batch=lambda lines, batch_id: review_silences(stream.store, now, signs_of_life(lines)),
+        on_idle=lambda: review_silences(stream.store, now),
+    )
     if options.every is None:
         review_silences(stream.store, F.lit(as_of))
-    return stream.store.read(SILENCES)
+    return silence_alerts(stream.store.read(STRETCHES))

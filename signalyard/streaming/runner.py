@@ -1,17 +1,33 @@
 """Running a streaming query from raw tables into stored tables, exactly once."""
 
+import math
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from signalyard.functions.times import DAY, interval
+from signalyard.operators.repeats import without_close_repeats
+from signalyard.session import preferring
 from signalyard.settings import SettingsError
 from signalyard.sources.raw import raw_path, read_raw
 from signalyard.storage.files import Folder
 from signalyard.storage.store import Store
 from signalyard.storage.tables import Table
+from signalyard.storage.writing import AS_THEY_COME, WriteOptions
+
+STREAM_CONF = {
+    # State lies on the executors' disks rather than in their heaps, and only its changes are checkpointed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result here waits for a watermark, so a batch without new files would only write an empty load.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -20,23 +36,36 @@ class StreamOptions:
 
     Attributes:
         every: Keep running and look for new files this often. ``None`` catches up with what has landed and stops.
-        batches: Work off the files that are there at the start in at least this many batches.
+        batches: Catch up in about this many batches.
         max_files_per_batch: An upper limit on the size of a batch.
-        max_delay: How long after its poll a row may still land. Older state is then dropped, and so are rows that
-            do come later. ``None`` never drops either, so that the result does not depend on the order of arrival.
+        remember_for: How long a row stays in the state after it arrived, so that its repeats are recognised and its
+            partners found. Because this goes by the time of arrival, it bounds the state without making any row late.
+            The default is as long as the tables keep a row.
+        close_windows_after: Drop the counts of an alert window, and any line that still comes for it, once lines
+            this much newer have arrived. ``None`` keeps every window open, at one row of state each.
     """
 
     every: timedelta | None = None
     batches: int = 3
     max_files_per_batch: int = 1000
-    max_delay: timedelta | None = None
+    remember_for: timedelta = 30 * DAY
+    close_windows_after: timedelta | None = None
+
+    def check(self) -> None:
+        """Raise a ``SettingsError`` that names every option that is not positive."""
+        problems = [
+            f"{name} must be positive"
+            for name, value in vars(self).items()
+            if value is not None and value <= (timedelta() if isinstance(value, timedelta) else 0)
+        ]
+        if problems:
+            raise SettingsError("; ".join(problems))
 
 
 CATCH_UP = StreamOptions()
 
 
-def spell(length: timedelta) -> str:
-    """A length of time as triggers and watermarks want it."""
+def _spell(length: timedelta) -> str:
     return f"{length // timedelta(milliseconds=1)} milliseconds"
 
 
@@ -44,72 +73,82 @@ class Stream:
     """A named streaming query whose checkpoint lies in the store, so that running it again resumes it."""
 
     def __init__(self, spark: SparkSession, data_dir: str, store_dir: str | None, name: str, options: StreamOptions):
-        if min(options.batches, options.max_files_per_batch) < 1:
-            raise SettingsError("batches and max_files_per_batch must be at least 1")
+        options.check()
         self.store = Store(spark, store_dir)
-        self.options = options
+        self._options = options
         self._data_dir = data_dir
         self._name = name
 
     def read(self, table: str, *columns: str) -> DataFrame:
-        """Some columns of a raw table, and ``fetched_at``, as a stream of the files in its folder.
-
-        A table that is one file cannot be watched or divided, so it is first split, once, by the time of the poll.
-        """
-        spark, folder = self.store.spark, self.store.folder
-        rows, url = read_raw(spark, self._data_dir, table).select(*columns, "fetched_at"), raw_path(self._data_dir, table)
-        files = len(rows.inputFiles())
+        """Some columns of a raw table, or all if none is named, as a stream of the files in its folder."""
+        spark, options = self.store.spark, self._options
+        rows, url = read_raw(spark, self._data_dir, table).select(*(columns or "*")), raw_path(self._data_dir, table)
         if Folder(spark, self._data_dir).is_file(f"{table}.parquet"):
-            copy, files = f"_streams/{self._name}/{table}", max(self.options.batches, rows.rdd.getNumPartitions())
-            if not folder.exists(copy):
-                with folder.publishing(copy) as draft:
-                    rows.repartitionByRange(files, "fetched_at").write.parquet(folder.url(draft))
-            url = folder.url(copy)
-        per_batch = self.options.max_files_per_batch
-        if self.options.every is None:
-            per_batch = min(per_batch, max(1, files // self.options.batches))
+            url = self._split_for_replay(table, rows)
+            rows = spark.read.schema(rows.schema).parquet(url)
+        per_batch = options.max_files_per_batch
+        if options.every is None:
+            per_batch = min(per_batch, math.ceil(len(rows.inputFiles()) / options.batches) or 1)
         return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(url)
 
-    def with_watermark(self, rows: DataFrame, time: str, before_poll: timedelta = timedelta()) -> DataFrame:
-        """Let Spark drop old state if ``max_delay`` is set. ``time`` may lie up to ``before_poll`` before the poll."""
-        delay = self.options.max_delay
-        return rows if delay is None else rows.withWatermark(time, spell(delay + before_poll))
-
-    def distinct(self, rows: DataFrame, *keys: str) -> DataFrame:
-        """The first row that arrives for each key, given rows that went through ``with_watermark``."""
-        if self.options.max_delay is None:
-            return rows.dropDuplicates(list(keys))
-        return rows.dropDuplicatesWithinWatermark(list(keys))
-
-    def append(self, table: Table, rows: DataFrame, batch_id: int) -> None:
+    def _split_for_replay(self, table: str, rows: DataFrame) -> str:
+        """A table that is a single file can be neither watched nor divided, so it is copied, once, into several."""
+        if self._options.close_windows_after:
+            raise SettingsError(f"close_windows_after needs files in their order of landing, but {table} is one file")
+        folder, path = self.store.folder, f"_streams/{self._name}/{table}"
+        if not folder.exists(path):
+            with folder.publishing(path) as draft:
+                per_file = math.ceil(rows.count() / self._options.batches)
+                rows.write.option("maxRecordsPerFile", per_file).parquet(folder.url(draft))
+        return folder.url(path)
+
+    def first_arrivals(self, rows: DataFrame, *keys: str, arrival: str = "arrived_at") -> DataFrame:
+        """The first row to arrive for each key, with the time of its ``arrival``. No keys means all columns."""
+        identity = list(keys or rows.columns)
+        stamped = without_close_repeats(rows, identity).withColumn(arrival, F.current_timestamp())
+        remembered = stamped.withWatermark(arrival, _spell(self._options.remember_for))
+        return remembered.dropDuplicatesWithinWatermark(identity)
+
+    def both_remembered(self, arrival: str, other_arrival: str) -> Column:
+        """The condition on a join of two ``first_arrivals`` from which Spark learns when it may forget a row."""
+        memory = interval(self._options.remember_for)
+        return F.col(arrival).between(F.col(other_arrival) - memory, F.col(other_arrival) + memory)
+
+    def closing_windows(self, rows: DataFrame, window_time: str) -> DataFrame:
+        """Let Spark drop the state of an aggregation by ``window_time``, if the options allow that."""
+        delay = self._options.close_windows_after
+        return rows.withWatermark(window_time, _spell(delay)) if delay else rows
+
+    def append(self, table: Table, rows: DataFrame, batch_id: int, options: WriteOptions = AS_THEY_COME) -> None:
         """Store a batch's rows, unless an attempt before a stop already has."""
-        path = self.store.load_path(table.name, self._name, batch_id)
-        if self.store.folder.exists(path):
+        load = self.store.ledger.numbered(table.name, self._name, batch_id)
+        if self.store.folder.exists(load):
             # Spark commits a batch's state only while its rows are being read.
             rows.write.format("noop").mode("append").save()
         else:
-            self.store.append(table, rows, path)
+            self.store.append(table, rows, load, options=options)
 
     def run(
         self,
         rows: DataFrame,
-        output_mode: str,
         on_batch: Callable[[DataFrame, int], None],
+        output_mode: str = "append",
         on_idle: Callable[[], None] = lambda: None,
     ) -> None:
         """Hand every batch to ``on_batch`` until the stream has caught up or, with ``every``, until it is stopped.
 
         In the second case ``on_idle`` is called just as often, never during a batch, whether or not files land.
         """
-        every, turn = self.options.every, threading.Lock()
+        every, turn = self._options.every, threading.Lock()
 
         def in_turn(batch: DataFrame, batch_id: int) -> None:
             with turn:
                 on_batch(batch, batch_id)
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(in_turn)
-        writer = writer.trigger(processingTime=spell(every)) if every else writer.trigger(availableNow=True)
-        query = writer.option("checkpointLocation", self.store.folder.url(f"_streams/{self._name}/checkpoint")).start()
+        writer = writer.trigger(processingTime=_spell(every)) if every else writer.trigger(availableNow=True)
+        with preferring(self.store.spark, STREAM_CONF):
+            query = writer.start(checkpointLocation=self.store.folder.url(f"_streams/{self._name}/checkpoint"))
         try:
             while every and not query.awaitTermination(every.total_seconds()):
                 with turn:

@@ -5,20 +5,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import HOUR
 from signalyard.inventory.records import item_labels
 from signalyard.quality.flatten import quarantine_table, unreadable_elements
 from signalyard.runs.records import paged_runs, recently_started
-from signalyard.sources.pages import of_feed, page_elements
+from signalyard.sources.pages import distinct_pages, of_feed, page_elements, page_records
 from signalyard.sources.raw import read_raw
 from signalyard.storage.tables import Table
+from signalyard.storage.writing import BY_DAY
 from signalyard.streaming.runner import CATCH_UP, Stream, StreamOptions
 
 LANDED_RUNS = Table(
     "streamed_runs",
     """page_id bigint, element_number int, time_generated timestamp, workspace_id string, item_id string,
     item_type string, item_name string, run_id string, status string, start_time timestamp, end_time timestamp,
-    duration_ms bigint""",
+    duration_ms bigint, fetched_at timestamp""",
+    time_column="fetched_at",
 )
 QUARANTINED_RUN_PAGES = quarantine_table("quarantined_run_pages")
 RUN_STATUSES = Table(
@@ -28,26 +29,33 @@ RUN_STATUSES = Table(
 )
 
 
+def landed_runs(pages: DataFrame, items: DataFrame) -> DataFrame:
+    """The runs on run pages, with the labels of their item if it is known."""
+    runs = paged_runs(page_records(pages.join(item_labels(items), "item_id", "left")))
+    return runs.withColumn("time_generated", F.coalesce("time_generated", "fetched_at"))
+
+
 def stream_landed_runs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Load the runs on each page as it lands, once per page, and quarantine what cannot be read."""
+    """Load the runs on each page as it lands, once per page, and quarantine what cannot be read.
+
+    The stream keeps no state. A page that is delivered again bears the same poll time, so it is found in the table.
+    """
     stream = Stream(spark, data_dir, store_dir, "landed_runs", options)
-    pages = of_feed(stream.read("landed_pages", "page_id", "feed", "workspace_id", "item_id", "body"), "job_instances")
 
-    def load(new_pages: DataFrame, batch_id: int) -> None:
+    def load(pages: DataFrame, batch_id: int) -> None:
+        def new_to(table: Table) -> DataFrame:
+            return distinct_pages(stream.store.unseen(table, pages, ["page_id"]))
+
         # The inventory is read anew for each batch, so a long-running stream learns of new items.
-        items = item_labels(read_raw(new_pages.sparkSession, data_dir, "workspace_items"))
-        try:
-            elements = page_elements(new_pages.persist())
-            runs = paged_runs(elements.where("outcome = 'record'")).join(items, "item_id", "left")
-            stream.append(LANDED_RUNS, runs.withColumn("time_generated", F.coalesce("time_generated", "fetched_at")), batch_id)
-            stream.append(QUARANTINED_RUN_PAGES, unreadable_elements(elements), batch_id)
-        finally:
-            new_pages.unpersist()
+        items = read_raw(spark, data_dir, "workspace_items")
+        stream.append(LANDED_RUNS, landed_runs(new_to(LANDED_RUNS), items), batch_id, BY_DAY)
+        unreadable = unreadable_elements(page_elements(new_to(QUARANTINED_RUN_PAGES)))
+        stream.append(QUARANTINED_RUN_PAGES, unreadable, batch_id, BY_DAY)
 
-    stream.run(stream.distinct(stream.with_watermark(pages, "fetched_at"), "page_id"), "append", load)
-    return stream.store.read(LANDED_RUNS)
+    stream.run(of_feed(stream.read("landed_pages"), "job_instances"), load)
+    return stream.store.read(LANDED_RUNS).drop("fetched_at")
 
 
 def stream_dedup_runs(
@@ -59,9 +67,7 @@ def stream_dedup_runs(
 ) -> DataFrame:
     """Append each run once per status, however many overlapping polls saw it in that status."""
     stream = Stream(spark, data_dir, store_dir, "dedup_runs", options)
-    polls = stream.read("job_runs", "run_id", "status", "item_id", "start_time_utc", "end_time_utc")
+    polls = stream.read("job_runs", "run_id", "status", "item_id", "start_time_utc", "end_time_utc", "fetched_at")
     runs = recently_started(polls, lookback_hours).fillna({"status": ""}).select(*RUN_STATUSES.columns)
-    # A run recurs for as long as its start is within the lookback.
-    first_sightings = stream.distinct(stream.with_watermark(runs, "fetched_at", lookback_hours * HOUR), "run_id", "status")
-    stream.run(first_sightings, "append", partial(stream.append, RUN_STATUSES))
+    stream.run(stream.first_arrivals(runs, "run_id", "status"), partial(stream.append, RUN_STATUSES))
     return stream.store.read(RUN_STATUSES)

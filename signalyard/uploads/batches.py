@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.operators.latest import latest_by
+from signalyard.operators.latest import earliest_by
 from signalyard.operators.ordered import OrderedRows
-from signalyard.operators.packing import batch_of, pack_by_count, pack_greedily
+from signalyard.operators.packing import batch_of, pack_by_count, pack_in_order
 from signalyard.session import cut_lineage
 from signalyard.sessions.logs import lines_of
 from signalyard.settings import SettingsError
@@ -22,17 +22,18 @@ BATCHED_EVENTS = Table(
     "batched_events", f"batch_number bigint, position bigint, {RAW_SCHEMAS['audit_events']}", time_column=None
 )
 BATCHED_LOGS = Table("batched_logs", f"batch_number int, bytes bigint, {RAW_SCHEMAS['session_logs']}", time_column=None)
-UPLOAD_CHUNKS = Table(
-    "upload_chunks", "workspace_id string, chunk_number int, records bigint, bytes bigint, error string", None
-)
-UPLOADED_LINES = Table(
-    "uploaded_lines", "workspace_id string, chunk_number int, position bigint, log_id bigint, line string", None
-)
+
+CHUNK = ["workspace_id", "chunk_number"]
+_CHUNK = "workspace_id string, chunk_number int"
+REFUSED_CHUNKS = Table("refused_chunks", f"{_CHUNK}, records bigint, bytes bigint, error string", time_column=None)
+UPLOADED_LINES = Table("uploaded_lines", f"{_CHUNK}, position bigint, log_id bigint, line string", time_column=None)
 
 
-def _check_batch_size(records: int) -> None:
+def _check_limits(records: int = MAX_RECORDS, max_bytes: int = MAX_BYTES) -> None:
     if not 1 <= records <= MAX_RECORDS:
         raise SettingsError(f"a batch must hold between 1 and {MAX_RECORDS} records, not {records}")
+    if max_bytes < 1:
+        raise SettingsError("max_bytes must be at least 1")
 
 
 def batch_by_count(
@@ -40,13 +41,12 @@ def batch_by_count(
 ) -> DataFrame:
     """Cut the audit feed, in polling order, into batches of a fixed number of records, and list the batches.
 
-    Every record is stored with its batch number.
+    Every record is stored, in that order, with its batch number.
     """
-    _check_batch_size(batch_size)
-    events, store = read_raw(spark, data_dir, "audit_events"), Store(spark, store_dir)
-    store.revise(BATCHED_EVENTS, pack_by_count(events, [], ["fetched_at", "event_id"], batch_size))
-    batches = store.read(BATCHED_EVENTS).groupBy("batch_number")
-    return batches.agg(
+    _check_limits(records=batch_size)
+    packed = pack_by_count(read_raw(spark, data_dir, "audit_events"), ["fetched_at", "event_id"], batch_size)
+    stored = Store(spark, store_dir).replace(BATCHED_EVENTS, packed)
+    return stored.groupBy("batch_number").agg(
         F.count("*").cast("int").alias("records"),
         F.min_by("event_id", "position").alias("first_event_id"),
         F.max_by("event_id", "position").alias("last_event_id"),
@@ -58,17 +58,14 @@ def batch_by_bytes(
 ) -> DataFrame:
     """Pack each workspace's logs, in landing order, into batches of at most ``max_bytes``, and list the batches.
 
-    A log over the limit gets a batch of its own, marked ``oversize``. Every log is stored with its batch number.
-    The packing itself sees only ids and sizes; the texts are shuffled only to be written.
+    A log over the limit gets a batch of its own, marked ``oversize``. Every log is stored, in that order, with its
+    batch number.
     """
-    if max_bytes < 1:
-        raise SettingsError("max_bytes must be at least 1")
-    logs, store = read_raw(spark, data_dir, "session_logs"), Store(spark, store_dir)
-    sizes = logs.selectExpr("workspace_id", "log_id", "bigint(coalesce(octet_length(log_text), 0)) AS bytes")
-    packed = pack_greedily(sizes, "workspace_id", ["log_id"], "bytes", max_bytes)
-    store.revise(BATCHED_LOGS, packed.drop("workspace_id").join(latest_by(logs, ["log_id"], ["log_id"]), "log_id"))
-    batches = store.read(BATCHED_LOGS).groupBy("workspace_id", "batch_number")
-    return batches.agg(
+    _check_limits(max_bytes=max_bytes)
+    logs = read_raw(spark, data_dir, "session_logs").withColumn("bytes", F.zeroifnull(F.octet_length("log_text")))
+    packed = pack_in_order(logs, "workspace_id", ["log_id"], "bytes", max_bytes)
+    stored = Store(spark, store_dir).replace(BATCHED_LOGS, packed)
+    return stored.groupBy("workspace_id", "batch_number").agg(
         F.count("*").cast("int").alias("records"),
         F.sum("bytes").alias("batch_bytes"),
         F.min("log_id").alias("first_log_id"),
@@ -85,12 +82,32 @@ def chunked_lines(logs: DataFrame, chunk_size: int) -> DataFrame:
     lines = F.array_remove(lines_of("log_text"), "")
     counts = logs.select("workspace_id", "log_id", F.zeroifnull(F.array_size(lines)).alias("lines")).distinct()
     totals = OrderedRows.of(counts, ["workspace_id"], ["log_id"]).with_running_total("total", "lines").rows
-    offsets = cut_lineage(totals.selectExpr("workspace_id", "log_id", "total - lines AS lines_before"))
-    texts = logs.select("log_id", "log_text").dropDuplicates(["log_id"])
-    placed = texts.join(offsets, "log_id").select("*", F.posexplode(lines).alias("place", "line"))
-    position = F.col("lines_before") + F.col("place") + 1
-    chunk_number = batch_of(position, chunk_size).cast("int")
-    return placed.select("workspace_id", chunk_number.alias("chunk_number"), position.alias("position"), "log_id", "line")
+    offsets = cut_lineage(totals.selectExpr("log_id", "total - lines AS lines_before"))
+    distinct_logs = earliest_by(logs, ["log_id"], ["fetched_at"])
+    placed = distinct_logs.join(offsets, "log_id").select("*", F.posexplode(lines).alias("place", "line"))
+    numbered = placed.selectExpr("workspace_id", "lines_before + place + 1 AS position", "log_id", "line")
+    return numbered.withColumn("chunk_number", batch_of(F.col("position"), chunk_size).cast("int"))
+
+
+def account_for_chunks(chunks: DataFrame) -> DataFrame:
+    """Per workspace, how many records got through and which chunks did not."""
+    totals = chunks.groupBy("workspace_id").agg(
+        F.sum("records").alias("total_count"),
+        F.sum(F.when(F.isnull("error"), F.col("records")).otherwise(0)).alias("ingested_count"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("error"), F.col("chunk_number")))).alias("failed_chunks"),
+    )
+    total, ingested = F.col("total_count"), F.col("ingested_count")
+    # A decimal quotient rounds an exact half up, where a binary one may fall just short of it.
+    success_rate = F.round(F.try_divide(100 * ingested.cast("decimal(19)"), total), 2).cast("double")
+    return totals.select(
+        "workspace_id",
+        F.when(total == 0, "skipped").when(ingested < total, "partial").otherwise("completed").alias("status"),
+        total,
+        ingested,
+        (total - ingested).alias("failed_count"),
+        success_rate.alias("success_rate"),
+        "failed_chunks",
+    )
 
 
 def upload_summary(
@@ -98,31 +115,16 @@ def upload_summary(
 ) -> DataFrame:
     """Deliver each workspace's log lines in chunks, refuse the chunks that are too large, and account for all lines.
 
-    The accepted lines are stored, and so is every chunk with its size and, if it was refused, the reason.
+    The accepted lines are stored, and so is every refused chunk with its size and the reason.
     """
-    _check_batch_size(chunk_size)
+    _check_limits(chunk_size, max_bytes)
     logs, store = read_raw(spark, data_dir, "session_logs"), Store(spark, store_dir)
-    chunk = ["workspace_id", "chunk_number"]
     lines = chunked_lines(logs, chunk_size)
-    sized = lines.groupBy(*chunk).agg(F.count("*").alias("records"), F.sum(F.octet_length("line")).alias("bytes"))
+    sized = lines.groupBy(*CHUNK).agg(F.count("*").alias("records"), F.sum(F.octet_length("line")).alias("bytes"))
     error = F.when(F.col("bytes") > max_bytes, F.format_string(f"%d bytes exceed the limit of {max_bytes}", "bytes"))
-    store.revise(UPLOAD_CHUNKS, sized.withColumn("error", error))
-    chunks = store.read(UPLOAD_CHUNKS)
-    store.revise(UPLOADED_LINES, lines.join(chunks.where(F.isnotnull("error")), chunk, "left_anti"))
+    chunks = cut_lineage(sized.withColumn("error", error))
+    refused = store.replace(REFUSED_CHUNKS, chunks.where(F.isnotnull("error")))
+    store.replace(UPLOADED_LINES, lines.join(refused, CHUNK, "left_anti"))
 
-    with_idle_workspaces = chunks.unionByName(logs.selectExpr("workspace_id", "0 AS records"), allowMissingColumns=True)
-    totals = with_idle_workspaces.groupBy("workspace_id").agg(
-        F.sum("records").alias("total_count"),
-        F.expr("sum(IF(error IS NULL, records, 0)) AS ingested_count"),
-        F.expr("sort_array(collect_list(IF(error IS NULL, NULL, chunk_number))) AS failed_chunks"),
-    )
-    return totals.selectExpr(
-        "workspace_id",
-        "CASE WHEN total_count = 0 THEN 'skipped' WHEN ingested_count < total_count THEN 'partial'"
-        " ELSE 'completed' END AS status",
-        "total_count",
-        "ingested_count",
-        "total_count - ingested_count AS failed_count",
-        "double(round(try_divide(100 * CAST(ingested_count AS DECIMAL(19)), total_count), 2)) AS success_rate",
-        "failed_chunks",
-    )
+    every_workspace = logs.select("workspace_id", F.lit(0).alias("records"))
+    return account_for_chunks(chunks.unionByName(every_workspace, allowMissingColumns=True))

@@ -1,70 +1,77 @@
 """The export of records as JSON array files, each of which fits one request."""
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.operators.packing import pack_by_offset
+from signalyard.operators.packing import pack_into_bins
 from signalyard.plans.loading import Job
-from signalyard.session import cut_lineage, side_by_side
-from signalyard.settings import SettingsError
-from signalyard.storage.store import NOTE
+from signalyard.session import side_by_side
+from signalyard.settings import DEFAULTS, Settings, SettingsError
 
 log = logging.getLogger(__name__)
 
 PAYLOAD_BYTES = 950_000
-EXPORTS, EXPORTER = "event_exports", "export"
+EXPORTS = "event_exports"
+EXPORTER = "export"
 MANIFEST = "event_id string, fetched_at timestamp, record_bytes bigint, payload_id string, payload_bytes bigint"
 
 
-def packed_payloads(events: DataFrame, max_bytes: int) -> DataFrame:
-    """One row per payload: its id, its size, and its ``records`` (time, id and JSON text) in polling order."""
+def packed_payloads(events: DataFrame, max_bytes: int, id_prefix: str) -> DataFrame:
+    """One row per payload: its id, its size, and its ``records`` with their id, poll time and ``json`` text."""
     as_json = F.to_json(F.struct(*events.drop("fetched_at").columns), {"ignoreNullFields": "false"})
+    records = events.select("event_id", "fetched_at", as_json.alias("json"))
     # Each record is followed by a comma or the closing bracket, and the opening bracket takes one more byte.
-    records = events.select("fetched_at", "event_id", as_json.alias("json")).withColumn("size", F.octet_length("json") + 1)
-    packed = pack_by_offset(records, ["fetched_at", "event_id"], "size", max_bytes - 1)
-    return packed.groupBy(F.col("bin_id").alias("payload_id")).agg(
-        (F.sum("size") + 1).alias("payload_bytes"),
-        F.sort_array(F.collect_list(F.struct("fetched_at", "event_id", "json"))).alias("records"),
+    bins = pack_into_bins(records.withColumn("size", F.octet_length("json") + 1), "size", max_bytes - 1)
+    return bins.select(
+        F.concat(F.lit(id_prefix), "bin_id").alias("payload_id"),
+        (F.col("bin_size") + 1).alias("payload_bytes"),
+        "records",
     )
 
 
-def _write_files(payloads: DataFrame, url: str) -> None:
+def _write_files(payloads: DataFrame, url: str) -> dict[str, int]:
     """The text writer ends every row with a separator, so the closing bracket is given as that."""
-    texts = payloads.selectExpr("payload_id", "concat('[', array_join(records.json, ',')) AS value")
-    texts.write.partitionBy("payload_id").text(url, lineSep="]")
+    totals = Observation()
+    counted = payloads.observe(
+        totals, F.zeroifnull(F.sum(F.size("records"))).alias("records_sent"), F.count("*").alias("payloads_written")
+    )
+    texts = counted.selectExpr("payload_id", "concat('[', array_join(records.json, ',')) AS value")
+    texts.write.partitionBy("payload_id").text(f"{url}/payloads", lineSep="]")
+    return totals.get
 
 
 def _write_manifest(payloads: DataFrame, url: str) -> None:
     records = payloads.select("payload_id", "payload_bytes", F.inline("records"))
-    records.withColumn("record_bytes", F.octet_length("json").cast("bigint")).drop("json").write.parquet(url)
+    sized = records.withColumn("record_bytes", F.octet_length("json").cast("bigint"))
+    sized.drop("json", "size").write.parquet(f"{url}/manifest")
 
 
 def export_json_payloads(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, max_bytes: int = PAYLOAD_BYTES
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    max_bytes: int = PAYLOAD_BYTES,
 ) -> DataFrame:
     """Export the audit events that are new as JSON arrays of at most ``max_bytes``, and list where each one went.
 
     An export is a folder with one file per payload under ``payloads``, a ``manifest``, and a note of the records
     sent and the payloads written. It appears as a whole, so a rerun after a stop exports nothing twice.
     """
-    if max_bytes < 4:
+    if max_bytes < len("[{}]"):
         raise SettingsError("max_bytes must leave room for a record")
-    job = Job.open(spark, data_dir, store_dir)
-    folder, path = job.store.folder, job.store.load_path(EXPORTS, EXPORTER)
-    raw, note = job.unread("audit_events", job.store.last_note(EXPORTS, EXPORTER))
-    if raw is not None:
-        payloads = cut_lineage(packed_payloads(raw["audit_events"], max_bytes))
-        totals = payloads.selectExpr("coalesce(sum(size(records)), 0) AS records_sent", "count(*) AS payloads_written")
-        with folder.publishing(path) as draft:
-            steps = [
-                lambda: _write_files(payloads, folder.url(f"{draft}/payloads")),
-                lambda: _write_manifest(payloads, folder.url(f"{draft}/manifest")),
-                lambda: totals.first().asDict(),
-            ]
-            *_, report = (done.result() for done in side_by_side(spark, steps, len(steps)))
-            folder.write_json(f"{draft}/{NOTE}", {**note, "report": report})
-        log.info("exported %s", report)
-    manifests = [folder.url(f"{export}/manifest") for export in job.store.loads(EXPORTS, EXPORTER)]
+    job = Job.open(spark, data_dir, store_dir, settings)
+    ledger = job.store.ledger
+    export = ledger.next_load(EXPORTS, EXPORTER)
+    if files := ledger.unread(EXPORTS, EXPORTER, job.raw.files("audit_events")):
+        events = job.raw.only_files("audit_events", files)["audit_events"]
+        payloads = packed_payloads(events, max_bytes, id_prefix=f"{export.rpartition('=')[2]}-")
+        with ledger.publishing(export, {"files": files}) as draft:
+            writes = [partial(write, payloads, draft.url) for write in (_write_files, _write_manifest)]
+            draft.note["totals"], _ = (done.result() for done in side_by_side(spark, writes, len(writes)))
+        log.info("exported %s", draft.note["totals"])
+    manifests = [job.store.folder.url(f"{done}/manifest") for done in ledger.loads(EXPORTS, EXPORTER)]
     return spark.read.schema(MANIFEST).parquet(*manifests)

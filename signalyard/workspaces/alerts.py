@@ -1,5 +1,6 @@
 """Security alerts on workspaces through which data could leave."""
 
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.text import mentions, trim_white_space
 from signalyard.functions.times import DAY, HOUR, WEEK, read_time
-from signalyard.operators.joins import join_followed_by, key_set, only_matching
+from signalyard.operators.joins import join_followed_by, look_up, only_matching
 from signalyard.sessions.logs import lines_of
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import RawTables
@@ -19,10 +20,29 @@ OUTBOUND_MARKERS = ("outbound", "googleapis.com")
 OUTBOUND_WINDOW = 4 * HOUR
 
 
-def _alerts(polls: DataFrame, severity: str, *shown: str) -> DataFrame:
-    return polls.select(
-        "time_generated", "workspace_id", "workspace_name", *shown, F.lit(severity).alias("alert_severity")
-    )
+@dataclass(frozen=True)
+class PollRule:
+    """An alert that a configuration poll raises by meeting an SQL ``condition``, and the columns ``shown`` with it."""
+
+    name: str
+    severity: str
+    condition: str
+    shown: tuple[str, ...] = ("lake_access_enabled", "public_access")
+
+    def alerts(self, polls: DataFrame) -> DataFrame:
+        """One alert for each of the polls that meets the condition."""
+        severity = F.lit(self.severity).alias("alert_severity")
+        met = polls.where(self.condition)
+        return met.select("time_generated", "workspace_id", "workspace_name", *self.shown, severity)
+
+
+ACCESS_POINT_ON = PollRule("access_point_enabled", "High", "access_point_enabled")
+PUBLIC_ACCESS = PollRule(
+    "public_access", "Medium", "public_access AND lake_access_enabled", ("access_point_enabled", "sensitivity_label")
+)
+MISSING_LABEL = PollRule(
+    "missing_label", "Low", "(public_access OR lake_access_enabled) AND sensitivity_label IN ('', 'N/A')"
+)
 
 
 def notebook_creations(events: DataFrame) -> DataFrame:
@@ -44,20 +64,18 @@ def alert_access_point_enabled(spark: SparkSession, data_dir: str, as_of: dateti
     """Alert when a lake access point is on that was seen off between a week and a day ago."""
     week = configurations_since(spark, data_dir, as_of - WEEK)
     was_off = week.where(~F.col("access_point_enabled") & (F.col("time_generated") < as_of - DAY))
-    is_on = week.where(F.col("access_point_enabled") & (F.col("time_generated") > as_of - HOUR))
-    return _alerts(only_matching(is_on, was_off, "workspace_id"), "High", "lake_access_enabled", "public_access")
+    last_hour = week.where(F.col("time_generated") > as_of - HOUR)
+    return ACCESS_POINT_ON.alerts(only_matching(last_hour, was_off, "workspace_id"))
 
 
 def alert_public_access(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Alert when the last hour's polls find both public internet access and lake access on."""
-    exposed = configurations_since(spark, data_dir, as_of - HOUR).where("public_access AND lake_access_enabled")
-    return _alerts(exposed, "Medium", "access_point_enabled", "sensitivity_label")
+    return PUBLIC_ACCESS.alerts(configurations_since(spark, data_dir, as_of - HOUR))
 
 
 def alert_missing_label(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Alert when the last day's polls find a workspace that exposes data but has no sensitivity label."""
-    exposed = configurations_since(spark, data_dir, as_of - DAY).where("public_access OR lake_access_enabled")
-    return _alerts(exposed.where("sensitivity_label IN ('', 'N/A')"), "Low", "lake_access_enabled", "public_access")
+    return MISSING_LABEL.alerts(configurations_since(spark, data_dir, as_of - DAY))
 
 
 def alert_admin_outbound(
@@ -75,9 +93,11 @@ def alert_admin_outbound(
     recent = notebook_creations(raw["audit_events"]).where(F.col("notebook_created") > since)
     distinct = recent.select("user_id", "workspace_id", "notebook_created", "item_name").distinct()
     by_admins = only_matching(distinct, admins.withColumnRenamed("principal_id", "user_id"), "user_id")
-    creations = by_admins.join(key_set(open_polls, "workspace_id", "workspace_name"), "workspace_id")
+    open_workspaces = open_polls.select("workspace_id", "workspace_name").distinct()
+    creations = look_up(by_admins, open_workspaces, "workspace_id", how="inner")
 
-    lines = logs_with_calls(raw["session_logs"].where(F.col("fetched_at") > since)).withColumn("line", F.explode("calls"))
+    logs = logs_with_calls(raw["session_logs"].where(F.col("fetched_at") > since))
+    lines = logs.withColumn("line", F.explode("calls"))
     calls = lines.select("workspace_id", "network_call", "session_id", trim_white_space("line").alias("log_message"))
     pairs = join_followed_by(
         creations, calls.distinct(), "workspace_id", "notebook_created", "network_call", OUTBOUND_WINDOW

@@ -84,7 +84,7 @@ WORKSPACE_CONFIGS = Loader(
         description string, is_limited boolean, note string""",
     ),
     lambda raw, settings: workspace_configs(raw["workspace_snapshots"]),
-    identity=("workspace_id", "time_generated"),
+    identity=("workspace_id",),
     skip_flags=("unusable_poll",),
 )
 
@@ -111,7 +111,7 @@ GIT_STATES = Loader(
         branch_name string""",
     ),
     lambda raw, settings: git_states(raw["detail_responses"]),
-    identity=("workspace_id", "time_generated"),
+    identity=("workspace_id",),
     skip_flags=("failed_call",),
     count_flags=("no_details",),
 )

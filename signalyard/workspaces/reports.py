@@ -35,8 +35,8 @@ def workspace_access_status(spark: SparkSession, data_dir: str, as_of: datetime
     """Show the current access settings of every workspace whose admin poll succeeded in the last day."""
     polls = configurations_since(spark, data_dir, as_of - DAY).where("endpoint = 'admin'")
     flags = ["lake_access_enabled", "access_point_enabled", "public_access", "is_on_dedicated_capacity"]
-    shown = polls.select("workspace_id", "workspace_name", "time_generated", *flags)
-    return latest_by(shown, ["workspace_id"], ["time_generated"])
+    current = latest_by(polls, ["workspace_id"], ["time_generated"])
+    return current.select("workspace_id", "workspace_name", "time_generated", *flags)
 
 
 def workspace_config_history(spark: SparkSession, data_dir: str) -> DataFrame:
