@@ -48,13 +48,13 @@ def raised(checks: DataFrame) -> DataFrame:
 
 
 def _executions_by_window(lines: DataFrame) -> DataFrame:
-    """Queries are judged every 5 minutes over the last 15, so each lies in three windows."""
+    """Queries are checked every 5 minutes over the last 15, so each lies in three windows."""
     windowed = executions(lines).withColumn("window", F.window("time_generated", "15 minutes", "5 minutes"))
     return windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
 
 
 def _counters_by_window(lines: DataFrame) -> DataFrame:
-    """CPU use is judged over 10 minutes at a time and memory use over 5."""
+    """CPU use is checked over 10 minutes at a time and memory use over 5."""
     readings = counters(lines).where(F.col("counter_name").isin(CPU_COUNTER, MEMORY_COUNTER))
     is_cpu, start = F.col("counter_name") == CPU_COUNTER, F.unix_seconds("start_time")
     seconds = F.when(is_cpu, 600).otherwise(300)

@@ -37,7 +37,7 @@ def active_stretches(signs: DataFrame) -> DataFrame:
     )
 
 
-def judge_silences(stretches: DataFrame, now: Column) -> DataFrame:
+def assess_silences(stretches: DataFrame, now: Column) -> DataFrame:
     """Add when the silence after each stretch is too long, when it ended (null if not yet), and ``is_alert``."""
     gaps = stretches.withColumns(
         {
@@ -48,11 +48,11 @@ def judge_silences(stretches: DataFrame, now: Column) -> DataFrame:
     return gaps.withColumn("is_alert", F.coalesce("resumed_at", now) > F.col("alert_at"))
 
 
-def silence_alerts(judged: DataFrame) -> DataFrame:
+def silence_alerts(assessed: DataFrame) -> DataFrame:
     """The silences that are too long."""
-    return judged.where("is_alert").select("computer", "last_seen", "alert_at", "resumed_at")
+    return assessed.where("is_alert").select("computer", "last_seen", "alert_at", "resumed_at")
 
 
 def alert_gateway_silence(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Find every time that a gateway machine reported no query for over an hour."""
-    return silence_alerts(judge_silences(signs_of_life(read_raw(spark, data_dir, "gateway_lines")), F.lit(as_of)))
+    return silence_alerts(assess_silences(signs_of_life(read_raw(spark, data_dir, "gateway_lines")), F.lit(as_of)))

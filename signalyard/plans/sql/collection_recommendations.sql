@@ -2,7 +2,8 @@ WITH sources AS (
     SELECT *, unnest([
         'pipeline_execution', 'dataflow_execution', 'capacity_utilization', 'user_activity', 'dataset_refresh',
         'lake_storage', 'spark_jobs', 'notebooks', 'git_integration'
-    ]) AS source_name, unnest(['core', 'core', 'core', 'overlap', 'overlap', 'other', 'other', 'other', 'other']) AS kind
+    ]) AS source_name,
+    unnest(['core', 'core', 'core', 'overlap', 'overlap', 'other', 'other', 'other', 'other']) AS kind
     FROM (SELECT *, unnest(['auto', 'full', 'complement', 'minimal']) AS strategy FROM {{monitoring}})
 )
 SELECT workspace_id, strategy, source_name, monitoring_state,

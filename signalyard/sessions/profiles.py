@@ -41,7 +41,8 @@ def usage_profile_clusters(
     """
     loads = cut_lineage(application_loads(read_raw(spark, data_dir, "resource_samples")))
     points = loads.withColumn("features", array_to_vector(F.array(*(f"avg_{name}" for name in RESOURCES))))
-    if loads.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if loads.drop("application_id").distinct().limit(2).count() < 2:
         assigned = loads.withColumn("cluster_id", F.lit(0))
     else:
         k_means = KMeans(k=profiles, seed=1, maxIter=50, tol=0.01, predictionCol="cluster_id")

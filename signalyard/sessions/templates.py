@@ -17,12 +17,15 @@ from signalyard.sessions.records import FAILED_STATES, current_sessions
 from signalyard.sources.raw import RawTables
 
 WILDCARD = "<*>"
-# What is masked on sight, in this order: the leading time, addresses, paths, and words with a digit in them.
+# What is masked on sight, in this order: the leading time, addresses, paths, the arguments of a call, words with a
+# digit in them, and the repeats of a word.
 MASKS = (
     (r"\A\d+[-/]\d+[-/]\d+[T ]\d+:\d+\S*\s*", ""),
     (r"\b[A-Za-z]++://\S++", "<url>"),
     (r"(?<!\S)/\S++", "<path>"),
+    (r"(?<=\w)\([^()]++\)", f"({WILDCARD})"),
     (r"(?<![\w.-])[A-Za-z_.-]*+\d[\w.-]*+", WILDCARD),
+    (r"(?<!\S)(\S++)(?: \1(?!\S)){2,}+", "$1 <repeated>"),
 )
 # A pass can find variables that were hidden by those which the pass before has found.
 LEARNING_PASSES = 2

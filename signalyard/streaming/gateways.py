@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.gateways import alerts
-from signalyard.gateways.silence import active_stretches, judge_silences, signs_of_life, silence_alerts
+from signalyard.gateways.silence import active_stretches, assess_silences, signs_of_life, silence_alerts
 from signalyard.operators.latest import latest_by
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.storage.store import Store
@@ -46,14 +46,14 @@ def stream_alerts(
 def stream_gateway_failure_rate(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Alert whenever over a tenth of the gateway queries fail within 15 minutes, judged every 5 minutes."""
+    """Alert whenever over a tenth of the gateway queries fail within 15 minutes, checked every 5 minutes."""
     return stream_alerts(alerts.FAILURE_RATE, spark, data_dir, store_dir, options)
 
 
 def stream_gateway_slow_queries(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
 ) -> DataFrame:
-    """Alert whenever a gateway's queries average over 30 seconds within 15 minutes, judged every 5 minutes."""
+    """Alert whenever a gateway's queries average over 30 seconds within 15 minutes, checked every 5 minutes."""
     return stream_alerts(alerts.SLOW_QUERIES, spark, data_dir, store_dir, options)
 
 
@@ -72,7 +72,7 @@ def stream_gateway_service_errors(
 
 
 def review_silences(store: Store, now: Column | None, new_signs: DataFrame | None = None) -> None:
-    """Merge any new signs of life into the stored stretches, and judge the silences between them anew.
+    """Merge any new signs of life into the stored stretches, and assess the silences between them anew.
 
     Without ``now``, the time is that of the newest sign of any machine. Merging the same signs again changes nothing.
     """
@@ -81,7 +81,7 @@ def review_silences(store: Store, now: Column | None, new_signs: DataFrame | Non
         signs = signs.unionByName(new_signs)
     if now is None:
         now = signs.select(F.max("last_seen")).scalar()
-    store.replace(STRETCHES, judge_silences(active_stretches(signs), now))
+    store.replace(STRETCHES, assess_silences(active_stretches(signs), now))
 
 
 def stream_gateway_silence(

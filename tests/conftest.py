@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from signalyard.session import build_session
+from signalyard.storage.files import Folder
+from signalyard.storage.store import Store
 from tests.support import RawFolder
 
 
@@ -32,6 +34,27 @@ def store_dir(tmp_path) -> str:
     return str(tmp_path / "store")
 
 
+@pytest.fixture
+def store(spark, store_dir) -> Store:
+    """The store at ``store_dir``, as a later run sees it."""
+    return Store(spark, store_dir)
+
+
+@pytest.fixture
+def stop_before_publishing(monkeypatch):
+    """Makes the loads whose path contains one of some texts fail once, after their data has been written."""
+    write_json, armed = Folder.write_json, set()
+
+    def write_or_stop(folder, path, note):
+        if hits := {text for text in tuple(armed) if text in note["load"]}:
+            armed.difference_update(hits)
+            raise OSError("stopped by the test")
+        write_json(folder, path, note)
+
+    monkeypatch.setattr(Folder, "write_json", write_or_stop)
+    return lambda *texts: armed.update(texts)
+
+
 @pytest.fixture
 def set_conf(spark):
     """Changes Spark settings for one test."""

@@ -1,8 +1,11 @@
 """Building small raw tables and comparing results."""
 
+import io
 import json
 import math
 from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -10,7 +13,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +30,7 @@ def ago(**length: float) -> datetime:
 
 
 def iso(**length: float) -> str:
+    """The same as ISO text."""
     return ago(**length).isoformat().replace("+00:00", "Z")
 
 
@@ -35,8 +39,8 @@ def guid(number: int) -> str:
 
 
 @cache
-def _arrow_schema(table: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(RAW_SCHEMAS[table]))
+def _arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
 
 
 class RawFolder:
@@ -53,7 +57,7 @@ class RawFolder:
 
     def land(self, table: str, *rows: dict) -> Path:
         """Add one file to a raw table. Rows without a ``fetched_at`` were polled ten minutes ago."""
-        schema = _arrow_schema(table)
+        schema = _arrow_schema(RAW_SCHEMAS[table])
         assert all(set(row) <= set(schema.names) for row in rows)
         self._landed[table] += 1
         file = self.path(table) / f"part {self._landed[table]:04d}.parquet"
@@ -77,6 +81,24 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_sort_key)
 
 
+def values_of(result: DataFrame, column: str) -> list:
+    """The values of one column, sorted, with nulls first."""
+    return [value for (value,) in rows_of(result, column)]
+
+
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    schema = _arrow_schema(ddl)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), ddl)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, as it was finally run if the result has been collected."""
+    with redirect_stdout(io.StringIO()) as shown:
+        result.explain("formatted")
+    return shown.getvalue()
+
+
 def _sort_key(row: tuple) -> list:
     return [(0,) if value is None else (1, _comparable(value)) for value in row]
 
