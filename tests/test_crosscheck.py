@@ -4,6 +4,7 @@ import pytest
 
 from signalyard import jobs
 from signalyard.crosscheck import crosscheck_sql
+from tests.mangling import Mangler
 from tests.support import assert_same_rows, run_sql
 
 STATEMENTS = crosscheck_sql()
@@ -15,3 +16,15 @@ def test_job_agrees_with_its_sql(spark, sample_data, name):
     expected = run_sql(STATEMENTS[name], data_dir)
     assert expected.num_rows > 0
     assert_same_rows(getattr(jobs, name)(spark, str(data_dir)).toArrow(), expected)
+
+
+@pytest.fixture(scope="module")
+def mangled_dir(sample_data, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("mangled")
+    Mangler(seed=1).copy_tables(sample_data / "sf0.01", folder)
+    return folder
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_agrees_with_its_sql_on_mangled_tables(spark, mangled_dir, name):
+    assert_same_rows(getattr(jobs, name)(spark, str(mangled_dir)).toArrow(), run_sql(STATEMENTS[name], mangled_dir))
