@@ -7,6 +7,7 @@ from signalyard.lineage.links import lineage_links
 from signalyard.operators import graph
 from signalyard.operators.joins import look_up
 from signalyard.operators.latest import latest_by
+from signalyard.operators.reach import reach
 from signalyard.runs.records import decided_runs
 from signalyard.session import as_work_table
 from signalyard.sources.raw import read_raw
@@ -36,7 +37,7 @@ def lineage_components(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every linked item how many others a change to it would reach, and how far away they are."""
-    return graph.reach(as_work_table(_links(spark, data_dir))).selectExpr(
+    return reach(as_work_table(_links(spark, data_dir))).selectExpr(
         "node AS item_id", "links_out AS direct_dependents", "reached AS all_dependents", "max_hops", "on_cycle"
     )
 

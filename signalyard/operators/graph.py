@@ -1,4 +1,4 @@
-"""Components, nearest origins and reach in a directed graph, as repeated joins.
+"""Degrees, components and nearest origins in a directed graph, as repeated joins.
 
 A graph is a DataFrame of distinct ``source``, ``target`` links without self links. It is read many times, so it
 should come from a table. Every loop runs until nothing changes and writes each pass to the shared folder.
@@ -10,30 +10,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.operators.joins import look_up
 from signalyard.session import as_work_table
 
+# How many hops of a search are planned, run and written together.
 HOPS_PER_PASS = 4
 
 
 def degrees(links: DataFrame) -> DataFrame:
     """``node``, ``links_in`` and ``links_out`` for every node at either end of a link."""
-    ends = links.selectExpr("stack(2, source, 0, 1, target, 1, 0) AS (node, links_in, links_out)")
-    return ends.groupBy("node").agg(F.sum("links_in").alias("links_in"), F.sum("links_out").alias("links_out"))
+    ends, is_target = links.selectExpr("posexplode(array(source, target)) AS (side, node)"), F.col("side") == 1
+    return ends.groupBy("node").agg(F.count_if(is_target).alias("links_in"), F.count_if(~is_target).alias("links_out"))
 
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for the groups that links of any direction connect.
 
-    Each pass merges every node into the lowest of itself and its neighbours under a fresh pseudo-random order. The
-    graph shrinks by a constant share per pass whatever its shape, so chains take a logarithmic number of passes,
-    and a hub is reduced by an ordinary partial aggregate (Boegeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    In each pass every node points to the lowest of itself and its neighbours, under a fresh pseudo-random order, and
+    merges into what that one points to. The graph shrinks by a constant share per pass whatever its shape, so chains
+    take a logarithmic number of passes, and a hub is reduced by an ordinary partial aggregate (Boegeholz, Brand and
+    Todor, "In-database connected component analysis", 2020).
     """
     merges = []
     for seed in itertools.count():
         neighbours = links.selectExpr("explode(array(source, target)) AS node", "source", "target")
         lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in links.columns))
-        merged = as_work_table(neighbours.groupBy("node").agg(F.min(lowest)["id"].alias("component")))
+        pointers = neighbours.groupBy("node").agg(F.min(lowest)["id"].alias("component"))
+        merged = as_work_table(_follow_merges(pointers, pointers))
         merges.append(merged)
         links = as_work_table(
             links.join(merged.toDF("source", "one"), "source")
@@ -47,7 +50,7 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = earlier.join(later.toDF("component", "merged_into"), "component", "left")
+    joined = look_up(earlier, later.toDF("component", "merged_into"), "component")
     return joined.selectExpr("node", "coalesce(merged_into, component) AS component")
 
 
@@ -61,7 +64,7 @@ def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     for depth in itertools.count(HOPS_PER_PASS, HOPS_PER_PASS):
         levels = []
         for _ in range(HOPS_PER_PASS):
-            onward = frontier.join(links.withColumnRenamed("source", "node"), "node")
+            onward = look_up(links.withColumnRenamed("source", "node"), frontier, "node", how="inner")
             frontier = _nearest(onward.selectExpr("target AS node", "origin", "hops + 1 AS hops"))
             levels.append(frontier)
         new = as_work_table(_nearest(reduce(DataFrame.union, levels)).join(found.select("node"), "node", "left_anti"))
@@ -73,86 +76,3 @@ def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
 def _nearest(candidates: DataFrame) -> DataFrame:
     best = candidates.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
     return best.select("node", "best.origin", "best.hops")
-
-
-def reach(links: DataFrame, hub_links: int = 256) -> DataFrame:
-    """For every ``node``: ``links_out``, the other nodes ``reached``, the ``max_hops`` to them, and ``on_cycle``.
-
-    A hub, here a node with more than ``hub_links`` links, would pair all that leads to it with all that follows it.
-    So paths are listed only up to the first hub. What lies behind hubs is worked out once for all nodes that meet
-    the same hubs at the same distances, and handed to them as counts per distance.
-    """
-    nodes = as_work_table(degrees(links))
-    hubs = nodes.where(f"links_in > 0 AND links_out > 0 AND links_in + links_out > {hub_links}").select("node")
-    if hubs.isEmpty():
-        paths = _shortest_paths(links, stops=None)
-        tally = paths.selectExpr("source AS node", "hops", "source = target AS is_self", "1 AS nodes")
-    else:
-        tally = _tally_through_hubs(_shortest_paths(links, stops=hubs), hubs)
-    totals = tally.groupBy("node").agg(
-        F.sum(F.when(~F.col("is_self"), F.col("nodes"))).alias("reached"),
-        F.max(F.when(~F.col("is_self"), F.col("hops"))).alias("max_hops"),
-        F.bool_or("is_self").alias("on_cycle"),
-    )
-    return nodes.drop("links_in").join(totals, "node", "left").fillna({"reached": 0, "max_hops": 0, "on_cycle": False})
-
-
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The paths (``source``, ``target``, ``hops``) made of a path of ``first`` and then one of ``second``."""
-    joined = first.selectExpr("source", "target AS via", "hops").join(
-        second.selectExpr("source AS via", "target", "hops AS onward"), "via"
-    )
-    return joined.selectExpr("source", "target", "hops + onward AS hops")
-
-
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-
-
-def _shortest_paths(links: DataFrame, stops: DataFrame | None) -> DataFrame:
-    """The shortest paths that pass through none of the ``stops``. Each pass doubles the length covered."""
-    paths = longest = links.withColumn("hops", F.lit(1))
-    for doubling in itertools.count(1):
-        if stops is not None:
-            longest = longest.join(stops.toDF("target"), "target", "left_anti")
-        paths = as_work_table(_shortest(paths.unionByName(_chained(longest, paths))))
-        longest = paths.where(F.col("hops") == 2**doubling)
-        if longest.isEmpty():
-            return paths
-
-
-def _paths_from_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The shortest paths from each hub to all that it reaches, through other hubs too."""
-    paths, before = near.join(hubs.toDF("source"), "source", "left_semi"), None
-    while True:
-        paths = as_work_table(_shortest(paths.unionByName(_chained(paths, paths))))
-        now = paths.agg(F.count("*"), F.sum("hops")).first()
-        if now == before:
-            return paths
-        before = now
-
-
-def _tally_through_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
-    """How many ``nodes`` each ``node`` reaches at each number of ``hops``, given the paths up to the first hub.
-
-    A node's *view* is the set of hubs that it meets first, with their distances, named by a 128-bit hash.
-    """
-    to_hubs = near.join(hubs.toDF("target"), "target", "left_semi")
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "target", "hops")) for seed in (1, 2)))
-    views = as_work_table(to_hubs.groupBy("source").agg(digest.alias("view")))
-    examples = views.groupBy("view").agg(F.min("source").alias("source"))
-    view_to_hubs = to_hubs.join(examples, "source").selectExpr("view AS source", "target", "hops")
-    beyond_hubs = _shortest(_chained(view_to_hubs, _paths_from_hubs(near, hubs)))
-    far = as_work_table(beyond_hubs.toDF("view", "target", "far_hops"))
-
-    shared = views.join(far.groupBy("view", "far_hops").count(), "view")
-    itself = views.selectExpr("source", "source AS target", "CAST(NULL AS INT) AS hops")
-    own = _shortest(near.unionByName(itself)).join(views, "source", "left").join(far, ["view", "target"], "left")
-    # A node that is found both ways moves out of the shared counts, to the shorter of its two distances.
-    changes = (
-        shared.selectExpr("source AS node", "far_hops AS hops", "false AS is_self", "count AS nodes")
-        .union(own.selectExpr("source", "far_hops", "false", "-1"))
-        .union(own.selectExpr("source", "least(hops, far_hops)", "source = target", "1"))
-        .where("hops IS NOT NULL")
-    )
-    return changes.groupBy("node", "hops", "is_self").agg(F.sum("nodes").alias("nodes")).where("nodes > 0")

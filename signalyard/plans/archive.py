@@ -5,7 +5,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from signalyard.plans.loading import Job, Loader
-from signalyard.session import side_by_side
+from signalyard.session import run_together
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.schemas import RAW_SCHEMAS
 from signalyard.storage.retention import expire_and_count
@@ -41,4 +41,4 @@ def apply_retention(
         return expire_and_count(job.store, loader.table, settings.as_of)
 
     actions = [partial(archive_and_expire, loader) for loader in ARCHIVES]
-    return reduce(DataFrame.union, (done.result() for done in side_by_side(spark, actions, settings.parallel_writes)))
+    return reduce(DataFrame.union, run_together(spark, actions, settings.parallel_writes))

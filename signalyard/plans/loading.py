@@ -8,7 +8,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.session import cut_lineage, side_by_side
+from signalyard.session import cut_lineage, run_together
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.raw import RawTables
 from signalyard.storage.store import Store
@@ -85,9 +85,9 @@ class Job:
         return self.store.append(table, rows, load, note, options)
 
     def run_all(self, loaders: Sequence[Loader]) -> list[WriteReport]:
-        """Run several loaders side by side. If one fails, the others still finish before its error is raised."""
+        """Run several loaders side by side."""
         actions = [partial(self.run, loader) for loader in loaders]
-        return [done.result() for done in side_by_side(self.store.spark, actions, self.settings.parallel_writes)]
+        return run_together(self.store.spark, actions, self.settings.parallel_writes)
 
     def load(self, loader: Loader, *companions: Loader) -> DataFrame:
         """Run the loaders and give what the first one's table then holds."""

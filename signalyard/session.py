@@ -22,6 +22,8 @@ REQUIRED_CONF = {
 PREFERRED_CONF = {
     # Split the hot key of a join even where that costs the next step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Telemetry compresses so well that a megabyte of shuffle data is still worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM never compiles a longer method, and reading dozens of JSON fields in one stage generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # The default, INT96, has no statistics by which a time filter could skip row groups.
@@ -48,26 +50,30 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Give a session, wherever it was started, the required settings and the preferred ones that it lacks."""
-    for key, value in (_unset(spark, PREFERRED_CONF) | REQUIRED_CONF).items():
+    for key, value in (lacking(spark, PREFERRED_CONF) | REQUIRED_CONF).items():
         spark.conf.set(key, value)
     return spark
 
 
+def lacking(spark: SparkSession, conf: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has no value of its own."""
+    return {key: value for key, value in conf.items() if spark.conf.get(key, None) is None}
+
+
 @contextmanager
-def preferring(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Give a session those of the settings that it lacks, for the length of the block."""
-    added = _unset(spark, conf)
-    for key, value in added.items():
-        spark.conf.set(key, value)
+def overriding(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in conf}
     try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
-
-
-def _unset(spark: SparkSession, conf: Mapping[str, str]) -> dict[str, str]:
-    return {key: value for key, value in conf.items() if spark.conf.get(key, None) is None}
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -110,3 +116,8 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]], thread
     """Submit independent Spark actions together and wait for all of them, whether or not some fail."""
     with ThreadPoolExecutor(threads) as pool:
         return [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+
+
+def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]], threads: int | None = None) -> list[T]:
+    """The results of actions run ``side_by_side``. If one fails, the others still finish before its error is raised."""
+    return [done.result() for done in side_by_side(spark, actions, threads or len(actions))]

@@ -30,10 +30,10 @@ def log_tails(logs: DataFrame, log_types: Sequence[str], tail_lines: int) -> Dat
         "session_id",
         "log_type",
         (~supported).alias("unsupported_type"),
-        F.posexplode_outer(lines_of(tail)).alias("place", "line"),
+        F.posexplode_outer(F.transform(lines_of(tail), trim_white_space)).alias("place", "log_message"),
     )
-    numbered = lines.withColumns({"line_number": F.col("place") + 1, "log_message": trim_white_space("line")})
-    return numbered.where("unsupported_type OR log_message != ''").drop("place", "line")
+    filled = lines.where("unsupported_type OR log_message != ''")
+    return filled.withColumn("line_number", F.col("place") + 1).drop("place")
 
 
 LOG_LINES = Loader(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.times import DAY, interval
 from signalyard.operators.repeats import without_close_repeats
-from signalyard.session import preferring
+from signalyard.session import lacking, overriding
 from signalyard.settings import SettingsError
 from signalyard.sources.raw import raw_path, read_raw
 from signalyard.storage.files import Folder
@@ -78,6 +78,7 @@ class Stream:
         self._options = options
         self._data_dir = data_dir
         self._name = name
+        self._can_grow = False
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """Some columns of a raw table, or all if none is named, as a stream of the files in its folder."""
@@ -86,6 +87,8 @@ class Stream:
         if Folder(spark, self._data_dir).is_file(f"{table}.parquet"):
             url = self._split_for_replay(table, rows)
             rows = spark.read.schema(rows.schema).parquet(url)
+        else:
+            self._can_grow = True
         per_batch = options.max_files_per_batch
         if options.every is None:
             per_batch = min(per_batch, math.ceil(len(rows.inputFiles()) / options.batches) or 1)
@@ -147,7 +150,7 @@ class Stream:
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(in_turn)
         writer = writer.trigger(processingTime=_spell(every)) if every else writer.trigger(availableNow=True)
-        with preferring(self.store.spark, STREAM_CONF):
+        with overriding(self.store.spark, self._conf()):
             query = writer.start(checkpointLocation=self.store.folder.url(f"_streams/{self._name}/checkpoint"))
         try:
             while every and not query.awaitTermination(every.total_seconds()):
@@ -156,3 +159,12 @@ class Stream:
             query.awaitTermination()
         finally:
             query.stop()
+
+    def _conf(self) -> dict[str, str]:
+        spark = self.store.spark
+        conf = lacking(spark, STREAM_CONF)
+        if not self._can_grow:
+            # Every partition of the state is opened and committed in every batch. More than one per core pays off
+            # only as room to grow, since the number cannot be changed later.
+            conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        return conf

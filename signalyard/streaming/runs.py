@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.inventory.records import item_labels
 from signalyard.quality.flatten import quarantine_table, unreadable_elements
 from signalyard.runs.records import paged_runs, recently_started
+from signalyard.session import run_together
 from signalyard.sources.pages import distinct_pages, of_feed, page_elements, page_records
 from signalyard.sources.raw import read_raw
 from signalyard.storage.tables import Table
@@ -44,15 +45,18 @@ def stream_landed_runs(
     """
     stream = Stream(spark, data_dir, store_dir, "landed_runs", options)
 
+    def runs_on(pages: DataFrame) -> DataFrame:
+        # The inventory is read anew for each batch, so a long-running stream learns of new items.
+        return landed_runs(pages, read_raw(spark, data_dir, "workspace_items"))
+
+    outputs = {LANDED_RUNS: runs_on, QUARANTINED_RUN_PAGES: lambda pages: unreadable_elements(page_elements(pages))}
+
     def load(pages: DataFrame, batch_id: int) -> None:
-        def new_to(table: Table) -> DataFrame:
-            return distinct_pages(stream.store.unseen(table, pages, ["page_id"]))
+        def fill(table: Table) -> None:
+            new_pages = distinct_pages(stream.store.unseen(table, pages, ["page_id"]))
+            stream.append(table, outputs[table](new_pages), batch_id, BY_DAY)
 
-        # The inventory is read anew for each batch, so a long-running stream learns of new items.
-        items = read_raw(spark, data_dir, "workspace_items")
-        stream.append(LANDED_RUNS, landed_runs(new_to(LANDED_RUNS), items), batch_id, BY_DAY)
-        unreadable = unreadable_elements(page_elements(new_to(QUARANTINED_RUN_PAGES)))
-        stream.append(QUARANTINED_RUN_PAGES, unreadable, batch_id, BY_DAY)
+        run_together(spark, [partial(fill, table) for table in outputs])
 
     stream.run(of_feed(stream.read("landed_pages"), "job_instances"), load)
     return stream.store.read(LANDED_RUNS).drop("fetched_at")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signalyard.operators.packing import pack_into_bins
 from signalyard.plans.loading import Job
-from signalyard.session import side_by_side
+from signalyard.session import run_together
 from signalyard.settings import DEFAULTS, Settings, SettingsError
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def export_json_payloads(
         payloads = packed_payloads(events, max_bytes, id_prefix=f"{export.rpartition('=')[2]}-")
         with ledger.publishing(export, {"files": files}) as draft:
             writes = [partial(write, payloads, draft.url) for write in (_write_files, _write_manifest)]
-            draft.note["totals"], _ = (done.result() for done in side_by_side(spark, writes, len(writes)))
+            draft.note["totals"], _ = run_together(spark, writes)
         log.info("exported %s", draft.note["totals"])
     manifests = [job.store.folder.url(f"{done}/manifest") for done in ledger.loads(EXPORTS, EXPORTER)]
     return spark.read.schema(MANIFEST).parquet(*manifests)

@@ -1,9 +1,10 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from signalyard.session import build_session
+from signalyard.session import build_session, overriding
 from signalyard.storage.files import Folder
 from signalyard.storage.store import Store
 from tests.support import RawFolder
@@ -58,19 +59,8 @@ def stop_before_publishing(monkeypatch):
 @pytest.fixture
 def set_conf(spark):
     """Changes Spark settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda conf: changes.enter_context(overriding(spark, conf))
 
 
 @pytest.fixture

@@ -6,6 +6,8 @@ from collections import defaultdict
 import pytest
 
 from signalyard.operators import graph
+from signalyard.operators.reach import reach
+from signalyard.session import as_work_table
 from tests.support import frame, rows_of
 
 
@@ -46,14 +48,30 @@ def test_components_ignore_the_direction_of_links(links):
     assert set(map(frozenset, groups.values())) == {frozenset(distances(both_ways, node)) for node in NODES}
 
 
-@pytest.mark.parametrize("hub_links", [256, 10, 3], ids=["no hubs", "one hub", "many hubs"])
-def test_reach_is_exact_whatever_counts_as_a_hub(links, hub_links):
+@pytest.mark.parametrize("hub_pairs", [100_000, 100, 3], ids=["no hubs", "some hubs", "mostly hubs"])
+def test_reach_is_exact_whatever_counts_as_a_hub(links, hub_pairs):
     expected = []
     for node in NODES:
         found = distances(LINKS, node)
         hops = [distance for other, distance in found.items() if other != node]
         expected.append((node, hops.count(1), len(hops), max(hops, default=0), node in found))
-    assert rows_of(graph.reach(links, hub_links), "node", "links_out", "reached", "max_hops", "on_cycle") == expected
+    assert rows_of(reach(links, hub_pairs), "node", "links_out", "reached", "max_hops", "on_cycle") == expected
+
+
+def test_a_funnel_of_modest_nodes_does_not_pair_all_before_it_with_all_after_it(spark):
+    """No node has more than 201 links, yet 1.6 billion pairs are connected."""
+    leaves = spark.range(200 * 200).selectExpr("'leaf' || id AS leaf", "'branch' || id % 200 AS branch")
+    steps = "'in' || leaf, 'in' || branch, 'in' || branch, 'a', 'a', 'b', 'b', branch, branch, leaf"
+    funnel = as_work_table(leaves.selectExpr(f"stack(5, {steps}) AS (source, target)").distinct())
+    kinds = reach(funnel).groupBy("max_hops", "reached").count()
+    assert rows_of(kinds) == [
+        (0, 0, 40_000),
+        (1, 200, 200),
+        (2, 40_200, 1),
+        (3, 40_201, 1),
+        (4, 40_202, 200),
+        (5, 40_203, 40_000),
+    ]
 
 
 def test_the_nearest_origin_wins_and_the_smallest_breaks_a_tie(spark, links):
