@@ -13,7 +13,7 @@ from signalyard.operators.latest import latest_by
 from signalyard.operators.ordered import OrderedRows
 from signalyard.runs.reports import runs_of_last_day
 from signalyard.settings import DEFAULT_AS_OF
-from signalyard.sources.raw import RawTables, read_raw
+from signalyard.sources.raw import RawTables, read_polled_after, read_raw
 
 WORKLOAD = ["capacity_id", "workload_name"]
 POLL_ORDER = ["time_generated", "poll_id"]
@@ -24,9 +24,14 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload_states(read_raw(spark, data_dir, "capacity_polls")).fillna({"workload_name": ""})
 
 
+def _observations_of_last_day(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    polls = read_polled_after(spark, data_dir, "capacity_polls", as_of - DAY)
+    return workload_states(polls).fillna({"workload_name": ""})
+
+
 def capacity_workload_overview(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Show the current state of every workload that was polled in the last day."""
-    recent = _observations(spark, data_dir).where(F.col("time_generated") > as_of - DAY)
+    recent = _observations_of_last_day(spark, data_dir, as_of)
     current = latest_by(recent, WORKLOAD, OBSERVATION_ORDER)
     return current.select(*WORKLOAD, "time_generated", "workload_state", "max_memory_percentage")
 
@@ -75,16 +80,15 @@ def capacity_run_correlation(spark: SparkSession, data_dir: str, as_of: datetime
     hour_start = F.date_trunc("hour", "time_generated").alias("hour_start")
     runs = runs_of_last_day(RawTables(spark, data_dir), as_of, [ORCHESTRATION])
     hourly = runs.groupBy(hour_start).agg(F.count("*").alias("run_count"))
-    enabled = _observations(spark, data_dir).where("workload_state = 'Enabled'")
-    recent = enabled.where(F.col("time_generated") > as_of - DAY).select("*", hour_start)
-    return look_up(recent, hourly, "hour_start", how="inner").select(
+    enabled = _observations_of_last_day(spark, data_dir, as_of).where("workload_state = 'Enabled'")
+    return look_up(enabled.select("*", hour_start), hourly, "hour_start", how="inner").select(
         "time_generated", "hour_start", *WORKLOAD, "max_memory_percentage", "run_count"
     )
 
 
 def capacity_state_counts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count the last day's observations and capacities by workload and state, for a view across the tenant."""
-    recent = _observations(spark, data_dir).where(F.col("time_generated") > as_of - DAY)
+    recent = _observations_of_last_day(spark, data_dir, as_of)
     return recent.groupBy("workload_name", F.coalesce("workload_state", F.lit("")).alias("workload_state")).agg(
         F.count("*").alias("observations"), F.count_distinct("capacity_id").alias("capacities")
     )

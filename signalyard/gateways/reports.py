@@ -12,13 +12,9 @@ from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import read_raw
 
 
-def _lines_from(spark: SparkSession, data_dir: str, time: datetime) -> DataFrame:
-    return read_raw(spark, data_dir, "gateway_lines").where(F.col("fetched_at") >= time)
-
-
 def gateway_source_performance(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Report the last day's query volume, success rate and mean duration for each data source."""
-    queries = executions(_lines_from(spark, data_dir, as_of - DAY))
+    queries = executions(read_raw(spark, data_dir, "gateway_lines", polled_from=as_of - DAY))
     return queries.groupBy("data_source").agg(
         F.count("*").alias("total_queries"),
         F.try_divide(100 * F.count_if("success"), F.count("success")).alias("success_rate"),
@@ -30,7 +26,8 @@ def gateway_counter_pivot(spark: SparkSession, data_dir: str, as_of: datetime =
     """Show each gateway's mean CPU and memory use of the last day side by side."""
     columns = {"avg_cpu_percent": CPU_COUNTER, "avg_memory_percent": MEMORY_COUNTER}
     counter = F.col("counter_name")
-    readings = counters(_lines_from(spark, data_dir, as_of - DAY)).where(counter.isin(*columns.values()))
+    lines = read_raw(spark, data_dir, "gateway_lines", polled_from=as_of - DAY)
+    readings = counters(lines).where(counter.isin(*columns.values()))
     return readings.groupBy("gateway_id").agg(
         *(F.avg(F.when(counter == name, F.col("avg_value"))).alias(column) for column, name in columns.items())
     )
@@ -40,7 +37,7 @@ def gateway_top_errors(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limit: int = 10
 ) -> DataFrame:
     """Rank the last day's most frequent query errors by message and data source."""
-    failures = executions(_lines_from(spark, data_dir, as_of - DAY)).where("NOT success")
+    failures = executions(read_raw(spark, data_dir, "gateway_lines", polled_from=as_of - DAY)).where("NOT success")
     errors = failures.groupBy("error_message", "data_source").agg(F.count("*").alias("error_count"))
     order = [F.desc("error_count"), "error_message", "data_source"]
     # Each task keeps its own top few, and the window sees only the final ones.
@@ -69,7 +66,7 @@ def gateway_query_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gateway_collection_check(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count the last hour's records of each machine by log type and event severity, to verify that all arrive."""
-    lines = _lines_from(spark, data_dir, as_of - HOUR)
+    lines = read_raw(spark, data_dir, "gateway_lines", polled_from=as_of - HOUR)
     reports = [read(lines).withColumn("severity", F.lit("")) for read in (executions, query_starts, counters)]
     kind = ["computer", "log_type", "severity"]
     parts = (rows.select(*kind, "time_generated") for rows in (*reports, service_events(lines)))

@@ -19,7 +19,7 @@ from signalyard.inventory.records import (
     of_type,
 )
 from signalyard.plans.loading import Job, Loader
-from signalyard.runs.records import current_runs, is_refresh
+from signalyard.runs.records import is_refresh, recent_current_runs
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.responses import with_details
 from signalyard.storage.tables import Table
@@ -77,7 +77,7 @@ def semantic_models(items: DataFrame, polls: DataFrame, as_of: datetime, hours:
         "completed_refreshes": F.count_if(is_any_of("status", ["completed"])),
         "failed_refreshes": F.count_if(is_any_of("status", ["failed"])),
     }
-    refreshes = current_runs(polls).where(is_refresh() & (F.col("start_time") >= as_of - hours * HOUR))
+    refreshes = recent_current_runs(polls, is_refresh() & (F.col("start_time") >= as_of - hours * HOUR))
     counted = refreshes.groupBy("item_id").agg(*(count.alias(name) for name, count in counts.items()))
     summaries = models.join(counted, "item_id", "left").select(
         *common, F.lit("RefreshSummary").alias("record_type"), *counts

@@ -33,3 +33,13 @@ def latest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def earliest_by(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that comes first in ``order``."""
     return top_per_key(rows, keys, order, 1, _RANK).drop(_RANK)
+
+
+def latest_if(rows: DataFrame, keys: Sequence[str], time: str, condition: Column) -> DataFrame:
+    """The latest row of each key, if that row meets the condition.
+
+    A row that is older than all that meet the condition can neither be picked nor hide one that is. So for a
+    condition that only recent rows meet, a first scan spares the shuffle nearly all of the history.
+    """
+    oldest_match = rows.where(condition).select(F.min(time)).scalar()
+    return latest_by(rows.where(F.col(time) >= oldest_match), keys, [time]).where(condition)

@@ -16,7 +16,7 @@ from signalyard.operators.joins import look_up
 from signalyard.session import as_work_table
 
 
-def reach(links: DataFrame, hub_pairs: int = 100_000) -> DataFrame:
+def reach(links: DataFrame, hub_pairs: int = 10_000) -> DataFrame:
     """For every ``node``: ``links_out``, the other nodes ``reached``, the ``max_hops`` to them, and ``on_cycle``.
 
     ``links`` are distinct ``source``, ``target`` rows from a table. A node is a hub once its paths in, times its
@@ -63,15 +63,19 @@ def _paths_up_to_hubs(links: DataFrame, hub_pairs: int) -> DataFrame:
             return paths
 
 
-def _paths_from_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
-    """The shortest paths from each hub to all that it reaches, through other hubs too."""
-    paths, before = near.join(hubs.toDF("source"), "source", "left_semi"), None
+def _continued_through_hubs(to_hubs: DataFrame, from_hubs: DataFrame) -> DataFrame:
+    """The shortest paths that begin with one of ``to_hubs``. Each pass continues only those that the last improved."""
+    paths = improved = to_hubs
     while True:
-        paths = as_work_table(_shortest(paths.unionByName(_chained(paths, paths))))
-        now = paths.agg(F.count("*"), F.sum("hops")).first()
-        if now == before:
+        onward = _chained(improved, from_hubs).withColumn("is_new", F.lit(True))
+        candidates = paths.withColumn("is_new", F.lit(False)).unionByName(onward)
+        best = candidates.groupBy("source", "target").agg(
+            F.min("hops").alias("hops"), F.min(F.when(~F.col("is_new"), F.col("hops"))).alias("hops_before")
+        )
+        written = as_work_table(best)
+        paths, improved = written.drop("hops_before"), written.where("hops IS DISTINCT FROM hops_before")
+        if improved.isEmpty():
             return paths
-        before = now
 
 
 def _tally_through_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
@@ -81,8 +85,8 @@ def _tally_through_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
     views = as_work_table(to_hubs.groupBy("source").agg(digest.alias("view")))
     examples = views.groupBy("view").agg(F.min("source").alias("source"))
     view_to_hubs = to_hubs.join(examples, "source").selectExpr("view AS source", "target", "hops")
-    beyond_hubs = _shortest(_chained(view_to_hubs, _paths_from_hubs(near, hubs)))
-    far = as_work_table(beyond_hubs.toDF("view", "target", "far_hops"))
+    from_hubs = near.join(hubs.toDF("source"), "source", "left_semi")
+    far = _continued_through_hubs(view_to_hubs, from_hubs).toDF("view", "target", "far_hops")
 
     shared = views.join(far.groupBy("view", "far_hops").count(), "view")
     itself = views.selectExpr("source", "source AS target", "CAST(NULL AS INT) AS hops")

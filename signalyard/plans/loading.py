@@ -1,5 +1,6 @@
 """Running loads: raw tables in, stored tables out, and nothing appended twice."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -15,6 +16,8 @@ from signalyard.storage.store import Store
 from signalyard.storage.tables import Table
 from signalyard.storage.writing import WriteOptions, WriteReport
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -73,10 +76,11 @@ class Job:
         # The load is named first, so that of two jobs that race for the same input only one can publish it.
         load = self.store.ledger.next_load(table.name, loader.name)
         if loader.follows:
+            self._warn_of_changed_filters(loader)
             files = self.store.ledger.unread(table.name, loader.name, raw.files(loader.follows))
             if not files:
                 return WriteReport(table.name)
-            raw, note = raw.only_files(loader.follows, files), {"files": files}
+            raw, note = raw.only_files(loader.follows, files), {"files": files, "filters": self.settings.filters}
         rows = loader.build(raw, self.settings)
         if loader.identity and self.store.holds(table):
             built_once = cut_lineage(table.conform(rows, *loader.skip_flags, *loader.count_flags))
@@ -93,3 +97,8 @@ class Job:
         """Run the loaders and give what the first one's table then holds."""
         self.run_all([loader, *companions])
         return self.store.read(loader.table)
+
+    def _warn_of_changed_filters(self, loader: Loader) -> None:
+        before = self.store.ledger.last_note(loader.table.name, loader.name).get("filters", {})
+        if changed := [name for name, value in self.settings.filters.items() if before.get(name, value) != value]:
+            log.warning("%s: %s changed, but only new files are read", loader.table.name, ", ".join(changed))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from signalyard.functions import json_values as js
 from signalyard.functions.text import is_any_of
 from signalyard.functions.times import duration_ms, in_lookback, read_time
-from signalyard.operators.latest import latest_by
+from signalyard.operators.latest import latest_by, latest_if
 
 REFRESH_JOB = "DefaultDatasetRefresh"
 
@@ -40,6 +40,11 @@ def current_runs(polls: DataFrame) -> DataFrame:
     return latest_by(with_times(polls), ["run_id"], ["fetched_at"])
 
 
+def recent_current_runs(polls: DataFrame, is_recent: Column) -> DataFrame:
+    """The ``current_runs`` that meet a condition on their times."""
+    return latest_if(with_times(polls), ["run_id"], "fetched_at", is_recent)
+
+
 def completed_runs(polls: DataFrame) -> DataFrame:
     """The current runs that completed and have a believable duration."""
     return current_runs(polls).where(is_any_of("status", ["completed"]) & (F.col("end_time") >= F.col("start_time")))

@@ -10,7 +10,7 @@ from signalyard.inventory.records import DATA_FLOW, ORCHESTRATION, item_labels
 from signalyard.operators.joins import look_up
 from signalyard.operators.latest import top_per_key
 from signalyard.operators.ordered import OrderedRows
-from signalyard.runs.records import completed_runs, current_runs
+from signalyard.runs.records import completed_runs, recent_current_runs
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import RawTables, read_raw
 
@@ -20,7 +20,7 @@ PERCENTILE_ACCURACY = 10_000
 
 def runs_of_last_day(raw: RawTables, as_of: datetime, item_types: list[str]) -> DataFrame:
     """The current runs of some types of item that ended, or else started, in the day before ``as_of``."""
-    runs = current_runs(raw["job_runs"]).where(F.col("time_generated") > as_of - DAY)
+    runs = recent_current_runs(raw["job_runs"], F.col("time_generated") > as_of - DAY)
     return runs.join(item_labels(raw["workspace_items"], *item_types), "item_id")
 
 

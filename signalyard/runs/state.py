@@ -41,8 +41,8 @@ def merge_polls(store: Store, polls: DataFrame, note: dict | None = None) -> Non
 
 def _stretches(polls: DataFrame, count: int) -> list[DataFrame]:
     """The polls, cut into equally long stretches of poll time."""
-    time = F.col("fetched_at")
-    first, last = (second or 0 for second in polls.agg(*(F.unix_seconds(end(time)) for end in (F.min, F.max))).first())
+    time, second = F.col("fetched_at"), F.unix_seconds("fetched_at")
+    first, last = polls.agg(F.min(second), F.max(second)).fillna(0).first()
     borders = (F.timestamp_seconds(F.lit(first + (last + 1 - first) * part // count)) for part in range(count + 1))
     return [polls.where((time >= start) & (time < end)) for start, end in pairwise(borders)]
 

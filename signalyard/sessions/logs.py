@@ -49,9 +49,20 @@ LOG_LINES = Loader(
     in_time_order=True,
 )
 
+UNSUPPORTED_LOGS = Loader(
+    Table(
+        "unsupported_logs",
+        "fetched_at timestamp, log_id bigint, workspace_id string, session_id string, log_type string",
+        time_column="fetched_at",
+    ),
+    lambda raw, settings: raw["session_logs"].where(~is_any_of("log_type", settings.log_types)),
+    follows="session_logs",
+    in_time_order=True,
+)
+
 
 def ingest_session_logs(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load the end of each downloaded log, where failures show, as numbered lines."""
-    return Job.open(spark, data_dir, store_dir, settings).load(LOG_LINES)
+    """Load the end of each downloaded log, where failures show, as numbered lines; list those of other types."""
+    return Job.open(spark, data_dir, store_dir, settings).load(LOG_LINES, UNSUPPORTED_LOGS)

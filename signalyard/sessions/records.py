@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from signalyard.functions import json_values as js
 from signalyard.functions.text import first_filled
 from signalyard.functions.times import read_time
-from signalyard.operators.latest import latest_by
+from signalyard.operators.latest import latest_by, latest_if
 from signalyard.sources.responses import with_details
 
 ACTIVE_STATES = ("idle", "busy", "starting")
@@ -28,13 +28,19 @@ SESSION_DETAILS = {
 }
 
 
+def _with_times(polls: DataFrame) -> DataFrame:
+    time_generated = F.coalesce(*map(read_time, TIME_SPELLINGS), "fetched_at")
+    return polls.withColumns({"submission_time": read_time("submission_time"), "time_generated": time_generated})
+
+
 def current_sessions(polls: DataFrame) -> DataFrame:
     """Each session once, as its last poll saw it, with ``submission_time`` as a timestamp and ``time_generated``."""
-    times = {
-        "submission_time": read_time("submission_time"),
-        "time_generated": F.coalesce(*map(read_time, TIME_SPELLINGS), "fetched_at"),
-    }
-    return latest_by(polls.withColumns(times), ["session_id"], ["fetched_at"])
+    return latest_by(_with_times(polls), ["session_id"], ["fetched_at"])
+
+
+def sessions_updated_after(polls: DataFrame, time: datetime) -> DataFrame:
+    """The ``current_sessions`` whose ``time_generated`` is later than ``time``."""
+    return latest_if(_with_times(polls), ["session_id"], "fetched_at", F.col("time_generated") > time)
 
 
 def submitted_from(sessions: DataFrame, time: datetime) -> DataFrame:

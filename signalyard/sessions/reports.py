@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import DAY
-from signalyard.sessions.records import FAILED_STATES, current_sessions, last_log_lines, with_sizing
+from signalyard.sessions.records import (
+    FAILED_STATES,
+    current_sessions,
+    last_log_lines,
+    sessions_updated_after,
+    with_sizing,
+)
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import read_raw
 
@@ -14,7 +20,7 @@ SHOWN = ["session_id", "time_generated", "workspace_id", "session_name", "sessio
 
 
 def _sessions_of_last_day(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return current_sessions(read_raw(spark, data_dir, "livy_sessions")).where(F.col("time_generated") > as_of - DAY)
+    return sessions_updated_after(read_raw(spark, data_dir, "livy_sessions"), as_of - DAY)
 
 
 def recent_sessions(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

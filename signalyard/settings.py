@@ -60,6 +60,12 @@ class Settings:
         """Whether any capacity is to be monitored."""
         return self.capacity_ids is None or len(self.capacity_ids) > 0
 
+    @property
+    def filters(self) -> dict[str, str]:
+        """The settings, as text, that decide which rows of a file get loaded."""
+        others = ("as_of", "report_folders", "page_folder", "parallel_writes")
+        return {name: str(value) for name, value in vars(self).items() if name not in others}
+
     def check(self) -> None:
         """Raise a ``SettingsError`` that names every invalid setting."""
         problems = [*self._number_problems(), *self._id_problems(), *self._time_problems()]

@@ -3,37 +3,43 @@
 A file's modification time serves as ``fetched_at``, and a file must not change once it has landed.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 PAGE_ARGUMENTS = ("feed", "workspace_id", "item_id", "run_id", "record_kind")
 
+# A batch reader takes a list of paths and a stream reader a single one. Paths may be globs.
+Reader = DataFrameReader | DataStreamReader
+Paths = list[str] | str
+
 
 def _from_path(pattern: str) -> Column:
     found = F.nullif(F.regexp_extract("_metadata.file_path", pattern, 1), F.lit(""))
     return F.url_decode(F.replace(found, F.lit("+"), F.lit("%2B")))
 
 
-def read_report_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row per line of the gateway reports at ``.../<computer>/<report folder>/*.csv``. Paths may be globs."""
-    return spark.read.text(list(paths), pathGlobFilter="*Report*.csv").select(
+def read_report_files(reader: Reader, paths: Paths) -> DataFrame:
+    """One row per line of the gateway reports at ``.../<computer>/<report folder>/*.csv``."""
+    return reader.text(paths, pathGlobFilter="*Report*.csv").select(
         _from_path(r"([^/]+)/[^/]+/[^/]+\z").alias("computer"),
         _from_path(r"([^/]+)/[^/]+\z").alias("folder"),
         _from_path(r"([^/]+)\z").alias("file_name"),
+        F.lit(None).cast("string").alias("channel"),
+        F.lit(None).cast("string").alias("provider"),
+        F.lit(None).cast("int").alias("event_level"),
         F.col("value").alias("raw_data"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
     )
 
 
-def read_page_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_page_files(reader: Reader, paths: Paths) -> DataFrame:
     """One row per page at ``.../feed=<feed>/workspace_id=<id>/<page_id>.json``.
 
     Further folders may name the call's ``item_id``, ``run_id`` and ``record_kind`` in the same way. A file that is
     not named by its landing number gets a hash of its path as its id. Spark does not see files of zero bytes.
     """
-    files = spark.read.text(list(paths), wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    files = reader.text(paths, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     landing_number = _from_path(r"/(\d+)\.json\z").try_cast("bigint")
     return files.select(
         F.coalesce(landing_number, F.xxhash64("_metadata.file_path")).alias("page_id"),
@@ -41,3 +47,7 @@ def read_page_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         F.col("value").alias("body"),
         F.col("_metadata.file_modification_time").alias("fetched_at"),
     )
+
+
+# The raw tables that landed files can stand in for.
+FILE_READERS = {"gateway_lines": read_report_files, "landed_pages": read_page_files}

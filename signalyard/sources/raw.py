@@ -1,18 +1,25 @@
-"""The raw tables: one Parquet file or folder ``<name>.parquet`` each, in one data folder."""
+"""The raw tables: one Parquet file or folder ``<name>.parquet`` each, in one data folder.
+
+A folder may be partitioned. If it is by ``event_date``, the UTC date of the poll, reports on a recent time open only
+the files of those days.
+"""
 
 import copy
 import re
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from signalyard.session import prepare
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.landed_files import read_page_files, read_report_files
 from signalyard.sources.schemas import RAW_SCHEMAS
+from signalyard.storage.tables import EVENT_DATE
 
 # The report lines of the gateways: text files if report folders are configured, else ``gateway_lines``.
 GATEWAY_REPORTS = "gateway_reports"
@@ -25,9 +32,24 @@ def raw_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A raw table with its declared schema."""
-    return RawTables(spark, data_dir)[name]
+def read_raw(spark: SparkSession, data_dir: str, name: str, polled_from: datetime | None = None) -> DataFrame:
+    """A raw table with its declared schema, or only the rows that were polled at or after ``polled_from``."""
+    return _read_parquet(prepare(spark), name, [raw_path(data_dir, name)], polled_from)
+
+
+def read_polled_after(spark: SparkSession, data_dir: str, name: str, time: datetime) -> DataFrame:
+    """The rows of a raw table that were polled later than ``time``."""
+    return read_raw(spark, data_dir, name, polled_from=time).where(F.col("fetched_at") > time)
+
+
+def _read_parquet(spark: SparkSession, name: str, paths: Sequence[str], polled_from: datetime | None) -> DataFrame:
+    schema = StructType.fromDDL(RAW_SCHEMAS[name])
+    rows = spark.read.schema(schema).parquet(*paths)
+    if polled_from:
+        rows = rows.where(F.col("fetched_at") >= polled_from)
+        if EVENT_DATE in rows.columns:
+            rows = rows.where(F.col(EVENT_DATE) >= polled_from.astimezone(UTC).date())
+    return rows.drop(*(column for column in rows.columns if column not in schema.names))
 
 
 class RawTables:
@@ -64,13 +86,13 @@ class RawTables:
     def _read(self, name: str, paths: Sequence[str] = ()) -> DataFrame:
         settings = self._settings
         if name == GATEWAY_REPORTS and settings.report_folders:
-            rows = read_report_files(self._spark, paths or settings.report_folders)
+            rows = read_report_files(self._spark.read, list(paths or settings.report_folders))
         elif name == GATEWAY_REPORTS:
             rows = self._read("gateway_lines", paths)
         elif name == "landed_pages" and settings.page_folder:
-            rows = read_page_files(self._spark, paths or [settings.page_folder])
+            rows = read_page_files(self._spark.read, list(paths or [settings.page_folder]))
         else:
-            rows = self._spark.read.schema(RAW_SCHEMAS[name]).parquet(*(paths or [raw_path(self._data_dir, name)]))
+            rows = _read_parquet(self._spark, name, paths or [raw_path(self._data_dir, name)], polled_from=None)
         if settings.workspace_ids and "workspace_id" in rows.columns:
             rows = rows.where(F.col("workspace_id").isin(*settings.workspace_ids))
         return rows

@@ -93,7 +93,9 @@ class Store:
         with self.ledger.publishing(load, note) as draft:
             report = write_rows(table, rows, draft.url, options)
             draft.note.update(table=asdict(table), report=asdict(report))
-        log.log(logging.WARNING if report.failed or report.invalid else logging.INFO, "%s", report)
+        log.log(logging.WARNING if report.failed else logging.INFO, "%s", report)
+        if report.invalid:
+            log.warning("%s: %d rows were written without %s", table.name, report.invalid, " or ".join(table.required))
         return report
 
     def replace(self, table: Table, rows: DataFrame, note: Mapping[str, Any] | None = None) -> DataFrame:

@@ -36,7 +36,8 @@ AS_THEY_COME = WriteOptions(in_time_order=True)
 class WriteReport:
     """What became of the rows handed to one write: ``collected`` is ``written`` plus ``failed``.
 
-    ``invalid`` counts the written rows that lack a required column; ``flags`` counts the rows by each named flag.
+    ``invalid`` counts the written rows that lack a required column. ``flags`` counts the collected rows by each
+    flag, and ``written_flags`` the written ones by each flag that does not skip.
     """
 
     table: str
@@ -45,6 +46,11 @@ class WriteReport:
     failed: int = 0
     invalid: int = 0
     flags: Mapping[str, int] = field(default_factory=dict)
+    written_flags: Mapping[str, int] = field(default_factory=dict)
+
+    def __str__(self) -> str:
+        counts = {"collected": self.collected, "written": self.written, "failed": self.failed, **self.flags}
+        return f"{self.table}: " + ", ".join(f"{count} {name}" for name, count in counts.items())
 
 
 def gather_by_day(rows: DataFrame, time: str) -> DataFrame:
@@ -73,6 +79,7 @@ def write_rows(table: Table, rows: DataFrame, url: str, options: WriteOptions) -
         F.count_if(is_skipped).alias("failed"),
         F.count_if(is_invalid).alias("invalid"),
         *(F.count_if(flag).alias(flag) for flag in flags),
+        *(F.count_if(F.col(flag) & ~is_skipped).alias(f"written_{flag}") for flag in options.count_flags),
     )
     counted.where(~is_skipped).drop(*flags).withColumns(partitions).write.partitionBy(*partitions).parquet(url)
 
@@ -84,6 +91,7 @@ def write_rows(table: Table, rows: DataFrame, url: str, options: WriteOptions) -
         failed=counts["failed"],
         invalid=counts["invalid"],
         flags={flag: counts[flag] for flag in flags},
+        written_flags={flag: counts[f"written_{flag}"] for flag in options.count_flags},
     )
 
 

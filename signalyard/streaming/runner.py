@@ -13,6 +13,7 @@ from signalyard.functions.times import DAY, interval
 from signalyard.operators.repeats import without_close_repeats
 from signalyard.session import lacking, overriding
 from signalyard.settings import SettingsError
+from signalyard.sources.landed_files import FILE_READERS
 from signalyard.sources.raw import raw_path, read_raw
 from signalyard.storage.files import Folder
 from signalyard.storage.store import Store
@@ -29,6 +30,9 @@ STREAM_CONF = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+# Spark would ignore a file that is moved in with a modification time over a week older than that of the newest.
+ANY_FILE_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -43,6 +47,8 @@ class StreamOptions:
             The default is as long as the tables keep a row.
         close_windows_after: Drop the counts of an alert window, and any line that still comes for it, once lines
             this much newer have arrived. ``None`` keeps every window open, at one row of state each.
+        landed_files: Read gateway reports as text files, or pages as JSON files, from this folder or glob instead of
+            from the raw table.
     """
 
     every: timedelta | None = None
@@ -50,13 +56,14 @@ class StreamOptions:
     max_files_per_batch: int = 1000
     remember_for: timedelta = 30 * DAY
     close_windows_after: timedelta | None = None
+    landed_files: str | None = None
 
     def check(self) -> None:
-        """Raise a ``SettingsError`` that names every option that is not positive."""
+        """Raise a ``SettingsError`` that names every number and length of time that is not positive."""
         problems = [
             f"{name} must be positive"
             for name, value in vars(self).items()
-            if value is not None and value <= (timedelta() if isinstance(value, timedelta) else 0)
+            if isinstance(value, int | timedelta) and value <= 0 * value
         ]
         if problems:
             raise SettingsError("; ".join(problems))
@@ -82,17 +89,24 @@ class Stream:
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """Some columns of a raw table, or all if none is named, as a stream of the files in its folder."""
-        spark, options = self.store.spark, self._options
-        rows, url = read_raw(spark, self._data_dir, table).select(*(columns or "*")), raw_path(self._data_dir, table)
+        spark, options, wanted = self.store.spark, self._options, columns or ("*",)
+        reader = spark.readStream.options(maxFilesPerTrigger=options.max_files_per_batch, maxFileAge=ANY_FILE_AGE)
+        if options.landed_files:
+            if table not in FILE_READERS:
+                raise SettingsError(f"landed_files cannot stand in for {table}")
+            self._can_grow = True
+            return FILE_READERS[table](reader, options.landed_files).select(*wanted)
+
+        rows, url = read_raw(spark, self._data_dir, table).select(*wanted), raw_path(self._data_dir, table)
         if Folder(spark, self._data_dir).is_file(f"{table}.parquet"):
             url = self._split_for_replay(table, rows)
             rows = spark.read.schema(rows.schema).parquet(url)
         else:
             self._can_grow = True
-        per_batch = options.max_files_per_batch
-        if options.every is None:
-            per_batch = min(per_batch, math.ceil(len(rows.inputFiles()) / options.batches) or 1)
-        return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(url)
+        share = math.ceil(len(rows.inputFiles()) / options.batches)
+        if options.every is None and 0 < share < options.max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", share)
+        return reader.schema(rows.schema).parquet(url, recursiveFileLookup=True)
 
     def _split_for_replay(self, table: str, rows: DataFrame) -> str:
         """A table that is a single file can be neither watched nor divided, so it is copied, once, into several."""

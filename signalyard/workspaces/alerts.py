@@ -11,7 +11,7 @@ from signalyard.functions.times import DAY, HOUR, WEEK, read_time
 from signalyard.operators.joins import join_followed_by, look_up, only_matching
 from signalyard.sessions.logs import lines_of
 from signalyard.settings import DEFAULT_AS_OF
-from signalyard.sources.raw import RawTables
+from signalyard.sources.raw import read_polled_after, read_raw
 from signalyard.workspaces.records import configurations_since
 
 # What a log line mentions when a session calls out of the platform.
@@ -86,17 +86,17 @@ def alert_admin_outbound(
     Together these are how data is taken out of a lake. The alert looks at the last ``hours`` of activity and logs,
     and at the last week of configuration and roles.
     """
-    raw, since = RawTables(spark, data_dir), as_of - hours * HOUR
+    since = as_of - hours * HOUR
     open_polls = configurations_since(spark, data_dir, as_of - WEEK).where("access_point_enabled")
-    admins = raw["role_assignments"].where((F.col("role_name") == "Admin") & (F.col("fetched_at") > as_of - WEEK))
+    admins = read_polled_after(spark, data_dir, "role_assignments", as_of - WEEK).where("role_name = 'Admin'")
 
-    recent = notebook_creations(raw["audit_events"]).where(F.col("notebook_created") > since)
+    recent = notebook_creations(read_raw(spark, data_dir, "audit_events")).where(F.col("notebook_created") > since)
     distinct = recent.select("user_id", "workspace_id", "notebook_created", "item_name").distinct()
     by_admins = only_matching(distinct, admins.withColumnRenamed("principal_id", "user_id"), "user_id")
     open_workspaces = open_polls.select("workspace_id", "workspace_name").distinct()
     creations = look_up(by_admins, open_workspaces, "workspace_id", how="inner")
 
-    logs = logs_with_calls(raw["session_logs"].where(F.col("fetched_at") > since))
+    logs = logs_with_calls(read_polled_after(spark, data_dir, "session_logs", since))
     lines = logs.withColumn("line", F.explode("calls"))
     calls = lines.select("workspace_id", "network_call", "session_id", trim_white_space("line").alias("log_message"))
     pairs = join_followed_by(

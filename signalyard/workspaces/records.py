@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.functions.text import is_any_of
-from signalyard.sources.raw import read_raw
+from signalyard.sources.raw import read_polled_after
 from signalyard.sources.responses import HTTP_OK
 
 # Where each flat column lies in a poll. A missing text reads as empty and a missing flag as off.
@@ -55,4 +55,4 @@ def configurations(snapshots: DataFrame) -> DataFrame:
 
 def configurations_since(spark: SparkSession, data_dir: str, time: datetime) -> DataFrame:
     """The ``configurations`` polled later than ``time``."""
-    return configurations(read_raw(spark, data_dir, "workspace_snapshots")).where(F.col("time_generated") > time)
+    return configurations(read_polled_after(spark, data_dir, "workspace_snapshots", time))

@@ -9,6 +9,7 @@ import pytest
 from signalyard import jobs
 from signalyard.inventory.loads import NOTEBOOKS
 from signalyard.runs.loads import REFRESH_REPORT_DATASETS
+from signalyard.sessions.logs import UNSUPPORTED_LOGS
 from signalyard.settings import Settings, SettingsError
 from tests.rows import event, item, log, page, report_line, response, run, sample, session, snapshot
 from tests.support import ago, guid, iso, rows_of, values_of
@@ -41,7 +42,7 @@ def test_runs_need_a_known_item_and_a_readable_start_within_the_lookback(spark,
         ("ends first", ago(hours=1, seconds=2), -2000),
     ]
     assert report_of(store, "data_flow_runs")["invalid"] == 1
-    assert "invalid=1" in caplog.text
+    assert "1 rows were written without workspace_id or run_id or status" in caplog.text
 
 
 def test_runs_can_be_narrowed_by_item_workspace_and_lookback(spark, raw):
@@ -152,7 +153,8 @@ def test_incomplete_grants_are_loaded_and_counted_by_type(spark, raw, store, sto
     raw.land("role_assignments", complete, complete, {"assignment_type": "Workspace"}, {"assignment_type": "item"})
     assert jobs.ingest_access_permissions(spark, raw.dir, store_dir).count() == 3
     report = report_of(store, "permissions")
-    assert (report["invalid"], report["flags"]) == (1, {"workspace_grants": 1, "item_grants": 2, "capacity_grants": 0})
+    assert report["invalid"] == 1
+    assert report["flags"] == report["written_flags"] == {"workspace_grants": 1, "item_grants": 2, "capacity_grants": 0}
 
 
 def test_the_activity_lookback_is_capped_at_a_day_and_keeps_unreadable_times(spark, raw):
@@ -203,6 +205,7 @@ def test_log_lines_are_numbered_within_the_tail_before_blank_ones_go(spark, raw,
     lines = jobs.ingest_session_logs(spark, raw.dir, store_dir, Settings(log_tail_lines=4))
     assert rows_of(lines, "log_id", "line_number", "log_message") == [(1, 1, "a"), (1, 3, "b"), (4, 1, "short")]
     assert report_of(store, "session_log_lines")["flags"] == {"unsupported_type": 1}
+    assert rows_of(store.read(UNSUPPORTED_LOGS.table), "log_id", "log_type") == [(3, "gc")]
 
 
 def test_one_failed_history_endpoint_does_not_stop_the_others(spark, raw, store, store_dir):

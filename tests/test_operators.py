@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signalyard.operators.joins import flag_matching, join_followed_by, look_up, only_matching, without_matching
-from signalyard.operators.latest import earliest_by, latest_by, top_per_key
+from signalyard.operators.latest import earliest_by, latest_by, latest_if, top_per_key
 from signalyard.operators.ordered import SLICE, OrderedRows, sorted_slices, with_row_numbers
 from signalyard.operators.packing import pack_in_order, pack_into_bins
 from signalyard.operators.repeats import without_close_repeats
@@ -35,6 +35,12 @@ def test_the_latest_row_keeps_its_nulls_and_is_picked_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan_of(latest)
 
 
+def test_a_later_row_that_fails_the_condition_hides_an_earlier_one_that_meets_it(spark):
+    rows = shuffled_frame(spark, [("old", 0, 0), ("hidden", 2, 1), ("hidden", 3, None), ("met", 1, 0), ("met", 2, 1)])
+    assert rows_of(latest_if(rows, ["key"], "place", F.col("value") == 1)) == [("met", 2, 1)]
+    assert rows_of(latest_if(rows, ["key"], "place", F.col("value") == 2)) == []
+
+
 def test_a_limit_that_spark_would_not_apply_early_is_refused(spark):
     with pytest.raises(ValueError, match="between 1 and 1000"):
         top_per_key(spark.range(1), ["id"], ["id"], 1001, "rank")

@@ -7,7 +7,8 @@ import pytest
 
 from signalyard import jobs
 from signalyard.cli import JOBS
-from tests.support import plan_of
+from tests.rows import run, snapshot
+from tests.support import plan_of, values_of
 
 REPORTS = [name for name, job in JOBS.items() if "store_dir" not in inspect.signature(job).parameters]
 # These broadcast the fixed rules of the strategies, or at most two rows per slice of an order.
@@ -46,15 +47,31 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, data_dir, job, un
     assert unread not in re.search("ReadSchema: .*", plan)[0]
 
 
+def test_reports_skip_the_old_days_of_a_partitioned_table_and_other_jobs_read_it_too(spark, raw):
+    def land_on(day: str, table: str, row: dict) -> None:
+        folder = raw.path(table) / f"event_date={day}"
+        folder.mkdir()
+        raw.land(table, row).rename(folder / "part.parquet")
+
+    for day in ("2025-05-30", "2025-05-31"):
+        land_on(day, "workspace_snapshots", snapshot(day, lake_access_enabled=True))
+        land_on(day, "job_runs", run(day))
+    # Both rows bear a recent poll time, so only the folder can have kept the first one out.
+    assert values_of(jobs.alert_missing_label(spark, raw.dir), "workspace_id") == ["2025-05-31"]
+    for job in (jobs.upsert_run_state, jobs.stream_dedup_runs):
+        assert values_of(job(spark, raw.dir), "run_id") == ["2025-05-30", "2025-05-31"]
+
+
 @pytest.mark.parametrize(
     "name", ["ingest_capacity_workloads", "ingest_gateway_executions", "ingest_session_logs", "ingest_user_activity"]
 )
-def test_loads_that_only_map_are_written_and_counted_in_a_single_stage(spark, data_dir, name):
+def test_loads_that_only_map_write_and_count_each_table_in_a_single_stage(spark, data_dir, store, store_dir, name):
     context = spark.sparkContext
     context.setLocalProperty("spark.jobGroup.id", name)
     try:
-        JOBS[name](spark, data_dir)
+        JOBS[name](spark, data_dir, store_dir)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     tracker = context.statusTracker()
-    assert [len(tracker.getJobInfo(number).stageIds) for number in tracker.getJobIdsForGroup(name)] == [1]
+    stages = [len(tracker.getJobInfo(number).stageIds) for number in tracker.getJobIdsForGroup(name)]
+    assert stages == [1] * len(store.tables())

@@ -72,6 +72,15 @@ def test_a_rerun_loads_only_the_new_files_and_keeps_true_repeats(spark, raw, sto
     assert len(store.ledger.last_note("data_flow_runs")["files"]) == 1
 
 
+def test_a_changed_filter_warns_that_earlier_files_are_not_read_again(spark, raw, store_dir, caplog):
+    raw.land("job_runs", run("a"))
+    jobs.ingest_flow_runs(spark, raw.dir, store_dir)
+    jobs.ingest_flow_runs(spark, raw.dir, store_dir, Settings(as_of=ago(hours=-1)))
+    assert "changed" not in caplog.text
+    jobs.ingest_flow_runs(spark, raw.dir, store_dir, Settings(lookback_hours=48))
+    assert "data_flow_runs: lookback_hours changed, but only new files are read" in caplog.text
+
+
 def test_a_rerun_of_a_listing_adds_only_what_is_new_and_revives_nothing_expired(spark, raw, store, store_dir):
     raw.land("workspace_items", item("old", "MLModel", fetched_at=ago(days=61)), item("a", "MLModel"))
     assert values_of(jobs.ingest_ml_items(spark, raw.dir, store_dir), "item_id") == ["a", "old"]

@@ -125,6 +125,31 @@ def test_a_page_that_is_delivered_again_is_neither_loaded_nor_quarantined_again(
     assert rows_of(store.read(QUARANTINED_RUN_PAGES), "reason", "raw_text") == [("broken", '[{"id": "b"')]
 
 
+def test_pages_and_reports_can_be_streamed_as_the_files_that_landed(spark, raw, tmp_path, store_dir):
+    def land(path: str, content: str) -> None:
+        file = tmp_path / path
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(content)
+        os.utime(file, (0, ago().timestamp()))
+
+    pages = StreamOptions(landed_files=f"{tmp_path}/pages")
+    reports = StreamOptions(landed_files=f"{tmp_path}/*/{{service,profile}}")
+    for count, folder in enumerate(("service", "profile"), start=1):
+        land(f"pages/feed=job_instances/workspace_id=w/item_id=flow/{count}.json", '{"value":\n[{"id": "a"}]}')
+        land(f"pages/feed=custom/workspace_id=w/1{count}.json", "[{}]")
+        land(f"pc/{folder}/QueryExecutionReport.csv", execution("false")["raw_data"])
+        runs = jobs.stream_landed_runs(spark, raw.dir, store_dir, pages)
+        alerts = jobs.stream_gateway_failure_rate(spark, raw.dir, store_dir, reports)
+        assert (values_of(runs, "item_id"), values_of(alerts, "failed_queries")) == (["flow"] * count, [count] * 3)
+
+
+def test_a_file_that_lands_with_an_old_modification_time_is_still_read(spark, raw, store_dir):
+    raw.land("job_runs", run("a"))
+    jobs.stream_dedup_runs(spark, raw.dir, store_dir)
+    os.utime(raw.land("job_runs", run("b")), (0, ago(days=365).timestamp()))
+    assert values_of(jobs.stream_dedup_runs(spark, raw.dir, store_dir), "run_id") == ["a", "b"]
+
+
 def test_late_successes_withdraw_a_failure_alert(spark, raw, store_dir):
     raw.land("gateway_lines", execution("false"), *[execution("unknown")] * 8)
     assert jobs.stream_gateway_failure_rate(spark, raw.dir, store_dir).count() == 3
