@@ -12,12 +12,15 @@ from pyspark.sql import functions as F
 from signalyard.functions.text import decode_base64, read_decimal, read_flag, read_int
 from signalyard.functions.times import read_time
 
+# How the file names of the three reports begin.
 EXECUTION_REPORT = "QueryExecutionReport"
 START_REPORT = "QueryStartReport"
 COUNTER_REPORT = "SystemCounterAggregationReport"
 
+# The counters that alerts watch.
 CPU_COUNTER = "SystemCPUPercent"
 MEMORY_COUNTER = "SystemMEMUsedPercent"
+
 # The names of the event log levels.
 SEVERITIES = {1: "Critical", 2: "Error", 3: "Warning", 4: "Information"}
 

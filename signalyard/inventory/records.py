@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The item types, as the inventory spells them.
 ORCHESTRATION = "DataPipeline"
 DATA_FLOW = "Dataflow"
 SEMANTIC_MODEL = "SemanticModel"

@@ -1,7 +1,9 @@
 """The cycle that loads all Spark applications, and logs and metrics for the newest ones of each workspace."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from signalyard.operators.joins import only_matching
 from signalyard.operators.latest import latest_by, top_per_key
 from signalyard.plans.cycling import Source, run_cycle
 from signalyard.plans.loading import Job, Loader
-from signalyard.session import as_work_table
+from signalyard.session import as_work_table, cut_lineage
 from signalyard.sessions.history import HISTORY_METRICS, history_calls, history_metrics
 from signalyard.sessions.loads import APPLICATIONS
 from signalyard.sessions.logs import LOG_LINES, log_tails
@@ -42,42 +44,41 @@ def newest_sessions(polls: DataFrame, as_of: datetime, per_workspace: int) -> Da
 
 @dataclass(frozen=True)
 class Drilldown:
-    """What the raw tables hold about some chosen sessions."""
+    """What the raw tables hold about some chosen sessions. Each table is scanned once, when it is first needed."""
 
+    raw: RawTables
     sessions: DataFrame
-    with_logs: bool
-    with_metrics: bool
 
-    def log_lines(self, raw: RawTables, settings: Settings) -> DataFrame:
-        """The tail of each session's latest log of each type."""
-        return log_tails(self._latest_logs(raw), LOG_TYPES, TAIL_LINES)
+    @cached_property
+    def logs(self) -> DataFrame:
+        """Each session's latest log of each type."""
+        of_types = self.raw["session_logs"].where(F.col("log_type").isin(*LOG_TYPES))
+        logs = only_matching(of_types, self.sessions, "session_id")
+        return cut_lineage(latest_by(logs, ["session_id", "log_type"], ["fetched_at", "log_id"]))
 
-    def metrics(self, raw: RawTables, settings: Settings) -> DataFrame:
-        """The history metrics of the sessions' applications."""
-        return history_metrics(self._history_responses(raw))
+    @cached_property
+    def calls(self) -> DataFrame:
+        """The ``history_calls`` about the sessions' applications."""
+        applications = self.sessions.withColumnRenamed("application_id", "object_id")
+        return cut_lineage(history_calls(only_matching(self.raw["detail_responses"], applications, "object_id")))
 
-    def problems(self, raw: RawTables, settings: Settings) -> DataFrame:
+    def problems(self, with_logs: bool, with_metrics: bool, as_of: datetime) -> DataFrame:
         """What kept a session from giving its logs or metrics."""
 
         def noted(rows: DataFrame, problem: str) -> DataFrame:
             return rows.selectExpr("workspace_id", "session_id", f"{problem} AS problem")
 
-        found = noted(self.sessions.where(F.lit(self.with_metrics) & ~is_filled("application_id")), "'no application'")
-        if self.with_logs:
-            empty_logs = self._latest_logs(raw).where(F.isnull("log_text"))
-            found = found.union(noted(empty_logs, "log_type || ' log has no text'"))
-        if self.with_metrics:
-            failed_calls = history_calls(self._history_responses(raw)).where("failed_call").drop("workspace_id")
+        found = noted(self.sessions.where(F.lit(with_metrics) & ~is_filled("application_id")), "'no application'")
+        if with_logs:
+            found = found.union(noted(self.logs.where(F.isnull("log_text")), "log_type || ' log has no text'"))
+        if with_metrics:
+            failed_calls = self.calls.where("failed_call").select("application_id", "endpoint")
             found = found.union(noted(self.sessions.join(failed_calls, "application_id"), "endpoint || ' failed'"))
-        return found.withColumn("time_generated", F.lit(settings.as_of))
+        return found.withColumn("time_generated", F.lit(as_of))
 
-    def _latest_logs(self, raw: RawTables) -> DataFrame:
-        logs = only_matching(raw["session_logs"].where(F.col("log_type").isin(*LOG_TYPES)), self.sessions, "session_id")
-        return latest_by(logs, ["session_id", "log_type"], ["fetched_at", "log_id"])
 
-    def _history_responses(self, raw: RawTables) -> DataFrame:
-        applications = self.sessions.withColumnRenamed("application_id", "object_id")
-        return only_matching(raw["detail_responses"], applications, "object_id")
+def _source(name: str, table: Table, rows: Callable[[], DataFrame], identity: tuple[str, ...]) -> Source:
+    return Source(name, [Loader(table, lambda raw, settings: rows(), identity=identity, name="drilldown")])
 
 
 def cycle_spark_drilldown(
@@ -92,21 +93,32 @@ def cycle_spark_drilldown(
     """Load the Spark applications, then the logs and history metrics of the newest ones in each workspace.
 
     Gives the chosen sessions with the number of log lines and metric records found for each. A session whose log
-    or history call failed is noted in a table of problems, and the others go on.
+    or history call failed is noted in a table of problems, and the others go on. If a whole source fails, its count
+    is null.
     """
     job = Job.open(spark, data_dir, store_dir, settings)
     sessions = as_work_table(newest_sessions(job.raw["livy_sessions"], settings.as_of, per_workspace))
-    drilldown = Drilldown(sessions, with_logs, with_metrics)
-    logs = Source("logs", [Loader(LOG_LINES.table, drilldown.log_lines, identity=("log_id",), name="drilldown")])
-    metrics = Source("metrics", [replace(HISTORY_METRICS, build=drilldown.metrics)])
-    problems = Source("problems", [Loader(SESSION_PROBLEMS, drilldown.problems, identity=("session_id", "problem"))])
-    sources = [Source("applications", [APPLICATIONS]), logs, metrics, problems]
+    chosen = Drilldown(job.raw, sessions)
+    logs = _source("logs", LOG_LINES.table, lambda: log_tails(chosen.logs, LOG_TYPES, TAIL_LINES), ("log_id",))
+    metrics = _source(
+        "metrics",
+        HISTORY_METRICS.table,
+        lambda: history_metrics(chosen.calls.where("NOT failed_call")),
+        HISTORY_METRICS.identity,
+    )
+    problems = _source(
+        "problems",
+        SESSION_PROBLEMS,
+        lambda: chosen.problems(with_logs, with_metrics, settings.as_of),
+        ("session_id", "problem"),
+    )
+    sources = [Source("applications", [APPLICATIONS]), logs, metrics]
     skipped = {source.name: "switched off" for source, on in ((logs, with_logs), (metrics, with_metrics)) if not on}
-    report = run_cycle(job, "cycle_spark_drilldown", sources, skipped=skipped)
+    report = run_cycle(job, "cycle_spark_drilldown", sources, [problems], skipped=skipped)
 
     def with_count(rows: DataFrame, name: str, source: Source, key: str) -> DataFrame:
         if not report.succeeded([source]):
-            return rows.withColumn(name, F.lit(0).cast("bigint"))
+            return rows.withColumn(name, F.lit(0 if source.name in skipped else None).cast("bigint"))
         counts = job.records(source.loaders[0]).groupBy(key).agg(F.count("*").alias(name))
         return rows.join(counts, key, "left").select(*rows.columns, F.zeroifnull(name).alias(name))
 

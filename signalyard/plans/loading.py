@@ -28,7 +28,9 @@ class Loader:
         build: Maps the raw tables to its rows, plus any flag columns.
         follows: The raw table whose files are each loaded once; a rerun reads only those that are new.
         identity: The columns that, with the table's time, tell a row which is already stored and is left out. This
-            serves loaders that describe a current state and so must look at all of their input.
+            serves loaders that may see the same input again, such as those that describe a current state.
+        with_later_polls: Besides the new files, read all rows that were polled since the oldest in them, because
+            such a row may complete or supersede a new one. Needs ``follows`` and ``identity``.
         skip_flags: See ``WriteOptions``.
         count_flags: See ``WriteOptions``.
         in_time_order: See ``WriteOptions``; it holds where a loader does not shuffle, or loads a single listing.
@@ -40,6 +42,7 @@ class Loader:
     build: Callable[[RawTables, Settings], DataFrame]
     follows: str | None = None
     identity: tuple[str, ...] = ()
+    with_later_polls: bool = False
     skip_flags: tuple[str, ...] = ()
     count_flags: tuple[str, ...] = ()
     in_time_order: bool = False
@@ -80,7 +83,8 @@ class Job:
             files = self.store.ledger.unread(table.name, loader.name, raw.files(loader.follows))
             if not files:
                 return WriteReport(table.name)
-            raw, note = raw.only_files(loader.follows, files), {"files": files, "filters": self.settings.filters}
+            narrow = raw.polled_since_files if loader.with_later_polls else raw.only_files
+            raw, note = narrow(loader.follows, files), {"files": files, "filters": self.settings.filters}
         rows = loader.build(raw, self.settings)
         if loader.identity and self.store.holds(table):
             built_once = cut_lineage(table.conform(rows, *loader.skip_flags, *loader.count_flags))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from signalyard.functions.text import GUID, is_filled, matches
 from signalyard.functions.times import DAY, HOUR, read_time
 from signalyard.plans.loading import Job, Loader
+from signalyard.session import cut_lineage
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import RawTables
 from signalyard.sources.schemas import RAW_SCHEMAS
@@ -69,18 +70,25 @@ def audit_timestamps(spark: SparkSession, data_dir: str, store_dir: str | None =
         for table, columns in AUDITED_TIMES.items()
     )
     values = reduce(DataFrame.union, per_table).withColumn("time", read_time("text"))
-    is_missing = ~is_filled(F.trim("text"))
-    is_unreadable = ~is_missing & F.isnull("time")
-
-    unreadable = values.where(is_unreadable).groupBy("field_name", "text").agg(F.count("*").alias("occurrences"))
-    job.store.replace(UNREADABLE_TIMES, unreadable)
-    return values.groupBy("field_name", "fetch_date").agg(
-        F.count("*").alias("total_values"),
-        F.count_if(is_missing).alias("missing_values"),
-        F.count("time").alias("readable_values"),
-        F.count_if(is_unreadable).alias("unreadable_values"),
-        F.min("time").alias("earliest"),
-        F.max("time").alias("latest"),
+    unreadable_text = F.when(F.isnull("time") & is_filled(F.trim("text")), F.col("text")).alias("text")
+    # One pass serves both results: each unreadable text is a group of its own, and all other values share one.
+    groups = cut_lineage(
+        values.groupBy("field_name", "fetch_date", unreadable_text).agg(
+            F.count("*").alias("total"),
+            F.count("time").alias("readable"),
+            F.min("time").alias("earliest"),
+            F.max("time").alias("latest"),
+        )
+    )
+    unreadable = groups.where(F.isnotnull("text")).groupBy("field_name", "text")
+    job.store.replace(UNREADABLE_TIMES, unreadable.agg(F.sum("total").alias("occurrences")))
+    return groups.groupBy("field_name", "fetch_date").agg(
+        F.sum("total").alias("total_values"),
+        F.expr("sum(IF(text IS NULL, total - readable, 0))").alias("missing_values"),
+        F.sum("readable").alias("readable_values"),
+        F.expr("sum(IF(text IS NULL, 0, total))").alias("unreadable_values"),
+        F.min("earliest").alias("earliest"),
+        F.max("latest").alias("latest"),
     )
 
 

@@ -35,6 +35,8 @@ MAX_TEXT_LENGTH = 1000
 
 RECORD = ["page_id", "element_number", "workspace_id", "record_kind", "fetched_at"]
 _RECORD = "page_id bigint, element_number int, workspace_id string, record_kind string, fetched_at timestamp"
+TEXT_COLUMNS = ["field_name", "clean_name", "collides", "clean_value", "was_cut"]
+_TEXT = "field_name string, clean_name string, collides boolean, clean_value string, was_cut boolean"
 
 
 def required_keys(kind: str) -> list[str]:
@@ -76,15 +78,18 @@ def safe_fields(pages: DataFrame) -> DataFrame:
 
 
 def safe_records(pages: DataFrame) -> DataFrame:
-    """Every handed-in record as JSON with safe names and values.
+    """Every handed-in record as JSON with safe names and values, and in ``texts`` what each of its texts became.
 
     Where names collide, one that needed no cleaning stays and the others end in a hash of the original key, so
     that a key lands in the same column in every record in which it collides.
     """
-    name = "IF(collides AND field_name != clean_name, clean_name || '_' || hex(xxhash64(field_name)), clean_name)"
-    value = "IF(was_cut, CAST(clean_value AS VARIANT), value)"
-    entries = f"collect_list(struct({name}, {value})) FILTER (WHERE field_name IS NOT NULL)"
-    return safe_fields(pages).groupBy(*RECORD).agg(F.expr(f"to_json(map_from_entries({entries})) AS record_json"))
+    told_apart = F.concat_ws("_", "clean_name", F.hex(F.xxhash64("field_name")))
+    name = F.when(F.expr("collides AND field_name != clean_name"), told_apart).otherwise(F.col("clean_name"))
+    value = F.when(F.col("was_cut"), F.col("clean_value").cast("variant")).otherwise(F.col("value"))
+    entries = F.collect_list(F.when(F.isnotnull("field_name"), F.struct(name, value)))
+    texts = F.collect_list(F.when(F.isnotnull("text"), F.struct(*TEXT_COLUMNS)))
+    records = safe_fields(pages).groupBy(*RECORD)
+    return records.agg(F.to_json(F.map_from_entries(entries)).alias("record_json"), texts.alias("texts"))
 
 
 CHECKED_RECORDS = Loader(
@@ -98,7 +103,7 @@ CHECKED_RECORDS = Loader(
 )
 
 SAFE_RECORDS = Loader(
-    Table("safe_records", f"{_RECORD}, record_json string", "fetched_at"),
+    Table("safe_records", f"{_RECORD}, record_json string, texts array<struct<{_TEXT}>>", "fetched_at"),
     lambda raw, settings: safe_records(raw["landed_pages"]),
     follows="landed_pages",
     identity=("page_id",),
@@ -124,7 +129,5 @@ def sink_safe_fields(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Store the handed-in records with names and lengths that a log store accepts, and list what each text became."""
-    job = Job.open(spark, data_dir, store_dir, settings)
-    job.run(SAFE_RECORDS)
-    texts = safe_fields(job.raw["landed_pages"]).where(F.isnotnull("text"))
-    return texts.select("page_id", "element_number", "field_name", "clean_name", "collides", "clean_value", "was_cut")
+    records = Job.open(spark, data_dir, store_dir, settings).load(SAFE_RECORDS)
+    return records.select("page_id", "element_number", F.inline("texts"))

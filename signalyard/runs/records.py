@@ -8,6 +8,7 @@ from signalyard.functions.text import is_any_of
 from signalyard.functions.times import duration_ms, in_lookback, read_time
 from signalyard.operators.latest import latest_by, latest_if
 
+# The job type of a semantic model refresh.
 REFRESH_JOB = "DefaultDatasetRefresh"
 
 # The keys of a run on a landed page, by the name of the column that ``job_runs`` has for them.

@@ -18,14 +18,18 @@ REQUIRED_CONF = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
-# Only speed depends on these, so a session that sets one itself keeps its own value.
+# Only speed and memory depend on these, so a session that sets one itself keeps its own value.
 PREFERRED_CONF = {
-    # Split the hot key of a join even where that costs the next step its partitioning.
+    # Split the hot key of a join, even where that costs the next step its partitioning.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Telemetry compresses so well that a megabyte of shuffle data is still worth several tasks.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM never compiles a longer method, and reading dozens of JSON fields in one stage generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A single log can exceed a megabyte, and a column of a read batch must stay under two gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The default, INT96, has no statistics by which a time filter could skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The day folders of one load are listed faster than a listing job starts.

@@ -67,10 +67,10 @@ def history_calls(responses: DataFrame) -> DataFrame:
     return calls.withColumn("failed_call", F.isnull("entries"))
 
 
-def history_metrics(responses: DataFrame) -> DataFrame:
+def history_metrics(calls: DataFrame) -> DataFrame:
     """One row per application, executor and job in the ``history_calls``, and a flagged one per failed call."""
     endpoint = F.col("endpoint")
-    entries = history_calls(responses).withColumn("entry", F.explode_outer("entries"))
+    entries = calls.withColumn("entry", F.explode_outer("entries"))
     alternatives: dict[str, list[Column]] = {}
     for name, fields in _fields_by_endpoint().items():
         is_this = endpoint == name
@@ -95,8 +95,10 @@ HISTORY_METRICS = Loader(
         failed_tasks bigint""",
         time_column="collected_at",
     ),
-    lambda raw, settings: history_metrics(raw["detail_responses"]),
+    lambda raw, settings: history_metrics(history_calls(raw["detail_responses"])),
+    follows="detail_responses",
     identity=("application_id", "metric_category"),
+    with_later_polls=True,
     skip_flags=("failed_call",),
 )
 

@@ -11,6 +11,7 @@ from signalyard.functions.times import read_time
 from signalyard.operators.latest import latest_by, latest_if
 from signalyard.sources.responses import with_details
 
+# The states of a session that is running, and of one that ended badly.
 ACTIVE_STATES = ("idle", "busy", "starting")
 FAILED_STATES = ("error", "dead", "killed")
 

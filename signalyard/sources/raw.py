@@ -83,6 +83,13 @@ class RawTables:
             return self
         return self.replacing(name, self._read(name, [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]))
 
+    def polled_since_files(self, name: str, uris: Sequence[str]) -> Self:
+        """The same tables, with one narrowed to the rows polled no earlier than the oldest in some of its ``files``."""
+        if list(uris) == self.files(name):
+            return self
+        oldest = self.only_files(name, uris)[name].select(F.min("fetched_at")).scalar()
+        return self.replacing(name, self[name].where(F.col("fetched_at") >= oldest))
+
     def _read(self, name: str, paths: Sequence[str] = ()) -> DataFrame:
         settings = self._settings
         if name == GATEWAY_REPORTS and settings.report_folders:

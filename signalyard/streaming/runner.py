@@ -33,6 +33,9 @@ STREAM_CONF = {
 # Spark would ignore a file that is moved in with a modification time over a week older than that of the newest.
 ANY_FILE_AGE = "36500d"
 
+# A query copies the settings of its session as it starts, so queries in several threads start one at a time.
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -63,7 +66,7 @@ class StreamOptions:
         problems = [
             f"{name} must be positive"
             for name, value in vars(self).items()
-            if isinstance(value, int | timedelta) and value <= 0 * value
+            if isinstance(value, int | timedelta) and value <= type(value)(0)
         ]
         if problems:
             raise SettingsError("; ".join(problems))
@@ -164,7 +167,7 @@ class Stream:
 
         writer = rows.writeStream.outputMode(output_mode).foreachBatch(in_turn)
         writer = writer.trigger(processingTime=_spell(every)) if every else writer.trigger(availableNow=True)
-        with overriding(self.store.spark, self._conf()):
+        with _STARTING, overriding(self.store.spark, self._conf()):
             query = writer.start(checkpointLocation=self.store.folder.url(f"_streams/{self._name}/checkpoint"))
         try:
             while every and not query.awaitTermination(every.total_seconds()):

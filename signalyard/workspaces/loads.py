@@ -12,7 +12,9 @@ from signalyard.sources.responses import HTTP_FORBIDDEN, HTTP_OK, latest_respons
 from signalyard.storage.tables import Table
 from signalyard.workspaces.records import flattened
 
+# The note on a row that was made from the limited response.
 LIMITED_NOTE = "Limited data - requires admin permissions for full workspace config"
+# What a grant can be on, and the flag by which a load counts each kind.
 ASSIGNMENT_TYPES = ("Workspace", "Item", "Capacity")
 GRANT_FLAGS = {f"{kind.lower()}_grants": kind for kind in ASSIGNMENT_TYPES}
 # The keys under ``gitProviderDetails``, by column.
@@ -84,7 +86,9 @@ WORKSPACE_CONFIGS = Loader(
         description string, is_limited boolean, note string""",
     ),
     lambda raw, settings: workspace_configs(raw["workspace_snapshots"]),
+    follows="workspace_snapshots",
     identity=("workspace_id",),
+    with_later_polls=True,
     skip_flags=("unusable_poll",),
 )
 

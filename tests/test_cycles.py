@@ -129,6 +129,12 @@ def test_the_drilldown_reports_a_failing_session_and_appends_nothing_twice(spark
     assert values_of(store.read(SESSION_PROBLEMS), "problem") == ["executor log has no text", "history_jobs failed"]
 
 
+def test_the_count_of_a_failed_drilldown_source_is_unknown(spark, sessions, stop_before_publishing):
+    stop_before_publishing(LOG_LINES.table.name)
+    chosen = jobs.cycle_spark_drilldown(spark, sessions.dir, per_workspace=1)
+    assert rows_of(chosen, "log_lines", "metric_records") == [(None, 2)]
+
+
 def test_the_drilldown_can_leave_out_logs_and_metrics(spark, sessions, store, store_dir):
     chosen = jobs.cycle_spark_drilldown(spark, sessions.dir, store_dir, with_logs=False, with_metrics=False)
     assert rows_of(chosen, "log_lines", "metric_records") == [(0, 0)] * 3

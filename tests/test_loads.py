@@ -148,6 +148,13 @@ def test_the_limited_response_stands_in_only_for_a_denied_admin_call(spark, raw,
     assert report_of(store, "workspace_configs")["failed"] == 2
 
 
+def test_the_two_responses_of_a_poll_may_land_in_different_loads(spark, raw, store_dir):
+    raw.land("workspace_snapshots", snapshot("w", http_status=403), snapshot("w", fetched_at=ago(days=1)))
+    assert values_of(jobs.ingest_workspace_config(spark, raw.dir, store_dir), "is_limited") == [False]
+    raw.land("workspace_snapshots", snapshot("w", endpoint="limited"))
+    assert values_of(jobs.ingest_workspace_config(spark, raw.dir, store_dir), "is_limited") == [False, True]
+
+
 def test_incomplete_grants_are_loaded_and_counted_by_type(spark, raw, store, store_dir):
     complete = {"assignment_type": "Item", "principal_id": "p", "role_name": "Viewer", "item_id": "unknown"}
     raw.land("role_assignments", complete, complete, {"assignment_type": "Workspace"}, {"assignment_type": "item"})
@@ -220,6 +227,13 @@ def test_one_failed_history_endpoint_does_not_stop_the_others(spark, raw, store,
     assert report_of(store, "history_metrics")["failed"] == 1
 
 
+def test_a_history_response_that_lands_after_a_newer_one_is_not_loaded(spark, raw, store_dir):
+    for hours, loaded in ((5, [5]), (9, [5]), (1, [1, 5])):
+        answer = response(hours, "history_jobs", "app", [{"jobId": hours}], fetched_at=ago(hours=hours))
+        raw.land("detail_responses", answer)
+        assert values_of(jobs.ingest_history_metrics(spark, raw.dir, store_dir), "job_id") == loaded
+
+
 def test_every_reading_gives_a_row_within_the_chosen_time(spark, raw):
     raw.land(
         "resource_samples",
