@@ -50,10 +50,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store", help="the folder of stored tables, for the jobs that write")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
+    tables = add("tables", _list_tables)
     history = add("history", _show_history)
     expiry = add("expire", _expire_tables)
     expiry.add_argument("--as-of", type=_read_instant, default=datetime.now(UTC), help="the default is now")
-    for command in (history, expiry):
+    for command in (tables, history, expiry):
         command.add_argument("--store", required=True, help="the folder of stored tables")
     for command in (run, history):
         command.add_argument("--rows", type=int, default=20, help="how many rows to show")
@@ -80,6 +81,13 @@ def _run_job(options: argparse.Namespace) -> int:
     return 1 if summary.get("status") == PARTIAL else 0
 
 
+def _list_tables(options: argparse.Namespace) -> None:
+    """Name the tables of a store with their retention and columns."""
+    for table in Store(build_session(), options.store).tables():
+        kept = f"kept {table.retention_days} days by {table.time_column}" if table.time_column else "replaced whole"
+        print(f"{table.name} ({kept}): {', '.join(table.columns)}")
+
+
 def _show_history(options: argparse.Namespace) -> None:
     """Show the newest loads of a store with their counts."""
     history = Store(build_session(), options.store).ledger.history()

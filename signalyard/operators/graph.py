@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from signalyard.operators.joins import look_up
 from signalyard.session import as_work_table
 
-# How many hops of a search are planned, run and written together.
-HOPS_PER_PASS = 4
+# Shortcuts on a cycle double in length with every pass, and would overflow if they were kept.
+_LONGER_THAN_ANY_PATH = 2**60
 
 
 def degrees(links: DataFrame) -> DataFrame:
@@ -57,22 +57,34 @@ def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``origin`` and ``hops`` for all that the distinct ``origins`` (a ``node`` column) reach.
 
-    Of equally near origins the smallest counts. One breadth-first search serves all origins together, so a node
-    has one row however many of them lead to it.
+    Of equally near origins the smallest counts. One search serves all origins together, so a node has one row however
+    many of them lead to it. After each step the links are shortcut, so a chain takes a logarithmic number of passes.
     """
-    found = frontier = as_work_table(origins.selectExpr("node", "node AS origin", "0 AS hops"))
-    for depth in itertools.count(HOPS_PER_PASS, HOPS_PER_PASS):
-        levels = []
-        for _ in range(HOPS_PER_PASS):
-            onward = look_up(links.withColumnRenamed("source", "node"), frontier, "node", how="inner")
-            frontier = _nearest(onward.selectExpr("target AS node", "origin", "hops + 1 AS hops"))
-            levels.append(frontier)
-        new = as_work_table(_nearest(reduce(DataFrame.union, levels)).join(found.select("node"), "node", "left_anti"))
-        found, frontier = found.union(new), new.where(F.col("hops") == depth)
-        if frontier.isEmpty():
-            return found
-
-
-def _nearest(candidates: DataFrame) -> DataFrame:
-    best = candidates.groupBy("node").agg(F.min(F.struct("hops", "origin")).alias("best"))
-    return best.select("node", "best.origin", "best.hops")
+    found = as_work_table(origins.selectExpr("node", "node AS origin", "0L AS hops"))
+    links = links.withColumn("length", F.lit(1).cast("bigint"))
+    while True:
+        offers = links.join(found.withColumnRenamed("node", "source"), "source").selectExpr(
+            "target AS node", "origin", "hops + length AS hops", "true AS is_new"
+        )
+        candidates = found.withColumn("is_new", F.lit(False)).unionByName(offers)
+        best = candidates.groupBy("node").agg(F.min(F.struct("hops", "origin", "is_new")).alias("best"))
+        written = as_work_table(best.select("node", "best.origin", "best.hops", "best.is_new"))
+        found = written.drop("is_new")
+        if written.where("is_new").isEmpty():
+            return found.withColumn("hops", F.col("hops").cast("int"))
+        links = as_work_table(_shortcut(links))
+
+
+def _shortcut(links: DataFrame) -> DataFrame:
+    """The links that still matter once each has passed on what its source knows. There are never more than before.
+
+    A source without a way in will learn nothing more, so its links go. One with a single way in will learn only from
+    there, so its links may as well start there.
+    """
+    ways_in = links.groupBy(F.col("target").alias("via")).agg(
+        F.count("*").alias("ways"), F.min("source").alias("before"), F.min("length").alias("lead")
+    )
+    shortcuts = look_up(links.withColumnRenamed("source", "via"), ways_in, "via", how="inner").selectExpr(
+        "IF(ways = 1, before, via) AS source", "target", "length + IF(ways = 1, lead, 0) AS length"
+    )
+    return shortcuts.where(F.col("length") < _LONGER_THAN_ANY_PATH)

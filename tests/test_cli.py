@@ -56,6 +56,8 @@ def test_a_store_is_filled_inspected_and_expired(spark, raw, tmp_path, store_dir
     assert main([*cycle, "--out", str(tmp_path / "out")]) == 0
     assert values_of(spark.read.parquet(str(tmp_path / "out")), "ingested") == [0, 0, 2]
 
+    assert main(["tables", "--store", store_dir]) == 0
+    assert "mirroring (kept 60 days by time_generated): mirrored_db_id, " in capsys.readouterr().out
     assert main(["history", "--store", store_dir]) == 0
     assert "machine_learning_items/load_id=load-000000001" in capsys.readouterr().out
     assert main(["expire", "--store", store_dir, "--as-of", "2025-06-01"]) == 0

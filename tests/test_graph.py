@@ -82,3 +82,9 @@ def test_the_nearest_origin_wins_and_the_smallest_breaks_a_tie(spark, links):
             candidates[node].append((hops, origin))
     nearest = graph.nearest_origin(links, frame(spark, "node string", [(origin,) for origin in origins]))
     assert rows_of(nearest, "node", "hops", "origin") == sorted((node, *min(ways)) for node, ways in candidates.items())
+
+
+def test_an_origin_is_followed_down_a_chain_of_any_length(spark):
+    chain = spark.range(300).selectExpr("id AS source", "id + 1 AS target")
+    nearest = graph.nearest_origin(chain, spark.range(1).toDF("node"))
+    assert rows_of(nearest) == [(node, 0, node) for node in range(301)]
