@@ -24,7 +24,9 @@ PREFERRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Telemetry compresses so well that a megabyte of shuffle data is still worth several tasks.
+    # Adaptive execution goes by compressed bytes, and telemetry, repeated rows above all, compresses very well.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM never compiles a longer method, and reading dozens of JSON fields in one stage generates one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
