@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.activity.records import FEED_WINDOW_HOURS, PAGE_EVENT_COLUMNS, event_workspace, paged_events
+from signalyard.functions.once import computed_once
 from signalyard.functions.text import first_filled
 from signalyard.functions.times import in_lookback, read_time
 from signalyard.operators.joins import flag_matching
@@ -19,16 +20,16 @@ from signalyard.storage.tables import Table
 
 def user_activity(events: DataFrame, lookback_hours: int) -> DataFrame:
     """The polled events, but for those known to have been older than the lookback when they were polled."""
-    unified = events.withColumns(
+    timed = events.withColumn("creation_time", computed_once(read_time("creation_time")))
+    recent = timed.where(in_lookback("creation_time", min(lookback_hours, FEED_WINDOW_HOURS), keep_missing=True))
+    return recent.withColumns(
         {
+            "time_generated": F.coalesce("creation_time", "fetched_at"),
             "activity_id": F.col("event_id"),
-            "creation_time": read_time("creation_time"),
             "workspace_id": event_workspace(),
             "workspace_name": first_filled("work_space_name", "workspace_name"),
         }
     )
-    recent = unified.where(in_lookback("creation_time", min(lookback_hours, FEED_WINDOW_HOURS), keep_missing=True))
-    return recent.withColumn("time_generated", F.coalesce("creation_time", "fetched_at"))
 
 
 def audit_page_events(pages: DataFrame, items: DataFrame | None) -> DataFrame:

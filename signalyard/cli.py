@@ -50,14 +50,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--store", help="the folder of stored tables, for the jobs that write")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     run.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
+    run.add_argument("--rows", type=int, default=20, help="how many rows to show; with 0 the result is not computed")
     tables = add("tables", _list_tables)
     history = add("history", _show_history)
+    history.add_argument("--rows", type=int, default=20, help="how many loads to show")
     expiry = add("expire", _expire_tables)
     expiry.add_argument("--as-of", type=_read_instant, default=datetime.now(UTC), help="the default is now")
     for command in (tables, history, expiry):
         command.add_argument("--store", required=True, help="the folder of stored tables")
-    for command in (run, history):
-        command.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser
 
 
@@ -75,7 +75,7 @@ def _run_job(options: argparse.Namespace) -> int:
     result = job(spark, options.data, **arguments)
     if options.out:
         result.write.parquet(options.out)
-    else:
+    elif options.rows:
         result.show(options.rows, truncate=40)
     summary = Store(spark, options.store).ledger.last_note(SUMMARIES, options.job) if options.store else {}
     return 1 if summary.get("status") == PARTIAL else 0

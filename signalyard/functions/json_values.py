@@ -10,6 +10,7 @@ The readers take the name of a VARIANT column and a dotted path of keys; an empt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions.once import computed_once
 from signalyard.functions.times import read_time
 
 _END_MARK = "signalyard: end of text"
@@ -27,13 +28,12 @@ def with_parsed(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     """Add JSON text as the VARIANT column ``name``, null if the text is null, empty, cut off or not JSON.
 
     Spark's parser stops after the first value and ignores what follows, so the text is parsed as the first element
-    of a list that ends with a mark. The one-element ``explode`` keeps later filters from being pushed below the
-    parse, which would repeat it for each of them.
+    of a list that ends with a mark.
     """
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     is_whole = F.try_variant_get("_marked", "$[1]", "string") == _END_MARK
     whole = F.when(is_whole, F.variant_get("_marked", "$[0]", "variant"))
-    return rows.withColumn("_marked", F.explode(F.array(marked))).withColumn(name, whole).drop("_marked")
+    return rows.withColumn("_marked", computed_once(marked)).withColumn(name, whole).drop("_marked")
 
 
 def _path(path: str) -> str:

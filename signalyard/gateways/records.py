@@ -9,13 +9,15 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signalyard.functions.once import computed_once
 from signalyard.functions.text import decode_base64, read_decimal, read_flag, read_int
 from signalyard.functions.times import read_time
 
-# How the file names of the three reports begin.
+# How the file names of the three reports begin, and the log type of their rows.
 EXECUTION_REPORT = "QueryExecutionReport"
 START_REPORT = "QueryStartReport"
 COUNTER_REPORT = "SystemCounterAggregationReport"
+LOG_TYPES = {EXECUTION_REPORT: "query_execution", START_REPORT: "query_start", COUNTER_REPORT: "system_counters"}
 
 # The counters that alerts watch.
 CPU_COUNTER = "SystemCPUPercent"
@@ -52,31 +54,31 @@ def of_report(lines: DataFrame, report: str) -> DataFrame:
     return lines.where(F.col("file_name").startswith(report) & F.col("file_name").endswith(".csv"))
 
 
-def _report(lines: DataFrame, report: str, log_type: str, fields: Fields) -> DataFrame:
-    split = of_report(lines, report).withColumn("fields", F.split("raw_data", ","))
+def _report(lines: DataFrame, report: str, fields: Fields) -> DataFrame:
+    split = of_report(lines, report).withColumn("fields", computed_once(F.split("raw_data", ",")))
     texts = split.selectExpr(
         "fetched_at AS time_generated",
         "computer",
         *(f"coalesce(get(fields, {place}), '') AS {field}" for place, field in enumerate(fields)),
-        f"'{log_type}' AS log_type",
+        f"'{LOG_TYPES[report]}' AS log_type",
     )
     return texts.withColumns({field: read(F.col(field)) for field, read in fields.items() if read})
 
 
 def executions(lines: DataFrame) -> DataFrame:
     """The lines of the query execution reports: one per query that ended."""
-    return _report(lines, EXECUTION_REPORT, "query_execution", EXECUTION_FIELDS)
+    return _report(lines, EXECUTION_REPORT, EXECUTION_FIELDS)
 
 
 def query_starts(lines: DataFrame) -> DataFrame:
     """The lines of the query start reports, with the query's text decoded."""
-    starts = _report(lines, START_REPORT, "query_start", START_FIELDS)
+    starts = _report(lines, START_REPORT, START_FIELDS)
     return starts.withColumn("query_text", decode_base64("query_text_base64"))
 
 
 def counters(lines: DataFrame) -> DataFrame:
     """The lines of the system counter reports: one per counter and interval."""
-    return _report(lines, COUNTER_REPORT, "system_counters", COUNTER_FIELDS)
+    return _report(lines, COUNTER_REPORT, COUNTER_FIELDS)
 
 
 def service_events(lines: DataFrame) -> DataFrame:

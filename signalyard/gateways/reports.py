@@ -7,7 +7,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import DAY, HOUR, duration_ms
-from signalyard.gateways.records import CPU_COUNTER, MEMORY_COUNTER, counters, executions, query_starts, service_events
+from signalyard.gateways.records import (
+    CPU_COUNTER,
+    LOG_TYPES,
+    MEMORY_COUNTER,
+    counters,
+    executions,
+    of_report,
+    query_starts,
+    service_events,
+)
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import read_raw
 
@@ -67,8 +76,10 @@ def gateway_query_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_collection_check(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Count the last hour's records of each machine by log type and event severity, to verify that all arrive."""
     lines = read_raw(spark, data_dir, "gateway_lines", polled_from=as_of - HOUR)
-    reports = [read(lines).withColumn("severity", F.lit("")) for read in (executions, query_starts, counters)]
+    reports = (
+        of_report(lines, report).select("computer", F.lit(log_type), F.lit(""), "fetched_at")
+        for report, log_type in LOG_TYPES.items()
+    )
     kind = ["computer", "log_type", "severity"]
-    parts = (rows.select(*kind, "time_generated") for rows in (*reports, service_events(lines)))
-    records = reduce(DataFrame.union, parts)
+    records = reduce(DataFrame.union, reports, service_events(lines).select(*kind, "time_generated"))
     return records.groupBy(*kind).agg(F.count("*").alias("records"), F.max("time_generated").alias("last_seen"))

@@ -37,8 +37,8 @@ def chosen_items(raw: RawTables, settings: Settings) -> DataFrame:
 
 def runs_of(raw: RawTables, settings: Settings, item_type: str) -> DataFrame:
     """The recently started runs of the items of one type, with their item's labels. Runs of unknown items go."""
-    runs = recently_started(raw["job_runs"], settings.lookback_hours)
-    return runs.join(item_labels(chosen_items(raw, settings), item_type), "item_id")
+    runs = raw["job_runs"].join(item_labels(chosen_items(raw, settings), item_type), "item_id")
+    return recently_started(runs, settings.lookback_hours)
 
 
 def _flow_run_loader(name: str, item_type: str) -> Loader:

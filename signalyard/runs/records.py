@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions import json_values as js
+from signalyard.functions.once import computed_once
 from signalyard.functions.text import is_any_of
 from signalyard.functions.times import duration_ms, in_lookback, read_time
 from signalyard.operators.latest import latest_by, latest_if
@@ -25,8 +26,8 @@ PAGE_KEYS = {
 
 def with_times(runs: DataFrame) -> DataFrame:
     """Add ``start_time``, ``end_time``, ``duration_ms``, and ``time_generated``, which is the end or else the start."""
-    timed = runs.withColumns({"start_time": read_time("start_time_utc"), "end_time": read_time("end_time_utc")})
-    return timed.withColumns(
+    started = runs.withColumn("start_time", computed_once(read_time("start_time_utc")))
+    return started.withColumn("end_time", read_time("end_time_utc")).withColumns(
         {"duration_ms": duration_ms("start_time", "end_time"), "time_generated": F.coalesce("end_time", "start_time")}
     )
 

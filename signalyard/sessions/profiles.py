@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.session import cut_lineage
-from signalyard.sessions.resources import disk_percent
-from signalyard.sources.raw import read_raw
+from signalyard.sessions.resources import LOAD_MEASURES, disk_percent
+from signalyard.sources.raw import read_samples
 from signalyard.storage.store import Store
 from signalyard.storage.tables import Table
 
@@ -39,7 +39,7 @@ def usage_profile_clusters(
 
     The percentages are not rescaled, since they share a unit. The profiles' means and sizes are saved.
     """
-    loads = cut_lineage(application_loads(read_raw(spark, data_dir, "resource_samples")))
+    loads = cut_lineage(application_loads(read_samples(spark, data_dir, *LOAD_MEASURES)))
     points = loads.withColumn("features", array_to_vector(F.array(*(f"avg_{name}" for name in RESOURCES))))
     # Spark's k-means fails unless there are at least two different points.
     if loads.drop("application_id").distinct().limit(2).count() < 2:

@@ -12,11 +12,14 @@ from signalyard.inventory.records import item_labels
 from signalyard.plans.loading import Job, Loader
 from signalyard.sessions.records import ACTIVE_STATES, application_id, current_sessions, submitted_from
 from signalyard.settings import DEFAULT_AS_OF, DEFAULTS, Settings
-from signalyard.sources.raw import RawTables, read_raw
-from signalyard.sources.schemas import MEASURE_TYPES, MEASURES
+from signalyard.sources.raw import RawTables, read_samples
+from signalyard.sources.schemas import measure_columns
 from signalyard.storage.tables import Table
 from signalyard.storage.writing import gather_by_day
 
+# The measures that tell how full the CPU, the memory and the disk are.
+LOAD_MEASURES = ("cpu_usage_percent", "memory_usage_percent", "disk_used_mb", "disk_total_mb")
+
 
 def timed_samples(samples: DataFrame) -> DataFrame:
     """Add ``time_generated``: when the sample was taken or, if that is unreadable, polled."""
@@ -31,7 +34,7 @@ def readings(samples: DataFrame) -> DataFrame:
 
     def reading(source: str, resource_type: str, executor_id: str = "string(NULL)") -> str:
         fields = {"resource_type": f"'{resource_type}'", "executor_id": executor_id}
-        fields.update((name, f"{source}.{name}") for name in MEASURE_TYPES)
+        fields.update((name, f"{source}.{name}") for name in samples.schema["aggregates"].dataType.names)
         values = ", ".join(f"{value} AS {name}" for name, value in fields.items())
         return f"IF({source} IS NULL, NULL, struct({values}))"
 
@@ -70,7 +73,8 @@ def _usage_of_active_sessions(raw: RawTables, settings: Settings) -> DataFrame:
 RESOURCE_USAGE_TABLE = Table(
     "resource_usage",
     f"""time_generated timestamp, workspace_id string, session_id string, application_id string, item_id string,
-    item_type string, item_name string, session_state string, resource_type string, executor_id string, {MEASURES}""",
+    item_type string, item_name string, session_state string, resource_type string, executor_id string,
+    {measure_columns()}""",
 )
 RESOURCE_USAGE = Loader(RESOURCE_USAGE_TABLE, _usage_in_range, follows="resource_samples", in_time_order=True)
 ACTIVE_USAGE = replace(RESOURCE_USAGE, build=_usage_of_active_sessions, name="active")
@@ -93,7 +97,7 @@ def ingest_active_session_usage(
 
 
 def _readings_of_last_day(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    samples = timed_samples(read_raw(spark, data_dir, "resource_samples"))
+    samples = timed_samples(read_samples(spark, data_dir, *LOAD_MEASURES, "memory_used_mb"))
     recent = readings(samples.where(F.col("time_generated") > as_of - DAY))
     return recent.selectExpr(
         "*", "nanvl(cpu_usage_percent, NULL) AS cpu", "nanvl(memory_usage_percent, NULL) AS memory"
@@ -133,7 +137,8 @@ def resource_bottlenecks(
 
 def executor_capacity_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track idle executors and unused executor memory per workspace and day, to show where pools are too large."""
-    executors = executor_readings(timed_samples(read_raw(spark, data_dir, "resource_samples")))
+    samples = read_samples(spark, data_dir, "memory_used_mb", "memory_total_mb", "tasks_active")
+    executors = executor_readings(timed_samples(samples))
     used, total = F.col("executor.memory_used_mb"), F.col("executor.memory_total_mb")
     is_measured = used.isNotNull() & (total > 0)
     return executors.groupBy("workspace_id", F.to_date("time_generated").alias("usage_date")).agg(

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from signalyard.session import prepare
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.landed_files import read_page_files, read_report_files
-from signalyard.sources.schemas import RAW_SCHEMAS
+from signalyard.sources.schemas import RAW_SCHEMAS, samples_schema
 from signalyard.storage.tables import EVENT_DATE
 
 # The report lines of the gateways: text files if report folders are configured, else ``gateway_lines``.
@@ -34,7 +34,7 @@ def raw_path(data_dir: str, name: str) -> str:
 
 def read_raw(spark: SparkSession, data_dir: str, name: str, polled_from: datetime | None = None) -> DataFrame:
     """A raw table with its declared schema, or only the rows that were polled at or after ``polled_from``."""
-    return _read_parquet(prepare(spark), name, [raw_path(data_dir, name)], polled_from)
+    return _read_parquet(prepare(spark), RAW_SCHEMAS[name], [raw_path(data_dir, name)], polled_from)
 
 
 def read_polled_after(spark: SparkSession, data_dir: str, name: str, time: datetime) -> DataFrame:
@@ -42,8 +42,15 @@ def read_polled_after(spark: SparkSession, data_dir: str, name: str, time: datet
     return read_raw(spark, data_dir, name, polled_from=time).where(F.col("fetched_at") > time)
 
 
-def _read_parquet(spark: SparkSession, name: str, paths: Sequence[str], polled_from: datetime | None) -> DataFrame:
-    schema = StructType.fromDDL(RAW_SCHEMAS[name])
+def read_samples(spark: SparkSession, data_dir: str, *measures: str) -> DataFrame:
+    """The resource samples with only some measures; Spark does not prune the fields of structs that are exploded."""
+    return _read_parquet(prepare(spark), samples_schema(measures), [raw_path(data_dir, "resource_samples")])
+
+
+def _read_parquet(
+    spark: SparkSession, ddl: str, paths: Sequence[str], polled_from: datetime | None = None
+) -> DataFrame:
+    schema = StructType.fromDDL(ddl)
     rows = spark.read.schema(schema).parquet(*paths)
     if polled_from:
         rows = rows.where(F.col("fetched_at") >= polled_from)
@@ -99,7 +106,7 @@ class RawTables:
         elif name == "landed_pages" and settings.page_folder:
             rows = read_page_files(self._spark.read, list(paths or [settings.page_folder]))
         else:
-            rows = _read_parquet(self._spark, name, paths or [raw_path(self._data_dir, name)], polled_from=None)
+            rows = _read_parquet(self._spark, RAW_SCHEMAS[name], paths or [raw_path(self._data_dir, name)])
         if settings.workspace_ids and "workspace_id" in rows.columns:
             rows = rows.where(F.col("workspace_id").isin(*settings.workspace_ids))
         return rows

@@ -1,5 +1,7 @@
 """The declared schemas of the raw tables. Each ends with ``fetched_at``, the time of the poll that brought the row."""
 
+from collections.abc import Iterable
+
 # What one reading of a Spark driver, an executor or a whole application measures.
 MEASURE_TYPES = {
     "cpu_usage_percent": "double",
@@ -17,7 +19,21 @@ MEASURE_TYPES = {
     "tasks_completed": "int",
     "tasks_failed": "int",
 }
-MEASURES = ", ".join(f"{name} {data_type}" for name, data_type in MEASURE_TYPES.items())
+
+
+def measure_columns(measures: Iterable[str] = MEASURE_TYPES) -> str:
+    """The declaration of some measures, all by default."""
+    return ", ".join(f"{name} {MEASURE_TYPES[name]}" for name in measures)
+
+
+def samples_schema(measures: Iterable[str] = MEASURE_TYPES) -> str:
+    """The schema of the resource samples, with only the given measures in each reading."""
+    reading = measure_columns(measures)
+    return f"""
+        application_id string, session_id string, workspace_id string, item_id string, sample_time string,
+        driver struct<{reading}>, executors array<struct<executor_id string, {reading}>>,
+        aggregates struct<{reading}>, fetched_at timestamp"""
+
 
 RAW_SCHEMAS = {
     "workspace_items": """
@@ -57,10 +73,7 @@ RAW_SCHEMAS = {
         created_at string, created_time string, last_updated_at string, last_updated_time string,
         spark_ui_url string, app_info struct<spark_ui_url string>, log_tail array<string>, logs array<string>,
         fetched_at timestamp""",
-    "resource_samples": f"""
-        application_id string, session_id string, workspace_id string, item_id string, sample_time string,
-        driver struct<{MEASURES}>, executors array<struct<executor_id string, {MEASURES}>>,
-        aggregates struct<{MEASURES}>, fetched_at timestamp""",
+    "resource_samples": samples_schema(),
     "session_logs": """
         log_id bigint, session_id string, workspace_id string, log_type string, log_text string,
         fetched_at timestamp""",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.activity.records import FEED_WINDOW_HOURS
+from signalyard.functions.once import computed_once
 from signalyard.functions.times import in_lookback, read_time
 from signalyard.operators.joins import join_followed_by
 from signalyard.storage.tables import Table
@@ -39,7 +40,7 @@ def stream_hourly_activity(
     """
     stream = Stream(spark, data_dir, store_dir, "hourly_activity", options)
     polled = stream.read("audit_events", "event_id", "workspace_id", "creation_time", "is_success", "fetched_at")
-    events = polled.fillna({"workspace_id": ""}).withColumn("created", read_time("creation_time"))
+    events = polled.fillna({"workspace_id": ""}).withColumn("created", computed_once(read_time("creation_time")))
     is_timely = in_lookback("created", FEED_WINDOW_HOURS)
     claims = events.where(is_timely).selectExpr(
         "workspace_id",

@@ -52,7 +52,8 @@ def test_a_store_is_filled_inspected_and_expired(spark, raw, tmp_path, store_dir
     raw.land("workspace_items", item("new", "MLModel"), item("old", "MLModel", fetched_at=ago(days=61)))
     cycle = ["run", "cycle_advanced_workloads", "--data", raw.dir, "--store", store_dir]
     stop_before_publishing("mirroring")
-    assert main(cycle) == 1
+    assert main([*cycle, "--rows", "0"]) == 1
+    assert capsys.readouterr().out == ""
     assert main([*cycle, "--out", str(tmp_path / "out")]) == 0
     assert values_of(spark.read.parquet(str(tmp_path / "out")), "ingested") == [0, 0, 2]
 

@@ -47,6 +47,16 @@ def test_time_filters_and_column_choices_reach_the_scan(spark, data_dir, job, un
     assert unread not in re.search("ReadSchema: .*", plan)[0]
 
 
+@pytest.mark.parametrize("name", ["executor_capacity_waste", "resource_bottlenecks", "session_resource_summary"])
+def test_resource_reports_read_only_the_measures_that_they_use(spark, data_dir, set_conf, name):
+    set_conf({"spark.sql.debug.maxToStringFields": "100"})
+    assert "gc_time_ms" not in plan_of(JOBS[name](spark, data_dir))
+
+
+def test_a_filter_on_a_field_does_not_split_the_line_again(spark, data_dir):
+    assert plan_of(jobs.gateway_top_errors(spark, data_dir)).count("split(") == 1
+
+
 def test_reports_skip_the_old_days_of_a_partitioned_table_and_other_jobs_read_it_too(spark, raw):
     def land_on(day: str, table: str, row: dict) -> None:
         folder = raw.path(table) / f"event_date={day}"
