@@ -4,6 +4,7 @@ import itertools
 import math
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -118,7 +119,8 @@ def _slice_outcomes(sliced: DataFrame, key: str, size: str, limit: int) -> DataF
         for _ in range(len(sizes).bit_length()):
             last_opener, further = last_opener[last_opener], further + further[last_opener]
         found = pd.DataFrame({"reach": ends, "opened": further + 1, "fill": ends[-1] - starts[last_opener]})
-        return found[starts <= limit].drop_duplicates(["opened", "fill"], keep="last")
+        # Of records with the same reach, all but the first are empty and so cannot be the first to overflow.
+        return found[starts <= limit].drop_duplicates("reach").drop_duplicates(["opened", "fill"], keep="last")
 
     def of_slice(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sizes = {}
@@ -135,18 +137,25 @@ def _slice_outcomes(sliced: DataFrame, key: str, size: str, limit: int) -> DataF
 
 
 def _hand_overs(outcomes: DataFrame, key: str, limit: int) -> DataFrame:
-    """For each slice of a key: how many batches the earlier slices opened, and how full they left the last one."""
-
-    def chain(group: tuple, of_key: pd.DataFrame) -> pd.DataFrame:
-        fill, batches, handed = limit + 1, 0, []
-        for number, of_slice in of_key.sort_values("reach").groupby(SLICE):
-            handed.append((number, *group, fill, batches))
-            overflowing = of_slice[of_slice["reach"] > limit - fill]
-            if overflowing.empty:
-                fill += of_slice["reach"].iloc[-1]
-            else:
-                fill, batches = overflowing["fill"].iloc[0], batches + overflowing["opened"].iloc[0]
-        return pd.DataFrame(handed, columns=[SLICE, key, "_fill", "_batches"])
-
-    schema = f"{outcomes.select(SLICE, key).schema.toDDL()}, _fill bigint, _batches bigint"
-    return outcomes.groupBy(key).applyInPandas(chain, schema)
+    """For each slice of a key: how many batches the earlier slices opened, and how full they left the last one.
+
+    The outcomes stream by in order, so a task holds only its result.
+    """
+
+    def chain(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows, handed = (row for chunk in chunks for row in chunk.itertuples(index=False, name=None)), []
+        for value, of_key in itertools.groupby(rows, itemgetter(0)):
+            fill, batches = limit + 1, 0
+            for number, of_slice in itertools.groupby(of_key, itemgetter(1)):
+                handed.append((value, number, fill, batches))
+                for _, _, reach, opened, final_fill in of_slice:
+                    if fill + reach > limit:
+                        fill, batches = final_fill, batches + opened
+                        break
+                else:
+                    fill += reach
+        yield pd.DataFrame(handed, columns=[key, SLICE, "_fill", "_batches"])
+
+    in_order = outcomes.repartition(key).sortWithinPartitions(key, SLICE, "reach")
+    schema = f"{outcomes.select(key, SLICE).schema.toDDL()}, _fill bigint, _batches bigint"
+    return in_order.select(key, SLICE, "reach", "opened", "fill").mapInPandas(chain, schema)

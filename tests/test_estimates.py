@@ -152,6 +152,12 @@ def test_a_burst_is_suspicious_only_for_a_user_who_has_no_such_habit(spark, raw)
     ]
 
 
+def test_the_night_bursts_of_the_sample_are_flagged_and_little_else(spark, data_dir):
+    days = rows_of(jobs.suspicious_user_scores(spark, data_dir), "night_events", "is_suspicious")
+    assert {flagged for night_events, flagged in days if night_events >= 20} == {True}
+    assert fmean(flagged for _, flagged in days) < 0.005
+
+
 def test_planted_log_templates_are_recovered_and_the_fatal_one_is_found(spark, raw):
     # The log lines are made up for the test.
     generator, tables = random.Random(0), ["fleet", "ledger", "quotes", "stock", "tariffs"]
