@@ -42,6 +42,8 @@ PREFERRED_CONF = {
 STARTUP_CONF = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # LZ4 shrinks a heap of identical rows so far that adaptive execution underrates it; Snappy does much less so.
+    "spark.io.compression.codec": "snappy",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
@@ -49,7 +51,10 @@ STARTUP_CONF = {
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session tuned for these jobs. Without ``master``, spark-submit decides where it runs."""
+    """Start a session tuned for these jobs; ``conf`` overrides the tuning.
+
+    Without ``master``, spark-submit decides where it runs.
+    """
     builder = SparkSession.builder.appName("signalyard").config(map={**STARTUP_CONF, **(conf or {})})
     return prepare((builder.master(master) if master else builder).getOrCreate())
 
