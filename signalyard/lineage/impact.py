@@ -23,11 +23,11 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lineage_components(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group the linked items into data products, each named by its smallest item id, and save the links."""
-    links = Store(spark, store_dir).replace(LINEAGE_LINKS, _links(spark, data_dir))
-    members = as_work_table(graph.components(links))
-    products = members.groupBy("component").agg(F.min("node").alias("component_id"), F.count("*").alias("size"))
-    return look_up(members.join(graph.degrees(links), "node"), products, "component").selectExpr(
-        "node AS item_id",
+    items, links = graph.with_numbered_nodes(Store(spark, store_dir).replace(LINEAGE_LINKS, _links(spark, data_dir)))
+    members = as_work_table(items.join(graph.components(links), "node"))
+    products = members.groupBy("component").agg(F.min("name").alias("component_id"), F.count("*").alias("size"))
+    return look_up(members, products, "component").selectExpr(
+        "name AS item_id",
         "component_id",
         "size AS component_size",
         "links_in AS upstream_links",
@@ -37,8 +37,10 @@ def lineage_components(spark: SparkSession, data_dir: str, store_dir: str | None
 
 def lineage_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count for every linked item how many others a change to it would reach, and how far away they are."""
-    return reach(as_work_table(_links(spark, data_dir))).selectExpr(
-        "node AS item_id", "links_out AS direct_dependents", "reached AS all_dependents", "max_hops", "on_cycle"
+    items, links = graph.with_numbered_nodes(as_work_table(_links(spark, data_dir)))
+    reached = reach(links).join(items.select("node", "name"), "node")
+    return reached.selectExpr(
+        "name AS item_id", "links_out AS direct_dependents", "reached AS all_dependents", "max_hops", "on_cycle"
     )
 
 

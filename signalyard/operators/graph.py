@@ -23,6 +23,22 @@ def degrees(links: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.count_if(is_target).alias("links_in"), F.count_if(~is_target).alias("links_out"))
 
 
+def with_numbered_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``degrees`` with a number as ``node`` and the old value as ``name``, and the links between those numbers.
+
+    Loops shuffle and compare numbers several times more cheaply than texts.
+    """
+    named = degrees(links).withColumnRenamed("node", "name")
+    nodes = as_work_table(named.withColumn("node", F.monotonically_increasing_id()))
+    return nodes, as_work_table(_relabelled(links, nodes.select("name", "node")))
+
+
+def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """The links with each end, found in the first column of ``labels``, replaced by the second."""
+    joined = links.join(labels.toDF("source", "one"), "source").join(labels.toDF("target", "other"), "target")
+    return joined.selectExpr("one AS source", "other AS target")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (one of its nodes) for the groups that links of any direction connect.
 
@@ -34,17 +50,12 @@ def components(links: DataFrame) -> DataFrame:
     merges = []
     for seed in itertools.count():
         neighbours = links.selectExpr("explode(array(source, target)) AS node", "source", "target")
-        lowest = F.least(*(F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("id")) for end in links.columns))
-        pointers = neighbours.groupBy("node").agg(F.min(lowest)["id"].alias("component"))
-        merged = as_work_table(_follow_merges(pointers, pointers))
-        merges.append(merged)
-        links = as_work_table(
-            links.join(merged.toDF("source", "one"), "source")
-            .join(merged.toDF("target", "other"), "target")
-            .where("one != other")
-            .selectExpr("least(one, other) AS source", "greatest(one, other) AS target")
-            .distinct()
-        )
+        choices = neighbours.selectExpr("node", "explode(array(source, target)) AS choice")
+        pointers = choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component"))
+        merges.append(as_work_table(_follow_merges(pointers, pointers)))
+        between_groups = _relabelled(links, merges[-1]).where("source != target")
+        undirected = between_groups.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+        links = as_work_table(undirected.distinct())
         if links.isEmpty():
             return reduce(_follow_merges, reversed(merges))
 

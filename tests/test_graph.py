@@ -40,6 +40,12 @@ def links(spark):
     return frame(spark, "source string, target string", LINKS)
 
 
+def test_numbering_the_nodes_keeps_the_links(links, as_on_a_cluster):
+    nodes, numbered = graph.with_numbered_nodes(links)
+    names = dict(rows_of(nodes, "node", "name"))
+    assert sorted((names[source], names[target]) for source, target in rows_of(numbered)) == LINKS
+
+
 def test_components_ignore_the_direction_of_links(links):
     groups = defaultdict(set)
     for node, component in rows_of(graph.components(links), "node", "component"):
