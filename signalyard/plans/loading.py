@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from functools import partial
 from typing import Self
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from signalyard.session import cut_lineage, run_together
 from signalyard.settings import DEFAULTS, Settings
-from signalyard.sources.raw import RawTables
+from signalyard.sources.raw import RawTables, path_of
 from signalyard.storage.store import Store
 from signalyard.storage.tables import Table
 from signalyard.storage.writing import WriteOptions, WriteReport
@@ -79,9 +80,10 @@ class Job:
         # The load is named first, so that of two jobs that race for the same input only one can publish it.
         load = self.store.ledger.next_load(table.name, loader.name)
         if loader.follows:
-            self._warn_of_changed_filters(loader)
             files = self.store.ledger.unread(table.name, loader.name, raw.files(loader.follows))
+            self._warn_of_changes(loader, files)
             if not files:
+                log.info("%s: no new files", table.name)
                 return WriteReport(table.name)
             narrow = raw.polled_since_files if loader.with_later_polls else raw.only_files
             raw, note = narrow(loader.follows, files), {"files": files, "filters": self.settings.filters}
@@ -102,7 +104,13 @@ class Job:
         self.run_all([loader, *companions])
         return self.store.read(loader.table)
 
-    def _warn_of_changed_filters(self, loader: Loader) -> None:
-        before = self.store.ledger.last_note(loader.table.name, loader.name).get("filters", {})
-        if changed := [name for name, value in self.settings.filters.items() if before.get(name, value) != value]:
-            log.warning("%s: %s changed, but only new files are read", loader.table.name, ", ".join(changed))
+    def _warn_of_changes(self, loader: Loader, new_files: Sequence[str]) -> None:
+        """A file is read only once, so neither another filter nor other content has any effect on it afterwards."""
+        name = loader.table.name
+        if not (last := self.store.ledger.last_note(name, loader.name)):
+            return
+        if filters := [key for key, value in self.settings.filters.items() if last["filters"].get(key) != value]:
+            log.warning("%s: %s changed, but only new files are read", name, ", ".join(filters))
+        modified = self.raw.files_modified_after(loader.follows, datetime.fromisoformat(last["finished_at"]))
+        if changed := modified - set(map(path_of, new_files)):
+            log.warning("%s: %d files changed after they were loaded, such as %s", name, len(changed), min(changed))

@@ -9,7 +9,7 @@ import re
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Self
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,11 @@ def raw_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def path_of(uri: str) -> str:
+    """The path in a file's URI, which Spark spells in more than one way."""
+    return unquote(urlsplit(uri).path)
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str, polled_from: datetime | None = None) -> DataFrame:
     """A raw table with its declared schema, or only the rows that were polled at or after ``polled_from``."""
     return _read_parquet(prepare(spark), RAW_SCHEMAS[name], [raw_path(data_dir, name)], polled_from)
@@ -78,6 +83,11 @@ class RawTables:
         """The URIs of a table's files, sorted."""
         return sorted(self[name].inputFiles())
 
+    def files_modified_after(self, name: str, time: datetime) -> set[str]:
+        """The paths of the table's files that hold rows and were modified after ``time``. No other file is opened."""
+        modified = self[name].where(F.col("_metadata.file_modification_time") > time)
+        return {path_of(uri) for (uri,) in modified.select("_metadata.file_path").distinct().collect()}
+
     def replacing(self, name: str, rows: DataFrame) -> Self:
         """The same tables, but for one."""
         changed = copy.copy(self)

@@ -81,6 +81,15 @@ def test_a_changed_filter_warns_that_earlier_files_are_not_read_again(spark, raw
     assert "data_flow_runs: lookback_hours changed, but only new files are read" in caplog.text
 
 
+def test_a_file_that_changes_after_it_was_loaded_is_named_in_a_warning(spark, raw, store_dir, caplog):
+    loaded = raw.land("job_runs", run("a"))
+    jobs.ingest_flow_runs(spark, raw.dir, store_dir)
+    raw.land("job_runs", run("a"), run("b")).replace(loaded)
+    raw.land("job_runs", run("c"))
+    jobs.ingest_flow_runs(spark, raw.dir, store_dir)
+    assert f"1 files changed after they were loaded, such as {loaded}" in caplog.text
+
+
 def test_a_rerun_of_a_listing_adds_only_what_is_new_and_revives_nothing_expired(spark, raw, store, store_dir):
     raw.land("workspace_items", item("old", "MLModel", fetched_at=ago(days=61)), item("a", "MLModel"))
     assert values_of(jobs.ingest_ml_items(spark, raw.dir, store_dir), "item_id") == ["a", "old"]
