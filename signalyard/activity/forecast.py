@@ -36,9 +36,11 @@ def tenant_forecast(totals: Mapping[int, int]) -> list[float]:
     weekdays = np.eye(DAYS_PER_WEEK)[days % DAYS_PER_WEEK]
     # The logarithm of a count is as precise as the count is large.
     weights = np.sqrt(counts * 0.5 ** (-days / HALF_LIFE_DAYS))
-    design = np.vstack([np.column_stack([weekdays, days]) * weights[:, None], [0] * DAYS_PER_WEEK + [GROWTH_PENALTY]])
-    levels = np.linalg.lstsq(design, np.append(np.log(counts) * weights, 0))[0][:DAYS_PER_WEEK]
-    return np.where(weekdays.any(axis=0), np.exp(levels), 0.0).tolist()
+    observed = np.column_stack([weekdays, days]) * weights[:, None]
+    no_growth = [0] * DAYS_PER_WEEK + [GROWTH_PENALTY]
+    *levels, growth = np.linalg.lstsq(np.vstack([observed, no_growth]), np.append(np.log(counts) * weights, 0))[0]
+    expected = np.exp(levels + growth * np.arange(DAYS_PER_WEEK))
+    return np.where(weekdays.any(axis=0), expected, 0.0).tolist()
 
 
 def forecast_week(events: DataFrame, first_day: date) -> DataFrame:

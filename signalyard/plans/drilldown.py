@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.text import is_filled
 from signalyard.functions.times import HOUR
-from signalyard.operators.joins import only_matching
+from signalyard.operators.joins import look_up, only_matching
 from signalyard.operators.latest import latest_by, top_per_key
 from signalyard.plans.cycling import Source, run_cycle
 from signalyard.plans.loading import Job, Loader
@@ -120,7 +120,7 @@ def cycle_spark_drilldown(
         if not report.succeeded([source]):
             return rows.withColumn(name, F.lit(0 if source.name in skipped else None).cast("bigint"))
         counts = job.records(source.loaders[0]).groupBy(key).agg(F.count("*").alias(name))
-        return rows.join(counts, key, "left").select(*rows.columns, F.zeroifnull(name).alias(name))
+        return look_up(rows, counts, key).select(*rows.columns, F.zeroifnull(name).alias(name))
 
     with_lines = with_count(sessions, "log_lines", logs, "session_id")
     return with_count(with_lines, "metric_records", metrics, "application_id")

@@ -104,6 +104,14 @@ def test_the_forecast_beats_repeating_the_week_before(spark, data_dir, store, st
     assert store.ledger.last_note(forecast.EVALUATIONS)["forecast_error"] == pytest.approx(error)
 
 
+def test_the_tenant_forecast_continues_rhythm_and_growth():
+    def events(day: int) -> int:
+        return round(100_000 * (9, 9, 9, 9, 7, 2, 0)[day % 7] * 1.02**day)
+
+    history = {day: events(day) for day in range(-28, 0) if events(day)}
+    assert forecast.tenant_forecast(history) == pytest.approx([events(day) for day in range(7)], rel=0.001)
+
+
 def test_the_forecast_never_sees_the_week_that_it_forecasts(spark, raw, sample_data):
     raw.land("audit_events", *pq.read_table(sample_data / "sf0.001" / "audit_events.parquet").to_pylist())
     before = rows_of(jobs.capacity_load_forecast(spark, raw.dir))
