@@ -46,6 +46,8 @@ def join_followed_by(
     not all rows of its key. A busy key and period is further salted over ``lanes`` tasks, since both sides may be
     streams, which adaptive execution leaves alone.
     """
+    if lanes < 1:
+        raise ValueError("lanes must be at least 1")
     period = within // timedelta(microseconds=1)
     first_period = F.floor(F.unix_micros(first_time) / period)
     earlier = first.select(

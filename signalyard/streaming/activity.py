@@ -64,11 +64,12 @@ def stream_hourly_activity(
 
 
 def stream_notebook_outbound(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP, lanes: int = 8
 ) -> DataFrame:
     """Pair each new notebook with the logs of its workspace that show outbound calls in the four hours after.
 
-    Either side may arrive first. Logs are reduced to a count of their calls before they enter any state.
+    Either side may arrive first. Logs are reduced to a count of their calls before they enter any state. A busy
+    workspace is spread over ``lanes`` tasks; the number must stay the same when the stream is resumed.
     """
     stream = Stream(spark, data_dir, store_dir, "notebook_outbound", options)
     who = ["event_id", "workspace_id", "user_id"]
@@ -84,6 +85,7 @@ def stream_notebook_outbound(
         "notebook_created",
         "network_call",
         OUTBOUND_WINDOW,
+        lanes,
     ).where(stream.both_remembered("creation_arrived", "call_arrived"))
     stream.run(pairs.select(*NOTEBOOK_CALLS.columns), partial(stream.append, NOTEBOOK_CALLS))
     return stream.store.read(NOTEBOOK_CALLS)
