@@ -49,9 +49,13 @@ class Folder:
 
     def write_json(self, path: str, content: Any) -> None:
         """Write a small JSON file, of one line, that does not exist yet."""
+        self.write_bytes(path, json.dumps(content).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a small file that does not exist yet."""
         stream = self._file_system.create(self._at(path), False)
         try:
-            stream.write(json.dumps(content).encode())
+            stream.write(content)
         finally:
             stream.close()
 
