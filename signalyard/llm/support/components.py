@@ -1,0 +1,68 @@
+"""Connected components of a graph of near copies: union-find inside each task, contraction between the tasks."""
+
+import itertools
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from signalyard.llm.support.workers import prepare_workers
+from signalyard.operators.joins import look_up
+from signalyard.session import as_work_table
+
+LINKS_PER_TASK = 1_000_000
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the sets of each ``left`` and ``right`` element; ``roots`` gives every element the least one of its set."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+    return roots
+
+
+def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``component_id``, the smallest node connected to it, for both ends of all ``source``, ``target``.
+
+    In each pass a task unites its share of the links, and every node merges into the first, in a fresh pseudo-random
+    order, of all that some task has united it with. That shrinks any graph by a constant share, so chains take a
+    logarithmic number of passes, and a hub yields one row per task. ``links`` should come from a table.
+    """
+    prepare_workers(links.sparkSession)
+    merges, remaining = [], links.count()
+    for seed in itertools.count():
+        ranked = links.select("source", "target", *(F.xxhash64(F.lit(seed), end) for end in ("source", "target")))
+        shares = ranked.coalesce(max(1, math.ceil(remaining / links_per_task)))
+        stars = as_work_table(shares.mapInArrow(partial(_stars, limit=links_per_task), "node long, root long"))
+        first_root = F.min_by("root", F.xxhash64(F.lit(seed), "root"))
+        merges.append(as_work_table(stars.groupBy("node").agg(first_root.alias("into"))))
+        merged = stars.join(merges[-1].toDF("node", "source"), "node").join(merges[-1].toDF("root", "target"), "root")
+        links = as_work_table(merged.where("source != target").select("source", "target").distinct())
+        if not (remaining := links.count()):
+            break
+    groups = reduce(_follow, reversed(merges))
+    smallest = groups.groupBy("into").agg(F.min("node").alias("component_id"))
+    return look_up(groups, smallest, "into", how="inner").drop("into")
+
+
+def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    return look_up(earlier, later.toDF("into", "then"), "into").select("node", F.coalesce("then", "into").alias("into"))
+
+
+def _stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    for first in batches:
+        share = [first]
+        while sum(map(len, share)) < limit and (batch := next(batches, None)) is not None:
+            share.append(batch)
+        source, target, *ranks = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
+        # The hash of a 64-bit number is one-to-one, so a rank stands for its node.
+        _, seen_at, ends = np.unique(np.concatenate(ranks), return_index=True, return_inverse=True)
+        nodes = np.concatenate([source, target])[seen_at]
+        yield pa.record_batch({"node": nodes, "root": nodes[unite(np.arange(len(nodes)), *np.split(ends, 2))]})
