@@ -1,22 +1,35 @@
 """Loads of user activity."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.activity.records import FEED_WINDOW_HOURS, PAGE_EVENT_COLUMNS, event_workspace, paged_events
+from signalyard.activity.records import (
+    FEED_WINDOW_HOURS,
+    PAGE_EVENT_COLUMNS,
+    event_workspace,
+    in_chosen_workspace,
+    paged_events,
+)
 from signalyard.functions.once import computed_once
 from signalyard.functions.text import first_filled
 from signalyard.functions.times import in_lookback, read_time
-from signalyard.operators.joins import flag_matching
+from signalyard.operators.joins import flag_matching, only_matching
 from signalyard.operators.latest import latest_by
 from signalyard.plans.loading import Job, Loader
+from signalyard.plans.waiting import Awaits
+from signalyard.session import as_work_table
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.pages import of_feed, records_and_broken_pages
-from signalyard.sources.responses import HTTP_OK
+from signalyard.sources.raw import RawTables
+from signalyard.sources.responses import HTTP_FORBIDDEN, HTTP_OK
 from signalyard.storage.tables import Table
 
+# The workspace as the event itself names it, before the collector's stands in for a missing one.
+STATED_WORKSPACE = "stated_workspace_id"
+
 
 def user_activity(events: DataFrame, lookback_hours: int) -> DataFrame:
     """The polled events, but for those known to have been older than the lookback when they were polled."""
@@ -27,20 +40,30 @@ def user_activity(events: DataFrame, lookback_hours: int) -> DataFrame:
             "time_generated": F.coalesce("creation_time", "fetched_at"),
             "activity_id": F.col("event_id"),
             "workspace_id": event_workspace(),
+            STATED_WORKSPACE: F.col("workspace_id"),
             "workspace_name": first_filled("work_space_name", "workspace_name"),
         }
     )
 
 
-def audit_page_events(pages: DataFrame, items: DataFrame | None) -> DataFrame:
-    """The events on audit pages, and a row flagged ``broken_page`` for each such page.
+def _monitored_workspaces(raw: RawTables, settings: Settings) -> DataFrame | None:
+    return raw["workspace_items"].select("workspace_id") if settings.monitored_workspaces_only else None
 
-    With ``items``, only the events of the workspaces in that inventory are kept.
-    """
-    events = paged_events(records_and_broken_pages(of_feed(pages, "audit_feed")))
-    if items is None:
-        return events
-    return flag_matching(events, items, "workspace_id", flag="is_monitored").where("is_monitored OR broken_page")
+
+def _wanted_page_events(raw: RawTables, settings: Settings) -> DataFrame:
+    """Of the unpacked audit pages, the events of the chosen and monitored workspaces, and the broken pages."""
+    events, monitored = raw["landed_pages"].withColumn("origin", F.lit("feed")), _monitored_workspaces(raw, settings)
+    chosen = events.where(in_chosen_workspace(settings) | F.col("broken_page"))
+    if monitored is None:
+        return chosen
+    return flag_matching(chosen, monitored, "workspace_id", flag="is_monitored").where("is_monitored OR broken_page")
+
+
+def feed_access(items: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every monitored workspace with ``denied_at``: the time of its latest admin poll if that was refused, or null."""
+    polls = latest_by(snapshots.where("endpoint = 'admin'"), ["workspace_id"], ["fetched_at"])
+    refusals = polls.where(F.col("http_status") == HTTP_FORBIDDEN).selectExpr("workspace_id", "fetched_at AS denied_at")
+    return items.select("workspace_id").distinct().join(refusals, "workspace_id", "left")
 
 
 def access_events(snapshots: DataFrame, as_of: datetime) -> DataFrame:
@@ -56,32 +79,40 @@ def access_events(snapshots: DataFrame, as_of: datetime) -> DataFrame:
         F.lit("WorkspaceAccess").alias("activity"),
         F.lit("WorkspaceViewed").alias("operation_name"),
         F.lit("ServicePrincipal").alias("user_id"),
+        F.lit("fallback").alias("origin"),
     )
 
 
 USER_ACTIVITY = Loader(
     Table(
         "user_activity",
-        """time_generated timestamp, workspace_id string, activity_id string, user_id string, user_key string,
+        f"""time_generated timestamp, workspace_id string, activity_id string, user_id string, user_key string,
         activity string, operation_name string, is_success boolean, request_id string, workload string,
         client_ip string, organization_id string, creation_time timestamp, item_name string, workspace_name string,
         item_type string, object_id string, artifact_id string, artifact_name string, capacity_id string,
-        capacity_name string""",
+        capacity_name string, {STATED_WORKSPACE} string""",
         required=("activity_id", "user_id", "activity", "creation_time"),
     ),
     lambda raw, settings: user_activity(raw["audit_events"], settings.lookback_hours),
     follows="audit_events",
+    # Events wait only where a cycle has skipped their workspace.
+    awaits=Awaits("coalesce(workspace_id, '')", lambda raw, settings: None),
     in_time_order=True,
 )
 
-WIDE_ACTIVITY = Table("wide_activity", f"time_generated timestamp, {PAGE_EVENT_COLUMNS}", required=("activity_id",))
+WIDE_ACTIVITY = Table(
+    "wide_activity", f"time_generated timestamp, {PAGE_EVENT_COLUMNS}, origin string", required=("activity_id",)
+)
+DENIED_WORKSPACES = Table(
+    "denied_workspaces", "time_generated timestamp, workspace_id string, denied_at timestamp, has_fallback boolean"
+)
 
 AUDIT_PAGES = Loader(
     WIDE_ACTIVITY,
-    lambda raw, settings: audit_page_events(
-        raw["landed_pages"], raw["workspace_items"] if settings.monitored_workspaces_only else None
-    ),
+    _wanted_page_events,
     follows="landed_pages",
+    unpack=lambda pages: paged_events(records_and_broken_pages(of_feed(pages, "audit_feed"))),
+    awaits=Awaits("workspace_id", _monitored_workspaces),
     skip_flags=("broken_page",),
     name="pages",
 )
@@ -89,7 +120,6 @@ AUDIT_PAGES = Loader(
 ACCESS_FALLBACK = Loader(
     WIDE_ACTIVITY,
     lambda raw, settings: access_events(raw["workspace_snapshots"], settings.as_of),
-    identity=("activity_id",),
     in_time_order=True,
     name="fallback",
 )
@@ -99,14 +129,14 @@ def ingest_user_activity(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load the audit events of the whole tenant into the user activity table."""
-    return Job.open(spark, data_dir, store_dir, settings).load(USER_ACTIVITY)
+    return Job.open(spark, data_dir, store_dir, settings).load(USER_ACTIVITY).drop(STATED_WORKSPACE)
 
 
 def ingest_audit_pages(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load the landed pages of the audit feed, with all their fields, for the monitored workspaces."""
-    return Job.open(spark, data_dir, store_dir, settings).load(AUDIT_PAGES)
+    return Job.open(spark, data_dir, store_dir, settings).load(AUDIT_PAGES).where("origin = 'feed'").drop("origin")
 
 
 def ingest_access_fallback(
@@ -114,6 +144,30 @@ def ingest_access_fallback(
 ) -> DataFrame:
     """Load one access event per reachable workspace, for tenants that deny the collector the audit feed."""
     activity = Job.open(spark, data_dir, store_dir, settings).load(ACCESS_FALLBACK)
-    return activity.where(F.col("activity_id").startswith("workspace-access-")).select(
+    return activity.select(
         "workspace_id", "time_generated", "activity_id", "workspace_name", "activity", "operation_name", "user_id"
     )
+
+
+def ingest_audit_or_fallback(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load the audit feed of each monitored workspace, or one access event where admin access is now denied.
+
+    ``origin`` says which of the two a row is. The denied workspaces are stored too, each with whether it could be
+    reached at all. Their feed records wait, and are loaded once access is granted.
+    """
+    job = Job.open(spark, data_dir, store_dir, replace(settings, monitored_workspaces_only=True))
+    snapshots = job.raw["workspace_snapshots"]
+    access = as_work_table(feed_access(job.raw["workspace_items"], snapshots))
+    allowed, denied = access.where("denied_at IS NULL"), access.where("denied_at IS NOT NULL")
+    reached, stamped = snapshots.where(F.col("http_status") == HTTP_OK), {"time_generated": F.lit(settings.as_of)}
+    reported = flag_matching(denied, reached, "workspace_id", flag="has_fallback").withColumns(stamped)
+
+    feed = AUDIT_PAGES.only_for("workspace_items", "workspace_id", allowed.select("workspace_id"))
+    fallback = ACCESS_FALLBACK.only_for("workspace_snapshots", "workspace_id", denied.select("workspace_id"))
+    denials = Loader(DENIED_WORKSPACES, lambda raw, settings: reported)
+    fed = only_matching(job.load(feed, fallback, denials).where("origin = 'feed'"), allowed, "workspace_id")
+    return fed.unionByName(job.stored(fallback)).select(
+        "origin", "workspace_id", "time_generated", "activity_id", "activity", "operation_name", "user_id"
+    )

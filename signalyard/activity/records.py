@@ -7,6 +7,7 @@ from signalyard.functions import json_values as js
 from signalyard.functions.text import first_filled
 from signalyard.functions.times import read_time
 from signalyard.operators.latest import earliest_by
+from signalyard.settings import Settings
 
 # The audit feed answers for at most this long a time in one call.
 FEED_WINDOW_HOURS = 24
@@ -53,6 +54,11 @@ def event_workspace() -> Column:
     return first_filled("workspace_id", "caller_workspace_id")
 
 
+def in_chosen_workspace(settings: Settings) -> Column:
+    """Whether an event from a page is of one of ``settings.workspace_ids``, if there are any."""
+    return F.col("workspace_id").isin(*settings.workspace_ids) if settings.workspace_ids else F.lit(True)
+
+
 def distinct_events(events: DataFrame) -> DataFrame:
     """Each event once, as it was first polled, with its time as ``created``, which is null if unreadable."""
     return earliest_by(events.withColumn("created", read_time("creation_time")), ["event_id"], ["fetched_at"])

@@ -64,6 +64,7 @@ def semantic_models(items: DataFrame, polls: DataFrame, as_of: datetime, hours:
         F.lit(as_of).alias("time_generated"),
         "workspace_id",
         or_empty("display_name").alias("dataset_name"),
+        "item_type",
     ]
     metadata = models.select(
         *common,
@@ -85,21 +86,21 @@ def semantic_models(items: DataFrame, polls: DataFrame, as_of: datetime, hours:
     return metadata.unionByName(summaries.fillna(0, list(counts)), allowMissingColumns=True)
 
 
-def _item_loader(name: str, item_types: tuple[str, ...], retention_days: int) -> Loader:
+def item_loader(name: str, item_types: tuple[str, ...], retention_days: int) -> Loader:
+    """The load of the inventory of some item types."""
     ddl = """item_id string, time_generated timestamp, workspace_id string, item_name string, item_type string,
         description string"""
     return Loader(
         Table(name, ddl, retention_days=retention_days),
         lambda raw, settings: listed_items(raw["workspace_items"], *item_types),
-        identity=("item_id",),
         in_time_order=True,
     )
 
 
-NOTEBOOKS = _item_loader("notebooks", (NOTEBOOK,), retention_days=30)
-SPARK_JOBS = _item_loader("spark_jobs", (SPARK_JOB,), retention_days=30)
-REAL_TIME_ITEMS = _item_loader("real_time_items", REAL_TIME_TYPES, retention_days=60)
-MACHINE_LEARNING_ITEMS = _item_loader("machine_learning_items", MACHINE_LEARNING_TYPES, retention_days=60)
+NOTEBOOKS = item_loader("notebooks", (NOTEBOOK,), retention_days=30)
+SPARK_JOBS = item_loader("spark_jobs", (SPARK_JOB,), retention_days=30)
+REAL_TIME_ITEMS = item_loader("real_time_items", REAL_TIME_TYPES, retention_days=60)
+MACHINE_LEARNING_ITEMS = item_loader("machine_learning_items", MACHINE_LEARNING_TYPES, retention_days=60)
 
 LAKEHOUSES = Loader(
     Table(
@@ -108,7 +109,6 @@ LAKEHOUSES = Loader(
         description string, item_type string""",
     ),
     lambda raw, settings: lakehouses(raw["workspace_items"], raw["detail_responses"]),
-    identity=("lakehouse_id",),
     count_flags=("no_details",),
     in_time_order=True,
 )
@@ -121,7 +121,6 @@ MIRRORED_DATABASES = Loader(
         retention_days=60,
     ),
     lambda raw, settings: mirrored_databases(raw["workspace_items"], raw["detail_responses"]),
-    identity=("mirrored_db_id",),
     count_flags=("no_details",),
     in_time_order=True,
 )
@@ -131,13 +130,12 @@ SEMANTIC_MODELS = Loader(
         "semantic_models",
         """dataset_id string, record_type string, time_generated timestamp, workspace_id string,
         dataset_name string, is_refreshable boolean, configured_by string, created_date timestamp,
-        total_refreshes bigint, completed_refreshes bigint, failed_refreshes bigint""",
+        total_refreshes bigint, completed_refreshes bigint, failed_refreshes bigint, item_type string""",
         retention_days=60,
     ),
     lambda raw, settings: semantic_models(
         raw["workspace_items"], raw["job_runs"], settings.as_of, settings.lookback_hours
     ),
-    identity=("dataset_id",),
     in_time_order=True,
 )
 
@@ -160,7 +158,7 @@ def ingest_semantic_models(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load each semantic model's metadata and a summary of its recent refreshes."""
-    return Job.open(spark, data_dir, store_dir, settings).load(SEMANTIC_MODELS)
+    return Job.open(spark, data_dir, store_dir, settings).load(SEMANTIC_MODELS).drop("item_type")
 
 
 def ingest_realtime_items(

@@ -10,6 +10,7 @@ SEMANTIC_MODEL = "SemanticModel"
 NOTEBOOK = "Notebook"
 SPARK_JOB = "SparkJobDefinition"
 LAKEHOUSE = "Lakehouse"
+WAREHOUSE = "Warehouse"
 MIRRORED_DATABASE = "MirroredDatabase"
 EVENTHOUSE = "Eventhouse"
 REAL_TIME_TYPES = (EVENTHOUSE, "KQLDatabase", "Eventstream")
@@ -26,3 +27,11 @@ def item_labels(items: DataFrame, *item_types: str) -> DataFrame:
     return of_type(items, *item_types).selectExpr(
         "item_id", "item_type", "display_name AS item_name", "workspace_id AS item_workspace_id"
     )
+
+
+def with_item_labels(rows: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows with the ``item_labels`` of their ``item_id``, null if it is unknown, in place of any that they had."""
+    rows = rows.drop("item_type", "item_name", "item_workspace_id")
+    # Rows without an item pass the join by, instead of all meeting in the task of the null key.
+    labelled = rows.where(F.isnotnull("item_id")).join(item_labels(items), "item_id", "left")
+    return labelled.unionByName(rows.where(F.isnull("item_id")), allowMissingColumns=True)

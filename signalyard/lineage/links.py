@@ -1,4 +1,4 @@
-"""Lineage responses as links between items, and the load of each item's number of links."""
+"""Lineage responses as links between items, and the loads of these links and of their numbers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,17 +11,40 @@ from signalyard.sources.responses import latest_responses, with_details
 from signalyard.storage.tables import Table
 
 
-def lineage_links(responses: DataFrame) -> DataFrame:
-    """The distinct links along which data flows from ``source`` to ``target``, whichever end reported them."""
+def _reported_links(responses: DataFrame) -> DataFrame:
+    """``source`` and ``target`` as each latest response lists them, and a row flagged ``failed_call`` for a bad one."""
     reported = latest_responses(responses, "lineage").select(
         "object_id",
+        "fetched_at",
+        (~js.is_object("content")).alias("failed_call"),
         F.coalesce(js.texts_in_list("content", "upstreamItems", "itemId"), F.array()).alias("upstream"),
         F.coalesce(js.texts_in_list("content", "downstreamItems", "itemId"), F.array()).alias("downstream"),
     )
     inward = "transform(upstream, other -> struct(other AS source, object_id AS target))"
     outward = "transform(downstream, other -> struct(object_id AS source, other AS target))"
-    links = reported.selectExpr(f"inline(concat({inward}, {outward}))")
-    return links.where("source != target AND source != '' AND target != ''").distinct()
+    links = reported.selectExpr("object_id", "fetched_at", "failed_call", f"inline_outer(concat({inward}, {outward}))")
+    return links.where("failed_call OR (source != target AND source != '' AND target != '')")
+
+
+def lineage_links(responses: DataFrame) -> DataFrame:
+    """The distinct links along which data flows from ``source`` to ``target``, whichever end reported them."""
+    return _reported_links(responses).where("source IS NOT NULL").select("source", "target").distinct()
+
+
+def labelled_links(items: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each link with the time that it was last reported, and with the name, type and workspace of both its ends."""
+    # A failed call passes through under its object's id, so that it can be counted in the same scan.
+    source = F.coalesce("source", "object_id").alias("source_id")
+    links = (
+        _reported_links(responses)
+        .groupBy(source, F.col("target").alias("target_id"), "failed_call")
+        .agg(F.max("fetched_at").alias("time_generated"))
+    )
+    labels = items.select("item_id", "display_name", "item_type", "workspace_id")
+    for end in ("source", "target"):
+        named = labels.toDF(*(f"{end}_{label}" for label in ("id", "name", "type", "workspace_id")))
+        links = links.join(named, f"{end}_id", "left")
+    return links.withColumn("crosses_workspaces", F.col("source_workspace_id") != F.col("target_workspace_id"))
 
 
 def item_lineage(items: DataFrame, responses: DataFrame) -> DataFrame:
@@ -38,11 +61,29 @@ ITEM_LINEAGE = Loader(
         retention_days=90,
     ),
     lambda raw, settings: item_lineage(raw["workspace_items"], raw["detail_responses"]),
-    identity=("item_id",),
     count_flags=("no_details",),
     in_time_order=True,
 )
 
+DEPENDENCIES = Loader(
+    Table(
+        "item_dependencies",
+        """source_id string, target_id string, time_generated timestamp, source_name string, source_type string,
+        source_workspace_id string, target_name string, target_type string, target_workspace_id string,
+        crosses_workspaces boolean""",
+        retention_days=90,
+    ),
+    lambda raw, settings: labelled_links(raw["workspace_items"], raw["detail_responses"]),
+    skip_flags=("failed_call",),
+)
+
+
+def ingest_lineage_links(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Load every dependency between items, with the name, type and workspace of both its ends."""
+    return Job.open(spark, data_dir, store_dir, settings).load(DEPENDENCIES)
+
 
 def ingest_item_lineage(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS

@@ -1,24 +1,28 @@
 """The cycle that loads, for each workspace, only the sources that its strategy chooses."""
 
 from dataclasses import replace
+from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.activity.loads import STATED_WORKSPACE, USER_ACTIVITY
 from signalyard.plans import cycles
-from signalyard.plans.cycling import Source, run_cycle, tally
+from signalyard.plans.cycling import CycleReport, Source, open_cycle, run_cycle
 from signalyard.plans.loading import Job, Loader
 from signalyard.plans.strategy import MONITORING_STATES, decide, known_strategy, monitoring_states, with_decisions
 from signalyard.runs.loads import DATA_FLOW_RUNS, ORCHESTRATION_RUNS
 from signalyard.session import as_work_table
 from signalyard.settings import Settings
-from signalyard.sources.raw import RawTables
+from signalyard.sources.schemas import RAW_SCHEMAS
 from signalyard.storage.tables import Table
 
 WITHOUT_CAPACITY = Settings(capacity_ids=())
 
 WORKSPACE_SOURCES = (
-    cycles.ACTIVITY,
+    replace(cycles.ACTIVITY, loaders=[replace(USER_ACTIVITY, scope=STATED_WORKSPACE)]),
     Source("pipeline_execution", [ORCHESTRATION_RUNS]),
     Source("dataflow_execution", [DATA_FLOW_RUNS]),
     replace(cycles.DATASETS, name="dataset_refresh"),
@@ -40,15 +44,19 @@ SKIPPED_SOURCES = Table(
 def _narrowed(source: Source, workspaces: DataFrame) -> Source:
     """The source as it is for only the given, distinct workspaces."""
     table, column = WORKSPACE_COLUMNS.get(source.name, ("workspace_items", "workspace_id"))
-    wanted = workspaces.select(F.col("workspace_id").alias(column))
+    wanted = workspaces.select("workspace_id")
+    return replace(source, loaders=[loader.only_for(table, column, wanted) for loader in source.loaders])
 
-    def narrow(loader: Loader) -> Loader:
-        def build(raw: RawTables, settings: Settings) -> DataFrame:
-            return loader.build(raw.replacing(table, raw[table].join(wanted, column, "left_semi")), settings)
 
-        return replace(loader, build=build, in_time_order=False)
-
-    return replace(source, loaders=[narrow(loader) for loader in source.loaders])
+def _detect_monitoring(job: Job, report: CycleReport) -> DataFrame:
+    """The monitoring states. If the responses cannot be read, the inventory alone decides and the cycle is partial."""
+    items = job.raw["workspace_items"]
+    try:
+        return as_work_table(monitoring_states(items, job.raw["detail_responses"]))
+    except (PySparkException, Py4JJavaError) as error:
+        report.add_error("monitoring_detection", error)
+        no_responses = job.store.spark.read.schema(RAW_SCHEMAS["detail_responses"]).parquet()
+        return as_work_table(monitoring_states(items, no_responses))
 
 
 def _choose_sources(strategy: str, states: DataFrame) -> tuple[list[Source], dict[str, str]]:
@@ -77,21 +85,32 @@ def cycle_by_strategy(
     "full" collects everything, "minimal" only the core sources, "complement" only what is known not to overlap,
     and "auto" everything that is not likely to. Each skip is stored with its reason.
     """
-    job, strategy = Job.open(spark, data_dir, store_dir, settings), known_strategy(strategy)
-    states = as_work_table(monitoring_states(job.raw["workspace_items"], job.raw["detail_responses"]))
-    unconfigured = cycles.unconfigured_sources(settings)
-    decisions = with_decisions(states, strategy).where(~F.col("source_name").isin(list(unconfigured)))
-    skips = decisions.where("NOT should_collect").withColumn("time_generated", F.lit(settings.as_of))
-    job.run(Loader(SKIPPED_SOURCES, lambda raw, settings: skips, identity=("workspace_id", "strategy", "source_name")))
+    job, strategy = open_cycle(spark, data_dir, store_dir, settings, "cycle_by_strategy"), known_strategy(strategy)
+    report = CycleReport(skipped=cycles.unconfigured_sources(settings))
+    states = _detect_monitoring(job, report)
+    decisions = with_decisions(states, strategy).where(~F.col("source_name").isin(list(report.skipped)))
+    skips = decisions.where("NOT should_collect").withColumn("time_generated", F.lit(job.settings.as_of))
+    job.run(Loader(SKIPPED_SOURCES, lambda raw, settings: skips))
 
     chosen, skipped = _choose_sources(strategy, states)
-    report = run_cycle(job, "cycle_by_strategy", [*chosen, cycles.CAPACITY], skipped=unconfigured | skipped)
-
-    stored = tally(job, report.succeeded(chosen), with_collected=False)
-    records = stored.groupBy(F.col("scope_id").alias("workspace_id")).agg(F.count("*").alias("total_records"))
-    workspaces = decisions.groupBy("workspace_id").agg(
-        F.bool_or(F.col("monitoring_state") == "enabled").alias("monitoring_enabled"),
-        F.count_if("should_collect").cast("int").alias("collected_sources"),
-        F.count("skip_reason").cast("int").alias("skipped_sources"),
+    report.skipped |= skipped
+    run_cycle(job, "cycle_by_strategy", [*chosen, cycles.CAPACITY], report=report, with_counts=False)
+
+    # Other jobs may have stored a source for a workspace that skips it here, so the counts go by the decisions.
+    stored = (
+        job.stored(loader).select(*source.account_keys(loader))
+        for source in report.succeeded(chosen)
+        for loader in source.loaders
+    )
+    choice = ["source_name", "workspace_id"]
+    records = reduce(DataFrame.union, stored, decisions.select(*choice).limit(0)).groupBy(*choice).count()
+    return (
+        decisions.join(records, choice, "left")
+        .groupBy("workspace_id")
+        .agg(
+            F.bool_or(F.col("monitoring_state") == "enabled").alias("monitoring_enabled"),
+            F.count_if("should_collect").cast("int").alias("collected_sources"),
+            F.count("skip_reason").cast("int").alias("skipped_sources"),
+            F.zeroifnull(F.sum(F.when(F.col("should_collect"), F.col("count")))).alias("total_records"),
+        )
     )
-    return workspaces.join(records, "workspace_id", "left").fillna({"total_records": 0})

@@ -33,7 +33,11 @@ ARCHIVES = (
 def apply_retention(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Archive the new raw runs, events, responses and grants, expire what is too old, and report what went."""
+    """Archive the new raw runs, events, responses and grants, expire what is too old, and report what went.
+
+    Removed rows have left the table for every reader of the store. Their files are deleted only if this run wrote them.
+    Those of earlier runs are retired, which a warning says, and ``signalyard expire`` lists them for deletion.
+    """
     job = Job.open(spark, data_dir, store_dir, settings)
 
     def archive_and_expire(loader: Loader) -> DataFrame:

@@ -10,8 +10,7 @@ from signalyard.capacities.loads import CAPACITY_WORKLOADS
 from signalyard.functions.text import ascii_lower
 from signalyard.inventory import loads as inventory
 from signalyard.lineage.links import ITEM_LINEAGE
-from signalyard.plans.cycling import Source, account, run_cycle, tally
-from signalyard.plans.loading import Job
+from signalyard.plans.cycling import CycleReport, Source, account, open_cycle, run_cycle, tally
 from signalyard.runs import loads as runs
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.workspaces.loads import GIT_STATES, PERMISSIONS
@@ -50,8 +49,8 @@ def cycle_full(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load runs, refreshes, user activity and capacities in one cycle, and account for every record."""
-    job = Job.open(spark, data_dir, store_dir, settings)
-    report = run_cycle(job, "cycle_full", CORE, skipped=unconfigured_sources(settings))
+    job = open_cycle(spark, data_dir, store_dir, settings, "cycle_full")
+    report = run_cycle(job, "cycle_full", CORE, report=CycleReport(skipped=unconfigured_sources(settings)))
     return account(tally(job, report.succeeded(CORE)))
 
 
@@ -59,7 +58,7 @@ def cycle_operational(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load lakehouses, Spark jobs, notebooks and version control in one cycle, and account for every record."""
-    job = Job.open(spark, data_dir, store_dir, settings)
+    job = open_cycle(spark, data_dir, store_dir, settings, "cycle_operational")
     report = run_cycle(job, "cycle_operational", OPERATIONAL)
     return account(tally(job, report.succeeded(OPERATIONAL))).withColumnRenamed("scope_id", "workspace_id")
 
@@ -68,7 +67,7 @@ def cycle_compliance(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load permissions, lineage and semantic models in one governance cycle, and account for every record."""
-    job = Job.open(spark, data_dir, store_dir, settings)
+    job = open_cycle(spark, data_dir, store_dir, settings, "cycle_compliance")
     report = run_cycle(job, "cycle_compliance", COMPLIANCE)
     return account(tally(job, report.succeeded(COMPLIANCE)))
 
@@ -77,7 +76,7 @@ def cycle_advanced_workloads(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load real-time, mirrored and machine learning items in one cycle, with counts for every workspace."""
-    job = Job.open(spark, data_dir, store_dir, settings)
+    job = open_cycle(spark, data_dir, store_dir, settings, "cycle_advanced_workloads")
     loaded = run_cycle(job, "cycle_advanced_workloads", ADVANCED).succeeded(ADVANCED)
     zeros = job.raw["workspace_items"].select(
         F.explode(F.lit([source.name for source in loaded])).alias("source_name"),
@@ -92,7 +91,7 @@ def cycle_comprehensive(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Run the operational, compliance and advanced cycles in turn as one job, with totals per listed workspace."""
-    job = Job.open(spark, data_dir, store_dir, settings)
+    job = open_cycle(spark, data_dir, store_dir, settings, "cycle_comprehensive")
     report = run_cycle(job, "cycle_comprehensive", *PHASES.values())
     tallies = (tally(job, report.succeeded(phase)).withColumn("phase", F.lit(name)) for name, phase in PHASES.items())
     of_workspaces = reduce(DataFrame.union, tallies).where("source_name != 'capacity_permissions'")

@@ -4,19 +4,23 @@ Every table commits on its own, so running a cycle again finishes what is missin
 """
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.plans.loading import Job, Loader
-from signalyard.session import side_by_side
+from signalyard.plans.loading import COUNTS, Job, Loader
+from signalyard.session import SharedWork, side_by_side
+from signalyard.settings import Settings
+from signalyard.storage.ledger import LOAD_ID, load_id
 from signalyard.storage.writing import WriteReport
 
 log = logging.getLogger(__name__)
 
+STARTS = "_cycle_starts"
 SUMMARIES = "cycle_summaries"
 COMPLETED = "completed"
 PARTIAL = "partial"
@@ -30,6 +34,11 @@ class Source:
     loaders: Sequence[Loader]
     label: Callable[[], Column] | None = None
 
+    def account_keys(self, loader: Loader) -> list[Column]:
+        """The ``source_name`` and ``scope_id`` of a row of one of its loaders."""
+        label = self.label() if self.label else F.lit(self.name)
+        return [label.alias("source_name"), F.expr(f"coalesce({loader.scope}, '') AS scope_id")]
+
 
 @dataclass
 class CycleReport:
@@ -52,23 +61,46 @@ class CycleReport:
             "errors": [f"{source}: {error}" for source, error in self.errors],
         }
 
+    def add_error(self, source: str, error: BaseException) -> None:
+        """Log why a source failed, and make the cycle partial."""
+        log.error("could not load %s", source, exc_info=error)
+        self.errors.append((source, f"{type(error).__name__}: {error}".splitlines()[0]))
+
     def succeeded(self, sources: Sequence[Source]) -> list[Source]:
         """Those of the sources that ran without an error."""
         failed = {name for name, _ in self.errors}
         return [source for source in sources if source.name in self.writes and source.name not in failed]
 
 
-def run_cycle(job: Job, name: str, *phases: Sequence[Source], skipped: Mapping[str, str] | None = None) -> CycleReport:
-    """Run the phases in turn and the sources of a phase side by side, then log the summary and save it."""
-    report = CycleReport(skipped=dict(skipped or {}))
+def open_cycle(spark: SparkSession, data_dir: str, store_dir: str | None, settings: Settings, name: str) -> Job:
+    """The job of a cycle, whose loaders share what they derive alike.
+
+    A cycle that was stopped or partial is resumed with its own ``as_of``, so that the sources which had finished stamp
+    nothing anew. That happens once only, or a source that keeps failing would hold back the time of all the others.
+    """
+    job = Job.open(spark, data_dir, store_dir, settings, SharedWork())
+    start, summary = (job.store.ledger.last_note(table, name) for table in (STARTS, SUMMARIES))
+    is_done = not start or (summary.get("status") == COMPLETED and summary["finished_at"] > start["finished_at"])
+    resumes = not (is_done or start["resumes"])
+    as_of = datetime.fromisoformat(start["as_of"]) if resumes else settings.as_of
+    job.store.ledger.add_note(STARTS, name, {"as_of": as_of.isoformat(), "resumes": resumes})
+    return replace(job, settings=replace(settings, as_of=as_of))
+
+
+def run_cycle(
+    job: Job, name: str, *phases: Sequence[Source], report: CycleReport | None = None, with_counts: bool = True
+) -> CycleReport:
+    """Run the phases in turn and the sources of a phase side by side, then log the summary and save it.
+
+    ``report`` may already hold skipped sources and errors. ``with_counts`` has each load save what ``tally`` needs.
+    """
+    report = report or CycleReport()
     for phase in phases:
-        sources = [source for source in phase if source.name not in report.skipped]
-        tasks = [(source, loader) for source in sources for loader in source.loaders]
-        actions = [partial(job.run, loader) for _, loader in tasks]
-        for (source, loader), done in zip(tasks, side_by_side(job.store.spark, actions, job.settings.parallel_writes)):
+        tasks = [(source, loader) for source in phase if source.name not in report.skipped for loader in source.loaders]
+        actions = [partial(job.run, each, source.account_keys(each) if with_counts else ()) for source, each in tasks]
+        for (source, _), done in zip(tasks, side_by_side(job.store.spark, actions, job.settings.parallel_writes)):
             if error := done.exception():
-                log.error("%s: could not load %s", name, loader.table.name, exc_info=error)
-                report.errors.append((source.name, f"{type(error).__name__}: {error}".splitlines()[0]))
+                report.add_error(source.name, error)
             else:
                 report.writes.setdefault(source.name, []).append(done.result())
     log.info("%s: %s", name, report.summary())
@@ -76,29 +108,34 @@ def run_cycle(job: Job, name: str, *phases: Sequence[Source], skipped: Mapping[s
     return report
 
 
-def tally(job: Job, sources: Sequence[Source], *, with_collected: bool = True) -> DataFrame:
-    """One row for each record that the raw tables give the sources, and one for each that their tables hold.
+def tally(job: Job, sources: Sequence[Source]) -> DataFrame:
+    """Rows of ``source_name``, ``scope_id``, ``collected`` and ``ingested``, to be summed. No raw table is read.
 
-    The columns are ``source_name``, ``scope_id``, and ``collected`` and ``ingested``, of which one is 1 and the
-    other 0. The two sides are derived apart, so comparing their sums does check the load.
+    What was collected is known from the counts that each load took of its input, and what was ingested from the table
+    as it is now. So comparing the sums does check the store.
     """
-
-    def marked(rows: DataFrame, label: Column, scope: str, collected: int) -> DataFrame:
-        return rows.select(
-            label.alias("source_name"),
-            F.expr(f"coalesce({scope}, '') AS scope_id"),
-            F.lit(collected).alias("collected"),
-            F.lit(1 - collected).alias("ingested"),
-        )
-
-    parts = []
+    parts = [job.store.spark.range(0).selectExpr("'' AS source_name", "'' AS scope_id", "0L", "0L")]
     for source in sources:
-        label = source.label() if source.label else F.lit(source.name)
         for loader in source.loaders:
-            parts.append(marked(job.store.read(loader.table), label, loader.scope, collected=0))
-            if with_collected:
-                parts.append(marked(job.records(loader), label, loader.scope, collected=1))
-    return reduce(DataFrame.union, parts or [marked(job.store.spark.range(0), F.lit(""), "NULL", collected=0)])
+            keys = source.account_keys(loader)
+            parts.append(job.stored(loader).select(*keys, F.lit(0), F.lit(1)))
+            parts.append(_collected(job, loader, keys).select("*", F.lit(0)))
+    return reduce(DataFrame.union, parts).toDF("source_name", "scope_id", "collected", "ingested")
+
+
+def _collected(job: Job, loader: Loader, keys: Sequence[Column]) -> DataFrame:
+    """The saved counts. A load that another job made has none, and is taken at its stored rows."""
+    store, table = job.store, loader.table
+    counted = store.ledger.loads_with(COUNTS, table.name, loader.name)
+    ddl = f"{LOAD_ID} string, event_date date, source_name string, scope_id string, count bigint"
+    saved = store.ledger.read_part(COUNTS, ddl, counted if loader.follows else counted[-1:])
+    if not loader.follows:
+        return saved.select("source_name", "scope_id", "count")
+    saved = store.without_retired(table, saved).select("source_name", "scope_id", "count")
+    if not (others := set(store.ledger.loads(table.name)) - set(counted)):
+        return saved
+    uncounted = store.read_with_folders(table).where(F.col(LOAD_ID).isin(*map(load_id, others)))
+    return saved.union(uncounted.select(*keys, F.lit(1)))
 
 
 def account(records: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The cycle that loads all Spark applications, and logs and metrics for the newest ones of each workspace."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property
 
@@ -12,8 +12,8 @@ from signalyard.functions.text import is_filled
 from signalyard.functions.times import HOUR
 from signalyard.operators.joins import look_up, only_matching
 from signalyard.operators.latest import latest_by, top_per_key
-from signalyard.plans.cycling import Source, run_cycle
-from signalyard.plans.loading import Job, Loader
+from signalyard.plans.cycling import CycleReport, Source, open_cycle, run_cycle
+from signalyard.plans.loading import Loader
 from signalyard.session import as_work_table, cut_lineage
 from signalyard.sessions.history import HISTORY_METRICS, history_calls, history_metrics
 from signalyard.sessions.loads import APPLICATIONS
@@ -27,6 +27,8 @@ RECENT_HOURS = 6
 LOG_TYPES = ("driver", "executor")
 TAIL_LINES = 500
 
+# These tails are shorter than those of the log load and numbered otherwise, so they have a table of their own.
+RECENT_LOG_LINES = replace(LOG_LINES.table, name="recent_session_log_lines")
 SESSION_PROBLEMS = Table(
     "drilldown_problems", "time_generated timestamp, workspace_id string, session_id string, problem string"
 )
@@ -77,7 +79,7 @@ class Drilldown:
         return found.withColumn("time_generated", F.lit(as_of))
 
 
-def _source(name: str, table: Table, rows: Callable[[], DataFrame], identity: tuple[str, ...]) -> Source:
+def _source(name: str, table: Table, rows: Callable[[], DataFrame], identity: tuple[str, ...] = ()) -> Source:
     return Source(name, [Loader(table, lambda raw, settings: rows(), identity=identity, name="drilldown")])
 
 
@@ -96,30 +98,27 @@ def cycle_spark_drilldown(
     or history call failed is noted in a table of problems, and the others go on. If a whole source fails, its count
     is null.
     """
-    job = Job.open(spark, data_dir, store_dir, settings)
-    sessions = as_work_table(newest_sessions(job.raw["livy_sessions"], settings.as_of, per_workspace))
+    job = open_cycle(spark, data_dir, store_dir, settings, "cycle_spark_drilldown")
+    as_of = job.settings.as_of
+    sessions = as_work_table(newest_sessions(job.raw["livy_sessions"], as_of, per_workspace))
     chosen = Drilldown(job.raw, sessions)
-    logs = _source("logs", LOG_LINES.table, lambda: log_tails(chosen.logs, LOG_TYPES, TAIL_LINES), ("log_id",))
+    logs = _source("logs", RECENT_LOG_LINES, lambda: log_tails(chosen.logs, LOG_TYPES, TAIL_LINES), ("log_id",))
     metrics = _source(
         "metrics",
         HISTORY_METRICS.table,
         lambda: history_metrics(chosen.calls.where("NOT failed_call")),
         HISTORY_METRICS.identity,
     )
-    problems = _source(
-        "problems",
-        SESSION_PROBLEMS,
-        lambda: chosen.problems(with_logs, with_metrics, settings.as_of),
-        ("session_id", "problem"),
-    )
+    problems = _source("problems", SESSION_PROBLEMS, lambda: chosen.problems(with_logs, with_metrics, as_of))
     sources = [Source("applications", [APPLICATIONS]), logs, metrics]
     skipped = {source.name: "switched off" for source, on in ((logs, with_logs), (metrics, with_metrics)) if not on}
-    report = run_cycle(job, "cycle_spark_drilldown", sources, [problems], skipped=skipped)
+    report = CycleReport(skipped=skipped)
+    run_cycle(job, "cycle_spark_drilldown", sources, [problems], report=report, with_counts=False)
 
     def with_count(rows: DataFrame, name: str, source: Source, key: str) -> DataFrame:
         if not report.succeeded([source]):
             return rows.withColumn(name, F.lit(0 if source.name in skipped else None).cast("bigint"))
-        counts = job.records(source.loaders[0]).groupBy(key).agg(F.count("*").alias(name))
+        counts = job.stored(source.loaders[0]).groupBy(key).agg(F.count("*").alias(name))
         return look_up(rows, counts, key).select(*rows.columns, F.zeroifnull(name).alias(name))
 
     with_lines = with_count(sessions, "log_lines", logs, "session_id")

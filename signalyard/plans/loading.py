@@ -2,23 +2,28 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.session import cut_lineage, run_together
+from signalyard.plans.waiting import WAITING, WAITING_COLUMNS, Awaits, WaitingList
+from signalyard.session import SharedWork, cut_lineage, run_together
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.raw import RawTables, path_of
-from signalyard.storage.store import Store
-from signalyard.storage.tables import Table
+from signalyard.storage.ledger import LOAD_ID, load_id
+from signalyard.storage.store import CURRENT, Store, row_digest
+from signalyard.storage.tables import EVENT_DATE, Table
 from signalyard.storage.writing import WriteOptions, WriteReport
 
 log = logging.getLogger(__name__)
 
+# The part in which a load keeps how many rows it was handed, by day and by whatever it is asked to count by.
+COUNTS = "counts"
+
 
 @dataclass(frozen=True)
 class Loader:
@@ -28,8 +33,11 @@ class Loader:
         table: The table to append to.
         build: Maps the raw tables to its rows, plus any flag columns.
         follows: The raw table whose files are each loaded once; a rerun reads only those that are new.
-        identity: The columns that, with the table's time, tell a row which is already stored and is left out. This
-            serves loaders that may see the same input again, such as those that describe a current state.
+        unpack: Turns the rows of the followed table into those that ``awaits`` and ``build`` see in its place.
+        awaits: What a row of the followed table needs before it can be loaded. Until then it is tried at every load.
+        relabel: Looks up again, for stored rows, what ``build`` took from other tables that may have grown since.
+        identity: The columns that, with the table's time, tell a row which is already stored and is left out. A loader
+            that follows no table describes a current state; its identity is the whole row unless one is given.
         with_later_polls: Besides the new files, read all rows that were polled since the oldest in them, because
             such a row may complete or supersede a new one. Needs ``follows`` and ``identity``.
         skip_flags: See ``WriteOptions``.
@@ -42,6 +50,9 @@ class Loader:
     table: Table
     build: Callable[[RawTables, Settings], DataFrame]
     follows: str | None = None
+    unpack: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    awaits: Awaits | None = None
+    relabel: Callable[[DataFrame, RawTables], DataFrame] | None = None
     identity: tuple[str, ...] = ()
     with_later_polls: bool = False
     skip_flags: tuple[str, ...] = ()
@@ -50,6 +61,28 @@ class Loader:
     scope: str = "workspace_id"
     name: str = "load"
 
+    def only_for(self, table: str, column: str, wanted: DataFrame) -> Self:
+        """The loader as if a raw table had only the rows whose ``column`` is in the one of ``wanted``.
+
+        What this leaves out of the followed table waits, so a later load without the restriction still gets it.
+        """
+
+        def narrow(raw: RawTables) -> RawTables:
+            return raw.replacing(table, raw[table].join(wanted.toDF(column), column, "left_semi"))
+
+        def known(raw: RawTables, settings: Settings) -> DataFrame | None:
+            return wanted if table == self.follows else self.awaits.known(narrow(raw), settings)
+
+        awaits = Awaits(self.awaits.key, known) if self.follows else None
+        narrowed = replace(self, build=lambda raw, settings: self.build(narrow(raw), settings), awaits=awaits)
+        return replace(narrowed, in_time_order=False)
+
+    def written(self, rows: DataFrame) -> DataFrame:
+        """Those of some built rows that a write keeps, in the shape of the table."""
+        for flag in self.skip_flags:
+            rows = rows.where(~F.col(flag).eqNullSafe(True))
+        return self.table.conform(rows)
+
 
 @dataclass(frozen=True)
 class Job:
@@ -61,48 +94,76 @@ class Job:
 
     @classmethod
     def open(
-        cls, spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        store_dir: str | None = None,
+        settings: Settings = DEFAULTS,
+        shared: SharedWork | None = None,
     ) -> Self:
         """Check the settings; nothing is read before they pass."""
         settings.check()
-        return cls(RawTables(spark, data_dir, settings), Store(spark, store_dir), settings)
+        return cls(RawTables(spark, data_dir, settings, shared), Store(spark, store_dir), settings)
 
-    def records(self, loader: Loader) -> DataFrame:
-        """All the rows that the raw tables give the loader, stored or not. Nothing is written."""
-        rows = loader.build(self.raw, self.settings)
-        for flag in loader.skip_flags:
-            rows = rows.where(~F.col(flag).eqNullSafe(True))
-        return loader.table.conform(rows)
-
-    def run(self, loader: Loader) -> WriteReport:
+    def run(self, loader: Loader, counted_by: Sequence[Column] = ()) -> WriteReport:
         """Append what the loader has not loaded yet."""
-        table, raw, note = loader.table, self.raw, {}
+        table = loader.table
         # The load is named first, so that of two jobs that race for the same input only one can publish it.
         load = self.store.ledger.next_load(table.name, loader.name)
-        if loader.follows:
-            files = self.store.ledger.unread(table.name, loader.name, raw.files(loader.follows))
-            self._warn_of_changes(loader, files)
-            if not files:
-                log.info("%s: no new files", table.name)
-                return WriteReport(table.name)
-            narrow = raw.polled_since_files if loader.with_later_polls else raw.only_files
-            raw, note = narrow(loader.follows, files), {"files": files, "filters": self.settings.filters}
-        rows = loader.build(raw, self.settings)
-        if loader.identity and self.store.holds(table):
-            built_once = cut_lineage(table.conform(rows, *loader.skip_flags, *loader.count_flags))
-            rows = self.store.unseen(table, built_once, loader.identity)
+        if not (found := self._new_input(loader) if loader.follows else (self.raw, {}, {})):
+            log.info("%s: no new files", table.name)
+            return WriteReport(table.name)
+        raw, note, parts = found
+        built = rows = loader.build(raw, self.settings)
+        identity = loader.identity if loader.follows else loader.identity or table.columns
+        adds_to_history = bool(identity) and self.store.holds(table)
+        if adds_to_history:
+            built = cut_lineage(table.conform(rows, *loader.skip_flags, *loader.count_flags))
+            rows = self.store.unseen(table, built, identity)
+        # A followed table is accounted for load by load, and a state as a whole.
+        handed = loader.written(rows if loader.follows else self.store.unexpired(table, built))
+        if adds_to_history and not loader.follows:
+            digests = handed.select(row_digest(table, identity))
+            note["identity"], parts[CURRENT] = identity, digests.distinct() if loader.identity else digests
+        if counted_by:
+            folder = [F.lit(load_id(load)).alias(LOAD_ID), F.to_date(table.time_column).alias(EVENT_DATE)]
+            parts[COUNTS] = handed.groupBy(*folder, *counted_by).count()
         options = WriteOptions(loader.skip_flags, loader.count_flags, loader.in_time_order)
-        return self.store.append(table, rows, load, note, options)
+        return self.store.append(table, rows, load, note, options, parts)
 
     def run_all(self, loaders: Sequence[Loader]) -> list[WriteReport]:
         """Run several loaders side by side."""
         actions = [partial(self.run, loader) for loader in loaders]
         return run_together(self.store.spark, actions, self.settings.parallel_writes)
 
+    def stored(self, loader: Loader) -> DataFrame:
+        """What the loader's table holds; of a state, only the rows that are current."""
+        return self.store.read(loader.table) if loader.follows else self.store.current(loader.table, loader.name)
+
     def load(self, loader: Loader, *companions: Loader) -> DataFrame:
-        """Run the loaders and give what the first one's table then holds."""
+        """Run the loaders and give what is then ``stored`` of the first, with labels that are up to date."""
+        is_stale = loader.relabel and self.store.holds(loader.table)
         self.run_all([loader, *companions])
-        return self.store.read(loader.table)
+        rows = self.stored(loader)
+        return loader.table.conform(loader.relabel(rows, self.raw)) if is_stale else rows
+
+    def _new_input(self, loader: Loader) -> tuple[RawTables, dict, dict[str, DataFrame]] | None:
+        """The raw tables with just the new and the released rows of the followed one, and the load's note and parts."""
+        ledger, name, whole = self.store.ledger, loader.follows, self.raw[loader.follows]
+        files = ledger.unread(loader.table.name, loader.name, self.raw.files(name))
+        self._warn_of_changes(loader, files)
+        narrow = self.raw.polled_since_files if loader.with_later_polls else self.raw.only_files
+        new_rows, released, parts = narrow(name, files)[name], None, {}
+        if loader.awaits:
+            entries = ledger.last_part(WAITING, WAITING_COLUMNS, loader.table.name, loader.name)
+            known = loader.awaits.known(self.raw, self.settings)
+            waiting = WaitingList(loader.awaits.key, known, entries, loader.unpack)
+            released = waiting.released(whole)
+            parts = {} if known is None else {WAITING: self.raw.shared(waiting.remaining(new_rows))}
+        if not files and released is None:
+            return None
+        rows = loader.unpack(new_rows) if released is None else loader.unpack(new_rows).unionByName(released)
+        return self.raw.replacing(name, rows), {"files": files, "filters": self.settings.filters}, parts
 
     def _warn_of_changes(self, loader: Loader, new_files: Sequence[str]) -> None:
         """A file is read only once, so neither another filter nor other content has any effect on it afterwards."""

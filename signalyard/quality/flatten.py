@@ -6,15 +6,15 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.activity.records import PAGE_EVENT_COLUMNS, paged_events
+from signalyard.activity.records import PAGE_EVENT_COLUMNS, in_chosen_workspace, paged_events
 from signalyard.functions import json_values as js
-from signalyard.operators.latest import earliest_by
 from signalyard.plans.loading import Job, Loader
 from signalyard.quality.custom_records import KEYS_BY_KIND, required_keys
 from signalyard.runs.records import paged_runs
 from signalyard.runs.steps import STEP_COLUMNS, unified_steps
+from signalyard.session import SharedWork
 from signalyard.settings import DEFAULTS, Settings
-from signalyard.sources.pages import distinct_pages, of_feed, page_elements, page_records
+from signalyard.sources.pages import distinct_pages, page_elements
 from signalyard.sources.raw import RawTables
 from signalyard.storage.tables import Table
 
@@ -40,15 +40,31 @@ def _custom_fields(records: DataFrame) -> DataFrame:
     return records.withColumns({_column_name(key): js.typed("record", key, kind) for key, kind in CUSTOM_KEYS.items()})
 
 
-def _feed_loader(feed: str, read_fields: Callable[[DataFrame], DataFrame], ddl: str) -> Loader:
-    return Loader(
-        Table(f"landed_{feed}", f"{_ELEMENT}, {ddl}", "fetched_at"),
-        lambda raw, settings: read_fields(page_records(distinct_pages(of_feed(raw["landed_pages"], feed)))),
-        follows="landed_pages",
-        identity=("page_id",),
+def _elements(pages: DataFrame) -> DataFrame:
+    """The elements of the distinct pages, each with its ``destination``: a known feed's table, or else the rest."""
+    is_loaded = (F.col("outcome") == "record") & F.col("feed").isin(*FEED_LOADERS)
+    return page_elements(distinct_pages(pages)).withColumns(
+        {
+            "body": F.when(F.col("outcome") == "broken", F.col("body")),
+            "destination": F.when(is_loaded, F.col("feed")).otherwise("rest"),
+        }
     )
 
 
+def _bound_for(raw: RawTables, destination: str) -> DataFrame:
+    """The pages are deduplicated and parsed once for all the tables, and each reads only its own share."""
+    return raw.shared(_elements(raw["landed_pages"]), "destination").where(F.col("destination") == destination)
+
+
+def _feed_loader(feed: str, read_fields: Callable[[DataFrame], DataFrame], ddl: str) -> Loader:
+    def build(raw: RawTables, settings: Settings) -> DataFrame:
+        records = read_fields(_bound_for(raw, feed))
+        return records.where(in_chosen_workspace(settings)) if feed == "audit_feed" else records
+
+    table = Table(f"landed_{feed}", f"{_ELEMENT}, {ddl}", "fetched_at")
+    return Loader(table, build, follows="landed_pages", identity=("page_id",))
+
+
 FEED_LOADERS = {
     feed: _feed_loader(feed, read_fields, ddl)
     for feed, read_fields, ddl in (
@@ -85,13 +101,12 @@ def quarantine_table(name: str) -> Table:
     return Table(name, f"{_ELEMENT}, feed string, workspace_id string, reason string, raw_text string", "fetched_at")
 
 
-def _quarantined(raw: RawTables, settings: Settings) -> DataFrame:
-    """Repeats are removed after the filter, so that only what is unreadable is shuffled."""
-    unreadable = unreadable_elements(page_elements(raw["landed_pages"]))
-    return earliest_by(unreadable, ["page_id", "element_number"], ["fetched_at"])
-
-
-QUARANTINE = Loader(quarantine_table("quarantined_pages"), _quarantined, follows="landed_pages", identity=("page_id",))
+QUARANTINE = Loader(
+    quarantine_table("quarantined_pages"),
+    lambda raw, settings: unreadable_elements(_bound_for(raw, "rest")),
+    follows="landed_pages",
+    identity=("page_id",),
+)
 
 
 def flatten_landed_pages(
@@ -101,13 +116,14 @@ def flatten_landed_pages(
 
     With ``Settings.page_folder``, the pages are read from a folder of JSON files.
     """
-    job = Job.open(spark, data_dir, store_dir, settings)
+    parsed = SharedWork()
+    job = Job.open(spark, data_dir, store_dir, settings, parsed)
     job.run_all([*FEED_LOADERS.values(), QUARANTINE])
 
     def of_record(value: Column) -> Column:
         return F.when(F.col("outcome") == "record", value)
 
-    return page_elements(distinct_pages(job.raw["landed_pages"])).select(
+    return parsed.if_done(_elements(job.raw["landed_pages"])).select(
         "page_id",
         "element_number",
         "feed",

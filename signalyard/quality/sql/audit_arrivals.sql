@@ -7,6 +7,7 @@ UNION ALL SELECT * FROM {{arrivals: capacity_polls}}
 UNION ALL SELECT * FROM {{arrivals: livy_sessions}}
 UNION ALL SELECT * FROM {{arrivals: resource_samples}}
 UNION ALL SELECT * FROM {{arrivals: session_logs}}
+UNION ALL SELECT * FROM {{arrivals: diagnostic_logs}}
 UNION ALL SELECT * FROM {{arrivals: gateway_lines}}
 UNION ALL SELECT * FROM {{arrivals: landed_pages}}
 UNION ALL SELECT * FROM {{arrivals: detail_responses}}

@@ -17,6 +17,7 @@ from signalyard.inventory.records import (
     of_type,
 )
 from signalyard.plans.loading import Job, Loader
+from signalyard.plans.waiting import Awaits
 from signalyard.runs.records import REFRESH_JOB, is_refresh, paged_runs, recently_started
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.pages import of_feed, records_and_broken_pages
@@ -27,6 +28,7 @@ _OUTCOME = "status string, start_time timestamp, end_time timestamp, duration_ms
 _CAUSE = "invoke_type string, job_type string, root_activity_id string, failure_reason string"
 # The workspace that the inventory lists the item in. Cycles account by it, since a poll may name another one.
 _OWNER = "item_workspace_id"
+_TYPES_WITH_RUNS = (ORCHESTRATION, DATA_FLOW, SEMANTIC_MODEL, NOTEBOOK, SPARK_JOB)
 
 
 def chosen_items(raw: RawTables, settings: Settings) -> DataFrame:
@@ -35,10 +37,13 @@ def chosen_items(raw: RawTables, settings: Settings) -> DataFrame:
     return items.where(F.col("item_id").isin(*settings.item_ids)) if settings.item_ids else items
 
 
+LISTED_ITEM = Awaits("item_id", lambda raw, settings: chosen_items(raw, settings).select("item_id"))
+
+
 def runs_of(raw: RawTables, settings: Settings, item_type: str) -> DataFrame:
-    """The recently started runs of the items of one type, with their item's labels. Runs of unknown items go."""
-    runs = raw["job_runs"].join(item_labels(chosen_items(raw, settings), item_type), "item_id")
-    return recently_started(runs, settings.lookback_hours)
+    """The recently started runs of the items of one type, with their item's labels. Runs of unknown items wait."""
+    runs = raw["job_runs"].join(item_labels(chosen_items(raw, settings), *_TYPES_WITH_RUNS), "item_id")
+    return of_type(raw.shared(recently_started(runs, settings.lookback_hours), "item_type"), item_type)
 
 
 def _flow_run_loader(name: str, item_type: str) -> Loader:
@@ -48,6 +53,7 @@ def _flow_run_loader(name: str, item_type: str) -> Loader:
         Table(name, ddl, required=("workspace_id", "run_id", "status")),
         lambda raw, settings: runs_of(raw, settings, item_type),
         follows="job_runs",
+        awaits=LISTED_ITEM,
         scope=_OWNER,
     )
 
@@ -60,7 +66,8 @@ def _poll_stamped_loader(name: str, item_type: str, prefix: str) -> Loader:
 
     ddl = f"""time_generated timestamp, workspace_id string, {prefix}_id string, {prefix}_name string,
         run_id string, {_OUTCOME}, {_OWNER} string"""
-    return Loader(Table(name, ddl, required=("workspace_id", "run_id")), build, follows="job_runs", scope=_OWNER)
+    table = Table(name, ddl, required=("workspace_id", "run_id"))
+    return Loader(table, build, follows="job_runs", awaits=LISTED_ITEM, scope=_OWNER)
 
 
 def _refreshes(raw: RawTables, settings: Settings) -> DataFrame:
@@ -89,7 +96,7 @@ def _report_datasets(raw: RawTables, settings: Settings) -> DataFrame:
 
 def _report_refreshes(raw: RawTables, settings: Settings) -> DataFrame:
     names = _report_datasets(raw, settings).select("dataset_id", "dataset_name")
-    pages = of_feed(raw["landed_pages"], "job_instances").withColumnRenamed("item_id", "dataset_id")
+    pages = raw["landed_pages"].withColumnRenamed("item_id", "dataset_id")
     runs = paged_runs(records_and_broken_pages(pages.join(names, "dataset_id"))).withColumn(
         "time_generated", F.when(is_filled("end_time_utc"), F.col("end_time")).otherwise(F.col("start_time"))
     )
@@ -116,6 +123,7 @@ DATASET_REFRESHES = Loader(
     ),
     _refreshes,
     follows="job_runs",
+    awaits=LISTED_ITEM,
 )
 
 DATASET_METADATA = Loader(
@@ -126,7 +134,6 @@ DATASET_METADATA = Loader(
         required=("workspace_id", "dataset_name"),
     ),
     _dataset_metadata,
-    identity=("dataset_id",),
     in_time_order=True,
 )
 
@@ -139,6 +146,8 @@ REFRESH_REPORT = Loader(
     ),
     _report_refreshes,
     follows="landed_pages",
+    unpack=lambda pages: of_feed(pages, "job_instances"),
+    awaits=LISTED_ITEM,
     skip_flags=("broken_page",),
 )
 
@@ -149,7 +158,6 @@ REFRESH_REPORT_DATASETS = Loader(
         description string, item_type string""",
     ),
     _report_datasets,
-    identity=("dataset_id",),
     in_time_order=True,
 )
 

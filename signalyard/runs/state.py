@@ -5,12 +5,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.operators.joins import only_matching
 from signalyard.plans.loading import Job
 from signalyard.runs.records import with_times
 from signalyard.settings import DEFAULTS, Settings, SettingsError
 from signalyard.storage.store import REVISION, Store
-from signalyard.storage.tables import EVENT_DATE, Table
+from signalyard.storage.tables import Table
+
+MERGES_PER_COMPACTION = 100
 
 RUN_STATE = Table(
     "run_state",
@@ -20,23 +21,31 @@ RUN_STATE = Table(
 )
 
 
+def run_states(store: Store) -> DataFrame:
+    """The current state of every run, once."""
+    return _newest(store.read(RUN_STATE))
+
+
 def merge_polls(store: Store, polls: DataFrame, note: dict | None = None) -> None:
     """Insert the new runs and update the known ones. Merging polls again, or in another order, changes nothing.
 
-    Runs are stored by the day they were first seen, and only the days that hold a polled run are rewritten.
+    A merge writes only the runs that were polled, and ``run_states`` picks the newest version. Every so many merges
+    the table is compacted to one row per run.
     """
     seen = F.col("fetched_at")
     states = RUN_STATE.conform(with_times(polls).withColumns({"first_seen": seen, "last_seen": seen}))
-    days = []
-    if store.holds(RUN_STATE):
-        stored = store.read(RUN_STATE, with_date=True)
-        days = [row[0] for row in only_matching(stored, polls, "run_id").select(EVENT_DATE).distinct().collect()]
-        states = states.unionByName(stored.where(F.col(EVENT_DATE).isin(days)).drop(EVENT_DATE))
+    compacts = (len(store.ledger.loads(RUN_STATE.name)) + 1) % MERGES_PER_COMPACTION == 0
+    if compacts:
+        states = states.unionByName(store.read(RUN_STATE))
+    store.revise(RUN_STATE, store.days(RUN_STATE) if compacts else (), _newest(states), note)
+
+
+def _newest(states: DataFrame) -> DataFrame:
     merged = states.groupBy("run_id").agg(
         F.max_by(F.struct(*states.drop("run_id", "first_seen").columns), "last_seen").alias("newest"),
         F.min("first_seen").alias("first_seen"),
     )
-    store.revise(RUN_STATE, {day.isoformat() for day in days}, merged.select("run_id", "first_seen", "newest.*"), note)
+    return merged.select("run_id", "first_seen", "newest.*").select(*RUN_STATE.columns)
 
 
 def _stretches(polls: DataFrame, count: int) -> list[DataFrame]:
@@ -65,4 +74,4 @@ def upsert_run_state(
         for number, polls in enumerate(stretches[merged:], start=merged + 1):
             note = {"files": files} if number == loads else {"backlog": backlog, "merged": number}
             merge_polls(job.store, polls, note)
-    return job.store.read(RUN_STATE)
+    return run_states(job.store)

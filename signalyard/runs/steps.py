@@ -10,10 +10,11 @@ from signalyard.inventory.records import ORCHESTRATION, of_type
 from signalyard.operators.joins import only_matching
 from signalyard.operators.latest import latest_by
 from signalyard.plans.loading import Job, Loader
+from signalyard.plans.waiting import Awaits
 from signalyard.runs.loads import chosen_items
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.pages import of_feed, page_records, records_and_broken_pages
-from signalyard.sources.raw import read_raw
+from signalyard.sources.raw import RawTables, read_raw
 from signalyard.storage.tables import Table
 
 STEP_COLUMNS = """
@@ -62,10 +63,15 @@ def unified_steps(records: DataFrame) -> DataFrame:
     )
 
 
-def orchestration_steps(pages: DataFrame, polls: DataFrame, items: DataFrame) -> DataFrame:
+def _orchestration_runs(raw: RawTables, settings: Settings) -> DataFrame:
+    orchestrations = of_type(chosen_items(raw, settings), ORCHESTRATION)
+    return raw["job_runs"].join(orchestrations, "item_id", "left_semi").select("run_id")
+
+
+def _orchestration_steps(raw: RawTables, settings: Settings) -> DataFrame:
     """The steps on the pages of known orchestration runs, and a row flagged ``broken_page`` for each such page."""
-    runs = polls.join(of_type(items, ORCHESTRATION), "item_id", "left_semi")
-    return unified_steps(records_and_broken_pages(only_matching(of_feed(pages, "activity_runs"), runs, "run_id")))
+    pages = only_matching(raw["landed_pages"], _orchestration_runs(raw, settings), "run_id")
+    return unified_steps(records_and_broken_pages(pages))
 
 
 ACTIVITY_RUNS = Loader(
@@ -73,8 +79,10 @@ ACTIVITY_RUNS = Loader(
         "activity_runs",
         f"time_generated timestamp, workspace_id string, item_id string, run_id string, {STEP_COLUMNS}",
     ),
-    lambda raw, settings: orchestration_steps(raw["landed_pages"], raw["job_runs"], chosen_items(raw, settings)),
+    _orchestration_steps,
     follows="landed_pages",
+    unpack=lambda pages: of_feed(pages, "activity_runs"),
+    awaits=Awaits("run_id", _orchestration_runs),
     skip_flags=("broken_page",),
 )
 

@@ -1,15 +1,20 @@
 """The Spark session, and the shared folder in which jobs keep their intermediate results."""
 
+import io
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import zipfile
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from signalyard.storage.files import Folder
+
 T = TypeVar("T")
 
 # Results depend on these: times without a zone are UTC, and of a repeated JSON key the last one counts.
@@ -49,6 +54,9 @@ STARTUP_CONF = {
     "spark.ui.enabled": "false",
 }
 
+_SOURCE_ARCHIVE = "signalyard-sources.zip"
+_SHIPPING = threading.Lock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs; ``conf`` overrides the tuning.
@@ -71,22 +79,6 @@ def lacking(spark: SparkSession, conf: Mapping[str, str]) -> dict[str, str]:
     return {key: value for key, value in conf.items() if spark.conf.get(key, None) is None}
 
 
-@contextmanager
-def overriding(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for the length of the block."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    try:
-        for key, value in conf.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -106,23 +98,60 @@ def new_work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library, once, to executors that run its Python code and may not have it installed."""
+    with _SHIPPING:
+        if not any(name.endswith(_SOURCE_ARCHIVE) for name in spark.sparkContext.listFiles):
+            folder = Folder(spark, new_work_folder(spark))
+            folder.write_bytes(_SOURCE_ARCHIVE, _zipped_sources())
+            spark.sparkContext.addPyFile(folder.url(_SOURCE_ARCHIVE))
+
+
+def _zipped_sources() -> bytes:
+    package, content = Path(__file__).parent, io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for path in package.rglob("*.py"):
+            archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
+    return content.getvalue()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor. Partitions and order stay."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def as_work_table(rows: DataFrame) -> DataFrame:
+def as_work_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder.
 
     Loops need this rather than ``cut_lineage``. A checkpoint keeps the planner's size estimate, which every join
     multiplies, until after a dozen passes the arithmetic on it takes longer than the work. A table has a true size.
     """
     folder = new_work_folder(rows.sparkSession)
-    rows.write.parquet(folder)
+    rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+class SharedWork:
+    """Work tables by the plan that made them, so that threads which need the same rows compute them only once."""
+
+    def __init__(self):
+        self._turn = threading.RLock()
+        self._tables: list[tuple[DataFrame, DataFrame]] = []
+
+    def once(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """The rows as a work table."""
+        with self._turn:
+            if self.if_done(rows) is rows:
+                self._tables.append((rows, as_work_table(rows, *partition_by)))
+            return self.if_done(rows)
+
+    def if_done(self, rows: DataFrame) -> DataFrame:
+        """The rows from their work table if there is one, and otherwise as they are."""
+        with self._turn:
+            return next((table for plan, table in self._tables if plan.sameSemantics(rows)), rows)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]], threads: int) -> list[Future[T]]:
     """Submit independent Spark actions together and wait for all of them, whether or not some fail."""
     with ThreadPoolExecutor(threads) as pool:

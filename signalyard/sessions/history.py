@@ -7,7 +7,7 @@ from signalyard.functions import json_values as js
 from signalyard.functions.times import read_time
 from signalyard.plans.loading import Job, Loader
 from signalyard.settings import DEFAULTS, Settings
-from signalyard.sources.responses import latest_responses
+from signalyard.sources.responses import last_calls, latest_responses
 from signalyard.storage.tables import Table
 
 APPLICATION, EXECUTORS, JOBS = ENDPOINTS = ("history_application", "history_executors", "history_jobs")
@@ -62,6 +62,7 @@ def history_calls(responses: DataFrame) -> DataFrame:
         "workspace_id",
         F.col("object_id").alias("application_id"),
         "endpoint",
+        "response_id",
         F.when(F.col("endpoint") == APPLICATION, whole_body).otherwise(js.elements("content")).alias("entries"),
     )
     return calls.withColumn("failed_call", F.isnull("entries"))
@@ -92,12 +93,12 @@ HISTORY_METRICS = Loader(
         spark_user string, completed boolean, executor_id string, host_port string, is_active boolean,
         rdd_blocks bigint, memory_used bigint, disk_used bigint, total_cores bigint, max_tasks bigint,
         job_id bigint, total_tasks bigint, active_tasks bigint, completed_tasks bigint, skipped_tasks bigint,
-        failed_tasks bigint""",
+        failed_tasks bigint, response_id bigint""",
         time_column="collected_at",
     ),
     lambda raw, settings: history_metrics(history_calls(raw["detail_responses"])),
     follows="detail_responses",
-    identity=("application_id", "metric_category"),
+    identity=("response_id",),
     with_later_polls=True,
     skip_flags=("failed_call",),
 )
@@ -106,5 +107,10 @@ HISTORY_METRICS = Loader(
 def ingest_history_metrics(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Load what the Spark history service says of each application, its executors and its jobs."""
-    return Job.open(spark, data_dir, store_dir, settings).load(HISTORY_METRICS)
+    """Load what the Spark history service says of each application, its executors and its jobs.
+
+    The table keeps what superseded responses said. The result has only the latest ones.
+    """
+    job = Job.open(spark, data_dir, store_dir, settings)
+    latest = last_calls(job.raw["detail_responses"], *ENDPOINTS)
+    return job.load(HISTORY_METRICS).join(latest, "response_id", "left_semi").drop("response_id")

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.text import first_filled, is_any_of
 from signalyard.functions.times import in_lookback, read_time
-from signalyard.inventory.records import LAKEHOUSE, NOTEBOOK, SPARK_JOB, item_labels
+from signalyard.inventory.records import LAKEHOUSE, NOTEBOOK, SPARK_JOB, item_labels, with_item_labels
+from signalyard.operators.joins import only_matching
 from signalyard.operators.latest import top_per_key
 from signalyard.plans.loading import Job, Loader
-from signalyard.sessions.records import TIME_SPELLINGS, application_id, last_log_lines, with_sizing
+from signalyard.plans.waiting import Awaits
+from signalyard.sessions.records import SESSION_DETAILS, TIME_SPELLINGS, application_id, last_log_lines, with_sizing
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.raw import RawTables
 from signalyard.storage.tables import Table
@@ -44,14 +46,35 @@ def polled_sessions(polls: DataFrame, items: DataFrame, lookback_hours: int) ->
     )
 
 
-def applications(polls: DataFrame, responses: DataFrame, settings: Settings, capped_per: str) -> DataFrame:
-    """The recently submitted sessions as applications, with the sizing that their detail calls gave."""
+def _relabelled_sessions(sessions: DataFrame, raw: RawTables) -> DataFrame:
+    of_workspace = F.equal_null("item_type", F.lit("Workspace"))
+    of_items = with_item_labels(sessions.where(~of_workspace), raw["workspace_items"])
+    return of_items.unionByName(sessions.where(of_workspace), allowMissingColumns=True)
+
+
+def _resized(stored: DataFrame, raw: RawTables) -> DataFrame:
+    return with_sizing(stored.drop(*SESSION_DETAILS), raw["detail_responses"])
+
+
+def _recently_submitted(polls: DataFrame, settings: Settings) -> DataFrame:
     submitted = polls.drop("application_id").withColumn("submission_time", read_time("submission_time"))
-    recent = submitted.where(in_lookback("submission_time", settings.lookback_hours, keep_missing=True))
-    if settings.max_applications:
-        newest_first = [F.desc("submission_time"), "session_id", F.desc("fetched_at")]
-        recent = top_per_key(recent, [capped_per], newest_first, settings.max_applications, "recency_rank")
-    sized = with_sizing(recent, responses).fillna({"tags": "{}"})
+    return submitted.where(in_lookback("submission_time", settings.lookback_hours, keep_missing=True))
+
+
+def _within_cap(rows: DataFrame, raw: RawTables, settings: Settings, per: str) -> DataFrame:
+    """With ``max_applications``, the rows of the newest sessions of all that were ever polled, each with every poll."""
+    if not settings.max_applications:
+        return rows
+    polls = _recently_submitted(raw.whole("livy_sessions"), settings)
+    sessions = polls.groupBy(per, "session_id").agg(F.max("submission_time").alias("submitted"))
+    newest = top_per_key(sessions, [per], [F.desc("submitted"), "session_id"], settings.max_applications, "rank")
+    return only_matching(rows, newest, per, "session_id").select(*rows.columns)
+
+
+def applications(polls: DataFrame, raw: RawTables, settings: Settings, capped_per: str) -> DataFrame:
+    """The recently submitted sessions as applications, with the sizing that their detail calls gave."""
+    recent = _within_cap(_recently_submitted(polls, settings), raw, settings, capped_per)
+    sized = with_sizing(recent, raw["detail_responses"]).fillna({"tags": "{}"})
     return sized.withColumnsRenamed(
         {"fetched_at": "collected_at", "app_id": "application_id", "session_name": "application_name"}
     )
@@ -59,8 +82,7 @@ def applications(polls: DataFrame, responses: DataFrame, settings: Settings, cap
 
 def _item_applications(raw: RawTables, settings: Settings) -> DataFrame:
     owners = raw["workspace_items"].where(is_any_of("item_type", [NOTEBOOK, SPARK_JOB, LAKEHOUSE]))
-    polls = raw["livy_sessions"].join(item_labels(owners), "item_id")
-    return applications(polls, raw["detail_responses"], settings, capped_per="item_id")
+    return applications(raw["livy_sessions"].join(item_labels(owners), "item_id"), raw, settings, capped_per="item_id")
 
 
 SESSIONS = Loader(
@@ -73,6 +95,7 @@ SESSIONS = Loader(
     ),
     lambda raw, settings: polled_sessions(raw["livy_sessions"], raw["workspace_items"], settings.lookback_hours),
     follows="livy_sessions",
+    relabel=_relabelled_sessions,
     skip_flags=("unidentified",),
 )
 
@@ -82,8 +105,9 @@ APPLICATIONS = Loader(
         f"collected_at timestamp, workspace_id string, {_APPLICATION}, tags string",
         time_column="collected_at",
     ),
-    lambda raw, settings: applications(raw["livy_sessions"], raw["detail_responses"], settings, "workspace_id"),
+    lambda raw, settings: applications(raw["livy_sessions"], raw, settings, capped_per="workspace_id"),
     follows="livy_sessions",
+    relabel=_resized,
     count_flags=("no_details",),
 )
 
@@ -96,6 +120,8 @@ ITEM_APPLICATIONS = Loader(
     ),
     _item_applications,
     follows="livy_sessions",
+    awaits=Awaits("item_id", lambda raw, settings: raw["workspace_items"].select("item_id")),
+    relabel=_resized,
     count_flags=("no_details",),
 )
 
@@ -111,11 +137,13 @@ def ingest_spark_applications(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load the Spark applications of all workspaces with the cores and memory that they were given."""
-    return Job.open(spark, data_dir, store_dir, settings).load(APPLICATIONS)
+    job = Job.open(spark, data_dir, store_dir, settings)
+    return _within_cap(job.load(APPLICATIONS), job.raw, settings, "workspace_id")
 
 
 def ingest_item_applications(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load the Spark applications of notebooks, job definitions and lakehouses, with sizing and duration."""
-    return Job.open(spark, data_dir, store_dir, settings).load(ITEM_APPLICATIONS)
+    job = Job.open(spark, data_dir, store_dir, settings)
+    return _within_cap(job.load(ITEM_APPLICATIONS), job.raw, settings, "item_id")

@@ -1,6 +1,5 @@
 """The CPU, memory and disk that Spark applications use: loads, summaries and waste."""
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.text import is_filled
 from signalyard.functions.times import DAY, HOUR, read_time
-from signalyard.inventory.records import item_labels
+from signalyard.inventory.records import item_labels, with_item_labels
 from signalyard.plans.loading import Job, Loader
 from signalyard.sessions.records import ACTIVE_STATES, application_id, current_sessions, submitted_from
 from signalyard.settings import DEFAULT_AS_OF, DEFAULTS, Settings
@@ -59,25 +58,41 @@ def _usage_in_range(raw: RawTables, settings: Settings) -> DataFrame:
     return readings(gather_by_day(labelled, "time_generated"))
 
 
-def _usage_of_active_sessions(raw: RawTables, settings: Settings) -> DataFrame:
+def _active_sessions(raw: RawTables, settings: Settings) -> DataFrame:
     sessions = current_sessions(raw["livy_sessions"].withColumn("application_id", application_id()))
     recent = submitted_from(sessions, settings.as_of - settings.lookback_hours * HOUR)
     active = recent.where(is_filled("application_id") & F.col("session_state").isin(*ACTIVE_STATES))
-    of_session = ["workspace_id", "session_id", "session_state"]
-    samples = timed_samples(raw["resource_samples"]).drop(*of_session)
-    labelled = samples.join(active.select("application_id", *of_session), "application_id")
-    return readings(gather_by_day(labelled, "time_generated"))
+    return active.select("application_id", "session_id", "workspace_id", "session_state")
 
 
-# Both loads append here; only the rows of the load of active sessions have a ``session_state``.
+def _usage_of_active_sessions(raw: RawTables, settings: Settings) -> DataFrame:
+    """A session may become active after its samples have landed, so all samples are looked at every time."""
+    samples = raw["resource_samples"].withColumn("file_hash", F.xxhash64("_metadata.file_path"))
+    unowned = timed_samples(samples).drop("workspace_id", "session_id")
+    return readings(gather_by_day(unowned.join(_active_sessions(raw, settings), "application_id"), "time_generated"))
+
+
+# Both loads append here; only the rows of the load of active sessions have a ``session_state`` and a ``file_hash``.
 RESOURCE_USAGE_TABLE = Table(
     "resource_usage",
     f"""time_generated timestamp, workspace_id string, session_id string, application_id string, item_id string,
     item_type string, item_name string, session_state string, resource_type string, executor_id string,
-    {measure_columns()}""",
+    {measure_columns()}, file_hash bigint""",
+)
+RESOURCE_USAGE = Loader(
+    RESOURCE_USAGE_TABLE,
+    _usage_in_range,
+    follows="resource_samples",
+    relabel=lambda usage, raw: with_item_labels(usage, raw["workspace_items"]),
+    in_time_order=True,
+)
+ACTIVE_USAGE = Loader(
+    RESOURCE_USAGE_TABLE,
+    _usage_of_active_sessions,
+    identity=("application_id", "session_id", "file_hash"),
+    in_time_order=True,
+    name="active",
 )
-RESOURCE_USAGE = Loader(RESOURCE_USAGE_TABLE, _usage_in_range, follows="resource_samples", in_time_order=True)
-ACTIVE_USAGE = replace(RESOURCE_USAGE, build=_usage_of_active_sessions, name="active")
 
 
 def ingest_resource_usage(
@@ -85,15 +100,18 @@ def ingest_resource_usage(
 ) -> DataFrame:
     """Load the resource samples as one row per Spark driver, executor and application total."""
     usage = Job.open(spark, data_dir, store_dir, settings).load(RESOURCE_USAGE)
-    return usage.where(F.isnull("session_state")).drop("session_state")
+    return usage.where(F.isnull("session_state")).drop("session_state", "file_hash")
 
 
 def ingest_active_session_usage(
     spark: SparkSession, data_dir: str, store_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Load resource usage for only those sessions that are running now, with their state."""
-    usage = Job.open(spark, data_dir, store_dir, settings).load(ACTIVE_USAGE)
-    return usage.where(F.isnotnull("session_state")).drop("item_id", "item_type", "item_name")
+    job = Job.open(spark, data_dir, store_dir, settings)
+    usage = job.load(ACTIVE_USAGE).drop("item_id", "item_type", "item_name", "file_hash")
+    # A reading is stored once, with the state that its session had then.
+    stateless = usage.drop("workspace_id", "session_state")
+    return stateless.join(_active_sessions(job.raw, settings), ["application_id", "session_id"]).select(*usage.columns)
 
 
 def _readings_of_last_day(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:

@@ -11,11 +11,12 @@ from datetime import UTC, datetime
 from typing import Self
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from signalyard.session import prepare
+from signalyard.functions.text import first_filled
+from signalyard.session import SharedWork, prepare
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.landed_files import read_page_files, read_report_files
 from signalyard.sources.schemas import RAW_SCHEMAS, samples_schema
@@ -67,17 +68,29 @@ def _read_parquet(
 class RawTables:
     """The raw tables as one job sees them: each is listed once, so files that land meanwhile wait for the next job."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
+    def __init__(
+        self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, shared: SharedWork | None = None
+    ):
         self._spark = prepare(spark)
         self._data_dir = data_dir
         self._settings = settings
-        self._tables: dict[str, DataFrame] = {}
+        self._shared = shared
+        self._listed: dict[str, DataFrame] = {}
+        self._replaced: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._tables:
-            return self._tables[name]
+        return self._replaced[name] if name in self._replaced else self.whole(name)
+
+    def whole(self, name: str) -> DataFrame:
+        """A table with all its files, even if it has been narrowed or replaced."""
+        if name in self._listed:
+            return self._listed[name]
         # Loaders run in threads; should two list a table at once, both get the listing of the first.
-        return self._tables.setdefault(name, self._read(name))
+        return self._listed.setdefault(name, self._read(name))
+
+    def shared(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Rows that several loaders derive alike. A job that was given ``SharedWork`` computes them once."""
+        return self._shared.once(rows, *partition_by) if self._shared else rows
 
     def files(self, name: str) -> list[str]:
         """The URIs of a table's files, sorted."""
@@ -91,13 +104,15 @@ class RawTables:
     def replacing(self, name: str, rows: DataFrame) -> Self:
         """The same tables, but for one."""
         changed = copy.copy(self)
-        changed._tables = self._tables | {name: rows}
+        changed._replaced = self._replaced | {name: rows}
         return changed
 
     def only_files(self, name: str, uris: Sequence[str]) -> Self:
         """The same tables, with one of them narrowed to some of its ``files``."""
         if list(uris) == self.files(name):
             return self
+        if not uris:
+            return self.replacing(name, self[name].where("false"))
         return self.replacing(name, self._read(name, [_GLOB_CHARACTER.sub(r"\\\g<0>", unquote(uri)) for uri in uris]))
 
     def polled_since_files(self, name: str, uris: Sequence[str]) -> Self:
@@ -118,5 +133,12 @@ class RawTables:
         else:
             rows = _read_parquet(self._spark, RAW_SCHEMAS[name], paths or [raw_path(self._data_dir, name)])
         if settings.workspace_ids and "workspace_id" in rows.columns:
-            rows = rows.where(F.col("workspace_id").isin(*settings.workspace_ids))
+            rows = rows.where(_may_belong_to(name, settings.workspace_ids))
         return rows
+
+
+def _may_belong_to(name: str, workspace_ids: Sequence[str]) -> Column:
+    """An event without a workspace is its collector's. An audit page holds events of any, to be filtered later."""
+    workspace = first_filled("workspace_id", "caller_workspace_id") if name == "audit_events" else F.col("workspace_id")
+    is_chosen = workspace.isin(*workspace_ids)
+    return is_chosen | (F.col("feed") == "audit_feed") if name == "landed_pages" else is_chosen

@@ -14,14 +14,19 @@ HTTP_FORBIDDEN = 403
 HTTP_NOT_FOUND = 404
 
 
+def last_calls(responses: DataFrame, *endpoints: str) -> DataFrame:
+    """The last response per endpoint and object, whatever its status."""
+    wanted = responses.where(F.col("endpoint").isin(*endpoints))
+    return latest_by(wanted, ["endpoint", "object_id"], ["fetched_at", "response_id"])
+
+
 def latest_responses(responses: DataFrame, *endpoints: str) -> DataFrame:
-    """The last response per endpoint and object, whatever its status, with its parsed body as ``content``.
+    """The ``last_calls``, each with its parsed body as ``content``.
 
     ``content`` is null for a broken body and for a failed call, whose body is only an error report. A failed call
     hides the good ones before it, because their content may no longer hold.
     """
-    wanted = responses.where(F.col("endpoint").isin(*endpoints))
-    latest = latest_by(wanted, ["endpoint", "object_id"], ["fetched_at", "response_id"])
+    latest = last_calls(responses, *endpoints)
     return js.with_parsed(latest, F.when(F.col("http_status") == HTTP_OK, F.col("body")), "content").drop("body")
 
 

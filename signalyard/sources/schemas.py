@@ -35,6 +35,8 @@ def samples_schema(measures: Iterable[str] = MEASURE_TYPES) -> str:
         aggregates struct<{reading}>, fetched_at timestamp"""
 
 
+_LOG = "log_id bigint, session_id string, workspace_id string, log_type string, log_text string, fetched_at timestamp"
+
 RAW_SCHEMAS = {
     "workspace_items": """
         item_id string, workspace_id string, item_type string, display_name string, model_name string,
@@ -74,9 +76,8 @@ RAW_SCHEMAS = {
         spark_ui_url string, app_info struct<spark_ui_url string>, log_tail array<string>, logs array<string>,
         fetched_at timestamp""",
     "resource_samples": samples_schema(),
-    "session_logs": """
-        log_id bigint, session_id string, workspace_id string, log_type string, log_text string,
-        fetched_at timestamp""",
+    "session_logs": _LOG,
+    "diagnostic_logs": _LOG,
     "gateway_lines": """
         computer string, folder string, file_name string, channel string, provider string, event_level int,
         raw_data string, fetched_at timestamp""",

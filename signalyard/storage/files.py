@@ -17,7 +17,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, root: str):
         self.root = str(root).rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: set[str] = set()
 
@@ -36,8 +37,17 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, sorted."""
         depth = pattern.count("/") + 1
-        found = self._file_system.globStatus(self._at(pattern)) or []
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found)
+        if not (found := self._file_system.globStatus(self._at(pattern))):
+            return []
+        # The paths cross from the JVM as one text, since a call for each would take longer than the listing.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\n"))
+
+    def version(self, path: str) -> str:
+        """A file's modification time and size, which change when it is replaced."""
+        status = self._file_system.getFileStatus(self._at(path))
+        return f"{status.getModificationTime()}-{status.getLen()}"
 
     def read_json(self, path: str) -> Any:
         """The content of a small JSON file."""

@@ -2,11 +2,12 @@
 
 Each write is a *load*: the folder ``<table>/load_id=<writer>-<number>``, which holds the data and a small JSON *note*
 of the input files that it read and of what became of their rows. Data and note appear together, with one rename, so
-a stop leaves either both or neither.
+a stop leaves either both or neither. The same goes for a load's *parts*: small Parquet tables for what a note is too
+small to hold.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from typing import Any
@@ -20,6 +21,15 @@ from signalyard.storage.files import Folder
 LOAD_ID = "load_id"
 # The underscore hides the note from readers of the data.
 _NOTE = "_note/note.json"
+_PARTS = "_parts"
+# The input files of this many loads are gathered in one snapshot, so that their notes need not be read again.
+LOADS_PER_SNAPSHOT = 50
+_SNAPSHOTS = "_files_read"
+
+
+def load_id(load: str) -> str:
+    """The value of the ``load_id`` column in the rows of a load."""
+    return load.rpartition("=")[2]
 
 
 @dataclass(frozen=True)
@@ -29,6 +39,10 @@ class Draft:
     url: str
     note: dict[str, Any]
 
+    def write_part(self, name: str, rows: DataFrame) -> None:
+        """Add a part to the load."""
+        rows.write.parquet(f"{self.url}/{_PARTS}/{name}")
+
 
 class Ledger:
     """The loads under one folder. A load is named by its path within that folder."""
@@ -41,6 +55,20 @@ class Ledger:
         """The loads of a table, each writer's oldest first."""
         return self._folder.glob(f"{table}/{LOAD_ID}={writer}-[0-9]*")
 
+    def loads_with(self, part: str, table: str, writer: str) -> list[str]:
+        """Those of a writer's loads that have the part, oldest first."""
+        found = self._folder.glob(f"{table}/{LOAD_ID}={writer}-[0-9]*/{_PARTS}/{part}")
+        return [path.removesuffix(f"/{_PARTS}/{part}") for path in found]
+
+    def read_part(self, part: str, ddl: str, loads: Sequence[str]) -> DataFrame:
+        """The rows of that part of all the loads."""
+        return self._spark.read.schema(ddl).parquet(*(self._folder.url(f"{load}/{_PARTS}/{part}") for load in loads))
+
+    def last_part(self, part: str, ddl: str, table: str, writer: str) -> DataFrame | None:
+        """The rows of that part of a writer's newest load, if that load has it."""
+        newest = [load for load in self.loads(table, writer)[-1:] if self._folder.exists(f"{load}/{_PARTS}/{part}")]
+        return self.read_part(part, ddl, newest) if newest else None
+
     def numbered(self, table: str, writer: str, number: int) -> str:
         """The path of a writer's load with that number, whether or not it exists."""
         return f"{table}/{LOAD_ID}={writer}-{number:09d}"
@@ -71,21 +99,28 @@ class Ledger:
 
     def unread(self, table: str, writer: str, files: Sequence[str]) -> list[str]:
         """Those of the input files that none of the writer's loads lists under ``files`` in its note, sorted."""
-        if not files or not self.loads(table, writer):
+        if not files or not (loads := self.loads(table, writer)):
             return sorted(files)
-        read = self._notes(table, writer, "files array<string>").select(F.explode("files").alias("file"))
+        snapshots = self.loads(f"{_SNAPSHOTS}/{table}", writer)[-1:]
+        later = [load for load in loads if f"{_SNAPSHOTS}/{load}" > max(snapshots, default="")]
+        read = self._spark.read.schema("file string").parquet(*map(self._folder.url, snapshots))
+        read = read.union(self._notes(later, "files array<string>").select(F.explode("files")))
+        if len(later) >= LOADS_PER_SNAPSHOT:
+            with suppress(FileExistsError), self._folder.publishing(f"{_SNAPSHOTS}/{later[-1]}") as draft:
+                read.write.parquet(self._folder.url(draft))
         offered = self._spark.createDataFrame(pa.table({"file": files}))
         return sorted(row.file for row in offered.join(read, "file", "left_anti").collect())
 
     def history(self) -> DataFrame:
         """One row per write to a table: its counts, its ``success_rate`` and its ``status``."""
         counts = "collected bigint, written bigint, failed bigint, invalid bigint, flags map<string, bigint>"
-        notes = self._notes("*", "*", f"load string, finished_at timestamp, report struct<table string, {counts}>")
+        schema = f"load string, finished_at timestamp, report struct<table string, {counts}>"
+        notes = self._notes(self.loads("[!_]*"), schema)
         writes = notes.select("load", "finished_at", "report.*").where(F.isnotnull("table"))
         status = F.when(F.col("collected") == 0, "skipped").when(F.col("failed") > 0, "partial").otherwise("completed")
         success_rate = F.round(F.try_divide(100 * F.col("written"), "collected"), 2)
         return writes.withColumns({"success_rate": success_rate, "status": status})
 
-    def _notes(self, table: str, writer: str, schema: str) -> DataFrame:
-        paths = [self._folder.url(f"{load}/{_NOTE}") for load in self.loads(table, writer)]
+    def _notes(self, loads: Sequence[str], schema: str) -> DataFrame:
+        paths = [self._folder.url(f"{load}/{_NOTE}") for load in loads]
         return self._spark.read.schema(schema).json(paths, mode="FAILFAST")

@@ -8,21 +8,31 @@ import logging
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.operators.joins import without_matching
-from signalyard.session import new_work_folder, prepare
+from signalyard.operators.joins import only_matching, without_matching
+from signalyard.session import new_work_folder, prepare, run_together
 from signalyard.storage.files import Folder
-from signalyard.storage.ledger import LOAD_ID, Ledger
+from signalyard.storage.ledger import LOAD_ID, Ledger, load_id
 from signalyard.storage.tables import EVENT_DATE, Table
 from signalyard.storage.writing import BY_DAY, WriteOptions, WriteReport, write_rows
 
 log = logging.getLogger(__name__)
 
 REVISION = "revision"
+# The part in which a load of a state lists the ``row_digest`` of every row that holds. A table's first needs none.
+CURRENT = "current"
+_DIGEST = "row_digest"
+
+
+def row_digest(table: Table, identity: Sequence[str]) -> Column:
+    """128 bits that stand for a row's time and ``identity``, nulls included."""
+    values = ", ".join(f"isnull(`{name}`), `{name}`" for name in (table.time_column, *identity))
+    return F.expr(f"array(xxhash64(1, {values}), xxhash64(2, {values}))").alias(_DIGEST)
 
 
 class Store:
@@ -47,12 +57,35 @@ class Store:
         if table.time_column is None:
             newest = self.ledger.loads(table.name, REVISION)[-1:]
             return self.spark.read.schema(table.ddl).parquet(*map(self.folder.url, newest))
+        rows = self.read_with_folders(table).drop(LOAD_ID)
+        return rows if with_date else rows.drop(EVENT_DATE)
+
+    def read_with_folders(self, table: Table) -> DataFrame:
+        """What a table with a time column holds now, with the ``load_id`` and ``event_date`` of each row's folder."""
         paths = [self.folder.url(table.name)] if self.folder.exists(table.name) else []
         rows = self.spark.read.schema(f"{table.ddl}, {LOAD_ID} string, {EVENT_DATE} date").parquet(*paths)
-        if retired := self.retired(table):
-            folder = F.expr(f"concat('{table.name}/{LOAD_ID}=', {LOAD_ID}, '/{EVENT_DATE}=', {EVENT_DATE})")
-            rows = rows.where(~folder.isin(retired))
-        return rows.drop(LOAD_ID) if with_date else rows.drop(LOAD_ID, EVENT_DATE)
+        return self.without_retired(table, rows)
+
+    def read_after(self, table: Table, time: datetime) -> DataFrame:
+        """The rows whose time is later than ``time``. The folders of earlier days are not read."""
+        days = self.read(table, with_date=True).where(F.col(EVENT_DATE) >= F.to_date(F.lit(time)))
+        return days.where(F.col(table.time_column) > time).drop(EVENT_DATE)
+
+    def current(self, table: Table, writer: str = "load") -> DataFrame:
+        """Of a table that keeps the history of a state, the rows that held at the writer's last load."""
+        holding = self.ledger.last_part(CURRENT, f"{_DIGEST} array<bigint>", table.name, writer)
+        if holding is None:
+            first = [load_id(load) for load in self.ledger.loads(table.name, writer)]
+            return self.read_with_folders(table).where(F.col(LOAD_ID).isin(first)).drop(LOAD_ID, EVENT_DATE)
+        digest = row_digest(table, self.ledger.last_note(table.name, writer)["identity"])
+        return only_matching(self.read(table).select("*", digest), holding, _DIGEST).drop(_DIGEST)
+
+    def without_retired(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Those of some rows with a ``load_id`` and an ``event_date`` whose folder still belongs to the table."""
+        if not (retired := self.retired(table)):
+            return rows
+        folder = F.expr(f"concat('{table.name}/{LOAD_ID}=', {LOAD_ID}, '/{EVENT_DATE}=', {EVENT_DATE})")
+        return rows.where(~folder.isin(retired))
 
     def days(self, table: Table) -> set[str]:
         """The days (``YYYY-MM-DD``) for which the table holds rows."""
@@ -66,20 +99,24 @@ class Store:
         """The note of the table's last revision; empty if there is none."""
         return self.ledger.last_note(table.name, REVISION)
 
+    def unexpired(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The rows, but for those that are older than what the table has already let go."""
+        time, kept_from = F.col(table.time_column), self.last_revision(table).get("kept_from")
+        return rows.where(time.isNull() | (time >= datetime.fromisoformat(kept_from))) if kept_from else rows
+
     def unseen(self, table: Table, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """The rows that are neither stored yet, going by their time and ``identity``, nor too old to be kept.
 
-        Only the stored rows from the same stretch of time are read.
+        Those columns must have the table's types. Only the stored rows from the same stretch of time are read.
         """
         if not self.holds(table):
             return rows
-        time = F.col(table.time_column)
-        if kept_from := self.last_revision(table).get("kept_from"):
-            rows = rows.where(time.isNull() | (time >= datetime.fromisoformat(kept_from)))
+        rows, time, digest = self.unexpired(table, rows), F.col(table.time_column), row_digest(table, identity)
         span = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
         first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
         nearby = F.col(EVENT_DATE).between(F.to_date(first), F.to_date(last)) & time.between(first, last)
-        return without_matching(rows, self.read(table, with_date=True).where(nearby), table.time_column, *identity)
+        stored = self.read(table, with_date=True).where(nearby).select(digest)
+        return without_matching(rows.select("*", digest), stored, _DIGEST).drop(_DIGEST)
 
     def append(
         self,
@@ -88,10 +125,12 @@ class Store:
         load: str,
         note: Mapping[str, Any] | None = None,
         options: WriteOptions = BY_DAY,
+        parts: Mapping[str, DataFrame] | None = None,
     ) -> WriteReport:
         """Conform the rows to the table and publish them as the given load. Failed or invalid rows only warn."""
         with self.ledger.publishing(load, note) as draft:
-            report = write_rows(table, rows, draft.url, options)
+            part_writes = (partial(draft.write_part, *part) for part in (parts or {}).items())
+            report, *_ = run_together(self.spark, [partial(write_rows, table, rows, draft.url, options), *part_writes])
             draft.note.update(table=asdict(table), report=asdict(report))
         log.log(logging.WARNING if report.failed else logging.INFO, "%s", report)
         if report.invalid:
@@ -122,7 +161,8 @@ class Store:
     def _discard(self, table: Table, retired: Sequence[str]) -> None:
         """Remove the retired folders that this run wrote. Those of earlier runs are left to the storage's owner."""
         if left := [folder for folder in retired if not self.folder.discard(folder)]:
-            log.info("%s has %d retired folders of earlier runs that can be removed", table.name, len(left))
+            level = logging.WARNING if table.time_column else logging.INFO
+            log.log(level, "%s: %d folders of earlier runs are retired but still on disk", table.name, len(left))
 
     def _day_folders(self, table: Table) -> list[str]:
         return self.folder.glob(f"{table.name}/{LOAD_ID}=*/{EVENT_DATE}=*")

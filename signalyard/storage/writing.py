@@ -59,7 +59,7 @@ def gather_by_day(rows: DataFrame, time: str) -> DataFrame:
 
 
 def write_rows(table: Table, rows: DataFrame, url: str, options: WriteOptions) -> WriteReport:
-    """Write the rows as Parquet to a new folder. Rows with a skip flag, and rows without a time, fail."""
+    """Write the rows as Parquet to a draft. Rows with a skip flag, and rows without a time, fail."""
     flags = [*options.skip_flags, *options.count_flags]
     rows = table.conform(rows, *flags)
     reasons_to_skip = [F.col(flag).eqNullSafe(True) for flag in options.skip_flags]
@@ -81,7 +81,8 @@ def write_rows(table: Table, rows: DataFrame, url: str, options: WriteOptions) -
         *(F.count_if(flag).alias(flag) for flag in flags),
         *(F.count_if(F.col(flag) & ~is_skipped).alias(f"written_{flag}") for flag in options.count_flags),
     )
-    counted.where(~is_skipped).drop(*flags).withColumns(partitions).write.partitionBy(*partitions).parquet(url)
+    kept = counted.where(~is_skipped).drop(*flags).withColumns(partitions)
+    kept.write.partitionBy(*partitions).parquet(url, mode="append")
 
     counts = observation.get
     return WriteReport(

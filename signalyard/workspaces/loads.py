@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signalyard.functions import json_values as js
 from signalyard.functions.times import read_time
-from signalyard.inventory.records import item_labels
+from signalyard.inventory.records import with_item_labels
 from signalyard.plans.loading import Job, Loader
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.responses import HTTP_FORBIDDEN, HTTP_OK, latest_responses, with_details
@@ -49,10 +49,7 @@ def workspace_configs(snapshots: DataFrame) -> DataFrame:
 
 def permissions(grants: DataFrame, items: DataFrame) -> DataFrame:
     """The grants on workspaces, items and capacities, with the name and type of the item where there is one."""
-    known = grants.where(F.col("assignment_type").isin(*ASSIGNMENT_TYPES))
-    # Most grants are not on an item. They pass the join by, instead of all meeting in the task of the null key.
-    on_items = known.where(F.isnotnull("item_id")).join(item_labels(items), "item_id", "left")
-    labelled = on_items.unionByName(known.where(F.isnull("item_id")), allowMissingColumns=True)
+    labelled = with_item_labels(grants.where(F.col("assignment_type").isin(*ASSIGNMENT_TYPES)), items)
     flags = {flag: F.col("assignment_type") == kind for flag, kind in GRANT_FLAGS.items()}
     return labelled.withColumnRenamed("fetched_at", "time_generated").withColumns(flags)
 
@@ -103,6 +100,7 @@ PERMISSIONS = Loader(
     ),
     lambda raw, settings: permissions(raw["role_assignments"], raw["workspace_items"]),
     follows="role_assignments",
+    relabel=lambda grants, raw: with_item_labels(grants, raw["workspace_items"]),
     count_flags=tuple(GRANT_FLAGS),
     scope="IF(assignment_type = 'Capacity', capacity_id, workspace_id)",
 )
@@ -115,7 +113,6 @@ GIT_STATES = Loader(
         branch_name string""",
     ),
     lambda raw, settings: git_states(raw["detail_responses"]),
-    identity=("workspace_id",),
     skip_flags=("failed_call",),
     count_flags=("no_details",),
 )

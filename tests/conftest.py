@@ -1,10 +1,9 @@
 import os
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from signalyard.session import build_session, overriding
+from signalyard.session import build_session
 from signalyard.storage.files import Folder
 from signalyard.storage.store import Store
 from tests.support import RawFolder
@@ -21,6 +20,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -59,8 +60,19 @@ def stop_before_publishing(monkeypatch):
 @pytest.fixture
 def set_conf(spark):
     """Changes Spark settings for one test."""
-    with ExitStack() as changes:
-        yield lambda conf: changes.enter_context(overriding(spark, conf))
+    before = {}
+
+    def change(conf: dict[str, str]) -> None:
+        for key, value in conf.items():
+            before.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -22,6 +22,7 @@ KEYS = {
     "livy_sessions": ("session_id", "fetched_at"),
     "resource_samples": (),
     "session_logs": ("log_id",),
+    "diagnostic_logs": ("log_id",),
     "gateway_lines": (),
     "landed_pages": ("page_id",),
     "detail_responses": ("response_id",),

@@ -23,6 +23,11 @@ def event(event_id: str, **fields) -> dict:
     return {"event_id": event_id, **usual, **fields}
 
 
+def grant(principal_id: str | None, **fields) -> dict:
+    usual = {"role_name": "Admin", "assignment_type": "Workspace", "workspace_id": "w"}
+    return {"principal_id": principal_id, **usual, **fields}
+
+
 def snapshot(workspace_id: str, **fields) -> dict:
     return {"workspace_id": workspace_id, "endpoint": "admin", "http_status": 200, **fields}
 

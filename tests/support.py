@@ -66,12 +66,11 @@ class RawFolder:
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """Run DuckDB SQL over the raw tables of a data folder."""
+    """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for table in RAW_SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
+        for path in Path(data_dir).glob("*.parquet"):
             if files := [str(file) for file in ([path] if path.is_file() else path.glob("*.parquet"))]:
-                connection.read_parquet(files).create_view(table)
+                connection.read_parquet(files).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -1,16 +1,21 @@
 """Cycles: accounting, failing sources, restarts and strategies."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from signalyard import jobs
 from signalyard.activity.loads import USER_ACTIVITY
+from signalyard.inventory.loads import SEMANTIC_MODELS
 from signalyard.plans.adaptive import SKIPPED_SOURCES
 from signalyard.plans.cycling import SUMMARIES
-from signalyard.plans.drilldown import SESSION_PROBLEMS
-from signalyard.sessions.logs import LOG_LINES
+from signalyard.plans.drilldown import RECENT_LOG_LINES, SESSION_PROBLEMS
+from signalyard.session import as_work_table
 from signalyard.settings import Settings
+from signalyard.storage.retention import expire
 from tests.rows import event, item, log, response, run, session, snapshot
-from tests.support import iso, rows_of, values_of
+from tests.support import ago, iso, plan_of, rows_of, values_of
 
 
 @pytest.fixture
@@ -65,6 +70,51 @@ def test_a_restart_finishes_the_sources_that_failed_in_any_phase(
     assert (summary["status"], written) == ("completed", {"notebooks": 2, "permissions": 4, "ml_ai": 2})
 
 
+def test_an_unfinished_cycle_is_resumed_at_its_own_time(spark, tenant, store, store_dir, stop_before_publishing):
+    stop_before_publishing("permissions")
+    for minutes, stamps in ((3, {3}), (2, {3}), (1, {1, 3})):
+        accounts = rows_of(jobs.cycle_compliance(spark, tenant.dir, store_dir, Settings(as_of=ago(minutes=minutes))))
+        assert [row[2:] for row in accounts if row[0] == "semantic_models"] == [(2, 2), (2, 2)]
+        stored = values_of(store.read(SEMANTIC_MODELS.table), "time_generated")
+        assert stored == sorted([ago(minutes=stamp) for stamp in stamps] * 4)
+
+
+def test_the_account_follows_expiry_and_other_jobs_but_shows_lost_files(spark, tenant, store, store_dir):
+    def activity_of_w() -> tuple:
+        accounts = jobs.cycle_full(spark, tenant.dir, store_dir)
+        return accounts.where("source_name = 'user_activity' AND scope_id = 'w'").first()[2:]
+
+    jobs.ingest_user_activity(spark, tenant.dir, store_dir)
+    tenant.land("audit_events", *(event(str(days), creation_time=None, fetched_at=ago(days=days)) for days in (5, 40)))
+    assert activity_of_w() == (3, 3)
+    expire(store, USER_ACTIVITY.table, ago())
+    shutil.rmtree(next(Path(store_dir).glob("user_activity/*/event_date=2025-05-27")))
+    assert activity_of_w() == (2, 1)
+
+
+def test_one_scan_of_the_new_runs_feeds_all_run_tables(spark, tenant, monkeypatch):
+    plans = []
+
+    def recording(rows, *partition_by):
+        plans.append(plan_of(rows))
+        return as_work_table(rows, *partition_by)
+
+    monkeypatch.setattr("signalyard.session.as_work_table", recording)
+    jobs.cycle_full(spark, tenant.dir)
+    assert sorted("start_time_utc" in plan for plan in plans) == [False, True]
+
+
+def test_unreadable_responses_leave_the_detection_to_the_inventory(spark, tenant, store, store_dir):
+    # Made up for the test: a file that is not Parquet.
+    (tenant.path("detail_responses") / "corrupt.parquet").write_text("not Parquet")
+    assert rows_of(jobs.cycle_by_strategy(spark, tenant.dir, store_dir)) == [(name, False, 8, 0, 6) for name in "mw"]
+    summary = store.ledger.last_note(SUMMARIES)
+    failed = [error.partition(":")[0] for error in summary["errors"]]
+    assert summary["status"] == "partial"
+    # There is no lakehouse, so its load may finish without having opened the responses.
+    assert [source for source in failed if source != "lake_storage"] == ["monitoring_detection", "git_integration"]
+
+
 @pytest.mark.parametrize(
     ("strategy", "monitored", "unmonitored", "with_activity"),
     [
@@ -125,12 +175,13 @@ def test_the_drilldown_reports_a_failing_session_and_appends_nothing_twice(spark
         chosen = jobs.cycle_spark_drilldown(spark, sessions.dir, store_dir, per_workspace=2)
         assert rows_of(chosen, "session_id", "log_lines", "metric_records") == [("newer", 0, 0), ("newest", 499, 2)]
     stored = {table.name: store.read(table).count() for table in store.tables()}
-    assert stored == {"spark_applications": 4, "session_log_lines": 499, "history_metrics": 2, "drilldown_problems": 2}
+    assert stored.pop(RECENT_LOG_LINES.name) == 499
+    assert stored == {"spark_applications": 4, "history_metrics": 2, "drilldown_problems": 2}
     assert values_of(store.read(SESSION_PROBLEMS), "problem") == ["executor log has no text", "history_jobs failed"]
 
 
 def test_the_count_of_a_failed_drilldown_source_is_unknown(spark, sessions, stop_before_publishing):
-    stop_before_publishing(LOG_LINES.table.name)
+    stop_before_publishing(RECENT_LOG_LINES.name)
     chosen = jobs.cycle_spark_drilldown(spark, sessions.dir, per_workspace=1)
     assert rows_of(chosen, "log_lines", "metric_records") == [(None, 2)]
 
@@ -138,4 +189,4 @@ def test_the_count_of_a_failed_drilldown_source_is_unknown(spark, sessions, stop
 def test_the_drilldown_can_leave_out_logs_and_metrics(spark, sessions, store, store_dir):
     chosen = jobs.cycle_spark_drilldown(spark, sessions.dir, store_dir, with_logs=False, with_metrics=False)
     assert rows_of(chosen, "log_lines", "metric_records") == [(0, 0)] * 3
-    assert not store.holds(LOG_LINES.table)
+    assert not store.holds(RECENT_LOG_LINES)

@@ -7,8 +7,10 @@ from datetime import datetime
 import pytest
 
 from signalyard import jobs
+from signalyard.activity.loads import WIDE_ACTIVITY
 from signalyard.inventory.loads import NOTEBOOKS
 from signalyard.runs.loads import REFRESH_REPORT_DATASETS
+from signalyard.sessions.history import HISTORY_METRICS
 from signalyard.sessions.logs import UNSUPPORTED_LOGS
 from signalyard.settings import Settings, SettingsError
 from tests.rows import event, item, log, page, report_line, response, run, sample, session, snapshot
@@ -172,7 +174,7 @@ def test_the_activity_lookback_is_capped_at_a_day_and_keeps_unreadable_times(spa
         assert rows_of(loaded, "activity_id", "workspace_id") == expected
 
 
-def test_audit_pages_share_their_table_with_the_fallback_and_can_go_unfiltered(spark, raw, store_dir):
+def test_audit_pages_share_their_table_with_the_fallback_and_can_go_unfiltered(spark, raw, store, store_dir):
     records = [{"Id": "a", "WorkspaceId": "w"}, {"Id": "b", "WorkspaceId": "W"}, {"Id": "c"}]
     raw.land("workspace_items", item("one", "Report"), item("two", "Report"))
     raw.land("landed_pages", page(1, "audit_feed", {"activityEventEntities": records}), page(2, "audit_feed", ""))
@@ -181,8 +183,8 @@ def test_audit_pages_share_their_table_with_the_fallback_and_can_go_unfiltered(s
     assert values_of(unfiltered, "activity_id") == ["a", "b", "c"]
     for _ in range(2):
         assert values_of(jobs.ingest_access_fallback(spark, raw.dir, store_dir), "workspace_name") == ["Unknown"]
-    both = jobs.ingest_audit_pages(spark, raw.dir, store_dir)
-    assert values_of(both, "activity_id") == ["a", "workspace-access-w-1748736000"]
+    assert values_of(jobs.ingest_audit_pages(spark, raw.dir, store_dir), "activity_id") == ["a"]
+    assert values_of(store.read(WIDE_ACTIVITY), "activity_id") == ["a", "workspace-access-w-1748736000"]
 
 
 def test_a_session_time_is_chosen_as_text_and_only_then_read(spark, raw):
@@ -200,10 +202,13 @@ def test_a_session_time_is_chosen_as_text_and_only_then_read(spark, raw):
     ]
 
 
-def test_the_optional_cap_keeps_the_newest_applications(spark, raw):
-    raw.land("livy_sessions", *(session(str(hours), submission_time=iso(hours=hours)) for hours in (3, 1, 2)))
-    capped = jobs.ingest_spark_applications(spark, raw.dir, settings=Settings(max_applications=2))
-    assert rows_of(capped, "session_id", "tags") == [("1", "{}"), ("2", "{}")]
+def test_the_optional_cap_counts_applications_rather_than_polls_and_holds_across_loads(spark, raw, store_dir):
+    def capped_after(*ages: int) -> list[tuple]:
+        raw.land("livy_sessions", *(session(str(hours), submission_time=iso(hours=hours)) for hours in ages))
+        capped = jobs.ingest_spark_applications(spark, raw.dir, store_dir, Settings(max_applications=2))
+        return rows_of(capped, "session_id", "tags")
+
+    assert capped_after(3, 1, 1, 1, 2) == capped_after(4) == [("1", "{}")] * 3 + [("2", "{}")]
 
 
 def test_log_lines_are_numbered_within_the_tail_before_blank_ones_go(spark, raw, store, store_dir):
@@ -227,11 +232,12 @@ def test_one_failed_history_endpoint_does_not_stop_the_others(spark, raw, store,
     assert report_of(store, "history_metrics")["failed"] == 1
 
 
-def test_a_history_response_that_lands_after_a_newer_one_is_not_loaded(spark, raw, store_dir):
+def test_the_latest_history_response_counts_and_a_late_older_one_is_not_loaded(spark, raw, store, store_dir):
     for hours, loaded in ((5, [5]), (9, [5]), (1, [1, 5])):
         answer = response(hours, "history_jobs", "app", [{"jobId": hours}], fetched_at=ago(hours=hours))
         raw.land("detail_responses", answer)
-        assert values_of(jobs.ingest_history_metrics(spark, raw.dir, store_dir), "job_id") == loaded
+        assert values_of(jobs.ingest_history_metrics(spark, raw.dir, store_dir), "job_id") == loaded[:1]
+        assert values_of(store.read(HISTORY_METRICS.table), "job_id") == loaded
 
 
 def test_every_reading_gives_a_row_within_the_chosen_time(spark, raw):

@@ -8,7 +8,7 @@ import pytest
 
 from signalyard import jobs
 from signalyard.inventory.loads import MACHINE_LEARNING_ITEMS
-from signalyard.runs.state import RUN_STATE, merge_polls
+from signalyard.runs.state import RUN_STATE, merge_polls, run_states
 from signalyard.settings import Settings
 from signalyard.sources.raw import read_raw
 from signalyard.storage.retention import expire
@@ -72,6 +72,15 @@ def test_a_rerun_loads_only_the_new_files_and_keeps_true_repeats(spark, raw, sto
     assert len(store.ledger.last_note("data_flow_runs")["files"]) == 1
 
 
+def test_the_notes_that_a_snapshot_covers_are_not_read_again(store, store_dir, monkeypatch):
+    monkeypatch.setattr("signalyard.storage.ledger.LOADS_PER_SNAPSHOT", 2)
+    for count, file in enumerate("abc", start=1):
+        store.ledger.add_note("readings", "test", {"files": [file]})
+        assert store.ledger.unread("readings", "test", list("abcd")) == list("abcd"[count:])
+    Path(store_dir, store.ledger.loads("readings")[0], "_note/note.json").write_text("spoilt by the test")
+    assert store.ledger.unread("readings", "test", list("abcd")) == ["d"]
+
+
 def test_a_changed_filter_warns_that_earlier_files_are_not_read_again(spark, raw, store_dir, caplog):
     raw.land("job_runs", run("a"))
     jobs.ingest_flow_runs(spark, raw.dir, store_dir)
@@ -107,12 +116,13 @@ def test_a_cutoff_inside_a_day_removes_exactly_the_older_rows_from_disk(spark, s
     assert len(store.ledger.loads("readings", "revision")) == 1
 
 
-def test_the_files_of_an_earlier_run_are_retired_but_not_deleted(spark, store, store_dir):
+def test_the_files_of_an_earlier_run_are_retired_and_said_to_be_still_on_disk(spark, store, store_dir, caplog):
     append_times(Store(spark, store_dir), ago(days=9), ago(days=4), ago(days=1))
     expire(store, READINGS, ago(days=5))
     expire(store, READINGS, ago())
     assert values_of(store.read(READINGS), "time_generated") == [ago(days=1)]
     assert [Path(store_dir, folder).is_dir() for folder in store.retired(READINGS)] == [True, True]
+    assert "readings: 2 folders of earlier runs are retired but still on disk" in caplog.text
 
 
 def test_a_table_without_a_time_is_replaced_as_a_whole(spark, store, store_dir):
@@ -144,6 +154,14 @@ FINAL_STATE = [
 def test_the_run_state_does_not_depend_on_the_order_of_merges_or_on_replays(spark, raw, store):
     for poll in (*reversed(POLLS), POLLS[0]):
         merge_polls(store, spark.read.parquet(str(raw.land("job_runs", poll))))
+    assert rows_of(run_states(store), *STATE_COLUMNS) == FINAL_STATE
+
+
+def test_a_merge_writes_only_the_polled_runs_until_the_table_is_compacted(spark, raw, store, monkeypatch):
+    monkeypatch.setattr("signalyard.runs.state.MERGES_PER_COMPACTION", 3)
+    for polls, stored in ((POLLS[:2], 2), (POLLS[2:], 3), (POLLS[2:], 2)):
+        merge_polls(store, spark.read.parquet(str(raw.land("job_runs", *polls))))
+        assert store.read(RUN_STATE).count() == stored
     assert rows_of(store.read(RUN_STATE), *STATE_COLUMNS) == FINAL_STATE
 
 
@@ -154,7 +172,7 @@ def test_a_stopped_merge_leaves_the_earlier_state_and_a_restart_goes_on(
     stop_before_publishing("revision-000000001")
     with pytest.raises(OSError):
         jobs.upsert_run_state(spark, raw.dir, store_dir)
-    assert rows_of(store.read(RUN_STATE), "run_id", "status") == [("a", "InProgress"), ("b", "Completed")]
+    assert rows_of(run_states(store), "run_id", "status") == [("a", "InProgress"), ("b", "Completed")]
     for _ in range(2):
         assert rows_of(jobs.upsert_run_state(spark, raw.dir, store_dir), *STATE_COLUMNS) == FINAL_STATE
     assert len(store.ledger.loads(RUN_STATE.name)) == 2
