@@ -1,4 +1,7 @@
-"""Threshold alerts on the health of the gateways. Each rule serves a batch over the history and a stream alike."""
+"""Threshold alerts on the health of the gateways. Each rule serves a batch over the history and a stream alike.
+
+With ``stored``, a batch alert takes its folder for a store, and reads the loaded tables instead of the raw lines.
+"""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -6,8 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.gateways.records import CPU_COUNTER, MEMORY_COUNTER, counters, executions, service_events
-from signalyard.sources.raw import read_raw
+from signalyard.gateways.records import CPU_COUNTER, MEMORY_COUNTER
+from signalyard.gateways.sources import read_records
 
 WINDOW = ("window_start", "window_end")
 
@@ -17,45 +20,53 @@ class AlertRule:
     """Group some readings, measure each group, and raise an alert for those that meet a condition.
 
     Attributes:
-        name: Names the rule's stream and table.
-        readings: Turns gateway lines into rows with the ``keys`` and all that the ``measures`` need.
+        name: Names the rule's stream and tables.
+        kind: The kind of gateway record that it looks at.
+        readings: Turns those records into rows with the ``keys`` and all that the ``parts`` need.
         keys: What one alert is about.
-        measures: SQL aggregates, by column.
+        parts: By column, an SQL aggregate of some readings, and the function that merges several such.
+        measures: SQL over the merged parts, by column.
         condition: SQL over the keys and measures. For another threshold, ``dataclasses.replace`` it.
         time_key: The key that places an alert in time.
     """
 
     name: str
+    kind: str
     readings: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
+    parts: Mapping[str, tuple[str, str]]
     measures: Mapping[str, str]
     condition: str = "true"
     time_key: str = "window_end"
 
-    def check(self, readings: DataFrame) -> DataFrame:
-        """Every group with its measures and ``is_alert``."""
-        measures = (F.expr(aggregate).alias(name) for name, aggregate in self.measures.items())
-        return readings.groupBy(*self.keys).agg(*measures).withColumn("is_alert", F.expr(self.condition))
+    def parts_of(self, readings: DataFrame) -> DataFrame:
+        """Every group of some readings with its parts."""
+        return readings.groupBy(*self.keys).agg(*(F.expr(part).alias(name) for name, (part, _) in self.parts.items()))
 
-    def alerts(self, lines: DataFrame) -> DataFrame:
-        """The alerts that the gateway lines raise."""
-        return raised(self.check(self.readings(lines)))
+    def merged(self, parts: DataFrame) -> DataFrame:
+        """Every group once, from the parts of any number of batches."""
+        merges = (F.expr(f"{merge}({name}) AS {name}") for name, (_, merge) in self.parts.items())
+        return parts.groupBy(*self.keys).agg(*merges)
 
+    def raised(self, groups: DataFrame) -> DataFrame:
+        """Those of some complete groups that are alerts, with their measures."""
+        measures = (F.expr(measure).alias(name) for name, measure in self.measures.items())
+        return groups.select(*self.keys, *measures).where(self.condition)
 
-def raised(checks: DataFrame) -> DataFrame:
-    """The checks that are alerts."""
-    return checks.where("is_alert").drop("is_alert")
+    def alerts(self, spark: SparkSession, folder: str, stored: bool) -> DataFrame:
+        """The alerts that all the records in a data folder or store raise."""
+        return self.raised(self.parts_of(self.readings(read_records(spark, folder, stored, self.kind))))
 
 
-def _executions_by_window(lines: DataFrame) -> DataFrame:
+def _executions_by_window(executions: DataFrame) -> DataFrame:
     """Queries are checked every 5 minutes over the last 15, so each lies in three windows."""
-    windowed = executions(lines).withColumn("window", F.window("time_generated", "15 minutes", "5 minutes"))
+    windowed = executions.withColumn("window", F.window("time_generated", "15 minutes", "5 minutes"))
     return windowed.withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
 
 
-def _counters_by_window(lines: DataFrame) -> DataFrame:
+def _counters_by_window(counters: DataFrame) -> DataFrame:
     """CPU use is checked over 10 minutes at a time and memory use over 5."""
-    readings = counters(lines).where(F.col("counter_name").isin(CPU_COUNTER, MEMORY_COUNTER))
+    readings = counters.where(F.col("counter_name").isin(CPU_COUNTER, MEMORY_COUNTER))
     is_cpu, start = F.col("counter_name") == CPU_COUNTER, F.unix_seconds("start_time")
     seconds = F.when(is_cpu, 600).otherwise(300)
     window_start = start - F.pmod(start, seconds)
@@ -68,59 +79,63 @@ def _counters_by_window(lines: DataFrame) -> DataFrame:
     )
 
 
-def _service_errors(lines: DataFrame) -> DataFrame:
-    return service_events(lines).where("event_level IN (1, 2)").fillna({"event_message": ""})
+def _service_errors(events: DataFrame) -> DataFrame:
+    return events.where("event_level IN (1, 2)").fillna({"event_message": ""})
 
 
 FAILURE_RATE = AlertRule(
     name="gateway_failure_rate",
+    kind="executions",
     readings=_executions_by_window,
     keys=WINDOW,
-    measures={
-        "total_queries": "count(*)",
-        "failed_queries": "count_if(NOT success)",
-        "failure_rate": "100 * count_if(NOT success) / count(*)",
-    },
+    parts={"queries": ("count(*)", "sum"), "failures": ("count_if(NOT success)", "sum")},
+    measures={"total_queries": "queries", "failed_queries": "failures", "failure_rate": "100 * failures / queries"},
     condition="failure_rate > 10",
 )
 SLOW_QUERIES = AlertRule(
     name="gateway_slow_queries",
+    kind="executions",
     readings=_executions_by_window,
     keys=("gateway_id", *WINDOW),
-    measures={"timed_queries": "count(execution_ms)", "avg_duration_ms": "avg(execution_ms)"},
+    parts={"timed": ("count(execution_ms)", "sum"), "total_ms": ("sum(execution_ms)", "sum")},
+    measures={"timed_queries": "timed", "avg_duration_ms": "try_divide(total_ms, timed)"},
     condition="avg_duration_ms > 30000",
 )
 RESOURCE_PRESSURE = AlertRule(
     name="gateway_resource_pressure",
+    kind="counters",
     readings=_counters_by_window,
     keys=("gateway_id", "alert_name", *WINDOW),
-    measures={"readings": "count(avg_value)", "lowest_value": "min(avg_value)"},
+    parts={"counted": ("count(avg_value)", "sum"), "lowest": ("min(avg_value)", "min")},
+    measures={"readings": "counted", "lowest_value": "lowest"},
     condition="lowest_value > IF(alert_name = 'cpu', 80, 90)",
 )
 SERVICE_ERRORS = AlertRule(
     name="gateway_service_errors",
+    kind="events",
     readings=_service_errors,
     keys=("computer", "time_generated", "severity", "event_message"),
-    measures={"occurrences": "count(*)"},
+    parts={"entries": ("count(*)", "sum")},
+    measures={"occurrences": "entries"},
     time_key="time_generated",
 )
 
 
-def alert_gateway_failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_gateway_failure_rate(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Find every 15 minutes in which over a tenth of the queries of all gateways together failed."""
-    return FAILURE_RATE.alerts(read_raw(spark, data_dir, "gateway_lines"))
+    return FAILURE_RATE.alerts(spark, data_dir, stored)
 
 
-def alert_gateway_slow_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_gateway_slow_queries(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Find every 15 minutes in which a gateway's queries took over 30 seconds on average."""
-    return SLOW_QUERIES.alerts(read_raw(spark, data_dir, "gateway_lines"))
+    return SLOW_QUERIES.alerts(spark, data_dir, stored)
 
 
-def alert_gateway_resource_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_gateway_resource_pressure(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Alert when a gateway's CPU stays above 80 percent for 10 minutes, or its memory above 90 percent for 5."""
-    return RESOURCE_PRESSURE.alerts(read_raw(spark, data_dir, "gateway_lines"))
+    return RESOURCE_PRESSURE.alerts(spark, data_dir, stored)
 
 
-def alert_gateway_service_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_gateway_service_errors(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Alert on the critical and error entries of the gateway service, once for each distinct entry."""
-    return SERVICE_ERRORS.alerts(read_raw(spark, data_dir, "gateway_lines"))
+    return SERVICE_ERRORS.alerts(spark, data_dir, stored)

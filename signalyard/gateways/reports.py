@@ -1,29 +1,37 @@
-"""Reports on the queries that pass through the gateways and on the machines behind them."""
+"""Reports on the queries that pass through the gateways and on the machines behind them.
+
+With ``stored``, a report takes its folder for a store, and reads the loaded tables instead of parsing the raw lines.
+"""
 
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import DAY, HOUR, duration_ms
-from signalyard.gateways.records import (
-    CPU_COUNTER,
-    LOG_TYPES,
-    MEMORY_COUNTER,
-    counters,
-    executions,
-    of_report,
-    query_starts,
-    service_events,
-)
+from signalyard.gateways.records import CPU_COUNTER, MEMORY_COUNTER
+from signalyard.gateways.sources import KINDS, read_records
 from signalyard.settings import DEFAULT_AS_OF
-from signalyard.sources.raw import read_raw
 
+_COUNTER_MEANS = {"avg_cpu_percent": CPU_COUNTER, "avg_memory_percent": MEMORY_COUNTER}
+
+
+def _counter_means() -> list[Column]:
+    counter = F.col("counter_name")
+    return [F.avg(F.when(counter == name, F.col("avg_value"))).alias(column) for column, name in _COUNTER_MEANS.items()]
+
+
+def _all_records(spark: SparkSession, folder: str, stored: bool, since: datetime | None = None) -> DataFrame:
+    kinds = (read_records(spark, folder, stored, kind, since) for kind in KINDS)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), kinds)
 
-def gateway_source_performance(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+
+def gateway_source_performance(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, stored: bool = False
+) -> DataFrame:
     """Report the last day's query volume, success rate and mean duration for each data source."""
-    queries = executions(read_raw(spark, data_dir, "gateway_lines", polled_from=as_of - DAY))
+    queries = read_records(spark, data_dir, stored, "executions", as_of - DAY)
     return queries.groupBy("data_source").agg(
         F.count("*").alias("total_queries"),
         F.try_divide(100 * F.count_if("success"), F.count("success")).alias("success_rate"),
@@ -31,22 +39,20 @@ def gateway_source_performance(spark: SparkSession, data_dir: str, as_of: dateti
     )
 
 
-def gateway_counter_pivot(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def gateway_counter_pivot(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, stored: bool = False
+) -> DataFrame:
     """Show each gateway's mean CPU and memory use of the last day side by side."""
-    columns = {"avg_cpu_percent": CPU_COUNTER, "avg_memory_percent": MEMORY_COUNTER}
-    counter = F.col("counter_name")
-    lines = read_raw(spark, data_dir, "gateway_lines", polled_from=as_of - DAY)
-    readings = counters(lines).where(counter.isin(*columns.values()))
-    return readings.groupBy("gateway_id").agg(
-        *(F.avg(F.when(counter == name, F.col("avg_value"))).alias(column) for column, name in columns.items())
-    )
+    readings = read_records(spark, data_dir, stored, "counters", as_of - DAY)
+    watched = readings.where(F.col("counter_name").isin(*_COUNTER_MEANS.values()))
+    return watched.groupBy("gateway_id").agg(*_counter_means())
 
 
 def gateway_top_errors(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limit: int = 10
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, limit: int = 10, stored: bool = False
 ) -> DataFrame:
     """Rank the last day's most frequent query errors by message and data source."""
-    failures = executions(read_raw(spark, data_dir, "gateway_lines", polled_from=as_of - DAY)).where("NOT success")
+    failures = read_records(spark, data_dir, stored, "executions", as_of - DAY).where("NOT success")
     errors = failures.groupBy("error_message", "data_source").agg(F.count("*").alias("error_count"))
     order = [F.desc("error_count"), "error_message", "data_source"]
     # Each task keeps its own top few, and the window sees only the final ones.
@@ -54,14 +60,14 @@ def gateway_top_errors(
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("error_rank"), "*")
 
 
-def gateway_query_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+def gateway_query_trace(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
     """Match each query's start with its end, to find how long it really took and which ones never finished.
 
     Starts and ends meet in one aggregate rather than a join, so repeated lines cannot multiply.
     """
-    lines = read_raw(spark, data_dir, "gateway_lines")
     query = ["query_tracking_id", "gateway_id"]
-    starts, ends = query_starts(lines).select(*query, "start_time"), executions(lines).select(*query, "end_time")
+    starts = read_records(spark, data_dir, stored, "query_starts").select(*query, "start_time")
+    ends = read_records(spark, data_dir, stored, "executions").select(*query, "end_time")
     traces = (
         starts.unionByName(ends, allowMissingColumns=True)
         .where("query_tracking_id != ''")
@@ -73,13 +79,24 @@ def gateway_query_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return traces.withColumns({"elapsed_ms": duration_ms("start_time", "end_time"), "trace_state": state})
 
 
-def gateway_collection_check(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def gateway_collection_check(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, stored: bool = False
+) -> DataFrame:
     """Count the last hour's records of each machine by log type and event severity, to verify that all arrive."""
-    lines = read_raw(spark, data_dir, "gateway_lines", polled_from=as_of - HOUR)
-    reports = (
-        of_report(lines, report).select("computer", F.lit(log_type), F.lit(""), "fetched_at")
-        for report, log_type in LOG_TYPES.items()
+    records = _all_records(spark, data_dir, stored, as_of - HOUR).fillna({"severity": ""})
+    return records.groupBy("computer", "log_type", "severity").agg(
+        F.count("*").alias("records"), F.max("time_generated").alias("last_seen")
+    )
+
+
+def gateway_health(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Report each gateway machine's queries, load and service errors per day, from the stored tables alone."""
+    records = _all_records(spark, store_dir, stored=True)
+    return records.groupBy("computer", F.to_date("time_generated").alias("report_date")).agg(
+        F.expr("count_if(log_type = 'query_start') AS query_starts"),
+        F.expr("count_if(log_type = 'query_execution') AS executions"),
+        F.expr("count_if(NOT success) AS failed_queries"),
+        F.avg("execution_ms").alias("avg_duration_ms"),
+        *_counter_means(),
+        F.expr("count_if(event_level IN (1, 2)) AS service_errors"),
     )
-    kind = ["computer", "log_type", "severity"]
-    records = reduce(DataFrame.union, reports, service_events(lines).select(*kind, "time_generated"))
-    return records.groupBy(*kind).agg(F.count("*").alias("records"), F.max("time_generated").alias("last_seen"))

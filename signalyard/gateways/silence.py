@@ -7,21 +7,27 @@ from pyspark.sql import functions as F
 
 from signalyard.functions.times import HOUR, interval
 from signalyard.gateways.records import EXECUTION_REPORT, of_report
+from signalyard.gateways.sources import read_records
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.sources.raw import read_raw
 
 SILENCE_LIMIT = HOUR
 
 
-def signs_of_life(lines: DataFrame) -> DataFrame:
+def reported_queries(lines: DataFrame) -> DataFrame:
+    """The ``computer`` and ``time_generated`` of each execution, for which no line has to be split."""
+    return of_report(lines, EXECUTION_REPORT).selectExpr("computer", "fetched_at AS time_generated")
+
+
+def signs_of_life(executions: DataFrame) -> DataFrame:
     """When each ``computer`` was ``first_seen`` and ``last_seen`` reporting a query in each period.
 
     The periods are as long as the silence that raises an alert, so no such silence fits inside one, and these two
     times are all that matter of however many lines a machine sends.
     """
-    period = F.window("fetched_at", f"{SILENCE_LIMIT.total_seconds():.0f} seconds")
-    periods = of_report(lines, EXECUTION_REPORT).groupBy("computer", period)
-    return periods.agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")).drop("window")
+    period = F.window("time_generated", f"{SILENCE_LIMIT.total_seconds():.0f} seconds")
+    ends = F.min("time_generated").alias("first_seen"), F.max("time_generated").alias("last_seen")
+    return executions.groupBy("computer", period).agg(*ends).drop("window")
 
 
 def active_stretches(signs: DataFrame) -> DataFrame:
@@ -53,6 +59,12 @@ def silence_alerts(assessed: DataFrame) -> DataFrame:
     return assessed.where("is_alert").select("computer", "last_seen", "alert_at", "resumed_at")
 
 
-def alert_gateway_silence(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def alert_gateway_silence(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, stored: bool = False
+) -> DataFrame:
     """Find every time that a gateway machine reported no query for over an hour."""
-    return silence_alerts(assess_silences(signs_of_life(read_raw(spark, data_dir, "gateway_lines")), F.lit(as_of)))
+    if stored:
+        executions = read_records(spark, data_dir, stored, "executions")
+    else:
+        executions = reported_queries(read_raw(spark, data_dir, "gateway_lines"))
+    return silence_alerts(assess_silences(signs_of_life(executions), F.lit(as_of)))

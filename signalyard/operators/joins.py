@@ -6,7 +6,7 @@ both, and adaptive execution splits the partition of a hot key, the null key inc
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.functions.times import interval
@@ -37,14 +37,30 @@ def flag_matching(rows: DataFrame, others: DataFrame, *keys: str, flag: str) ->
     return look_up(rows, found, *keys).fillna({flag: False})
 
 
+def sighted_between(
+    rows: DataFrame, sightings: DataFrame, key: str, after: Column, before: Column, how: str = "inner"
+) -> DataFrame:
+    """Join each row to what was seen of its key strictly between two of its times, which lie over a day apart.
+
+    ``sightings`` have the key, ``seen_at`` and whatever else was seen. Such a stretch that holds any sighting of a day
+    holds its first or its last, so only those two are joined, however often a key is polled. An inner join may
+    therefore repeat a row, a few times per day.
+    """
+    seen = sightings.drop("seen_at").columns
+    days = sightings.groupBy(*seen, F.to_date("seen_at")).agg(F.array(F.min("seen_at"), F.max("seen_at")).alias("ends"))
+    ends = days.select(*seen, F.explode(F.array_distinct("ends")).alias("seen_at")).withColumnRenamed(key, "_seen_key")
+    is_between = (F.col(key) == F.col("_seen_key")) & (F.col("seen_at") > after) & (F.col("seen_at") < before)
+    return rows.join(ends, is_between, how).drop("_seen_key", "seen_at")
+
+
 def join_followed_by(
     first: DataFrame, then: DataFrame, key: str, first_time: str, then_time: str, within: timedelta, lanes: int = 8
 ) -> DataFrame:
     """Pair rows of the same key where ``then_time`` is more than 0 and less than ``within`` after ``first_time``.
 
     Time is cut into periods of that length, so that a row meets only the rows of its own period and the next,
-    not all rows of its key. A busy key and period is further salted over ``lanes`` tasks, since both sides may be
-    streams, which adaptive execution leaves alone.
+    not all rows of its key. A busy key and period is further salted over ``lanes`` tasks, since adaptive execution
+    goes by the size of the input, and it is the pairs that are many.
     """
     if lanes < 1:
         raise ValueError("lanes must be at least 1")

@@ -1,17 +1,13 @@
 """Streams of user activity."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.activity.records import FEED_WINDOW_HOURS
 from signalyard.functions.once import computed_once
 from signalyard.functions.times import in_lookback, read_time
-from signalyard.operators.joins import join_followed_by
 from signalyard.storage.tables import Table
 from signalyard.streaming.runner import CATCH_UP, Stream, StreamOptions
-from signalyard.workspaces.alerts import OUTBOUND_WINDOW, logs_with_calls, notebook_creations
 
 HOUR_KEYS = ("workspace_id", "hour_start")
 COUNTERS = ("event_count", "failed_events", "late_rows", "unreadable_rows")
@@ -22,11 +18,8 @@ HOURLY_INCREMENTS = Table(
     "workspace_id string, hour_start timestamp, " + ", ".join(f"{counter} bigint" for counter in COUNTERS),
     time_column="hour_start",
 )
-NOTEBOOK_CALLS = Table(
-    "notebook_outbound_calls",
-    """event_id string, log_id bigint, workspace_id string, user_id string, notebook_created timestamp,
-    session_id string, network_call timestamp, outbound_lines int""",
-    time_column="network_call",
+COUNTED_EVENTS = Table(
+    "hourly_activity_events", "workspace_id string, hour_start timestamp, counter string, event_id string", "hour_start"
 )
 
 
@@ -55,37 +48,11 @@ def stream_hourly_activity(
     )
 
     def add_up(batch: DataFrame, batch_id: int) -> None:
+        granted = stream.append_unseen(COUNTED_EVENTS, batch.where("event_id IS NOT NULL"), batch_id).new
+        counted = granted.unionByName(batch.where("event_id IS NULL"))
         counts = (F.count_if(F.col("counter") == counter).alias(counter) for counter in COUNTERS)
-        stream.append(HOURLY_INCREMENTS, batch.groupBy(*HOUR_KEYS).agg(*counts), batch_id)
+        stream.append(HOURLY_INCREMENTS, counted.groupBy(*HOUR_KEYS).agg(*counts), batch_id)
 
-    stream.run(stream.first_arrivals(claims).select(*ignored.columns).union(ignored), add_up)
+    stream.run(claims.unionByName(ignored, allowMissingColumns=True), add_up)
     sums = (F.sum(counter).alias(counter) for counter in ("event_count", "failed_events"))
     return stream.store.read(HOURLY_INCREMENTS).groupBy(*HOUR_KEYS).agg(*sums).where("event_count > 0")
-
-
-def stream_notebook_outbound(
-    spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP, lanes: int = 8
-) -> DataFrame:
-    """Pair each new notebook with the logs of its workspace that show outbound calls in the four hours after.
-
-    Either side may arrive first. Logs are reduced to a count of their calls before they enter any state. A busy
-    workspace is spread over ``lanes`` tasks; the number must stay the same when the stream is resumed.
-    """
-    stream = Stream(spark, data_dir, store_dir, "notebook_outbound", options)
-    who = ["event_id", "workspace_id", "user_id"]
-    created = notebook_creations(stream.read("audit_events", *who, "activity", "creation_time", "fetched_at"))
-    timely = created.where(in_lookback("notebook_created", FEED_WINDOW_HOURS) & F.isnotnull("workspace_id"))
-    calls = logs_with_calls(stream.read("session_logs")).select(
-        "log_id", "workspace_id", "session_id", "network_call", F.size("calls").alias("outbound_lines")
-    )
-    pairs = join_followed_by(
-        stream.first_arrivals(timely.select(*who, "notebook_created"), arrival="creation_arrived"),
-        stream.first_arrivals(calls, arrival="call_arrived"),
-        "workspace_id",
-        "notebook_created",
-        "network_call",
-        OUTBOUND_WINDOW,
-        lanes,
-    ).where(stream.both_remembered("creation_arrived", "call_arrived"))
-    stream.run(pairs.select(*NOTEBOOK_CALLS.columns), partial(stream.append, NOTEBOOK_CALLS))
-    return stream.store.read(NOTEBOOK_CALLS)

@@ -9,8 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.gateways import alerts
-from signalyard.gateways.silence import active_stretches, assess_silences, signs_of_life, silence_alerts
-from signalyard.operators.latest import latest_by
+from signalyard.gateways.silence import (
+    active_stretches,
+    assess_silences,
+    reported_queries,
+    signs_of_life,
+    silence_alerts,
+)
+from signalyard.gateways.sources import KINDS
 from signalyard.settings import DEFAULT_AS_OF
 from signalyard.storage.store import Store
 from signalyard.storage.tables import Table
@@ -30,17 +36,23 @@ def stream_alerts(
 ) -> DataFrame:
     """Run an alert rule on the gateway lines as they land, and give the alerts that hold in the end.
 
-    Each batch appends the windows that it changed to the table ``<rule name>_checks``; a window's last row holds.
+    Each batch appends its own counts, sums and minima to ``<rule name>_parts``. Of the groups that it touched, it adds
+    those that are alerts by then to ``<rule name>_alerts``, with its number.
     """
-    stream = Stream(spark, data_dir, store_dir, rule.name, options)
-    checks = rule.check(stream.closing_windows(rule.readings(stream.read("gateway_lines")), rule.time_key))
-    table = Table(f"{rule.name}_checks", f"{checks.schema.toNullable().toDDL()}, batch_id bigint", rule.time_key)
+    stream, (_, parse) = Stream(spark, data_dir, store_dir, rule.name, options), KINDS[rule.kind]
+    readings = rule.readings(parse(stream.read("gateway_lines")))
+    parts = rule.parts_of(readings)
+    part_table = Table(f"{rule.name}_parts", parts.schema.toNullable().toDDL(), rule.time_key)
+    alert_columns = f"{rule.raised(parts).schema.toNullable().toDDL()}, batch_id bigint"
+    alert_table = Table(f"{rule.name}_alerts", alert_columns, rule.time_key)
 
-    def record(changed: DataFrame, batch_id: int) -> None:
-        stream.append(table, changed.withColumn("batch_id", F.lit(batch_id)), batch_id)
+    def record(batch: DataFrame, batch_id: int) -> None:
+        stored = stream.append(part_table, rule.parts_of(batch), batch_id)
+        touched = stored.on(stored.new_days).join(stored.new, list(rule.keys), "left_semi")
+        stream.append(alert_table, rule.raised(rule.merged(touched)).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    stream.run(checks, record, output_mode="update")
-    return alerts.raised(latest_by(stream.store.read(table), rule.keys, ["batch_id"]).drop("batch_id"))
+    stream.run(readings, record)
+    return rule.raised(rule.merged(stream.store.read(part_table)))
 
 
 def stream_gateway_failure_rate(
@@ -100,8 +112,8 @@ def stream_gateway_silence(
     stream = Stream(spark, data_dir, store_dir, "gateway_silence", options)
     now = F.current_timestamp() if options.every else None
     stream.run(
-        stream.read("gateway_lines", "computer", "file_name", "fetched_at"),
-        on_batch=lambda lines, batch_id: review_silences(stream.store, now, signs_of_life(lines)),
+        reported_queries(stream.read("gateway_lines", "computer", "file_name", "fetched_at")),
+        on_batch=lambda queries, batch_id: review_silences(stream.store, now, signs_of_life(queries)),
         on_idle=lambda: review_silences(stream.store, now),
     )
     if options.every is None:

@@ -1,42 +1,32 @@
-"""Running a streaming query from raw tables into stored tables, exactly once."""
+"""Running a streaming query from raw tables into stored tables, exactly once.
+
+No query here keeps state in Spark. What a stream must remember lies in stored tables, of which a batch reads only the
+days that it touches. So no row is ever too late, no repeat comes too long after, and memory does not grow with history.
+"""
 
 import math
 import threading
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalyard.functions.times import DAY, interval
-from signalyard.operators.repeats import without_close_repeats
-from signalyard.session import lacking, overriding
+from signalyard.session import cut_lineage, run_together
 from signalyard.settings import SettingsError
 from signalyard.sources.landed_files import FILE_READERS
 from signalyard.sources.raw import raw_path, read_raw
 from signalyard.storage.files import Folder
+from signalyard.storage.ledger import LOAD_ID, load_id
 from signalyard.storage.store import Store
-from signalyard.storage.tables import Table
-from signalyard.storage.writing import AS_THEY_COME, WriteOptions
-
-STREAM_CONF = {
-    # State lies on the executors' disks rather than in their heaps, and only its changes are checkpointed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Keeping count of the rows in the state would cost a read for every write.
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # No result here waits for a watermark, so a batch without new files would only write an empty load.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+from signalyard.storage.tables import EVENT_DATE, Table
+from signalyard.storage.writing import BY_DAY, WriteOptions
 
 # Spark would ignore a file that is moved in with a modification time over a week older than that of the newest.
 ANY_FILE_AGE = "36500d"
-
-# A query copies the settings of its session as it starts, so queries in several threads start one at a time.
-_STARTING = threading.Lock()
+_TABLE = "_table"
 
 
 @dataclass(frozen=True)
@@ -47,11 +37,6 @@ class StreamOptions:
         every: Keep running and look for new files this often. ``None`` catches up with what has landed and stops.
         batches: Catch up in about this many batches.
         max_files_per_batch: An upper limit on the size of a batch.
-        remember_for: How long a row stays in the state after it arrived, so that its repeats are recognised and its
-            partners found. Because this goes by the time of arrival, it bounds the state without making any row late.
-            The default is as long as the tables keep a row.
-        close_windows_after: Drop the counts of an alert window, and any line that still comes for it, once lines
-            this much newer have arrived. ``None`` keeps every window open, at one row of state each.
         landed_files: Read gateway reports as text files, or pages as JSON files, from this folder or glob instead of
             from the raw table.
     """
@@ -59,8 +44,6 @@ class StreamOptions:
     every: timedelta | None = None
     batches: int = 3
     max_files_per_batch: int = 1000
-    remember_for: timedelta = 30 * DAY
-    close_windows_after: timedelta | None = None
     landed_files: str | None = None
 
     def check(self) -> None:
@@ -81,6 +64,41 @@ def _spell(length: timedelta) -> str:
     return f"{length // timedelta(milliseconds=1)} milliseconds"
 
 
+def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
+    """The days, and so many before and after each, as far as the calendar goes."""
+    numbers = {day.toordinal() + offset for day in days for offset in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
+
+
+def together(inputs: Mapping[Table, DataFrame]) -> DataFrame:
+    """Several streams as one, each in the shape of the table in which ``Stream.remember`` is to keep it."""
+    tagged = (table.conform(rows).withColumn(_TABLE, F.lit(table.name)) for table, rows in inputs.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A table just after a batch was appended to it.
+
+    Attributes:
+        rows: All that it holds, with ``event_date``, and with ``is_new`` for the rows of that batch.
+        new_days: The days on which those lie.
+    """
+
+    rows: DataFrame
+    new_days: set[date]
+
+    def on(self, days: Iterable[date]) -> DataFrame:
+        """The rows of some days. The folders of the others are not read."""
+        listed = ", ".join(f"DATE '{day}'" for day in sorted(days)) or "NULL"
+        return self.rows.where(f"{EVENT_DATE} IN ({listed})").drop(EVENT_DATE)
+
+    @property
+    def new(self) -> DataFrame:
+        """The rows of the batch."""
+        return self.rows.where("is_new").drop(EVENT_DATE, "is_new")
+
+
 class Stream:
     """A named streaming query whose checkpoint lies in the store, so that running it again resumes it."""
 
@@ -90,7 +108,6 @@ class Stream:
         self._options = options
         self._data_dir = data_dir
         self._name = name
-        self._can_grow = False
 
     def read(self, table: str, *columns: str) -> DataFrame:
         """Some columns of a raw table, or all if none is named, as a stream of the files in its folder."""
@@ -99,63 +116,57 @@ class Stream:
         if options.landed_files:
             if table not in FILE_READERS:
                 raise SettingsError(f"landed_files cannot stand in for {table}")
-            self._can_grow = True
             return FILE_READERS[table](reader, options.landed_files).select(*wanted)
 
         rows, url = read_raw(spark, self._data_dir, table).select(*wanted), raw_path(self._data_dir, table)
         if Folder(spark, self._data_dir).is_file(f"{table}.parquet"):
             url = self._split_for_replay(table, rows)
-            rows = spark.read.schema(rows.schema).parquet(url)
-        else:
-            self._can_grow = True
+            rows = spark.read.schema(rows.schema).parquet(url, recursiveFileLookup=True)
         share = math.ceil(len(rows.inputFiles()) / options.batches)
         if options.every is None and 0 < share < options.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", share)
         return reader.schema(rows.schema).parquet(url, recursiveFileLookup=True)
 
     def _split_for_replay(self, table: str, rows: DataFrame) -> str:
-        """A table that is a single file can be neither watched nor divided, so it is copied, once, into several."""
-        if self._options.close_windows_after:
-            raise SettingsError(f"close_windows_after needs files in their order of landing, but {table} is one file")
-        folder, path = self.store.folder, f"_streams/{self._name}/{table}"
-        if not folder.exists(path):
-            with folder.publishing(path) as draft:
+        """A table that is a single file can be neither watched nor divided, so it is copied into several.
+
+        If the file has been replaced since, the rows that the earlier copies lack are added to them.
+        """
+        spark, folder, copies = self.store.spark, self.store.folder, f"_streams/{self._name}/{table}"
+        version = f"{copies}/{Folder(spark, self._data_dir).version(f'{table}.parquet')}"
+        if not folder.exists(version):
+            if folder.exists(copies):
+                earlier = spark.read.schema(rows.schema).parquet(folder.url(copies), recursiveFileLookup=True)
+                rows = rows.exceptAll(earlier)
+            with folder.publishing(version) as draft:
                 per_file = math.ceil(rows.count() / self._options.batches)
                 rows.write.option("maxRecordsPerFile", per_file).parquet(folder.url(draft))
-        return folder.url(path)
-
-    def first_arrivals(self, rows: DataFrame, *keys: str, arrival: str = "arrived_at") -> DataFrame:
-        """The first row to arrive for each key, with the time of its ``arrival``. No keys means all columns."""
-        identity = list(keys or rows.columns)
-        stamped = without_close_repeats(rows, identity).withColumn(arrival, F.current_timestamp())
-        remembered = stamped.withWatermark(arrival, _spell(self._options.remember_for))
-        return remembered.dropDuplicatesWithinWatermark(identity)
-
-    def both_remembered(self, arrival: str, other_arrival: str) -> Column:
-        """The condition on a join of two ``first_arrivals`` from which Spark learns when it may forget a row."""
-        memory = interval(self._options.remember_for)
-        return F.col(arrival).between(F.col(other_arrival) - memory, F.col(other_arrival) + memory)
-
-    def closing_windows(self, rows: DataFrame, window_time: str) -> DataFrame:
-        """Let Spark drop the state of an aggregation by ``window_time``, if the options allow that."""
-        delay = self._options.close_windows_after
-        return rows.withWatermark(window_time, _spell(delay)) if delay else rows
-
-    def append(self, table: Table, rows: DataFrame, batch_id: int, options: WriteOptions = AS_THEY_COME) -> None:
+        return folder.url(copies)
+
+    def append(self, table: Table, rows: DataFrame, batch_id: int, options: WriteOptions = BY_DAY) -> Stored:
         """Store a batch's rows, unless an attempt before a stop already has."""
-        load = self.store.ledger.numbered(table.name, self._name, batch_id)
-        if self.store.folder.exists(load):
-            # Spark commits a batch's state only while its rows are being read.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.store.append(table, rows, load, options=options)
+        store, load = self.store, self.store.ledger.numbered(table.name, self._name, batch_id)
+        if not store.folder.exists(load):
+            store.append(table, rows, load, options=options)
+        held = store.read_with_folders(table).withColumn("is_new", F.col(LOAD_ID) == load_id(load)).drop(LOAD_ID)
+        folders = store.folder.glob(f"{load}/{EVENT_DATE}=[0-9]*")
+        return Stored(held, {date.fromisoformat(folder.rpartition("=")[2]) for folder in folders})
+
+    def append_unseen(self, table: Table, rows: DataFrame, batch_id: int) -> Stored:
+        """Store those of a batch's rows that equal no stored one, each once."""
+        return self.append(table, self.store.unseen(table, table.conform(rows), table.columns).distinct(), batch_id)
+
+    def raise_once(self, table: Table, alerts: DataFrame, batch_id: int) -> None:
+        """Store the alerts that no earlier batch has raised. They are costly to find, so that is done only once."""
+        self.append_unseen(table, cut_lineage(alerts) if self.store.holds(table) else alerts, batch_id)
+
+    def remember(self, tables: Iterable[Table], batch: DataFrame, batch_id: int) -> list[Stored]:
+        """Take a batch of ``together`` apart, and append what is unseen of it to each table."""
+        shares = {table: batch.where(F.col(_TABLE) == table.name) for table in tables}
+        return run_together(self.store.spark, [partial(self.append_unseen, *each, batch_id) for each in shares.items()])
 
     def run(
-        self,
-        rows: DataFrame,
-        on_batch: Callable[[DataFrame, int], None],
-        output_mode: str = "append",
-        on_idle: Callable[[], None] = lambda: None,
+        self, rows: DataFrame, on_batch: Callable[[DataFrame, int], object], on_idle: Callable[[], None] = lambda: None
     ) -> None:
         """Hand every batch to ``on_batch`` until the stream has caught up or, with ``every``, until it is stopped.
 
@@ -167,10 +178,9 @@ class Stream:
             with turn:
                 on_batch(batch, batch_id)
 
-        writer = rows.writeStream.outputMode(output_mode).foreachBatch(in_turn)
+        writer = rows.writeStream.foreachBatch(in_turn)
         writer = writer.trigger(processingTime=_spell(every)) if every else writer.trigger(availableNow=True)
-        with _STARTING, overriding(self.store.spark, self._conf()):
-            query = writer.start(checkpointLocation=self.store.folder.url(f"_streams/{self._name}/checkpoint"))
+        query = writer.start(checkpointLocation=self.store.folder.url(f"_streams/{self._name}/checkpoint"))
         try:
             while every and not query.awaitTermination(every.total_seconds()):
                 with turn:
@@ -178,12 +188,3 @@ class Stream:
             query.awaitTermination()
         finally:
             query.stop()
-
-    def _conf(self) -> dict[str, str]:
-        spark = self.store.spark
-        conf = lacking(spark, STREAM_CONF)
-        if not self._can_grow:
-            # Every partition of the state is opened and committed in every batch. More than one per core pays off
-            # only as room to grow, since the number cannot be changed later.
-            conf["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-        return conf

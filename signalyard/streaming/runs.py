@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.inventory.records import item_labels
+from signalyard.operators.joins import without_matching
+from signalyard.operators.latest import earliest_by
 from signalyard.quality.flatten import quarantine_table, unreadable_elements
 from signalyard.runs.records import paged_runs, recently_started
 from signalyard.session import run_together
 from signalyard.sources.pages import distinct_pages, of_feed, page_elements, page_records
 from signalyard.sources.raw import read_raw
 from signalyard.storage.tables import Table
-from signalyard.storage.writing import BY_DAY
 from signalyard.streaming.runner import CATCH_UP, Stream, StreamOptions
 
 LANDED_RUNS = Table(
@@ -41,7 +42,7 @@ def stream_landed_runs(
 ) -> DataFrame:
     """Load the runs on each page as it lands, once per page, and quarantine what cannot be read.
 
-    The stream keeps no state. A page that is delivered again bears the same poll time, so it is found in the table.
+    A page that is delivered again bears the same poll time, so it is found in the table.
     """
     stream = Stream(spark, data_dir, store_dir, "landed_runs", options)
 
@@ -54,7 +55,7 @@ def stream_landed_runs(
     def load(pages: DataFrame, batch_id: int) -> None:
         def fill(table: Table) -> None:
             new_pages = distinct_pages(stream.store.unseen(table, pages, ["page_id"]))
-            stream.append(table, outputs[table](new_pages), batch_id, BY_DAY)
+            stream.append(table, outputs[table](new_pages), batch_id)
 
         run_together(spark, [partial(fill, table) for table in outputs])
 
@@ -69,9 +70,20 @@ def stream_dedup_runs(
     options: StreamOptions = CATCH_UP,
     lookback_hours: int = 24,
 ) -> DataFrame:
-    """Append each run once per status, however many overlapping polls saw it in that status."""
+    """Append each run once per status, however many overlapping polls saw it in that status.
+
+    A run can come again at any time, so each batch is held against the two key columns of the whole table. A batch that
+    is small enough to be broadcast spares those keys the shuffle.
+    """
     stream = Stream(spark, data_dir, store_dir, "dedup_runs", options)
     polls = stream.read("job_runs", "run_id", "status", "item_id", "start_time_utc", "end_time_utc", "fetched_at")
     runs = recently_started(polls, lookback_hours).fillna({"status": ""}).select(*RUN_STATUSES.columns)
-    stream.run(stream.first_arrivals(runs, "run_id", "status"), partial(stream.append, RUN_STATUSES))
+    key = ["run_id", "status"]
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        known = stream.store.read(RUN_STATUSES).join(batch.select(*key), key, "left_semi")
+        firsts = earliest_by(stream.store.unexpired(RUN_STATUSES, batch), key, ["fetched_at"])
+        stream.append(RUN_STATUSES, without_matching(firsts, known, *key), batch_id)
+
+    stream.run(runs, append_new)
     return stream.store.read(RUN_STATUSES)

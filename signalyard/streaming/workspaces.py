@@ -1,18 +1,31 @@
-"""Streaming alerts on workspace configuration."""
+"""Streaming alerts and counts on workspace configuration."""
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.functions.times import DAY, WEEK, interval
+from signalyard.operators.joins import sighted_between
 from signalyard.storage.tables import Table
-from signalyard.streaming.runner import CATCH_UP, Stream, StreamOptions
-from signalyard.workspaces.alerts import MISSING_LABEL, PUBLIC_ACCESS
+from signalyard.storage.writing import AS_THEY_COME
+from signalyard.streaming.runner import CATCH_UP, Stream, StreamOptions, days_around, together
+from signalyard.workspaces.alerts import ACCESS_POINT_ON, ALERT_COLUMNS, MISSING_LABEL, PUBLIC_ACCESS, described_alerts
 from signalyard.workspaces.records import configurations
 
-EXPOSURE_ALERTS = Table(
-    "exposure_alerts",
-    "time_generated timestamp, workspace_id string, workspace_name string, alert_name string, alert_severity string",
+EXPOSURE_ALERTS = Table("exposure_alerts", ALERT_COLUMNS)
+
+_POLL = """workspace_id string, endpoint string, time_generated timestamp, workspace_name string,
+    lake_access_enabled boolean, public_access boolean"""
+OPEN_POLLS = Table("open_access_polls", _POLL)
+CLOSED_SIGHTINGS = Table("closed_sightings", "workspace_id string, seen_at timestamp", "seen_at")
+ACCESS_POINT_ALERTS = Table("access_point_alerts", f"{_POLL}, alert_severity string, alert_description string")
+
+# What each batch adds to each daily check.
+COMPLIANCE_INCREMENTS = Table(
+    "compliance_counts",
+    "check_time timestamp, workspace_name string, public_access boolean, count bigint",
+    time_column="check_time",
 )
 
 
@@ -21,14 +34,51 @@ def stream_workspace_exposure(
 ) -> DataFrame:
     """Check each configuration poll for public lake access and for a missing label as soon as it lands."""
     stream = Stream(spark, data_dir, store_dir, "workspace_exposure", options)
-    checks = (
-        F.struct(
-            F.lit(rule.name).alias("alert_name"),
-            F.lit(rule.severity).alias("alert_severity"),
-            F.expr(rule.condition).alias("is_alert"),
-        )
-        for rule in (PUBLIC_ACCESS, MISSING_LABEL)
-    )
-    checked = configurations(stream.read("workspace_snapshots")).select("*", F.inline(F.array(*checks)))
-    stream.run(checked.where("is_alert").select(*EXPOSURE_ALERTS.columns), partial(stream.append, EXPOSURE_ALERTS))
-    return stream.store.read(EXPOSURE_ALERTS)
+    alerts = described_alerts(configurations(stream.read("workspace_snapshots")), PUBLIC_ACCESS, MISSING_LABEL)
+    stream.run(EXPOSURE_ALERTS.conform(alerts), partial(stream.append, EXPOSURE_ALERTS, options=AS_THEY_COME))
+    return stream.store.read(EXPOSURE_ALERTS).drop("alert_description")
+
+
+def stream_access_point_enabled(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Alert on each poll that finds a lake access point on which was off between a week and a day before.
+
+    A poll that found it off may land later than the one that found it on, and then raises the alert.
+    """
+    stream = Stream(spark, data_dir, store_dir, "access_point_enabled", options)
+    polls = configurations(stream.read("workspace_snapshots"))
+    inputs = {
+        OPEN_POLLS: polls.where("access_point_enabled"),
+        CLOSED_SIGHTINGS: polls.where("NOT access_point_enabled").withColumnRenamed("time_generated", "seen_at"),
+    }
+
+    def raise_alerts(batch: DataFrame, batch_id: int) -> None:
+        opened, closed = stream.remember(inputs, batch, batch_id)
+        days = opened.new_days | days_around(closed.new_days, after=7)
+        baselines = closed.on(days_around(days, before=7)).drop("is_new")
+        window = (F.col("time_generated") - interval(age) for age in (WEEK, DAY))
+        turned_on = sighted_between(opened.on(days), baselines, "workspace_id", *window, how="left_semi")
+        stream.raise_once(ACCESS_POINT_ALERTS, turned_on.withColumns(ACCESS_POINT_ON.labels()), batch_id)
+
+    stream.run(together(inputs), raise_alerts)
+    return stream.store.read(ACCESS_POINT_ALERTS)
+
+
+def stream_compliance_counts(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, options: StreamOptions = CATCH_UP
+) -> DataFrame:
+    """Keep the daily count of polls that found public or lake access on, by workspace name, current as they land.
+
+    A check is made at midnight UTC and covers the 24 hours up to and including that instant.
+    """
+    stream = Stream(spark, data_dir, store_dir, "compliance_counts", options)
+    exposed = configurations(stream.read("workspace_snapshots")).where("public_access OR lake_access_enabled")
+    check_time = F.expr("date_trunc('day', time_generated - INTERVAL 1 MICROSECOND) + INTERVAL 1 DAY")
+    keys = ["check_time", "workspace_name", "public_access"]
+
+    def add_up(batch: DataFrame, batch_id: int) -> None:
+        stream.append(COMPLIANCE_INCREMENTS, batch.groupBy(*keys).count(), batch_id)
+
+    stream.run(exposed.withColumn("check_time", check_time).select(*keys), add_up)
+    return stream.store.read(COMPLIANCE_INCREMENTS).groupBy(*keys).agg(F.sum("count").alias("snapshots"))

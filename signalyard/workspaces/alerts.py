@@ -18,6 +18,10 @@ from signalyard.workspaces.records import configurations_since
 OUTBOUND_MARKERS = ("outbound", "googleapis.com")
 # How soon after a notebook's creation such a call is taken to belong to it.
 OUTBOUND_WINDOW = 4 * HOUR
+ADMIN_OUTBOUND = "An admin created a notebook behind an open access point, and a call went out within four hours."
+
+ALERT_COLUMNS = """time_generated timestamp, workspace_id string, workspace_name string, alert_name string,
+    alert_severity string, alert_description string"""
 
 
 @dataclass(frozen=True)
@@ -26,25 +30,56 @@ class PollRule:
 
     name: str
     severity: str
+    description: str
     condition: str
     shown: tuple[str, ...] = ("lake_access_enabled", "public_access")
 
+    def labels(self) -> dict[str, Column]:
+        """The columns by which a stored alert explains itself."""
+        return {f"alert_{field}": F.lit(getattr(self, field)) for field in ("name", "severity", "description")}
+
     def alerts(self, polls: DataFrame) -> DataFrame:
         """One alert for each of the polls that meets the condition."""
-        severity = F.lit(self.severity).alias("alert_severity")
-        met = polls.where(self.condition)
-        return met.select("time_generated", "workspace_id", "workspace_name", *self.shown, severity)
+        met = polls.where(self.condition).withColumns(self.labels())
+        return met.select("time_generated", "workspace_id", "workspace_name", *self.shown, "alert_severity")
 
 
-ACCESS_POINT_ON = PollRule("access_point_enabled", "High", "access_point_enabled")
+ACCESS_POINT_ON = PollRule(
+    name="access_point_enabled",
+    severity="High",
+    description="The lake access point is on, although it was off at some time in the week before.",
+    condition="access_point_enabled",
+)
 PUBLIC_ACCESS = PollRule(
-    "public_access", "Medium", "public_access AND lake_access_enabled", ("access_point_enabled", "sensitivity_label")
+    name="public_access",
+    severity="Medium",
+    description="The workspace's lake can be reached from the public internet.",
+    condition="public_access AND lake_access_enabled",
+    shown=("access_point_enabled", "sensitivity_label"),
 )
 MISSING_LABEL = PollRule(
-    "missing_label", "Low", "(public_access OR lake_access_enabled) AND sensitivity_label IN ('', 'N/A')"
+    name="missing_label",
+    severity="Low",
+    description="The workspace exposes data, but nobody has labelled how sensitive that is.",
+    condition="(public_access OR lake_access_enabled) AND sensitivity_label IN ('', 'N/A')",
 )
 
 
+def described_alerts(polls: DataFrame, *rules: PollRule) -> DataFrame:
+    """Each poll once for every rule whose condition it meets, with that rule's ``labels``."""
+    checks = (
+        F.struct(*(label.alias(name) for name, label in rule.labels().items()), F.expr(rule.condition).alias("is_met"))
+        for rule in rules
+    )
+    return polls.select("*", F.inline(F.array(*checks))).where("is_met").drop("is_met")
+
+
+def after_closed_access(week: DataFrame, as_of: datetime) -> DataFrame:
+    """Of a week of polls, the last hour's of the workspaces whose access point was off over a day ago."""
+    was_off = week.where(~F.col("access_point_enabled") & (F.col("time_generated") < as_of - DAY))
+    return only_matching(week.where(F.col("time_generated") > as_of - HOUR), was_off, "workspace_id")
+
+
 def notebook_creations(events: DataFrame) -> DataFrame:
     """The audit events that created a notebook, with their time as ``notebook_created``."""
     return events.where("activity = 'CreateNotebook'").withColumn("notebook_created", read_time("creation_time"))
@@ -60,12 +95,20 @@ def logs_with_calls(logs: DataFrame) -> DataFrame:
     return calling.withColumn("calls", F.filter(lines_of("log_text"), is_call))
 
 
+def call_lines(logs: DataFrame) -> DataFrame:
+    """Each line that shows an outbound call as a trimmed ``log_message``, with its workspace, session and time."""
+    lines = logs_with_calls(logs).withColumn("line", F.explode("calls"))
+    return lines.select("workspace_id", "network_call", "session_id", trim_white_space("line").alias("log_message"))
+
+
+def calls_after_creations(creations: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each creation of a notebook with each call that its workspace made soon after."""
+    return join_followed_by(creations, calls, "workspace_id", "notebook_created", "network_call", OUTBOUND_WINDOW)
+
+
 def alert_access_point_enabled(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Alert when a lake access point is on that was seen off between a week and a day ago."""
-    week = configurations_since(spark, data_dir, as_of - WEEK)
-    was_off = week.where(~F.col("access_point_enabled") & (F.col("time_generated") < as_of - DAY))
-    last_hour = week.where(F.col("time_generated") > as_of - HOUR)
-    return ACCESS_POINT_ON.alerts(only_matching(last_hour, was_off, "workspace_id"))
+    return ACCESS_POINT_ON.alerts(after_closed_access(configurations_since(spark, data_dir, as_of - WEEK), as_of))
 
 
 def alert_public_access(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -96,13 +139,8 @@ def alert_admin_outbound(
     open_workspaces = open_polls.select("workspace_id", "workspace_name").distinct()
     creations = look_up(by_admins, open_workspaces, "workspace_id", how="inner")
 
-    logs = logs_with_calls(read_polled_after(spark, data_dir, "session_logs", since))
-    lines = logs.withColumn("line", F.explode("calls"))
-    calls = lines.select("workspace_id", "network_call", "session_id", trim_white_space("line").alias("log_message"))
-    pairs = join_followed_by(
-        creations, calls.distinct(), "workspace_id", "notebook_created", "network_call", OUTBOUND_WINDOW
-    )
-    return pairs.select(
+    calls = call_lines(read_polled_after(spark, data_dir, "session_logs", since)).distinct()
+    return calls_after_creations(creations, calls).select(
         "user_id",
         "workspace_id",
         "workspace_name",

@@ -45,7 +45,12 @@ def flattened(snapshots: DataFrame) -> DataFrame:
         *(f"coalesce({path}, '') AS {name}" for name, path in TEXTS.items()),
         *(f"coalesce({path}, false) AS {name}" for name, path in FLAGS.items()),
     )
-    return flat.withColumn("public_access", is_any_of("public_internet_access", ["enabled", "true"]))
+    return with_public_access(flat)
+
+
+def with_public_access(polls: DataFrame) -> DataFrame:
+    """Add the flag ``public_access`` to flat polls."""
+    return polls.withColumn("public_access", is_any_of("public_internet_access", ["enabled", "true"]))
 
 
 def configurations(snapshots: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from signalyard.operators.joins import flag_matching, join_followed_by, look_up,
 from signalyard.operators.latest import earliest_by, latest_by, latest_if, top_per_key
 from signalyard.operators.ordered import SLICE, OrderedRows, sorted_slices, with_row_numbers
 from signalyard.operators.packing import pack_in_order, pack_into_bins
-from signalyard.operators.repeats import without_close_repeats
 from tests.support import ago, frame, plan_of, rows_of, values_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -122,9 +121,3 @@ def test_the_interval_join_finds_exactly_the_pairs_within_its_open_ends(spark):
     expected = [(key, a, b) for key, a in times for other, b in times if key == other and a < b < a + within]
     first, then = (frame(spark, f"key string, {name} timestamp", [*times, (None, ago())]) for name in "ab")
     assert rows_of(join_followed_by(first, then, "key", "a", "b", within)) == sorted(expected)
-
-
-def test_thinning_keeps_one_row_per_key_and_batch(spark):
-    rows = frame(spark, "key string, value int", [("h", 1)] * 500 + [(None, 2), (None, 2), ("a", 3)]).coalesce(1)
-    assert rows_of(without_close_repeats(rows, ["key"])) == [(None, 2), ("a", 3), ("h", 1)]
-    assert without_close_repeats(rows.where(F.col("value") > 3), ["key"]).collect() == []

@@ -15,12 +15,16 @@ from signalyard.crosscheck import crosscheck_sql, expand
 from signalyard.settings import SettingsError
 from signalyard.streaming.activity import HOURLY_INCREMENTS
 from signalyard.streaming.gateways import STRETCHES
+from signalyard.streaming.outbound import ADMIN_OUTBOUND_ALERTS
 from signalyard.streaming.runner import StreamOptions
 from signalyard.streaming.runs import QUARANTINED_RUN_PAGES, RUN_STATUSES
-from tests.rows import event, execution, log, page, run
+from tests.rows import event, execution, grant, log, page, run, snapshot
 from tests.support import ago, assert_same_rows, iso, rows_of, run_sql, values_of
 
 INPUTS = {
+    "stream_access_point_enabled": ["workspace_snapshots"],
+    "stream_admin_outbound": ["audit_events", "session_logs", "role_assignments", "workspace_snapshots"],
+    "stream_compliance_counts": ["workspace_snapshots"],
     "stream_gateway_failure_rate": ["gateway_lines"],
     "stream_gateway_resource_pressure": ["gateway_lines"],
     "stream_gateway_silence": ["gateway_lines"],
@@ -37,10 +41,6 @@ def sample_rows(sample_data, table: str) -> list[dict]:
     return rows
 
 
-def state_rows(spark, store_dir: str, name: str, **options: str) -> int:
-    return spark.read.format("statestore").load(f"{store_dir}/_streams/{name}/checkpoint", **options).count()
-
-
 @pytest.mark.parametrize("name", INPUTS)
 def test_random_arrival_and_a_stop_change_nothing(spark, sample_data, raw, store_dir, stop_before_publishing, name):
     def land(third: int) -> None:
@@ -82,30 +82,65 @@ def test_a_batch_that_was_stored_but_not_committed_is_not_stored_again(spark, ra
     assert statuses == [("a", ""), ("a", "Completed"), ("b", "Completed")]
 
 
-def test_state_is_forgotten_by_arrival_and_no_row_is_too_late(spark, raw, store_dir):
-    for days in (1, 100, 200, 300):
-        raw.land("job_runs", run(str(days), start_time_utc=iso(days=days), fetched_at=ago(days=days)))
-    options = StreamOptions(batches=4, remember_for=timedelta(milliseconds=1))
-    assert jobs.stream_dedup_runs(spark, raw.dir, store_dir, options).count() == 4
-    assert state_rows(spark, store_dir, "dedup_runs") == 2
+def test_no_row_is_too_late_and_no_repeat_comes_too_long_after(spark, raw, tmp_path, store_dir):
+    for landed, days in enumerate((1, 100, 300, 1)):
+        file = raw.land("job_runs", run(str(days), start_time_utc=iso(days=days), fetched_at=ago(days=days)))
+        os.utime(file, (0, ago(days=900 - 300 * landed).timestamp()))
+    runs = jobs.stream_dedup_runs(spark, raw.dir, store_dir, StreamOptions(batches=4))
+    assert values_of(runs, "run_id") == ["1", "100", "300"]
+    assert not (tmp_path / "store/_streams/dedup_runs/checkpoint/state").exists()
 
 
-def test_the_join_of_two_streams_forgets_too(spark, raw, store_dir):
+def test_every_creation_meets_every_call_whichever_batch_brings_them(spark, raw):
     for number in range(4):
-        raw.land("audit_events", event(str(number), activity="CreateNotebook"))
+        raw.land("audit_events", *(event(name, activity="CreateNotebook") for name in (str(number), "0")))
         raw.land("session_logs", log(number, "outbound"))
-    options = StreamOptions(batches=4, remember_for=timedelta(milliseconds=1))
-    assert jobs.stream_notebook_outbound(spark, raw.dir, store_dir, options).count() == 4
-    periods_per_creation = 2
-    assert state_rows(spark, store_dir, "notebook_outbound", joinSide="left") == 2 * periods_per_creation
+    assert jobs.stream_notebook_outbound(spark, raw.dir, options=StreamOptions(batches=4)).count() == 16
 
 
-def test_closed_windows_ignore_lines_that_come_later(spark, raw):
-    for landed, hours in enumerate((9, 1, 1, 9)):
+def test_a_line_that_comes_long_after_its_window_still_counts(spark, raw):
+    for landed, hours in enumerate((900, 1, 1, 900)):
         os.utime(raw.land("gateway_lines", execution("false", fetched_at=ago(hours=hours))), (landed, landed))
-    options = StreamOptions(batches=4, close_windows_after=timedelta(hours=1))
-    alerts = jobs.stream_gateway_failure_rate(spark, raw.dir, options=options)
-    assert values_of(alerts, "total_queries") == [1, 1, 1, 2, 2, 2]
+    alerts = jobs.stream_gateway_failure_rate(spark, raw.dir, options=StreamOptions(batches=4))
+    assert values_of(alerts, "total_queries") == [2] * 6
+
+
+def test_of_a_single_file_that_is_replaced_only_the_new_rows_are_streamed(spark, raw, tmp_path, store_dir):
+    for copies in (2, 3, 3):
+        raw.land("gateway_lines", *[execution("false")] * copies).replace(tmp_path / "gateway_lines.parquet")
+        alerts = jobs.stream_gateway_failure_rate(spark, str(tmp_path), store_dir)
+        assert values_of(alerts, "total_queries") == [copies] * 3
+
+
+def test_a_late_baseline_raises_the_access_point_alert_within_its_open_week(spark, raw, store_dir):
+    ages = {"day": {"days": 1}, "over a day": {"days": 1, "microseconds": 1}, "week": {"days": 7}}
+    ages["under a week"] = {"days": 7, "microseconds": -1}
+    turned_on = [snapshot(name, settings={"access_point_enabled": True}, fetched_at=ago()) for name in ages]
+    raw.land("workspace_snapshots", *turned_on * 2)
+    assert jobs.stream_access_point_enabled(spark, raw.dir, store_dir).isEmpty()
+    raw.land("workspace_snapshots", *(snapshot(name, fetched_at=ago(**age)) for name, age in ages.items()))
+    alerts = jobs.stream_access_point_enabled(spark, raw.dir, store_dir)
+    assert values_of(alerts, "workspace_id") == ["over a day", "under a week"]
+
+
+def test_a_grant_that_lands_after_the_pair_raises_the_admin_alert(spark, raw, store, store_dir):
+    seen = {"early": ago(days=7), "first": ago(days=7, microseconds=-1), "late": ago(hours=-23)}
+    seen["last"] = ago(hours=-23, microseconds=1)
+    raw.land("audit_events", *(event(user, user_id=user, activity="CreateNotebook") for user in seen))
+    raw.land("session_logs", log(1, " Outbound \nOutbound\nother", fetched_at=ago()))
+    raw.land("workspace_snapshots", snapshot("w", settings={"access_point_enabled": True}))
+    assert jobs.stream_admin_outbound(spark, raw.dir, store_dir).isEmpty()
+    raw.land("role_assignments", *(grant(user, fetched_at=time) for user, time in seen.items()))
+    alerts = jobs.stream_admin_outbound(spark, raw.dir, store_dir)
+    assert rows_of(alerts, "user_id", "log_message") == [("first", "Outbound"), ("last", "Outbound")]
+    assert all(values_of(store.read(ADMIN_OUTBOUND_ALERTS), "alert_description"))
+
+
+def test_a_poll_at_midnight_belongs_to_the_check_of_that_midnight(spark, raw):
+    times = [ago(days=1), ago(days=1, microseconds=-1), ago(), ago()]
+    raw.land("workspace_snapshots", *(snapshot("w", lake_access_enabled=True, fetched_at=time) for time in times))
+    checks = rows_of(jobs.stream_compliance_counts(spark, raw.dir))
+    assert checks == [(ago(days=1), "", False, 1), (ago(), "", False, 3)]
 
 
 def test_a_later_poll_can_mark_an_event_failed_and_ignored_rows_are_counted(spark, raw, store, store_dir):
@@ -183,14 +218,6 @@ def test_a_running_stream_raises_a_silence_although_nothing_lands(spark, raw, st
         assert rows_of(running.result(), "alert_at", "resumed_at") == [(due, None)]
 
 
-def test_stream_settings_do_not_stay_in_the_session(spark, raw):
-    jobs.stream_dedup_runs(spark, raw.dir)
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
-
-
-def test_wrong_options_are_refused(spark, sample_data):
-    data_dir = str(sample_data / "sf0.001")
-    with pytest.raises(SettingsError, match="batches.*remember_for"):
-        jobs.stream_dedup_runs(spark, data_dir, options=StreamOptions(batches=0, remember_for=timedelta()))
-    with pytest.raises(SettingsError, match="one file"):
-        jobs.stream_gateway_failure_rate(spark, data_dir, options=StreamOptions(close_windows_after=timedelta(1)))
+def test_wrong_options_are_refused(spark, raw):
+    with pytest.raises(SettingsError, match="every.*batches"):
+        jobs.stream_dedup_runs(spark, raw.dir, options=StreamOptions(batches=0, every=timedelta()))
