@@ -23,6 +23,11 @@ _WHOLE = "_whole"
 _PLACE_MASK = 2**33 - 1
 
 
+def place_in_partition() -> Column:
+    """The number of rows before this one in its partition."""
+    return F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
+
+
 def sorted_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """The rows in order, one slice per partition, with the number of their slice in the column ``SLICE``.
 
@@ -38,8 +43,7 @@ def with_row_numbers(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
     sliced = sorted_slices(rows, order)
     sizes = dict(sliced.groupBy(SLICE).count().collect())
     first_numbers = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1))
-    place = F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK)
-    return sliced.withColumn(name, F.get(F.lit(first_numbers), SLICE) + place).drop(SLICE)
+    return sliced.withColumn(name, F.get(F.lit(first_numbers), SLICE) + place_in_partition()).drop(SLICE)
 
 
 @dataclass(frozen=True)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from signalyard.operators.ordered import SLICE, sorted_slices, with_row_numbers
-from signalyard.session import cut_lineage
+from signalyard.session import cut_lineage, ship_library
 
 # How many sparse bins one task takes apart and fills anew.
 BINS_PER_REFILL = 256
@@ -80,6 +80,7 @@ def pack_in_order(rows: DataFrame, key: str, order: Sequence[str], size: str, li
     are chained on those summaries, and then all slices number their records at the same time. The rows are shuffled
     once, and only their keys and sizes, which must not be null, pass through Python.
     """
+    ship_library(rows.sparkSession)
     sliced = sorted_slices(rows, [key, *order])
     hand_overs = _hand_overs(_slice_outcomes(sliced, key, size, limit), key, limit)
     # There are at most two hand-overs per shuffle partition. A key without one starts with no room in any batch.
@@ -87,21 +88,37 @@ def pack_in_order(rows: DataFrame, key: str, order: Sequence[str], size: str, li
 
     @F.pandas_udf("int")
     def batch_number(chunks: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        current_key, fill, batch = None, 0, 0
-        for chunk in chunks:
-            numbers = []
-            for record_key, length, handed_fill, handed_batches in zip(*chunk):
-                if record_key != current_key:
-                    current_key, fill, batch = record_key, handed_fill, handed_batches
-                fill, batch = (length, batch + 1) if fill + length > limit else (fill + length, batch)
-                numbers.append(batch)
-            yield pd.Series(numbers)
+        last_key, fill, batches = None, 0, 0
+        for keys, sizes, handed_fills, handed_batches in chunks:
+            if keys.iloc[0] != last_key:
+                fill, batches = handed_fills.iloc[0], handed_batches.iloc[0]
+            groups = (keys != keys.shift()).cumsum().to_numpy()
+            opens, fill = _openers(groups, sizes.to_numpy("int64"), fill, limit)
+            numbers = pd.Series(opens).groupby(groups).cumsum() + batches * (groups == 1)
+            last_key, batches = keys.iloc[-1], numbers.iloc[-1]
+            yield numbers
 
     # The number depends on the rows before, so the planner must not move a filter or a limit in front of it.
     number = batch_number.asNondeterministic()(key, size, "_fill", "_batches")
     return handed.select(*rows.columns, number.alias("batch_number"))
 
 
+def _openers(groups: np.ndarray, sizes: np.ndarray, fill: int, limit: int) -> tuple[np.ndarray, int]:
+    """Which records open a batch, and how full the last one is left, if the first group goes on from ``fill``.
+
+    Each record knows the opener that would follow it, and that chain is marked with a stride that doubles.
+    """
+    ends, count, group_ends = sizes.cumsum(), len(sizes), groups.searchsorted(groups, side="right")
+    misfits = ends.searchsorted(ends - sizes + limit, side="right")
+    following, opens = np.append(misfits.clip(np.arange(count) + 1, group_ends), count), np.zeros(count + 1, bool)
+    opens[min(ends.searchsorted(limit - fill, side="right"), group_ends[0])] = True
+    for _ in range(count.bit_length()):
+        opens[following[opens]] = True
+        following = following[following]
+    openers = np.flatnonzero(opens[:count])
+    return opens[:count], sizes[openers[-1] :].sum() if len(openers) else fill + ends[-1]
+
+
 def _slice_outcomes(sliced: DataFrame, key: str, size: str, limit: int) -> DataFrame:
     """What the first and the last key of each slice, the only ones that can lie in others too, would do there.
 

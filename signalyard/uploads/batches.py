@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from signalyard.operators.latest import earliest_by
 from signalyard.operators.ordered import OrderedRows
 from signalyard.operators.packing import batch_of, pack_by_count, pack_in_order
-from signalyard.session import cut_lineage
+from signalyard.session import as_work_table, cut_lineage
 from signalyard.sessions.logs import lines_of
 from signalyard.settings import SettingsError
 from signalyard.sources.raw import read_raw
@@ -77,10 +77,11 @@ def batch_by_bytes(
 def chunked_lines(logs: DataFrame, chunk_size: int) -> DataFrame:
     """The non-empty lines of each distinct log, with their ``position`` and ``chunk_number`` in their workspace.
 
-    Only each log's number of lines is ordered and summed; the lines themselves are never sorted.
+    Only each log's number of lines is ordered and summed; a text is shuffled and split once, and never sorted.
     """
     lines = F.array_remove(lines_of("log_text"), "")
-    counts = logs.select("workspace_id", "log_id", F.zeroifnull(F.array_size(lines)).alias("lines")).distinct()
+    line_count = F.zeroifnull(F.regexp_count("log_text", F.lit(r"[^\n]+")))
+    counts = logs.select("workspace_id", "log_id", line_count.alias("lines")).distinct()
     totals = OrderedRows.of(counts, ["workspace_id"], ["log_id"]).with_running_total("total", "lines").rows
     offsets = cut_lineage(totals.selectExpr("log_id", "total - lines AS lines_before"))
     distinct_logs = earliest_by(logs, ["log_id"], ["fetched_at"])
@@ -119,7 +120,7 @@ def upload_summary(
     """
     _check_limits(chunk_size, max_bytes)
     logs, store = read_raw(spark, data_dir, "session_logs"), Store(spark, store_dir)
-    lines = chunked_lines(logs, chunk_size)
+    lines = as_work_table(chunked_lines(logs, chunk_size))
     sized = lines.groupBy(*CHUNK).agg(F.count("*").alias("records"), F.sum(F.octet_length("line")).alias("bytes"))
     error = F.when(F.col("bytes") > max_bytes, F.format_string(f"%d bytes exceed the limit of {max_bytes}", "bytes"))
     chunks = cut_lineage(sized.withColumn("error", error))

@@ -6,10 +6,12 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from signalyard.operators.ordered import place_in_partition
 from signalyard.operators.packing import pack_into_bins
 from signalyard.plans.loading import Job
 from signalyard.session import run_together
 from signalyard.settings import DEFAULTS, Settings, SettingsError
+from signalyard.storage.ledger import load_id
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +27,9 @@ def packed_payloads(events: DataFrame, max_bytes: int, id_prefix: str) -> DataFr
     records = events.select("event_id", "fetched_at", as_json.alias("json"))
     # Each record is followed by a comma or the closing bracket, and the opening bracket takes one more byte.
     bins = pack_into_bins(records.withColumn("size", F.octet_length("json") + 1), "size", max_bytes - 1)
-    return bins.select(
-        F.concat(F.lit(id_prefix), "bin_id").alias("payload_id"),
-        (F.col("bin_size") + 1).alias("payload_bytes"),
-        "records",
-    )
+    # The bins are checkpointed, so each has the same task and place in every write, and that is how files are named.
+    payload_id = F.format_string(f"{id_prefix}%05d-c%03d", F.spark_partition_id(), place_in_partition())
+    return bins.select(payload_id.alias("payload_id"), (F.col("bin_size") + 1).alias("payload_bytes"), "records")
 
 
 def _write_files(payloads: DataFrame, url: str) -> dict[str, int]:
@@ -38,8 +38,8 @@ def _write_files(payloads: DataFrame, url: str) -> dict[str, int]:
     counted = payloads.observe(
         totals, F.zeroifnull(F.sum(F.size("records"))).alias("records_sent"), F.count("*").alias("payloads_written")
     )
-    texts = counted.selectExpr("payload_id", "concat('[', array_join(records.json, ',')) AS value")
-    texts.write.partitionBy("payload_id").text(f"{url}/payloads", lineSep="]")
+    texts = counted.selectExpr("concat('[', array_join(records.json, ',')) AS value")
+    texts.write.option("maxRecordsPerFile", 1).text(f"{url}/payloads", lineSep="]")
     return totals.get
 
 
@@ -59,7 +59,8 @@ def export_json_payloads(
     """Export the audit events that are new as JSON arrays of at most ``max_bytes``, and list where each one went.
 
     An export is a folder with one file per payload under ``payloads``, a ``manifest``, and a note of the records
-    sent and the payloads written. It appears as a whole, so a rerun after a stop exports nothing twice.
+    sent and the payloads written. It appears as a whole, so a rerun after a stop exports nothing twice. The payload
+    ``<export>-00007-c012`` is that export's file ``part-00007-*-c012.txt``.
     """
     if max_bytes < len("[{}]"):
         raise SettingsError("max_bytes must leave room for a record")
@@ -68,7 +69,7 @@ def export_json_payloads(
     export = ledger.next_load(EXPORTS, EXPORTER)
     if files := ledger.unread(EXPORTS, EXPORTER, job.raw.files("audit_events")):
         events = job.raw.only_files("audit_events", files)["audit_events"]
-        payloads = packed_payloads(events, max_bytes, id_prefix=f"{export.rpartition('=')[2]}-")
+        payloads = packed_payloads(events, max_bytes, id_prefix=f"{load_id(export)}-")
         with ledger.publishing(export, {"files": files}) as draft:
             writes = [partial(write, payloads, draft.url) for write in (_write_files, _write_manifest)]
             draft.note["totals"], _ = run_together(spark, writes)

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -22,7 +23,8 @@ def compact(record: dict) -> bytes:
 
 def check_export(manifest, store_dir: str, source: Path, limit: int) -> None:
     """The files hold exactly the source's records, and are as large as the manifest says."""
-    files = {path.parent.name.partition("=")[2]: path.read_bytes() for path in Path(store_dir).rglob("part-*.txt")}
+    paths = Path(store_dir, EXPORTS).glob("*/payloads/part-*.txt")
+    files = {"-".join(re.search(r"=(.*)/payloads/part-(\d+).*-(c\d+)", str(p)).groups()): p.read_bytes() for p in paths}
     exported = [(name, record) for name, content in files.items() for record in json.loads(content)]
     records = pq.read_table(source).drop_columns("fetched_at").to_pylist()
     assert Counter(compact(record) for _, record in exported) == Counter(map(compact, records))
