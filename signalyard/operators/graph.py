@@ -5,14 +5,19 @@ should come from a table. Every loop runs until nothing changes and writes each
 """
 
 import itertools
-from functools import reduce
+import math
+from collections.abc import Iterator
+from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.operators.joins import look_up
-from signalyard.session import as_work_table
+from signalyard.session import as_work_table, ship_library
 
+LINKS_PER_TASK = 1_000_000
 # Shortcuts on a cycle double in length with every pass, and would overflow if they were kept.
 _LONGER_THAN_ANY_PATH = 2**60
 
@@ -30,39 +35,66 @@ def with_numbered_nodes(links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     named = degrees(links).withColumnRenamed("node", "name")
     nodes = as_work_table(named.withColumn("node", F.monotonically_increasing_id()))
-    return nodes, as_work_table(_relabelled(links, nodes.select("name", "node")))
+    return nodes, as_work_table(relabelled(links, nodes.select("name", "node")))
 
 
-def _relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
+def relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
     """The links with each end, found in the first column of ``labels``, replaced by the second."""
     joined = links.join(labels.toDF("source", "one"), "source").join(labels.toDF("target", "other"), "target")
     return joined.selectExpr("one AS source", "other AS target")
 
 
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component`` (one of its nodes) for the groups that links of any direction connect.
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Join the sets of each ``left`` and ``right`` element; ``roots`` gives every element the least one of its set."""
+    roots = roots.copy()
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(further := roots[roots], roots):
+            roots = further
+    return roots
 
-    In each pass every node points to the lowest of itself and its neighbours, under a fresh pseudo-random order, and
-    merges into what that one points to. The graph shrinks by a constant share per pass whatever its shape, so chains
-    take a logarithmic number of passes, and a hub is reduced by an ordinary partial aggregate (Boegeholz, Brand and
-    Todor, "In-database connected component analysis", 2020).
+
+def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """``node`` and ``component``, its smallest node, for the groups that links between 64-bit numbers connect.
+
+    In each pass a task unites its share of the links, and every node merges into the first, in a fresh pseudo-random
+    order, of all that some task has united it with. The graph shrinks by a constant share per pass whatever its shape,
+    so chains take a logarithmic number of passes, and a hub yields one row per task (after Boegeholz, Brand and Todor,
+    "In-database connected component analysis", 2020). Links may repeat here.
     """
-    merges = []
+    ship_library(links.sparkSession)
+    merges, remaining = [], links.count()
     for seed in itertools.count():
-        neighbours = links.selectExpr("explode(array(source, target)) AS node", "source", "target")
-        choices = neighbours.selectExpr("node", "explode(array(source, target)) AS choice")
-        pointers = choices.groupBy("node").agg(F.min_by("choice", F.xxhash64(F.lit(seed), "choice")).alias("component"))
-        merges.append(as_work_table(_follow_merges(pointers, pointers)))
-        between_groups = _relabelled(links, merges[-1]).where("source != target")
-        undirected = between_groups.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        links = as_work_table(undirected.distinct())
-        if links.isEmpty():
-            return reduce(_follow_merges, reversed(merges))
+        ranked = links.select("source", "target", *(F.xxhash64(F.lit(seed), end) for end in ("source", "target")))
+        shares = ranked.coalesce(max(1, math.ceil(remaining / links_per_task)))
+        stars = as_work_table(shares.mapInArrow(partial(_stars, limit=links_per_task), "source long, target long"))
+        first_root = F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("group")
+        merges.append(as_work_table(stars.groupBy(F.col("source").alias("node")).agg(first_root)))
+        links = as_work_table(relabelled(stars, merges[-1]).where("source != target").distinct())
+        if not (remaining := links.count()):
+            break
+    groups = reduce(_follow_merges, reversed(merges))
+    smallest = groups.groupBy("group").agg(F.min("node").alias("component"))
+    return look_up(groups, smallest, "group", how="inner").drop("group")
+
+
+def _stars(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """For each share of the links, a link from every node to the first in rank that the share connects it to."""
+    for first in batches:
+        share = [first]
+        while sum(map(len, share)) < limit and (batch := next(batches, None)) is not None:
+            share.append(batch)
+        source, target, *ranks = (column.to_numpy() for column in pa.Table.from_batches(share).columns)
+        # The hash of a 64-bit number is one-to-one, so a rank stands for its node.
+        _, seen_at, ends = np.unique(np.concatenate(ranks), return_index=True, return_inverse=True)
+        nodes = np.concatenate([source, target])[seen_at]
+        yield pa.record_batch({"source": nodes, "target": nodes[unite(np.arange(len(nodes)), *np.split(ends, 2))]})
 
 
 def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
-    joined = look_up(earlier, later.toDF("component", "merged_into"), "component")
-    return joined.selectExpr("node", "coalesce(merged_into, component) AS component")
+    joined = look_up(earlier, later.toDF("group", "merged_into"), "group")
+    return joined.select("node", F.coalesce("merged_into", "group").alias("group"))
 
 
 def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:

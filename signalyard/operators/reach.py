@@ -1,101 +1,79 @@
-"""How much of a directed graph each node reaches, without pairing all that leads to a hub with all that follows it.
+"""How much of a directed graph each node reaches: a breadth-first search for all nodes at once, on bit sets.
 
-A *path* is a row of ``source``, ``target`` and ``hops``. A *hub* is a node at which too many paths in would meet too
-many paths out. Paths are not continued through hubs. Instead, what lies behind the hubs is worked out once for all
-nodes that have the same *view* of them, which is the same hubs at the same distances, and is handed to those nodes as
-counts per distance. The result is exact whichever nodes count as hubs.
+The nodes are placed, component by component, in blocks of 512. A row says which nodes of one block a node reaches first
+at one distance, so a tangle in which everything reaches everything takes a row for hundreds of pairs. Only the frontier
+is passed on, nothing is written twice, and in the end the bits are just counted.
 """
 
-import itertools
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalyard.operators.graph import degrees
+from signalyard.operators.graph import components, degrees
 from signalyard.operators.joins import look_up
+from signalyard.operators.ordered import with_row_numbers
 from signalyard.session import as_work_table
 
+HOPS_PER_PASS = 8
+_WORDS = [f"bits_{word}" for word in range(8)]
+_BLOCK_NODES = 64 * len(_WORDS)
 
-def reach(links: DataFrame, hub_pairs: int = 10_000) -> DataFrame:
+
+def reach(links: DataFrame, hops_per_pass: int = HOPS_PER_PASS) -> DataFrame:
     """For every ``node``: ``links_out``, the other nodes ``reached``, the ``max_hops`` to them, and ``on_cycle``.
 
-    ``links`` are distinct ``source``, ``target`` rows from a table. A node is a hub once its paths in, times its
-    paths out, exceed ``hub_pairs``.
+    ``links`` are distinct ``source``, ``target`` rows of 64-bit numbers from a table. The result is exact at any depth.
     """
-    near = _paths_up_to_hubs(links, hub_pairs)
-    hubs = as_work_table(_hubs(near, hub_pairs))
-    if hubs.isEmpty():
-        tally = near.selectExpr("source AS node", "hops", "source = target AS is_self", "1 AS nodes")
-    else:
-        tally = _tally_through_hubs(near, hubs)
-    totals = tally.groupBy("node").agg(
-        F.sum(F.when(~F.col("is_self"), F.col("nodes"))).alias("reached"),
-        F.max(F.when(~F.col("is_self"), F.col("hops"))).alias("max_hops"),
-        F.bool_or("is_self").alias("on_cycle"),
-    )
-    nodes = degrees(links).drop("links_in")
-    return nodes.join(totals, "node", "left").fillna({"reached": 0, "max_hops": 0, "on_cycle": False})
-
-
-def _hubs(paths: DataFrame, hub_pairs: int) -> DataFrame:
-    return degrees(paths).where(F.col("links_in").cast("double") * F.col("links_out") > hub_pairs).select("node")
-
-
-def _chained(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The paths made of a path of ``first`` and then one of ``second``."""
-    arriving = first.selectExpr("source", "target AS via", "hops")
-    leaving = second.selectExpr("source AS via", "target", "hops AS onward")
-    return arriving.join(leaving, "via").selectExpr("source", "target", "hops + onward AS hops")
-
-
-def _shortest(paths: DataFrame) -> DataFrame:
-    return paths.groupBy("source", "target").agg(F.min("hops").alias("hops"))
-
-
-def _paths_up_to_hubs(links: DataFrame, hub_pairs: int) -> DataFrame:
-    """At least the shortest paths that pass through no hub. Each pass doubles the length covered."""
-    paths = longest = links.withColumn("hops", F.lit(1))
-    for doubling in itertools.count(1):
-        open_ended = look_up(longest, _hubs(paths, hub_pairs).toDF("target"), "target", how="left_anti")
-        paths = as_work_table(_shortest(paths.unionByName(_chained(open_ended, paths))))
-        longest = paths.where(F.col("hops") == 2**doubling)
-        if longest.isEmpty():
-            return paths
-
-
-def _continued_through_hubs(to_hubs: DataFrame, from_hubs: DataFrame) -> DataFrame:
-    """The shortest paths that begin with one of ``to_hubs``. Each pass continues only those that the last improved."""
-    paths = improved = to_hubs
-    while True:
-        onward = _chained(improved, from_hubs).withColumn("is_new", F.lit(True))
-        candidates = paths.withColumn("is_new", F.lit(False)).unionByName(onward)
-        best = candidates.groupBy("source", "target").agg(
-            F.min("hops").alias("hops"), F.min(F.when(~F.col("is_new"), F.col("hops"))).alias("hops_before")
-        )
-        written = as_work_table(best)
-        paths, improved = written.drop("hops_before"), written.where("hops IS DISTINCT FROM hops_before")
-        if improved.isEmpty():
-            return paths
-
-
-def _tally_through_hubs(near: DataFrame, hubs: DataFrame) -> DataFrame:
-    """How many ``nodes`` each ``node`` reaches at each number of ``hops``. Views are named by a 128-bit hash."""
-    to_hubs = near.join(hubs.toDF("target"), "target", "left_semi")
-    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "target", "hops")) for seed in (1, 2)))
-    views = as_work_table(to_hubs.groupBy("source").agg(digest.alias("view")))
-    examples = views.groupBy("view").agg(F.min("source").alias("source"))
-    view_to_hubs = to_hubs.join(examples, "source").selectExpr("view AS source", "target", "hops")
-    from_hubs = near.join(hubs.toDF("source"), "source", "left_semi")
-    far = _continued_through_hubs(view_to_hubs, from_hubs).toDF("view", "target", "far_hops")
-
-    shared = views.join(far.groupBy("view", "far_hops").count(), "view")
-    itself = views.selectExpr("source", "source AS target", "CAST(NULL AS INT) AS hops")
-    own = _shortest(near.unionByName(itself)).join(views, "source", "left").join(far, ["view", "target"], "left")
-    # A node that is found both ways moves out of the shared counts, to the shorter of its two distances.
-    changes = (
-        shared.selectExpr("source AS node", "far_hops AS hops", "false AS is_self", "count AS nodes")
-        .union(own.selectExpr("source", "far_hops", "false", "-1"))
-        .union(own.selectExpr("source", "least(hops, far_hops)", "source = target", "1"))
-        .where("hops IS NOT NULL")
+    nodes = as_work_table(degrees(links))
+    # A node with no link in and one out reaches what its target does, and so needs no search of its own.
+    feeders = nodes.where("links_in = 0 AND links_out = 1").selectExpr("node AS source")
+    searched = as_work_table(links.join(feeders, "source", "left_anti"))
+    placed = with_row_numbers(as_work_table(components(searched)), ["component", "node"], "place")
+    own = placed.selectExpr(
+        "node",
+        f"place DIV {_BLOCK_NODES} AS block",
+        "0 AS hops",
+        *(
+            f"IF(place % {_BLOCK_NODES} DIV 64 = {number}, shiftleft(1L, int(place % 64)), 0L) AS {word}"
+            for number, word in enumerate(_WORDS)
+        ),
     )
-    return changes.groupBy("node", "hops", "is_self").agg(F.sum("nodes").alias("nodes")).where("nodes > 0")
+    own = as_work_table(own)
+    found = _search(searched, own, hops_per_pass)
+
+    bit_count = F.expr(" + ".join(f"bit_count({word})" for word in _WORDS))
+    counted = found.groupBy("node").agg((F.sum(bit_count) - 1).alias("reached"), F.max("hops").alias("max_hops"))
+    totals = as_work_table(counted)
+    fed = look_up(links.join(feeders, "source"), totals.withColumnRenamed("node", "target"), "target").fillna(0)
+    totals = totals.union(fed.selectExpr("source", "reached + 1", "max_hops + 1"))
+    joined = nodes.join(totals, "node", "left").join(_on_cycles(searched, own, found), "node", "left")
+    return joined.drop("links_in").fillna({"reached": 0, "max_hops": 0, "on_cycle": False})
+
+
+def _search(links: DataFrame, own: DataFrame, hops_per_pass: int) -> DataFrame:
+    """``node``, ``block``, ``hops`` and the bits of the nodes to which that is the shortest distance."""
+    found = frontier = own
+    nearer = Window.partitionBy("node", "block").orderBy("hops").rowsBetween(Window.unboundedPreceding, -1)
+    unseen = {word: F.col(word).bitwiseAND(F.bitwise_not(F.zeroifnull(F.bit_or(word).over(nearer)))) for word in _WORDS}
+    union_of_bits = [F.bit_or(word).alias(word) for word in _WORDS]
+    depth = 0
+    while not frontier.isEmpty():
+        steps = []
+        for depth in range(depth + 1, depth + hops_per_pass + 1):
+            offers = links.join(frontier.withColumnRenamed("node", "target"), "target")
+            frontier = offers.groupBy(F.col("source").alias("node"), "block").agg(*union_of_bits)
+            steps.append(frontier.withColumn("hops", F.lit(depth)))
+        known = found.groupBy("node", "block").agg(*union_of_bits).withColumn("hops", F.lit(0))
+        first_seen = reduce(DataFrame.unionByName, steps, known).withColumns(unseen)
+        new = as_work_table(first_seen.where(f"hops > 0 AND ({' | '.join(_WORDS)}) != 0"))
+        found, frontier = found.unionByName(new), new.where(F.col("hops") == depth)
+    return found
+
+
+def _on_cycles(links: DataFrame, own: DataFrame, found: DataFrame) -> DataFrame:
+    """The nodes whose own bit is among those that one of their targets reaches."""
+    mine = own.selectExpr("node AS source", "block", *(f"{word} AS own_{word}" for word in _WORDS))
+    onward = links.join(mine, "source").join(found.withColumnRenamed("node", "target"), ["target", "block"])
+    returns = onward.where(" OR ".join(f"({word} & own_{word}) != 0" for word in _WORDS))
+    return returns.selectExpr("source AS node", "true AS on_cycle").distinct()

@@ -24,6 +24,7 @@ def _links() -> list[tuple[str, str]]:
 
 LINKS = _links()
 NODES = sorted({node for link in LINKS for node in link})
+REACH = ("node", "links_out", "reached", "max_hops", "on_cycle")
 
 
 def distances(links: list[tuple[str, str]], start: str) -> dict[str, int]:
@@ -46,22 +47,47 @@ def test_numbering_the_nodes_keeps_the_links(links, as_on_a_cluster):
     assert sorted((names[source], names[target]) for source, target in rows_of(numbered)) == LINKS
 
 
-def test_components_ignore_the_direction_of_links(links):
-    groups = defaultdict(set)
-    for node, component in rows_of(graph.components(links), "node", "component"):
-        groups[component].add(node)
-    both_ways = LINKS + [(target, source) for source, target in LINKS]
-    assert set(map(frozenset, groups.values())) == {frozenset(distances(both_ways, node)) for node in NODES}
+def numbered_links(spark, links):
+    return as_work_table(frame(spark, "source long, target long", links))
 
 
-@pytest.mark.parametrize("hub_pairs", [100_000, 100, 3], ids=["no hubs", "some hubs", "mostly hubs"])
-def test_reach_is_exact_whatever_counts_as_a_hub(links, hub_pairs):
+@pytest.mark.parametrize("links_per_task", [25, 10_000])
+def test_components_ignore_the_direction_of_links(spark, links_per_task):
+    numbered = [(NODES.index(source), NODES.index(target)) for source, target in LINKS]
+    random.Random(0).shuffle(numbered)
+    both_ways = numbered + [(target, source) for source, target in numbered]
+    found = graph.components(numbered_links(spark, numbered), links_per_task)
+    assert rows_of(found) == [(node, min(distances(both_ways, node))) for node in range(len(NODES))]
+
+
+def plain_reach(links: list[tuple[int, int]], nodes) -> list[tuple]:
     expected = []
-    for node in NODES:
-        found = distances(LINKS, node)
+    for node in nodes:
+        found = distances(links, node)
         hops = [distance for other, distance in found.items() if other != node]
         expected.append((node, hops.count(1), len(hops), max(hops, default=0), node in found))
-    assert rows_of(reach(links, hub_pairs), "node", "links_out", "reached", "max_hops", "on_cycle") == expected
+    return expected
+
+
+@pytest.mark.parametrize("hops_per_pass", [3, 8])
+def test_reach_is_exact_at_any_depth(spark, hops_per_pass):
+    numbered = [(NODES.index(source), NODES.index(target)) for source, target in LINKS] + [(-2, -1)]
+    found = reach(numbered_links(spark, numbered), hops_per_pass)
+    assert rows_of(found, *REACH) == plain_reach(numbered, range(-2, len(NODES)))
+
+
+def test_a_tangle_is_searched_without_a_row_per_pair(spark, monkeypatch):
+    pick, written = random.Random(0).randrange, []
+    tangle = [link for link in {(node, pick(5000)) for node in [*range(5000)] * 2} if link[0] != link[1]]
+
+    def counting(rows):
+        written.append((table := as_work_table(rows)).count())
+        return table
+
+    monkeypatch.setattr("signalyard.operators.reach.as_work_table", counting)
+    found = rows_of(reach(numbered_links(spark, tangle)), *REACH)
+    assert found[:40] == plain_reach(tangle, range(40))
+    assert sum(written) < sum(reached for _, _, reached, *_ in found) / 20
 
 
 def test_a_funnel_of_modest_nodes_does_not_pair_all_before_it_with_all_after_it(spark):
@@ -69,7 +95,7 @@ def test_a_funnel_of_modest_nodes_does_not_pair_all_before_it_with_all_after_it(
     leaves = spark.range(200 * 200).selectExpr("'leaf' || id AS leaf", "'branch' || id % 200 AS branch")
     steps = "'in' || leaf, 'in' || branch, 'in' || branch, 'a', 'a', 'b', 'b', branch, branch, leaf"
     funnel = as_work_table(leaves.selectExpr(f"stack(5, {steps}) AS (source, target)").distinct())
-    kinds = reach(funnel).groupBy("max_hops", "reached").count()
+    kinds = reach(graph.with_numbered_nodes(funnel)[1]).groupBy("max_hops", "reached").count()
     assert rows_of(kinds) == [
         (0, 0, 40_000),
         (1, 200, 200),
