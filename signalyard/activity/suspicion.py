@@ -2,7 +2,8 @@
 
 A user's day is described by a few counts. What to expect of each is learned from that user's earlier active days,
 pulled toward the tenant's average while there are few of them. A count above its expectation adds its Poisson
-deviance to the score; a quiet day adds nothing.
+deviance to the score; a quiet day adds nothing. A day is scored only by what was known by its end, so later events and
+grants change no earlier score.
 """
 
 from functools import reduce
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signalyard.activity.records import distinct_events
 from signalyard.functions.text import ascii_lower, is_any_of, is_filled
-from signalyard.operators.joins import flag_matching
+from signalyard.operators.joins import look_up
 from signalyard.session import cut_lineage
 from signalyard.sources.raw import RawTables
 
@@ -28,8 +29,21 @@ PRIOR_DAYS = 3
 ADMIN_WEIGHT = 1.5
 
 
+def _flag_granted_by_then(rows: DataFrame, grants: DataFrame, *keys: str, flag: str) -> DataFrame:
+    first_seen = grants.groupBy(*keys).agg(F.min(F.to_date("fetched_at")).alias(flag))
+    return look_up(rows, first_seen, *keys).withColumn(flag, F.expr(f"({flag} <= activity_date) IS TRUE"))
+
+
+def _tenant_means(days: DataFrame) -> DataFrame:
+    """For each date, each signal's mean over all users' days up to it. The window sees one row per date."""
+    sums = days.groupBy("activity_date").agg(F.count("*").alias("days"), *(F.sum(each).alias(each) for each in SIGNALS))
+    so_far = Window.orderBy("activity_date")
+    means = ((F.sum(each).over(so_far) / F.sum("days").over(so_far)).alias(f"mean_{each}") for each in SIGNALS)
+    return sums.select("activity_date", *means)
+
+
 def user_days(events: DataFrame, grants: DataFrame) -> DataFrame:
-    """The signal counts per user and day. A workspace is ungranted if the user never had a role or item in it."""
+    """The signal counts per user and day. A workspace is ungranted if no poll so far showed the user a role there."""
     normalised = events.withColumns(
         {
             "user_id": ascii_lower("user_id"),
@@ -38,9 +52,10 @@ def user_days(events: DataFrame, grants: DataFrame) -> DataFrame:
         }
     )
     acts = distinct_events(normalised).where(is_filled("user_id") & F.isnotnull("created"))
+    dated = acts.withColumn("activity_date", F.to_date("created"))
     return (
-        flag_matching(acts, grants, "user_id", "workspace_id", flag="is_granted")
-        .groupBy("user_id", F.to_date("created").alias("activity_date"))
+        _flag_granted_by_then(dated, grants, "user_id", "workspace_id", flag="is_granted")
+        .groupBy("user_id", "activity_date")
         .agg(
             F.count("*").alias("events"),
             F.count_if(~F.hour("created").between(*WORKING_HOURS_UTC)).alias("night_events"),
@@ -68,17 +83,17 @@ def suspicious_user_scores(spark: SparkSession, data_dir: str, threshold: float
         {"user_id": ascii_lower("principal_id"), "workspace_id": ascii_lower("workspace_id")}
     )
     days = cut_lineage(user_days(raw["audit_events"], grants))
-    tenant_means = days.agg(*(F.coalesce(F.avg(signal), F.lit(0.0)) for signal in SIGNALS)).first()
+    days = look_up(days, _tenant_means(days), "activity_date")
 
     # However active a user is, they have only one row per day here.
     earlier = Window.partitionBy("user_id").orderBy("activity_date").rowsBetween(Window.unboundedPreceding, -1)
     history = F.count("*").over(earlier) + PRIOR_DAYS
     habits = {
-        f"usual_{signal}": (F.zeroifnull(F.sum(signal).over(earlier)) + PRIOR_DAYS * mean) / history
-        for signal, mean in zip(SIGNALS, tenant_means)
+        f"usual_{signal}": (F.zeroifnull(F.sum(signal).over(earlier)) + PRIOR_DAYS * F.col(f"mean_{signal}")) / history
+        for signal in SIGNALS
     }
     admins = grants.where(is_any_of("role_name", ["admin"]))
-    compared = flag_matching(days.withColumns(habits), admins, "user_id", flag="is_admin")
+    compared = _flag_granted_by_then(days.withColumns(habits), admins, "user_id", flag="is_admin")
 
     surprises = {signal: _surprise(signal) for signal in SIGNALS}
     score = reduce(add, surprises.values()) * F.when(F.col("is_admin"), ADMIN_WEIGHT).otherwise(1.0)

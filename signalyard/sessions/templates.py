@@ -2,9 +2,13 @@
 
 Every line is first reduced to its *shape* by one cheap step, which turns each number into 0. All further work is
 done on the far fewer distinct shapes. Parts that are variable on sight, such as ids and paths, are masked. The
-remaining variables are learned: a word is one if many messages differ in that word and in nothing else.
+remaining variables are learned. Messages of one length are split by their most telling words until each group is
+mostly constant, and the places that still vary in a group are masked. Templates that then differ in one word and in
+nothing else are merged, until nothing changes.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +21,10 @@ from signalyard.sessions.records import FAILED_STATES, current_sessions
 from signalyard.sources.raw import RawTables
 
 WILDCARD = "<*>"
-# What is masked on sight, in this order: the leading time, addresses, paths, the arguments of a call, words with a
-# digit in them, and the repeats of a word.
+# What is masked on sight, in this order: the kind of white space, the leading time, addresses, paths, the arguments of
+# a call, words with a digit in them, and the repeats of a word.
 MASKS = (
+    (r"[\s\p{Z}]++", " "),
     (r"\A\d+[-/]\d+[-/]\d+[T ]\d+:\d+\S*\s*", ""),
     (r"\b[A-Za-z]++://\S++", "<url>"),
     (r"(?<!\S)/\S++", "<path>"),
@@ -27,8 +32,6 @@ MASKS = (
     (r"(?<![\w.-])[A-Za-z_.-]*+\d[\w.-]*+", WILDCARD),
     (r"(?<!\S)(\S++)(?: \1(?!\S)){2,}+", "$1 <repeated>"),
 )
-# A pass can find variables that were hidden by those which the pass before has found.
-LEARNING_PASSES = 2
 # How many standard errors above the other sessions' failure rate a template must be to count as going with failure.
 SIGNIFICANCE = 3.0
 
@@ -50,17 +53,54 @@ def masked(line: Column | str) -> Column:
 
 
 def learn_templates(shapes: DataFrame, min_variants: int) -> DataFrame:
-    """The ``template`` of each distinct ``shape`` that is not blank."""
+    """The ``template`` of each distinct ``shape`` that is not blank, given its number of ``lines``.
+
+    A place is a variable only if at least ``min_variants`` different words stand there; fewer are different messages.
+    """
     learned = as_work_table(shapes.withColumn("template", masked("shape"))).where("template != ''")
-    for _ in range(LEARNING_PASSES):
-        variables = _variable_places(learned.select("template").distinct(), min_variants)
-        widened = F.transform(
-            F.split("template", " "),
-            lambda word, place: F.when(F.array_contains("places", place), WILDCARD).otherwise(word),
-        )
+    learned = _grouped_templates(learned, min_variants)
+    while True:
+        variables = as_work_table(_variable_places(learned.select("template").distinct(), min_variants))
+        if variables.isEmpty():
+            return learned
         marked = look_up(learned.withColumn("message_id", F.xxhash64("template")), variables, "message_id")
-        learned = as_work_table(marked.select("shape", F.array_join(widened, " ").alias("template")))
-    return learned
+        learned = as_work_table(marked.select("shape", _with_wildcards("places")))
+
+
+def _with_wildcards(places: str) -> Column:
+    def widened(word: Column, place: Column) -> Column:
+        return F.when(F.array_contains(places, place), WILDCARD).otherwise(word)
+
+    return F.array_join(F.transform(F.split("template", " "), widened), " ").alias("template")
+
+
+def _grouped_templates(messages: DataFrame, min_variants: int) -> DataFrame:
+    """Split the messages of each length, pass by pass, and mask the ``varying`` places of a group that needs no split.
+
+    A group is split by the places that have only a few words. If there are none and most places vary, it still mixes
+    several messages, and is split by the place with the fewest words, unless even those hardly ever recur.
+    """
+    waiting, finished = messages.withColumn("grouping", F.size(F.split("template", " ")).cast("bigint")), []
+    is_mixed = "2 * size(varying) > length AND lines >= 2 * steadiest.variants"
+    split_by = F.expr(f"CASE WHEN size(few) > 0 THEN few WHEN {is_mixed} THEN array(steadiest.place) END")
+    subgroup = F.expr("xxhash64(grouping, filter(split(template, ' '), (word, at) -> array_contains(split_by, at)))")
+    while not finished or not waiting.isEmpty():
+        words = waiting.selectExpr("grouping", "lines", "posexplode(split(template, ' ')) AS (place, word)")
+        places = words.groupBy("grouping", "place").agg(
+            F.count_distinct("word").alias("variants"), F.sum("lines").alias("lines")
+        )
+        groups = places.groupBy("grouping").agg(
+            F.expr("count(*) AS length"),
+            F.expr("max(lines) AS lines"),
+            F.expr("collect_list(place) FILTER (WHERE variants > 1) AS varying"),
+            F.expr(f"collect_list(place) FILTER (WHERE variants > 1 AND variants < {min_variants}) AS few"),
+            F.expr("min(struct(variants, place)) FILTER (WHERE variants > 1) AS steadiest"),
+        )
+        decisions = groups.select("grouping", "varying", split_by.alias("split_by"))
+        decided = as_work_table(look_up(waiting, decisions, "grouping"))
+        finished.append(decided.where("split_by IS NULL").select("shape", _with_wildcards("varying")))
+        waiting = decided.where("split_by IS NOT NULL").withColumn("grouping", subgroup).drop("varying", "split_by")
+    return reduce(DataFrame.union, finished)
 
 
 def _variable_places(messages: DataFrame, min_variants: int) -> DataFrame:
@@ -74,9 +114,11 @@ def _variable_places(messages: DataFrame, min_variants: int) -> DataFrame:
         "transform(split(template, ' '), (word, place) -> xxhash64(place, word)) AS hashes",
     ).withColumn("whole", F.expr("aggregate(hashes, 0L, (all, one) -> all ^ one)"))
     words = hashed.selectExpr("message_id", "whole", "posexplode(hashes) AS (place, own)")
-    contexts = words.selectExpr("message_id", "place", "whole ^ own AS context").where("context != 0")
+    is_masked = f"own = xxhash64(place, '{WILDCARD}') AS is_masked"
+    contexts = words.selectExpr("message_id", "place", "whole ^ own AS context", is_masked).where("context != 0")
     shared = contexts.groupBy("context").count().where(F.col("count") >= min_variants)
-    return only_matching(contexts, shared, "context").groupBy("message_id").agg(F.collect_set("place").alias("places"))
+    unmasked = only_matching(contexts.where("NOT is_masked"), shared, "context")
+    return unmasked.groupBy("message_id").agg(F.collect_set("place").alias("places"))
 
 
 def log_message_templates(spark: SparkSession, data_dir: str, min_variants: int = 4) -> DataFrame:
@@ -86,11 +128,23 @@ def log_message_templates(spark: SparkSession, data_dir: str, min_variants: int
     ``failure_rate``, its ``lift`` over that of all sessions with logs, a ``z_score`` against the sessions without
     the template, and whether it ``goes_with_failure``. A session that no poll saw counts as not failed.
     """
-    raw = RawTables(spark, data_dir)
+    return _templates_and_failures(RawTables(spark, data_dir), "session_logs", min_variants)
+
+
+def diagnostic_log_templates(spark: SparkSession, data_dir: str, min_variants: int = 4) -> DataFrame:
+    """Learn the recurring messages of the diagnostic logs, and find those that go with failed sessions.
+
+    The columns are those of ``log_message_templates``.
+    """
+    return _templates_and_failures(RawTables(spark, data_dir), "diagnostic_logs", min_variants)
+
+
+def _templates_and_failures(raw: RawTables, table: str, min_variants: int) -> DataFrame:
     failures = current_sessions(raw["livy_sessions"]).where(is_any_of("session_state", FAILED_STATES))
-    seen = as_work_table(flag_matching(line_shapes(raw["session_logs"]), failures, "session_id", flag="failed"))
+    seen = as_work_table(flag_matching(line_shapes(raw[table]), failures, "session_id", flag="failed"))
+    shapes = seen.groupBy("shape").agg(F.sum("lines").alias("lines"))
     templates = (
-        seen.join(learn_templates(seen.select("shape").distinct(), min_variants), "shape")
+        seen.join(learn_templates(shapes, min_variants), "shape")
         .groupBy("template", "session_id", "failed")
         .agg(F.sum("lines").alias("lines"))
         .groupBy("template")

@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 from statistics import fmean
 
 import numpy as np
@@ -14,7 +15,7 @@ from signalyard.crosscheck import expand
 from signalyard.runs import failure_model
 from signalyard.sessions.profiles import USAGE_PROFILES
 from signalyard.sources.raw import read_raw
-from tests.rows import event, log, run, sample, session
+from tests.rows import event, grant, log, run, sample, session
 from tests.support import ago, frame, iso, rows_of, run_sql, values_of
 
 
@@ -188,3 +189,22 @@ def test_planted_log_templates_are_recovered_and_the_fatal_one_is_found(spark, r
         ("ERROR lost <path>", 10, 10, True),
         ("INFO wrote <*> rows to <*>", 40, 10, False),
     ]
+
+
+def test_words_that_vary_together_are_masked_and_a_few_alternatives_are_not(spark, raw):
+    # The log lines are made up for the test.
+    names = ["".join(letters) for letters in product("bcdfg", "aeiou", "lmnprs")]
+    patterns = ["ERROR user {} cannot open table {}", "ERROR user {} cannot drop table {}", "INFO moved {} {} {}"]
+    lines = [pattern.format(*names[number::50]) for number in range(50) for pattern in patterns]
+    raw.land("diagnostic_logs", log(1, "\n".join(lines)))
+    templates = rows_of(jobs.diagnostic_log_templates(spark, raw.dir), "template", "lines")
+    assert templates == sorted((pattern.replace("{}", "<*>"), 50) for pattern in patterns)
+
+
+def test_later_events_and_grants_change_no_earlier_score(spark, raw):
+    acts = [(user, days) for user in "ab" for days in (5, 4)] + [("a", 3)] * 9
+    raw.land("audit_events", *(event(str(n), user_id=u, creation_time=iso(days=d)) for n, (u, d) in enumerate(acts)))
+    before = rows_of(jobs.suspicious_user_scores(spark, raw.dir))
+    raw.land("role_assignments", grant("a"))
+    raw.land("audit_events", *(event(f"later {number}", user_id="b") for number in range(50)))
+    assert rows_of(jobs.suspicious_user_scores(spark, raw.dir).where("activity_date < '2025-05-31'")) == before
