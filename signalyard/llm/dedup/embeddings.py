@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from signalyard.llm.dedup.binary_codes import CODE_COLUMNS, BinaryCodes
 from signalyard.llm.support.buffers import byte_matrix, byte_rows, cut_lists, flat_lists
 from signalyard.llm.support.cells import CELL, group_into_cells
-from signalyard.llm.support.components import smallest_reachable, unite
 from signalyard.llm.support.ids import one_row_per_id
 from signalyard.llm.support.workers import prepare_workers
+from signalyard.operators.graph import components, unite
 from signalyard.operators.joins import look_up
 from signalyard.session import as_work_table
 
@@ -70,11 +70,11 @@ def group_close_vectors(
     confirmed = as_work_table(fetched.applyInArrow(lambda cell: search.confirm(cell), _CONFIRMED))
 
     links = confirmed.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("n_links"))
-    linked = links.join(smallest_reachable(confirmed.where("source != target")), "node")
+    linked = links.join(components(confirmed.where("source != target")), "node")
     verdicts = classes.join(linked, "node", "left").select(
         "digest",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component_id", "node").alias("component_id"),
+        F.coalesce("component", "node").alias("component_id"),
     )
     members = look_up(coded.select("vec_id", "digest"), verdicts.where("n_links > 0"), "digest", how="inner")
     result = vectors.join(members, "vec_id", "left").select(

@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.dedup.trie import KEY_BITS, BinaryTrie
 from signalyard.llm.support.cells import group_into_cells
-from signalyard.llm.support.components import smallest_reachable, unite
 from signalyard.llm.support.ids import one_row_per_id
 from signalyard.llm.support.workers import prepare_workers
+from signalyard.operators.graph import components, unite
 from signalyard.operators.joins import look_up
 from signalyard.session import as_work_table
 
@@ -95,9 +95,9 @@ def group_fingerprints(hashed: DataFrame, max_distance: int = MAX_DISTANCE, bloc
         raise ValueError(f"the distance must lie between 0 and {KEY_BITS // 2 - 1}")
     named = hashed.where("doc_id IS NOT NULL").groupBy("fingerprint")
     leaves = as_work_table(named.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
-    components = smallest_reachable(as_work_table(_spanning_links(leaves, max_distance, block_rows)))
-    shared = look_up(leaves, components, "node").where("copies > 1 OR component_id != node")
-    firsts = shared.select("fingerprint", F.coalesce("component_id", "node").alias("first_id"))
+    linked = components(as_work_table(_spanning_links(leaves, max_distance, block_rows)))
+    shared = look_up(leaves, linked, "node").where("copies > 1 OR component != node")
+    firsts = shared.select("fingerprint", F.coalesce("component", "node").alias("first_id"))
     component = F.when(F.isnotnull("doc_id"), F.coalesce("first_id", "doc_id"))
     return look_up(hashed, firsts, "fingerprint").select("doc_id", "fingerprint", component.alias("component_id"))
 

@@ -1 +1 @@
-"""What several corpus operators share: task set-up, byte buffers, files, bounded cells and connected components."""
+"""What several corpus operators share: task set-up, byte buffers, files, ids and bounded cells."""

@@ -1,34 +1,16 @@
 """Setting a session up for operators that run Python in their tasks."""
 
-import io
-import zipfile
-from pathlib import Path
-
 from pyspark.sql import SparkSession
 
-import signalyard
-from signalyard.session import lacking, new_work_folder, prepare
-from signalyard.storage.files import Folder
+from signalyard.session import lacking, prepare, ship_library
 
 # The arrays that a task derives from a batch of texts take some twenty times the size of the batch.
 _BATCH_CONF = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 2**20)}
-_ARCHIVE = "signalyard-sources.zip"
 
 
 def prepare_workers(spark: SparkSession) -> SparkSession:
-    """Bound the batches that tasks receive, and send the library to executors that may not have it installed."""
+    """Bound the batches that tasks receive, unless the session has a bound of its own, and send them the library."""
     for key, value in lacking(prepare(spark), _BATCH_CONF).items():
         spark.conf.set(key, value)
-    if not any(name.endswith(_ARCHIVE) for name in spark.sparkContext.listFiles):
-        folder = Folder(spark, new_work_folder(spark))
-        folder.write_bytes(_ARCHIVE, _zipped_sources())
-        spark.sparkContext.addPyFile(folder.url(_ARCHIVE))
+    ship_library(spark)
     return spark
-
-
-def _zipped_sources() -> bytes:
-    package, content = Path(signalyard.__file__).parent, io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for path in package.rglob("*.py"):
-            archive.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-    return content.getvalue()
