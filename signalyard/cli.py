@@ -11,14 +11,13 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from signalyard import jobs
+from signalyard.jobs import JOBS, STORE_REPORTS
 from signalyard.plans.cycling import PARTIAL, SUMMARIES
 from signalyard.session import build_session
 from signalyard.settings import SettingsError
 from signalyard.storage.retention import expire
 from signalyard.storage.store import Store
 
-JOBS: Mapping[str, Callable[..., DataFrame]] = {name: getattr(jobs, name) for name in jobs.__all__}
 _TIME_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -48,15 +47,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="one of those that 'signalyard list' names")
     run.add_argument("--data", required=True, help="the folder of raw tables")
     run.add_argument("--store", help="the folder of stored tables, for the jobs that write")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
-    run.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
-    run.add_argument("--rows", type=int, default=20, help="how many rows to show; with 0 the result is not computed")
+    report = add("report", _run_report)
+    report.add_argument("report", choices=STORE_REPORTS)
+    for command in (run, report):
+        command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
+        command.add_argument("--out", help="write the result as Parquet to this new folder instead of showing it")
+        command.add_argument("--rows", type=int, default=20, help="how many rows to show; with 0 none is computed")
     tables = add("tables", _list_tables)
     history = add("history", _show_history)
     history.add_argument("--rows", type=int, default=20, help="how many loads to show")
     expiry = add("expire", _expire_tables)
     expiry.add_argument("--as-of", type=_read_instant, default=datetime.now(UTC), help="the default is now")
-    for command in (tables, history, expiry):
+    for command in (report, tables, history, expiry):
         command.add_argument("--store", required=True, help="the folder of stored tables")
     return parser
 
@@ -72,13 +74,22 @@ def _run_job(options: argparse.Namespace) -> int:
     job = JOBS[options.job]
     arguments = job_arguments(job, options.store, options.set)
     spark = build_session()
-    result = job(spark, options.data, **arguments)
+    _deliver(job(spark, options.data, **arguments), options)
+    summary = Store(spark, options.store).ledger.last_note(SUMMARIES, options.job) if options.store else {}
+    return 1 if summary.get("status") == PARTIAL else 0
+
+
+def _run_report(options: argparse.Namespace) -> None:
+    """Report from a store alone, without the raw tables."""
+    report = STORE_REPORTS[options.report]
+    _deliver(report(build_session(), options.store, **job_arguments(report, None, options.set)), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.out:
         result.write.parquet(options.out)
     elif options.rows:
         result.show(options.rows, truncate=40)
-    summary = Store(spark, options.store).ledger.last_note(SUMMARIES, options.job) if options.store else {}
-    return 1 if summary.get("status") == PARTIAL else 0
 
 
 def _list_tables(options: argparse.Namespace) -> None:

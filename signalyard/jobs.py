@@ -1,216 +1,57 @@
-"""Every job in one place. Each takes a Spark session and the folder of raw tables, and returns a DataFrame."""
+"""Every job by name, and as an attribute of this module: ``jobs.ingest_flow_runs(spark, data_dir)``.
 
-from signalyard.activity.forecast import capacity_load_forecast
-from signalyard.activity.loads import ingest_access_fallback, ingest_audit_pages, ingest_user_activity
-from signalyard.activity.reports import approx_active_users, user_activity_summary
-from signalyard.activity.suspicion import suspicious_user_scores
-from signalyard.capacities.loads import ingest_capacity_workloads
-from signalyard.capacities.reports import (
-    capacity_enabled_workloads,
-    capacity_high_memory,
-    capacity_run_correlation,
-    capacity_state_changes,
-    capacity_state_counts,
-    capacity_workload_overview,
-)
-from signalyard.gateways.alerts import (
-    alert_gateway_failure_rate,
-    alert_gateway_resource_pressure,
-    alert_gateway_service_errors,
-    alert_gateway_slow_queries,
-)
-from signalyard.gateways.loads import (
-    ingest_gateway_counters,
-    ingest_gateway_events,
-    ingest_gateway_executions,
-    ingest_gateway_query_starts,
-)
-from signalyard.gateways.reports import (
-    gateway_collection_check,
-    gateway_counter_pivot,
-    gateway_query_trace,
-    gateway_source_performance,
-    gateway_top_errors,
-)
-from signalyard.gateways.silence import alert_gateway_silence
-from signalyard.inventory.loads import (
-    ingest_lakehouse_inventory,
-    ingest_mirror_status,
-    ingest_ml_items,
-    ingest_realtime_items,
-    ingest_semantic_models,
-)
-from signalyard.lineage.impact import lineage_components, lineage_downstream_impact, lineage_failure_exposure
-from signalyard.lineage.links import ingest_item_lineage
-from signalyard.plans.adaptive import cycle_by_strategy
-from signalyard.plans.archive import apply_retention
-from signalyard.plans.cycles import (
-    cycle_advanced_workloads,
-    cycle_compliance,
-    cycle_comprehensive,
-    cycle_full,
-    cycle_operational,
-)
-from signalyard.plans.drilldown import cycle_spark_drilldown
-from signalyard.plans.strategy import collection_recommendations, detect_workspace_monitoring, strategy_comparison
-from signalyard.quality.audits import audit_arrivals, audit_guid_ids, audit_timestamps
-from signalyard.quality.custom_records import sink_safe_fields, validate_required_keys
-from signalyard.quality.flatten import flatten_landed_pages
-from signalyard.runs.failure_model import run_failure_model
-from signalyard.runs.loads import (
-    ingest_dataset_refreshes,
-    ingest_flow_runs,
-    ingest_notebook_runs,
-    ingest_refresh_report,
-    ingest_spark_job_runs,
-)
-from signalyard.runs.reports import approx_run_duration_percentiles, recent_runs, slow_runs
-from signalyard.runs.state import upsert_run_state
-from signalyard.runs.steps import activity_throughput, ingest_activity_runs
-from signalyard.sessions.history import ingest_history_metrics
-from signalyard.sessions.loads import ingest_item_applications, ingest_livy_sessions, ingest_spark_applications
-from signalyard.sessions.logs import ingest_session_logs
-from signalyard.sessions.profiles import usage_profile_clusters
-from signalyard.sessions.reports import failed_sessions, recent_sessions, session_state_counts
-from signalyard.sessions.resources import (
-    executor_capacity_waste,
-    ingest_active_session_usage,
-    ingest_resource_usage,
-    resource_bottlenecks,
-    session_resource_summary,
-)
-from signalyard.sessions.templates import log_message_templates
-from signalyard.streaming.activity import stream_hourly_activity, stream_notebook_outbound
-from signalyard.streaming.gateways import (
-    stream_gateway_failure_rate,
-    stream_gateway_resource_pressure,
-    stream_gateway_service_errors,
-    stream_gateway_silence,
-    stream_gateway_slow_queries,
-)
-from signalyard.streaming.runs import stream_dedup_runs, stream_landed_runs
-from signalyard.streaming.workspaces import stream_workspace_exposure
-from signalyard.uploads.batches import batch_by_bytes, batch_by_count, upload_summary
-from signalyard.uploads.payloads import export_json_payloads
-from signalyard.workspaces.alerts import (
-    alert_access_point_enabled,
-    alert_admin_outbound,
-    alert_missing_label,
-    alert_public_access,
-)
-from signalyard.workspaces.loads import ingest_access_permissions, ingest_git_status, ingest_workspace_config
-from signalyard.workspaces.reports import (
-    access_point_last_seen,
-    compliance_exposure_counts,
-    workspace_access_status,
-    workspace_config_history,
+A job is a public function of one of the subject packages whose parameters begin with ``spark`` and ``data_dir`` and are
+otherwise optional. A report over a store is the same with ``store_dir``.
+"""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
+from types import ModuleType
+
+from pyspark.sql import DataFrame
+
+SUBJECTS = (
+    "activity",
+    "capacities",
+    "gateways",
+    "inventory",
+    "lineage",
+    "plans",
+    "quality",
+    "runs",
+    "sessions",
+    "streaming",
+    "uploads",
+    "workspaces",
 )
 
-__all__ = [
-    "access_point_last_seen",
-    "activity_throughput",
-    "alert_access_point_enabled",
-    "alert_admin_outbound",
-    "alert_gateway_failure_rate",
-    "alert_gateway_resource_pressure",
-    "alert_gateway_service_errors",
-    "alert_gateway_silence",
-    "alert_gateway_slow_queries",
-    "alert_missing_label",
-    "alert_public_access",
-    "apply_retention",
-    "approx_active_users",
-    "approx_run_duration_percentiles",
-    "audit_arrivals",
-    "audit_guid_ids",
-    "audit_timestamps",
-    "batch_by_bytes",
-    "batch_by_count",
-    "capacity_enabled_workloads",
-    "capacity_high_memory",
-    "capacity_load_forecast",
-    "capacity_run_correlation",
-    "capacity_state_changes",
-    "capacity_state_counts",
-    "capacity_workload_overview",
-    "collection_recommendations",
-    "compliance_exposure_counts",
-    "cycle_advanced_workloads",
-    "cycle_by_strategy",
-    "cycle_compliance",
-    "cycle_comprehensive",
-    "cycle_full",
-    "cycle_operational",
-    "cycle_spark_drilldown",
-    "detect_workspace_monitoring",
-    "executor_capacity_waste",
-    "export_json_payloads",
-    "failed_sessions",
-    "flatten_landed_pages",
-    "gateway_collection_check",
-    "gateway_counter_pivot",
-    "gateway_query_trace",
-    "gateway_source_performance",
-    "gateway_top_errors",
-    "ingest_access_fallback",
-    "ingest_access_permissions",
-    "ingest_active_session_usage",
-    "ingest_activity_runs",
-    "ingest_audit_pages",
-    "ingest_capacity_workloads",
-    "ingest_dataset_refreshes",
-    "ingest_flow_runs",
-    "ingest_gateway_counters",
-    "ingest_gateway_events",
-    "ingest_gateway_executions",
-    "ingest_gateway_query_starts",
-    "ingest_git_status",
-    "ingest_history_metrics",
-    "ingest_item_applications",
-    "ingest_item_lineage",
-    "ingest_lakehouse_inventory",
-    "ingest_livy_sessions",
-    "ingest_mirror_status",
-    "ingest_ml_items",
-    "ingest_notebook_runs",
-    "ingest_realtime_items",
-    "ingest_refresh_report",
-    "ingest_resource_usage",
-    "ingest_semantic_models",
-    "ingest_session_logs",
-    "ingest_spark_applications",
-    "ingest_spark_job_runs",
-    "ingest_user_activity",
-    "ingest_workspace_config",
-    "lineage_components",
-    "lineage_downstream_impact",
-    "lineage_failure_exposure",
-    "log_message_templates",
-    "recent_runs",
-    "recent_sessions",
-    "resource_bottlenecks",
-    "run_failure_model",
-    "session_resource_summary",
-    "session_state_counts",
-    "sink_safe_fields",
-    "slow_runs",
-    "strategy_comparison",
-    "stream_dedup_runs",
-    "stream_gateway_failure_rate",
-    "stream_gateway_resource_pressure",
-    "stream_gateway_service_errors",
-    "stream_gateway_silence",
-    "stream_gateway_slow_queries",
-    "stream_hourly_activity",
-    "stream_landed_runs",
-    "stream_notebook_outbound",
-    "stream_workspace_exposure",
-    "suspicious_user_scores",
-    "upload_summary",
-    "upsert_run_state",
-    "usage_profile_clusters",
-    "user_activity_summary",
-    "validate_required_keys",
-    "workspace_access_status",
-    "workspace_config_history",
-]
+
+def _modules() -> Iterator[ModuleType]:
+    for subject in SUBJECTS:
+        package = importlib.import_module(f"signalyard.{subject}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            yield importlib.import_module(found.name)
+
+
+def _functions_of(folder: str) -> dict[str, Callable[..., DataFrame]]:
+    found = {}
+    for module in _modules():
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            parameters = inspect.signature(function).parameters.values()
+            required = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
+            if required == ["spark", folder] and not name.startswith("_"):
+                found[name] = function
+    return dict(sorted(found.items()))
+
+
+JOBS = _functions_of("data_dir")
+STORE_REPORTS = _functions_of("store_dir")
+__all__ = list(JOBS)
+
+
+def __getattr__(name: str) -> Callable[..., DataFrame]:
+    if job := JOBS.get(name) or STORE_REPORTS.get(name):
+        return job
+    raise AttributeError(f"there is no job {name!r}")

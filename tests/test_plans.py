@@ -6,7 +6,7 @@ import re
 import pytest
 
 from signalyard import jobs
-from signalyard.cli import JOBS
+from signalyard.jobs import JOBS
 from tests.rows import run, snapshot
 from tests.support import plan_of, values_of
 

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from signalyard import jobs
-from signalyard.cli import JOBS
+from signalyard.jobs import JOBS
 from signalyard.settings import Settings
 from signalyard.storage.store import Store
 from tests.rows import event
@@ -22,7 +22,7 @@ def rows_per_table(store: Store) -> dict[str, int]:
     retired = {root / folder for table in store.tables() for folder in store.retired(table)}
     for table in root.glob("[!_]*"):
         files = (file for file in table.rglob("*.parquet") if retired.isdisjoint(file.parents))
-        counts[table.name] = sum(pq.read_metadata(file).num_rows for file in files)
+        counts[table.name] = sum(pq.read_metadata(file).num_rows for file in files if "_parts" not in file.parts)
     return counts
 
 
