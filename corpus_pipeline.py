@@ -1,7 +1,8 @@
 """From raw documents to the layout of training sequences: filter, deduplicate, pseudonymise and pack.
 
 Each stage takes a session, the documents that the stage before has kept, and the folder of the corpus tables. All but
-the last return those documents' columns. For nulls, repeated rows and the like, see the operators that they call.
+the last return those documents' columns, extra ones included, whatever their names. Every stage reads texts of any
+length whole, looks at no column but ``doc_id`` and ``text``, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,23 +16,35 @@ from signalyard.session import as_work_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and the trees fitted to the labels. Null and empty texts go."""
+    """Keep the documents that pass the base rules and the trees fitted to the labels.
+
+    Null and empty texts go. A score of exactly one half stays. Repeated rows and rows without an id are judged alike.
+    """
     return keep_good_documents(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group whose fingerprints of 4-word shingles are linked at up to 4 bits."""
+    """Keep the smallest id of each group whose fingerprints of 4-word shingles are linked at up to 4 bits.
+
+    Null and empty texts are copies of each other. Of rows that share an id, the least text stays; rows without one do.
+    """
     return drop_near_copies(docs, shingle_words=4, max_distance=4)
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with surrogates, and set ``n_chars`` to the length of the text as it then is."""
+    """Replace personal data with surrogates, and set ``n_chars`` to the length of the text as it then is.
+
+    Every row stays, repeated or not. Null and empty texts, like all without personal data, are unchanged.
+    """
     replaced = replace_personal_data(docs, surrogate_key(spark), count=None)
     return replaced.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents, and give every piece its place in a sequence of up to 1024 tokens."""
+    """Tokenise the documents, and give every piece its place in a sequence of up to 1024 tokens.
+
+    Every row is a document. A null or empty text is just the end id. Equally long pieces are placed in input order.
+    """
     return packing_layout(docs)
 
 

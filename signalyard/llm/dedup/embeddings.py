@@ -8,6 +8,7 @@ even a crowd of near copies never becomes a row per pair.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,8 @@ _CODED = f"vec_id long, digest binary, {CODE_COLUMNS}, keys array<int>"
 _SUSPECTS = "bucket long, low int, high int, node long, copies long, partners binary"
 _CONFIRMED = "source long, target long, n_links long"
 _ROWS_PER_STEP = 256
+# A larger table needs more hash tables for the same recall. Taking them in passes bounds what is shuffled at a time.
+_TABLES_PER_PASS = 20
 
 
 def group_close_vectors(
@@ -60,12 +63,8 @@ def group_close_vectors(
     coded = as_work_table(vectors.where("vec_id IS NOT NULL").mapInArrow(search.encode, _CODED))
     classes = as_work_table(coded.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     distinct = coded.drop("digest").withColumnRenamed("vec_id", "node").join(classes.drop("digest"), "node")
-    entries = distinct.select("*", F.posexplode("keys").alias("table", "key")).withColumns(
-        {"bucket": F.xxhash64("dims", "table", "key"), "earlier_keys": F.slice("keys", 1, F.col("table"))}
-    )
-    cells = group_into_cells(entries.drop("keys", "table", "key"), block_rows)
-    # Spark would take the ``self`` of a bound method for a parameter that wants the group's key.
-    suspects = as_work_table(cells.applyInArrow(lambda cell: search.screen(cell), _SUSPECTS))
+    passes = (_screened(distinct, search, first, block_rows) for first in range(0, search.tables, _TABLES_PER_PASS))
+    suspects = reduce(DataFrame.union, passes)
     fetched = suspects.join(vectors.withColumnRenamed("vec_id", "node"), "node").groupBy(*CELL)
     confirmed = as_work_table(fetched.applyInArrow(lambda cell: search.confirm(cell), _CONFIRMED))
 
@@ -83,6 +82,17 @@ def group_close_vectors(
     return result.withColumn("kept", F.equal_null("vec_id", "component_id"))
 
 
+def _screened(coded: DataFrame, search: "_Search", first_table: int, block_rows: int) -> DataFrame:
+    """The suspects that one pass of hash tables brings together."""
+    keyed = coded.select("*", F.posexplode("keys").alias("table", "key"))
+    entries = keyed.where(F.col("table").between(first_table, first_table + _TABLES_PER_PASS - 1)).withColumns(
+        {"bucket": F.xxhash64("dims", "table", "key"), "earlier_keys": F.slice("keys", 1, F.col("table"))}
+    )
+    cells = group_into_cells(entries.drop("keys", "table", "key"), block_rows)
+    # Spark would take the ``self`` of a bound method for a parameter that wants the group's key.
+    return as_work_table(cells.applyInArrow(lambda cell: search.screen(cell), _SUSPECTS))
+
+
 @dataclass(frozen=True)
 class _Search:
     """The three steps that run in tasks.

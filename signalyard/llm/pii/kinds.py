@@ -85,12 +85,24 @@ def _ipv4(address: Column, seed: Column) -> Column:
 
 
 def _surname(surname: Column, seed: Column) -> Column:
-    """Two or more open syllables and a usual ending."""
-    places = F.sequence(F.lit(0), 2 * F.greatest(F.lit(2), (F.length(surname) / 3).cast("int")) - 1)
+    """Two open syllables, one more for each blank that ``_indented`` has added, and a usual ending."""
+    places = F.sequence(F.lit(0), 3 + 2 * (F.length(surname) - F.length(F.ltrim(surname))))
     stem = F.array_join(F.transform(places, lambda place: _pick(seed, place, _letters_like(surname, place))), "")
     return F.concat(stem, names.surname_ending(surname, F.xxhash64(seed)))
 
 
+def _longer_end(value: Column, extra: Column) -> Column:
+    return F.concat(value, F.repeat(F.right(value, F.lit(1)), extra))
+
+
+def _longer_start(value: Column, extra: Column) -> Column:
+    return F.concat(F.repeat(F.left(value, F.lit(1)), extra), value)
+
+
+def _indented(value: Column, extra: Column) -> Column:
+    return F.concat(F.repeat(F.lit(" "), extra), value)
+
+
 def _without_layout(value: Column) -> Column:
     return F.lower(F.regexp_replace(value, r"\P{Alnum}", ""))
 
@@ -114,6 +126,7 @@ class Kind:
         identity: What all spellings of a value have in common.
         draw: A surrogate for an identity from a seed, in the same form as an identity.
         spell: The surrogate, spelled the way that a value is.
+        widen: An identity in the form from which ``draw`` makes a surrogate that is longer by so many steps.
     """
 
     value: str
@@ -121,6 +134,7 @@ class Kind:
     identity: Callable[[Column], Column] = _without_layout
     draw: Callable[[Column, Column], Column] = _same_shape
     spell: Callable[[Column, Column], Column] = _in_layout_of
+    widen: Callable[[Column, Column], Column] = _longer_end
 
 
 _AS_WRITTEN = {"identity": lambda value: value, "spell": lambda surrogate, value: surrogate}
@@ -132,6 +146,7 @@ PATTERN_KINDS = {
         identity=F.lower,
         draw=_email,
         spell=_in_case_of,
+        widen=_longer_start,
     ),
     "password": Kind(
         r"""(?=[^\s"',;|<>]{0,99}\d)[^\s"',;|<>]{5,999}\p{Alnum}""",
@@ -154,4 +169,6 @@ PATTERN_KINDS = {
 
 # The words of the names that a document has. Given names come from a closed list and need no drawing.
 SURNAME, GIVEN_NAME = "surname", "given_name"
-DRAWN_KINDS = PATTERN_KINDS | {SURNAME: Kind(".*", "", names.masculine_form, _surname, names.inflected_like)}
+DRAWN_KINDS = PATTERN_KINDS | {
+    SURNAME: Kind(".*", identity=names.masculine_form, draw=_surname, spell=names.inflected_like, widen=_indented)
+}

@@ -18,7 +18,7 @@ from signalyard.operators.joins import look_up
 from signalyard.session import as_work_table, prepare
 
 _VALUES = "|".join(f"(?:{kind.lead})(?:{kind.value})" for kind in PATTERN_KINDS.values())
-_DRAWS_PER_LENGTH = 6
+_DRAWS_PER_LENGTH = 4
 _MAX_DRAWS = 60
 _SHA256_BLOCK = 64
 
@@ -48,10 +48,12 @@ def replace_personal_data(docs: DataFrame, key: bytes, count: str | None = "n_re
     drawn = _by_kind(lambda kind: kind.spell(F.col("surrogate"), F.col("value")))
     replacement = F.concat("lead", F.coalesce(drawn, names.other_given_name(F.col("value"), key))).alias("replacement")
     in_order = F.sort_array(F.collect_list(F.struct("place", "replacement")))["replacement"].alias("replacements")
-    filled = affected.join(chosen.select("number", "place", replacement).groupBy("number").agg(in_order), "number")
-    text = F.array_join(F.zip_with("gaps", "replacements", lambda gap, new: F.concat_ws("", gap, new)), "")
+    by_document = chosen.select("number", "place", replacement).groupBy("number").agg(in_order)
+    filled = affected.join(by_document, "number", "left")
+    pieces = F.zip_with("gaps", F.coalesce("replacements", F.array()), lambda gap, new: F.concat_ws("", gap, new))
+    text = F.array_join(pieces, "")
 
-    rewritten = filled.select(F.col("row").withField("text", text).alias("row"), F.size("replacements").alias("count"))
+    rewritten = filled.select(F.col("row").withField("text", text).alias("row"), (F.size("gaps") - 1).alias("count"))
     result = rows.where(~is_affected).withColumn("count", F.lit(0)).unionByName(rewritten)
     row = F.col("row").withField(f"`{count}`", F.col("count").cast("long")) if count else F.col("row")
     return result.select(row.alias("row")).select("row.*")
@@ -61,13 +63,13 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     """Add a ``surrogate`` to a table of distinct ``kind`` and ``identity``.
 
     An entity draws again if its surrogate is a real value, or is taken. Where a format is nearly used up, so that it
-    fails several times, the surrogate grows by a character.
+    fails several times, the surrogate grows by a character or a syllable. Only an IPv4 address cannot grow.
     """
     reserved = entities.select("kind", F.col("identity").alias("surrogate"))
     pending, granted = entities, []
     rivals = Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("identity"))
-    longer = F.expr(f"identity || repeat(right(identity, 1), int(draw / {_DRAWS_PER_LENGTH}))")
-    inputs = {"model": longer, "seed": keyed_digest(key, F.concat_ws("\n", "kind", "draw", "identity"))}
+    model = _by_kind(lambda kind: kind.widen(F.col("identity"), F.expr(f"int(draw / {_DRAWS_PER_LENGTH})")))
+    inputs = {"model": model, "seed": keyed_digest(key, F.concat_ws("\n", "kind", "draw", "identity"))}
     surrogate = _by_kind(lambda kind: kind.draw(F.col("model"), F.col("seed"))).alias("surrogate")
     for draw in range(_MAX_DRAWS):
         proposed = pending.withColumn("draw", F.lit(draw)).withColumns(inputs).select("kind", "identity", surrogate)

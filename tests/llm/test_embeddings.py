@@ -33,8 +33,9 @@ def test_the_bound_rules_out_nearly_all_unrelated_pairs():
     assert passing.diagonal().all() and passing.sum() < 1010
 
 
-@pytest.mark.parametrize("block_rows", [2048, 60])
-def test_links_and_groups_equal_brute_force(spark, as_on_a_cluster, block_rows):
+@pytest.mark.parametrize(("block_rows", "tables_per_pass"), [(2048, 20), (60, 6)])
+def test_links_and_groups_equal_brute_force(spark, as_on_a_cluster, monkeypatch, block_rows, tables_per_pass):
+    monkeypatch.setattr("signalyard.llm.dedup.embeddings._TABLES_PER_PASS", tables_per_pass)
     random = np.random.default_rng(1)
     vectors = list(random.standard_normal((300, 48)))
     vectors += [3 * at_cosine(vector, random.uniform(0.945, 0.955), random) for vector in vectors[:150]]
