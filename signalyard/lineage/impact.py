@@ -24,7 +24,7 @@ def _links(spark: SparkSession, data_dir: str) -> DataFrame:
 def lineage_components(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Group the linked items into data products, each named by its smallest item id, and save the links."""
     items, links = graph.with_numbered_nodes(Store(spark, store_dir).replace(LINEAGE_LINKS, _links(spark, data_dir)))
-    members = as_work_table(items.join(graph.components(links), "node"))
+    members = items.join(graph.components(links), "node")
     products = members.groupBy("component").agg(F.min("name").alias("component_id"), F.count("*").alias("size"))
     return look_up(members, products, "component").selectExpr(
         "name AS item_id",

@@ -1,7 +1,8 @@
 """Degrees, components and nearest origins in a directed graph, as repeated joins.
 
 A graph is a DataFrame of distinct ``source``, ``target`` links without self links. It is read many times, so it
-should come from a table. Every loop runs until nothing changes and writes each pass to the shared folder.
+should come from a table. Every loop runs until nothing changes and writes each pass to the shared folder, where
+only its result remains.
 """
 
 import itertools
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.operators.joins import look_up
-from signalyard.session import as_work_table, ship_library
+from signalyard.session import as_work_table, leaves_one_table, ship_library
 
 LINKS_PER_TASK = 1_000_000
 # Shortcuts on a cycle double in length with every pass, and would overflow if they were kept.
@@ -55,6 +56,7 @@ def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return roots
 
 
+@leaves_one_table
 def components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``node`` and ``component``, its smallest node, for the groups that links between 64-bit numbers connect.
 
@@ -97,6 +99,7 @@ def _follow_merges(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return joined.select("node", F.coalesce("merged_into", "group").alias("group"))
 
 
+@leaves_one_table
 def nearest_origin(links: DataFrame, origins: DataFrame) -> DataFrame:
     """``node``, ``origin`` and ``hops`` for all that the distinct ``origins`` (a ``node`` column) reach.
 

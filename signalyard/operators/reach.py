@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from signalyard.operators.graph import components, degrees
 from signalyard.operators.joins import look_up
 from signalyard.operators.ordered import with_row_numbers
-from signalyard.session import as_work_table
+from signalyard.session import as_work_table, leaves_one_table
 
 HOPS_PER_PASS = 8
 _WORDS = [f"bits_{word}" for word in range(8)]
 _BLOCK_NODES = 64 * len(_WORDS)
 
 
+@leaves_one_table
 def reach(links: DataFrame, hops_per_pass: int = HOPS_PER_PASS) -> DataFrame:
     """For every ``node``: ``links_out``, the other nodes ``reached``, the ``max_hops`` to them, and ``on_cycle``.
 
@@ -29,7 +30,7 @@ def reach(links: DataFrame, hops_per_pass: int = HOPS_PER_PASS) -> DataFrame:
     # A node with no link in and one out reaches what its target does, and so needs no search of its own.
     feeders = nodes.where("links_in = 0 AND links_out = 1").selectExpr("node AS source")
     searched = as_work_table(links.join(feeders, "source", "left_anti"))
-    placed = with_row_numbers(as_work_table(components(searched)), ["component", "node"], "place")
+    placed = with_row_numbers(components(searched), ["component", "node"], "place")
     own = placed.selectExpr(
         "node",
         f"place DIV {_BLOCK_NODES} AS block",

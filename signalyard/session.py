@@ -5,8 +5,11 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 from typing import TypeVar
 
@@ -56,6 +59,7 @@ STARTUP_CONF = {
 
 _SOURCE_ARCHIVE = "signalyard-sources.zip"
 _SHIPPING = threading.Lock()
+_REMOVALS: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -127,9 +131,34 @@ def as_work_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     Loops need this rather than ``cut_lineage``. A checkpoint keeps the planner's size estimate, which every join
     multiplies, until after a dozen passes the arithmetic on it takes longer than the work. A table has a true size.
     """
-    folder = new_work_folder(rows.sparkSession)
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_work_table(rows, partition_by, _REMOVALS.get())
+
+
+def _write_work_table(rows: DataFrame, partition_by: Sequence[str], removals: ExitStack | None) -> DataFrame:
+    spark = rows.sparkSession
+    url = removals.enter_context(Folder(spark, shared_folder(spark)).scratch()) if removals else new_work_folder(spark)
+    rows.write.partitionBy(*partition_by).parquet(url)
+    return spark.read.schema(rows.schema).parquet(url)
+
+
+@contextmanager
+def temporary_work() -> Iterator[None]:
+    """On leaving, remove the work tables that this thread has made meanwhile. Nothing may read them afterwards."""
+    with ExitStack() as removals:
+        removals.callback(_REMOVALS.reset, _REMOVALS.set(removals))
+        yield
+
+
+def leaves_one_table(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function give its result as a work table, and remove the work tables that it needed on the way."""
+
+    @wraps(compute)
+    def tidied(*arguments, **named) -> DataFrame:
+        callers_removals = _REMOVALS.get()
+        with temporary_work():
+            return _write_work_table(compute(*arguments, **named), (), callers_removals)
+
+    return tidied
 
 
 class SharedWork:

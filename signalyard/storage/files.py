@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 class Folder:
     """A root folder; all paths given to its methods are relative to it.
 
-    It removes only what it has itself published, so a wrong root cannot make a job destroy anything.
+    It removes only what it has itself made, so a wrong root cannot make a job destroy anything.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -90,6 +90,15 @@ class Folder:
             raise
         self._published.add(path)
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """Give the full path of a new folder to fill, and remove that folder afterwards."""
+        path = f"work-{uuid.uuid4().hex}"
+        try:
+            yield self.url(path)
+        finally:
+            self._file_system.delete(self._at(path), True)
+
     def discard(self, path: str) -> bool:
         """Remove a folder if it is, or lies directly in, one that this object published. Say whether it did."""
         is_own = path in self._published or path.rpartition("/")[0] in self._published

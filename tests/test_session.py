@@ -1,10 +1,12 @@
 """Session settings and the shared folder."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from signalyard.session import as_work_table, prepare, shared_folder
+from signalyard.session import as_work_table, leaves_one_table, prepare, shared_folder, temporary_work
+from signalyard.sources.raw import path_of
 
 
 def cluster_session(checkpoint_setting: str | None) -> Mock:
@@ -36,3 +38,21 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 def test_work_tables_lie_in_the_shared_folder(spark):
     folder = shared_folder(spark).removeprefix("file:")
     assert all(folder in file for file in as_work_table(spark.range(3)).inputFiles())
+
+
+def test_work_tables_go_with_the_scope_that_made_them(spark):
+    def is_on_disk(table) -> bool:
+        return all(Path(path_of(file)).exists() for file in table.inputFiles())
+
+    earlier, passes = as_work_table(spark.range(3)), []
+
+    @leaves_one_table
+    def doubled(rows):
+        passes.append(as_work_table(rows))
+        return passes[0].union(rows)
+
+    with pytest.raises(OSError), temporary_work():
+        result = doubled(earlier)
+        assert result.count() == 6 and not is_on_disk(passes[0])
+        raise OSError("stopped by the test")
+    assert not is_on_disk(result) and is_on_disk(earlier) and is_on_disk(as_work_table(earlier))
