@@ -27,6 +27,8 @@ from signalyard.storage.writing import BY_DAY, WriteOptions
 # Spark would ignore a file that is moved in with a modification time over a week older than that of the newest.
 ANY_FILE_AGE = "36500d"
 _TABLE = "_table"
+# PySpark sets up its callbacks with the first ``foreachBatch``, which two threads must not do at once.
+_FIRST_CALLBACK = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -178,7 +180,8 @@ class Stream:
             with turn:
                 on_batch(batch, batch_id)
 
-        writer = rows.writeStream.foreachBatch(in_turn)
+        with _FIRST_CALLBACK:
+            writer = rows.writeStream.foreachBatch(in_turn)
         writer = writer.trigger(processingTime=_spell(every)) if every else writer.trigger(availableNow=True)
         query = writer.start(checkpointLocation=self.store.folder.url(f"_streams/{self._name}/checkpoint"))
         try:

@@ -1,9 +1,12 @@
 import os
+from collections.abc import Callable
+from concurrent.futures import Future
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from signalyard.session import build_session
+from signalyard.session import build_session, side_by_side
 from signalyard.storage.files import Folder
 from signalyard.storage.store import Store
 from tests.support import RawFolder
@@ -25,6 +28,21 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def for_each_job(spark):
+    """Lets a fixture act side by side for the ``name`` of each selected test that uses it.
+
+    Jobs on small tables mostly wait for planning, so this is much faster than one after the other.
+    """
+
+    def act(request: pytest.FixtureRequest, action: Callable[[str], object]) -> dict[str, Future]:
+        tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+        names = [test.callspec.params["name"] for test in tests]
+        return dict(zip(names, side_by_side(spark, [partial(action, name) for name in names], threads=6)))
+
+    return act
+
+
 @pytest.fixture
 def raw(spark, tmp_path) -> RawFolder:
     """A data folder in which every raw table exists and is empty."""

@@ -10,12 +10,16 @@ from tests.support import assert_same_rows, run_sql
 STATEMENTS = crosscheck_sql()
 
 
+@pytest.fixture(scope="module")
+def sample_results(request, spark, sample_data, for_each_job):
+    return for_each_job(request, lambda name: jobs.JOBS[name](spark, str(sample_data / "sf0.01")).toArrow())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql(spark, sample_data, name):
-    data_dir = sample_data / "sf0.01"
-    expected = run_sql(STATEMENTS[name], data_dir)
+def test_job_agrees_with_its_sql(sample_results, sample_data, name):
+    expected = run_sql(STATEMENTS[name], sample_data / "sf0.01")
     assert expected.num_rows > 0
-    assert_same_rows(getattr(jobs, name)(spark, str(data_dir)).toArrow(), expected)
+    assert_same_rows(sample_results[name].result(), expected)
 
 
 @pytest.fixture(scope="module")
@@ -25,6 +29,11 @@ def mangled_dir(sample_data, tmp_path_factory):
     return folder
 
 
+@pytest.fixture(scope="module")
+def mangled_results(request, spark, mangled_dir, for_each_job):
+    return for_each_job(request, lambda name: jobs.JOBS[name](spark, str(mangled_dir)).toArrow())
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_agrees_with_its_sql_on_mangled_tables(spark, mangled_dir, name):
-    assert_same_rows(getattr(jobs, name)(spark, str(mangled_dir)).toArrow(), run_sql(STATEMENTS[name], mangled_dir))
+def test_job_agrees_with_its_sql_on_mangled_tables(mangled_results, mangled_dir, name):
+    assert_same_rows(mangled_results[name].result(), run_sql(STATEMENTS[name], mangled_dir))

@@ -1,18 +1,33 @@
 """A collector that has landed nothing yet stops no job."""
 
+import inspect
+
 import pytest
 
 from signalyard import jobs
+from signalyard.plans.cycling import SUMMARIES
 from signalyard.sources.schemas import RAW_SCHEMAS
-from tests.support import rows_of
+from signalyard.storage.store import Store
+from tests.support import RawFolder, rows_of
 
 
-@pytest.mark.parametrize("name", sorted(set(jobs.__all__) - {"audit_arrivals"}))
-def test_files_without_rows_give_no_rows(spark, raw, caplog, name):
+@pytest.fixture(scope="module")
+def on_empty_files(request, spark, tmp_path_factory, for_each_job):
+    raw = RawFolder(tmp_path_factory.mktemp("empty"))
     for table in RAW_SCHEMAS:
         raw.land(table)
-    assert getattr(jobs, name)(spark, raw.dir).collect() == []
-    assert "could not load" not in caplog.text
+
+    def rows_and_errors(name: str) -> tuple[list, list[str]]:
+        job, store = jobs.JOBS[name], Store(spark)
+        stored = {"store_dir": store.folder.root} if "store_dir" in inspect.signature(job).parameters else {}
+        return job(spark, raw.dir, **stored).collect(), store.ledger.last_note(SUMMARIES).get("errors", [])
+
+    return for_each_job(request, rows_and_errors)
+
+
+@pytest.mark.parametrize("name", sorted(set(jobs.__all__) - {"audit_arrivals"}))
+def test_files_without_rows_give_no_rows_and_fail_no_source(on_empty_files, name):
+    assert on_empty_files[name].result() == ([], [])
 
 
 @pytest.mark.parametrize(

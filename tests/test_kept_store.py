@@ -1,7 +1,6 @@
 """A store that is kept while more input lands, and that jobs share, gives what a new store would."""
 
 import random
-from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +9,6 @@ from signalyard import jobs
 from signalyard.activity.loads import DENIED_WORKSPACES
 from signalyard.crosscheck import crosscheck_sql
 from signalyard.inventory.loads import MIRRORED_DATABASES
-from signalyard.session import side_by_side
 from signalyard.sessions.resources import RESOURCE_USAGE_TABLE
 from signalyard.settings import Settings
 from signalyard.sources.schemas import RAW_SCHEMAS
@@ -21,18 +19,16 @@ LOADS = [name for name in jobs.JOBS if name.startswith(("ingest_", "cycle_", "st
 
 
 @pytest.fixture(scope="module")
-def after_three_landings(request, spark, sample_data, tmp_path_factory):
+def after_three_landings(request, spark, sample_data, tmp_path_factory, for_each_job):
     """Lands every sample table in shuffled thirds, with each selected job run on its own store after each third."""
     folder = tmp_path_factory.mktemp("landings")
-    raw, selected = RawFolder(folder / "raw"), request.session.items
-    names = [test.callspec.params["name"] for test in selected if request.fixturename in test.fixturenames]
+    raw = RawFolder(folder / "raw")
     for third in range(3):
         for table in RAW_SCHEMAS:
             rows = pq.read_table(sample_data / "sf0.001" / f"{table}.parquet").to_pylist()
             random.Random(0).shuffle(rows)
             raw.land(table, *rows[third::3])
-        actions = [partial(jobs.JOBS[name], spark, raw.dir, str(folder / name)) for name in names]
-        results = dict(zip(names, side_by_side(spark, actions, threads=4)))
+        results = for_each_job(request, lambda name: jobs.JOBS[name](spark, raw.dir, str(folder / name)))
     return results
 
 

@@ -26,12 +26,21 @@ def rows_per_table(store: Store) -> dict[str, int]:
     return counts
 
 
+@pytest.fixture(scope="module")
+def after_each_of_two_runs(request, spark, sample_data, tmp_path_factory, for_each_job):
+    stores = tmp_path_factory.mktemp("stores")
+
+    def run_and_count(name: str) -> dict[str, int]:
+        JOBS[name](spark, str(sample_data / "sf0.001"), str(stores / name))
+        return rows_per_table(Store(spark, str(stores / name)))
+
+    return for_each_job(request, lambda name: (run_and_count(name), run_and_count(name)))
+
+
 @pytest.mark.parametrize("name", WRITERS)
-def test_a_second_run_leaves_every_table_as_large_as_it_was(spark, sample_data, store, store_dir, name):
-    JOBS[name](spark, str(sample_data / "sf0.001"), store_dir)
-    first = rows_per_table(store)
-    JOBS[name](spark, str(sample_data / "sf0.001"), store_dir)
-    assert first and rows_per_table(store) == first
+def test_a_second_run_leaves_every_table_as_large_as_it_was(after_each_of_two_runs, name):
+    first, second = after_each_of_two_runs[name].result()
+    assert first and second == first
 
 
 def test_a_rerun_copes_with_partitioned_filtered_and_purged_input(spark, raw, store_dir):
