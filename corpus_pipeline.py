@@ -12,15 +12,17 @@ from signalyard.llm.dedup.simhash import drop_near_copies
 from signalyard.llm.pii.surrogates import replace_personal_data
 from signalyard.llm.quality.rules import fit_quality_model, keep_good_documents
 from signalyard.llm.queries import packing_layout, read_table, surrogate_key
-from signalyard.session import as_work_table
+from signalyard.session import new_work_folder, temporary_work
+from signalyard.storage.files import Folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and the trees fitted to the labels.
+    """Keep the documents that pass the base rules and the trees fitted to the folder's labelled documents.
 
     Null and empty texts go. A score of exactly one half stays. Repeated rows and rows without an id are judged alike.
     """
-    return keep_good_documents(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
+    model = fit_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    return keep_good_documents(docs, model)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +58,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder as Parquet, and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = as_work_table(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is written as Parquet under the stage's name, and read again.
+
+    The results go to ``out_dir``, or else to a new folder under ``spark.checkpoint.dir``. Each appears whole or not at
+    all, and one that is already there is not made again, so a run with the same ``out_dir`` goes on after a stop.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), Folder(spark, out_dir or new_work_folder(spark))
+    for name, stage in STAGES:
+        if not results.exists(name):
+            with temporary_work(), results.publishing(name) as draft:
+                stage(spark, docs, sf_dir).write.parquet(results.url(draft))
+        docs = spark.read.parquet(results.url(name))
     return docs

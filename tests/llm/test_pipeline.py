@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from signalyard.llm.queries import read_table
 from signalyard.session import as_work_table
@@ -40,3 +42,25 @@ def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert result.isEmpty()
+
+
+def test_the_quality_stage_judges_documents_that_have_no_labels(spark, corpus_dir):
+    # Made-up prose, and the same with junk after every word.
+    texts = {-1: prose(1, 300), -2: prose(1, 300).replace(" ", "### ")}
+    docs = frame(spark, DOCUMENTS, [(doc_id, text, None, None, None) for doc_id, text in texts.items()])
+    assert values_of(corpus_pipeline.filter_by_quality(spark, docs, corpus_dir), "doc_id") == [-1]
+
+
+def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    frame(spark, DOCUMENTS, [(1, "a", None, None, 1)]).write.parquet(str(tmp_path / "documents.parquet"))
+    calls = []
+
+    def count_up(spark, docs, sf_dir):
+        calls.append(values_of(docs, "doc_id"))
+        return docs.selectExpr("int(raise_error('stopped by the test')) x" if len(calls) == 2 else "doc_id + 1 doc_id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", count_up), ("second", count_up)])
+    with pytest.raises(Exception, match="stopped by the test"):
+        corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
+    assert values_of(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")), "doc_id") == [3]
+    assert calls == [[1], [2], [2]]
