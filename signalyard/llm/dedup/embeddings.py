@@ -2,7 +2,7 @@
 
 Only the codes go to the buckets in which close vectors meet. There an estimate and its confidence bound rule out
 nearly every pair. Vectors are fetched only for the pairs that remain, and these travel as one bit mask per vector, so
-even a crowd of near copies never becomes a row per pair.
+a group of near copies never becomes a row per pair.
 """
 
 import math
@@ -12,20 +12,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signalyard.llm.dedup.binary_codes import CODE_COLUMNS, BinaryCodes
+from signalyard.llm.dedup.crowds import SAMPLE_ROWS, Crowds
 from signalyard.llm.support.buffers import byte_matrix, byte_rows, cut_lists, flat_lists
 from signalyard.llm.support.cells import CELL, group_into_cells
 from signalyard.llm.support.ids import one_row_per_id
 from signalyard.llm.support.workers import prepare_workers
 from signalyard.operators.graph import components, unite
 from signalyard.operators.joins import look_up
-from signalyard.session import as_work_table
+from signalyard.session import as_work_table, leaves_one_table
 
-_CODED = f"vec_id long, digest binary, {CODE_COLUMNS}, keys array<int>"
+_CODED = f"vec_id long, digest binary, crowd int, {CODE_COLUMNS}, keys array<int>"
 _SUSPECTS = "bucket long, low int, high int, node long, copies long, partners binary"
 _CONFIRMED = "source long, target long, n_links long"
 _ROWS_PER_STEP = 256
@@ -33,6 +35,7 @@ _ROWS_PER_STEP = 256
 _TABLES_PER_PASS = 20
 
 
+@leaves_one_table
 def group_close_vectors(
     embeddings: DataFrame,
     threshold: float = 0.95,
@@ -50,15 +53,19 @@ def group_close_vectors(
     without an id, which is kept and has a null ``component_id``. Vectors of different lengths do not link. Of the rows
     that share an id, the one with the least vector counts. Other columns are ignored, and no rows give no rows.
 
-    Equal vectors are searched once. A bucket of over ``block_rows`` different ones is split over tasks. Counting the
-    links within a crowd of different near copies takes time in proportion to their pairs.
+    Equal vectors are searched once. A bucket of over ``block_rows`` different ones is split over tasks. The members
+    of a tight crowd that holds about a hundredth of the rows or more are compared only with the vectors outside it. The
+    centres of such crowds come from a sample of at most ``SAMPLE_ROWS`` vectors, on which no link depends.
     """
     if not (0 < threshold < 1 and 0 < miss_probability < 1):
         raise ValueError("the threshold and the miss probability must lie between 0 and 1")
     prepare_workers(embeddings.sparkSession)
     vectors = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), "embedding"), "vec_id", "embedding")
-    key_bits = min(max(math.ceil(math.log2(max(2 * vectors.count() / block_rows, 1))), 2), 31)
-    search = _Search(threshold, miss_probability / 2, key_bits, seed)
+    size = max(vectors.count(), 1)
+    sample = vectors.select("embedding").sample(min(SAMPLE_ROWS / size, 1.0), seed).limit(SAMPLE_ROWS).toArrow()
+    crowds = Crowds.among((matrix for _, matrix in _usable_vectors(sample["embedding"])), threshold)
+    key_bits = min(max(math.ceil(math.log2(2 * size / block_rows)), 2), 31)
+    search = _Search(threshold, miss_probability / 2, key_bits, seed, crowds)
 
     coded = as_work_table(vectors.where("vec_id IS NOT NULL").mapInArrow(search.encode, _CODED))
     classes = as_work_table(coded.groupBy("digest").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
@@ -66,7 +73,8 @@ def group_close_vectors(
     passes = (_screened(distinct, search, first, block_rows) for first in range(0, search.tables, _TABLES_PER_PASS))
     suspects = reduce(DataFrame.union, passes)
     fetched = suspects.join(vectors.withColumnRenamed("vec_id", "node"), "node").groupBy(*CELL)
-    confirmed = as_work_table(fetched.applyInArrow(lambda cell: search.confirm(cell), _CONFIRMED))
+    recomputed = fetched.applyInArrow(lambda cell: search.confirm(cell), _CONFIRMED)
+    confirmed = as_work_table(recomputed.unionByName(_links_within_crowds(distinct)))
 
     links = confirmed.groupBy(F.col("source").alias("node")).agg(F.sum("n_links").alias("n_links"))
     linked = links.join(components(confirmed.where("source != target")), "node")
@@ -82,13 +90,21 @@ def group_close_vectors(
     return result.withColumn("kept", F.equal_null("vec_id", "component_id"))
 
 
+def _links_within_crowds(coded: DataFrame) -> DataFrame:
+    """Each member of a crowd links with all that are not its own copies, and one link to the first stands for them."""
+    members = coded.where("crowd IS NOT NULL").select("crowd", "node", "copies")
+    totals = members.groupBy("crowd").agg(F.min("node").alias("target"), F.sum("copies").alias("size"))
+    # A bounded sample has a bounded number of crowds.
+    return members.join(F.broadcast(totals), "crowd").selectExpr("node AS source", "target", "size - copies AS n_links")
+
+
 def _screened(coded: DataFrame, search: "_Search", first_table: int, block_rows: int) -> DataFrame:
     """The suspects that one pass of hash tables brings together."""
     keyed = coded.select("*", F.posexplode("keys").alias("table", "key"))
     entries = keyed.where(F.col("table").between(first_table, first_table + _TABLES_PER_PASS - 1)).withColumns(
         {"bucket": F.xxhash64("dims", "table", "key"), "earlier_keys": F.slice("keys", 1, F.col("table"))}
     )
-    cells = group_into_cells(entries.drop("keys", "table", "key"), block_rows)
+    cells = group_into_cells(entries.drop("keys", "table", "key"), block_rows, crowd="crowd")
     # Spark would take the ``self`` of a bound method for a parameter that wants the group's key.
     return as_work_table(cells.applyInArrow(lambda cell: search.screen(cell), _SUSPECTS))
 
@@ -105,6 +121,7 @@ class _Search:
     miss_probability: float
     key_bits: int
     seed: int
+    crowds: Crowds
 
     @property
     def tables(self) -> int:
@@ -112,7 +129,7 @@ class _Search:
         return math.ceil(math.log(self.miss_probability) / math.log1p(-same_key))
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The digest, code and keys of every vector that can link."""
+        """The digest, crowd, code and keys of every vector that can link."""
         for batch in batches:
             for places, vectors in _usable_vectors(batch["embedding"]):
                 random = np.random.default_rng([self.seed, vectors.shape[1], self.key_bits])
@@ -122,6 +139,7 @@ class _Search:
                     {
                         "vec_id": batch["vec_id"].take(places),
                         "digest": pa.array(map(xxhash.xxh3_128_digest, vectors), pa.binary()),
+                        "crowd": self.crowds.numbers(vectors),
                         **BinaryCodes.of(vectors, self.seed).columns(),
                         "keys": cut_lists(keys, np.arange(len(places) + 1) * self.tables),
                     }
@@ -130,13 +148,15 @@ class _Search:
     def screen(self, cell: pa.Table) -> pa.Table:
         """The vectors of the pairs that the codes cannot rule out, each with a mask of its later partners among them.
 
-        A pair belongs to the first table in which it shares a key, and there to the cell of its two blocks.
+        A pair belongs to the first table in which it shares a key, and there to the cell of its two blocks, unless
+        both of its vectors are in one crowd.
         """
         cell = cell.sort_by("node")
         codes = BinaryCodes.from_columns(cell)
         signs, rounded = codes.corrected_signs(), codes.rounded()
         least = codes.least_estimates(self.threshold, self.miss_probability)
-        met_elsewhere_by = list(flat_lists(cell["earlier_keys"])[0].reshape(len(cell), -1).T)
+        crowd_or_own = pc.coalesce(cell["crowd"], pa.array(~np.arange(len(cell), dtype=np.int32))).to_numpy()
+        met_elsewhere_by = [crowd_or_own, *flat_lists(cell["earlier_keys"])[0].reshape(len(cell), -1).T]
         if cell["low"][0] != cell["high"][0]:
             met_elsewhere_by.append(cell["block"].to_numpy())
         pairs = np.zeros((len(cell), len(cell)), bool)

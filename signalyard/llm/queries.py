@@ -58,6 +58,25 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_close_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+EMBEDDING_GROUPS_SQL = """
+WITH RECURSIVE usable AS MATERIALIZED (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE list_bool_and([coalesce(isfinite(x), false) FOR x IN embedding]) AND list_bool_or([x != 0 FOR x IN embedding])
+),
+links AS MATERIALIZED (
+    SELECT one.vec_id AS source, other.vec_id AS target
+    FROM usable one JOIN usable other ON len(one.vector) = len(other.vector) AND one.vec_id != other.vec_id
+    WHERE list_cosine_similarity(one.vector, other.vector) >= 0.95
+),
+reached(vec_id, other_id) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, target FROM reached JOIN links ON other_id = source
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE source = vec_id) AS n_links, min(other_id) AS component_id,
+    vec_id = min(other_id) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal, and the group of near copies that it belongs to."""
     groups = group_near_copies(read_table(spark, data_dir, "documents"))

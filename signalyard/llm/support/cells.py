@@ -8,17 +8,36 @@ from signalyard.session import as_work_table
 CELL = ("bucket", "low", "high")
 
 
-def group_into_cells(entries: DataFrame, block_rows: int) -> GroupedData:
+def group_into_cells(entries: DataFrame, block_rows: int, crowd: str | None = None) -> GroupedData:
     """Group rows with a ``bucket`` and a ``node`` so that any two rows of a bucket meet in some group.
 
     A bucket of up to ``block_rows`` rows is one cell. A larger one is salted into blocks of about that size, and has a
     cell for each ``low`` <= ``high`` pair of blocks; a row's own is in ``block``. So nothing is capped, yet no cell has
     much over twice ``block_rows`` rows. ``entries`` is evaluated twice.
+
+    Rows with the same number in the column ``crowd`` need not meet. The largest crowd of a bucket gets blocks of its
+    own, which are paired only with the others, so its cells grow in proportion to its size and not with the square.
     """
-    crowded = entries.groupBy("bucket").count().where(F.col("count") > block_rows)
-    splits = as_work_table(crowded.select("bucket", F.ceil(F.col("count") / block_rows).cast("int").alias("blocks")))
-    sized = entries.join(splits, "bucket", "left").fillna({"blocks": 1})
-    salted = sized.withColumn("block", F.pmod(F.hash("node"), "blocks"))
-    met = salted.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    celled = met.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    return celled.drop("blocks", "other").groupBy(*CELL)
+    number = F.col(crowd) if crowd else F.lit(None).cast("int")
+    sized = entries.join(_splits(entries.select("bucket", number.alias("crowd")), block_rows), "bucket", "left")
+    sized = sized.fillna({"open_blocks": 1, "crowd_blocks": 0})
+    in_crowd, opened, salt = number == F.col("largest_crowd"), F.col("open_blocks"), F.hash("node")
+    block = F.when(in_crowd, opened + F.pmod(salt, "crowd_blocks")).otherwise(F.pmod(salt, opened))
+    partners = F.when(in_crowd, opened).otherwise(opened + F.col("crowd_blocks"))
+    met = sized.select(*entries.columns, block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)))
+    celled = met.withColumns({"low": F.least("block", "col"), "high": F.greatest("block", "col")})
+    return celled.drop("col").groupBy(*CELL)
+
+
+def _splits(entries: DataFrame, block_rows: int) -> DataFrame:
+    """Each bucket that is too large, with its ``largest_crowd``, the blocks for that, and those for the other rows."""
+    largest = F.max(F.when(F.isnotnull("crowd"), F.struct("count", "crowd"))).alias("largest")
+    buckets = entries.groupBy("bucket", "crowd").count().groupBy("bucket").agg(F.sum("count").alias("size"), largest)
+    crowd_rows = F.zeroifnull("largest.count")
+    splits = buckets.where(F.col("size") > block_rows).select(
+        "bucket",
+        F.col("largest.crowd").alias("largest_crowd"),
+        F.ceil(crowd_rows / block_rows).cast("int").alias("crowd_blocks"),
+        F.greatest(F.ceil((F.col("size") - crowd_rows) / block_rows).cast("int"), F.lit(1)).alias("open_blocks"),
+    )
+    return as_work_table(splits)

@@ -5,9 +5,11 @@ import pyarrow as pa
 import pytest
 
 from signalyard.llm.dedup.binary_codes import BinaryCodes
+from signalyard.llm.dedup.crowds import Crowds
 from signalyard.llm.dedup.embeddings import group_close_vectors
+from signalyard.llm.queries import EMBEDDING_GROUPS_SQL, embedding_groups
 from tests.llm.support import smallest_connected
-from tests.support import frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, run_sql
 
 VECTORS = "vec_id long, embedding array<float>"
 
@@ -42,6 +44,9 @@ def test_links_and_groups_equal_brute_force(spark, as_on_a_cluster, monkeypatch,
     vectors += [at_cosine(vectors[0], 0.975, random) for _ in range(250)] + [vectors[1]] * 100
     for _ in range(30):
         vectors.append(at_cosine(vectors[-1], 0.96, random))
+    # Two crowds that touch, each with a fringe of vectors just outside it, and with copies among the members.
+    for centre in (vectors[2], at_cosine(vectors[2], 0.94, random)):
+        vectors += [at_cosine(centre, random.uniform(0.98, 1), random) for _ in range(200)] + [centre] * 3
     stored = random.permutation(np.array(vectors, np.float32))
     units = stored / np.linalg.norm(stored.astype(float), axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
@@ -50,6 +55,18 @@ def test_links_and_groups_equal_brute_force(spark, as_on_a_cluster, monkeypatch,
     assert rows_of(result) == [(one, linked[one].sum() - 1, groups[one], groups[one] == one) for one in sorted(groups)]
 
 
+def test_a_crowd_holds_its_tight_members_and_every_two_of_them_link():
+    random = np.random.default_rng(2)
+    centre, cosines = random.standard_normal(3), np.linspace(0.9, 1, 500)
+    vectors = np.array([at_cosine(centre, cosine, random) for cosine in cosines])
+    members = Crowds.among([vectors[-100:]], 0.95).numbers(vectors).is_valid().to_numpy(zero_copy_only=False)
+    assert members[cosines > 0.992].all() and 0.95 <= (vectors[members] @ vectors[members].T).min() < 0.96
+
+
+def test_the_sample_vectors_are_grouped_as_their_sql_says(spark, corpus_dir):
+    assert_same_rows(embedding_groups(spark, corpus_dir).toArrow(), run_sql(EMBEDDING_GROUPS_SQL, corpus_dir))
+
+
 def test_odd_vectors_and_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = list(enumerate(unusable * 2))

@@ -9,17 +9,26 @@ from signalyard.llm.support.ids import one_row_per_id
 from tests.support import frame, rows_of, values_of
 
 
+def nodes_by_cell(cells) -> list[list[int]]:
+    listed = cells.applyInArrow(lambda cell: pa.table({"ids": [sorted(cell["node"].to_pylist())]}), "ids array<long>")
+    return values_of(listed, "ids")
+
+
 def test_all_rows_of_a_crowded_bucket_meet_in_cells_of_bounded_size(spark):
     entries = frame(spark, "bucket long, node long", [(min(node // 200, 1), node) for node in range(205)])
-    listed = group_into_cells(entries, 25).applyInArrow(
-        lambda cell: pa.table({"nodes": [sorted(cell["node"].to_pylist())]}), "nodes array<long>"
-    )
-    cells = values_of(listed, "nodes")
+    cells = nodes_by_cell(group_into_cells(entries, 25))
     assert max(map(len, cells)) < 75
     met = {pair for cell in cells for pair in combinations(cell, 2)}
     assert met == {*combinations(range(200), 2), *combinations(range(200, 205), 2)}
 
 
+def test_the_members_of_a_crowd_meet_all_others_without_being_copied(spark):
+    rows = [(0, node, 7) for node in range(1000)] + [(0, -1, None), (0, -2, 8), (0, -3, None)]
+    cells = nodes_by_cell(group_into_cells(frame(spark, "bucket long, node long, crowd int", rows), 25, "crowd"))
+    assert all(cell[:3] == [-3, -2, -1] and len(cell) < 50 for cell in cells)
+    assert sorted(node for cell in cells for node in cell[3:]) == list(range(1000))
+
+
 def test_one_row_is_left_of_each_id(spark):
     rows = [(1, "b", "x"), (1, "a", "y"), (1, "a", "y"), (2, None, "z"), (None, "c", "z"), (None, "c", "z")]
     left = one_row_per_id(frame(spark, "id long, text string, key string", rows), "id", "text")
