@@ -53,7 +53,7 @@ class AlertRule:
         measures = (F.expr(measure).alias(name) for name, measure in self.measures.items())
         return groups.select(*self.keys, *measures).where(self.condition)
 
-    def alerts(self, spark: SparkSession, folder: str, stored: bool) -> DataFrame:
+    def alerts(self, spark: SparkSession, folder: str, stored: bool = False) -> DataFrame:
         """The alerts that all the records in a data folder or store raise."""
         return self.raised(self.parts_of(self.readings(read_records(spark, folder, stored, self.kind))))
 

@@ -6,7 +6,6 @@ from dataclasses import replace
 from signalyard import jobs
 from signalyard.gateways.alerts import SLOW_QUERIES
 from signalyard.lineage.impact import LINEAGE_LINKS
-from signalyard.sources.raw import read_raw
 from tests.rows import event, execution, log, report_line, response, run, sample, snapshot
 from tests.support import ago, iso, rows_of, values_of
 
@@ -70,7 +69,7 @@ def test_a_mean_at_the_limit_is_no_alert_unless_the_rule_is_changed(spark, raw):
     raw.land("gateway_lines", *(execution(milliseconds=value) for value in (20_000, 40_000, "n/a")))
     assert jobs.alert_gateway_slow_queries(spark, raw.dir).isEmpty()
     stricter = replace(SLOW_QUERIES, condition="avg_duration_ms > 10000")
-    alerts = stricter.alerts(read_raw(spark, raw.dir, "gateway_lines"))
+    alerts = stricter.alerts(spark, raw.dir)
     assert rows_of(alerts, "window_start", "timed_queries") == [(ago(minutes=minutes), 2) for minutes in (20, 15, 10)]
 
 
