@@ -16,7 +16,7 @@ from signalyard.llm.licences.model import built_in_examples, fit_licence_model
 from signalyard.llm.licences.scan import find_notices, licences_by_document
 from signalyard.llm.pii.surrogates import replace_personal_data
 from signalyard.llm.quality.rules import fit_quality_model, judge_documents
-from signalyard.llm.tokens.bpe import decode_ids, encode_texts, id_bytes
+from signalyard.llm.tokens.bpe import encode_and_decode
 from signalyard.llm.tokens.packing import cut_into_pieces, place_pieces
 from signalyard.llm.web.archives import index_pages, read_archives, write_archives
 from signalyard.session import new_work_folder, prepare
@@ -125,12 +125,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode and decode every document; give its number of tokens and the digests of its ids and of what came back."""
     tokenizer_file = tokenizer_file or default_tokenizer_file()
-    decoded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), tokenizer_file), tokenizer_file)
-    return decoded.select(
+    return encode_and_decode(read_table(spark, data_dir, "documents"), tokenizer_file).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(id_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.expr("length(ids) DIV 4 AS n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

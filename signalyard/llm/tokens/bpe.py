@@ -11,7 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalyard.llm.support.buffers import bounds_of, cut_bytes, cut_lists, flat_bytes, flat_lists
@@ -53,18 +53,25 @@ def decode_ids(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str
     return rows.withColumn(text, decoded(ids))
 
 
-def id_bytes(ids: Column | str) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form in which trainers and checksums take them."""
+def encode_and_decode(rows: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
+    """All the rows with the ``ids`` of their ``text``, in the form of ``pack_ids``, and the text ``decoded`` from them.
 
-    @F.arrow_udf("binary")
-    def packed(lists: pa.Array) -> pa.Array:
-        return pack_ids(*flat_lists(lists))
+    This is ``encode_texts`` and then ``decode_ids`` in one step, for checking that a corpus survives its tokenizer.
+    Odd rows are treated as there, and columns with the names of the new ones are replaced.
+    """
+    codec = shared_codec(rows.sparkSession, tokenizer_file)
+
+    @F.arrow_udf("ids binary, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoded = codec.value.encode(texts)
+        return pa.StructArray.from_arrays([pack_ids(*encoded), codec.value.decode(*encoded)], ["ids", "decoded"])
 
-    return packed(ids)
+    result = there_and_back(text)
+    return rows.withColumns({"ids": result["ids"], "decoded": result["decoded"]})
 
 
 def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The ids between the bounds, in the form of ``id_bytes``."""
+    """The ids between the bounds as little-endian unsigned 32-bit integers, as trainers and checksums take them."""
     return cut_bytes(ids.astype("<u4").view(np.uint8), 4 * bounds).cast(pa.binary())
 
 
