@@ -3,8 +3,13 @@
 Each stage takes a session, the documents that the stage before has kept, and the folder of the corpus tables. All but
 the last return those documents' columns, extra ones included, whatever their names. Every stage reads texts of any
 length whole, looks at no column but ``doc_id`` and ``text``, and gives no rows for no rows.
+
+As a program: ``spark-submit corpus_pipeline.py --data CORPUS --out RESULTS``.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +17,7 @@ from signalyard.llm.dedup.simhash import drop_near_copies
 from signalyard.llm.pii.surrogates import replace_personal_data
 from signalyard.llm.quality.rules import fit_quality_model, keep_good_documents
 from signalyard.llm.queries import packing_layout, read_table, surrogate_key
-from signalyard.session import new_work_folder, temporary_work
+from signalyard.session import build_session, new_work_folder, temporary_work
 from signalyard.storage.files import Folder
 
 
@@ -71,3 +76,19 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
                 stage(spark, docs, sf_dir).write.parquet(results.url(draft))
         docs = spark.read.parquet(results.url(name))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the stages, or those that an earlier run left undone, and print how many rows each has kept."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("--out", required=True, help="the folder in which each stage keeps its result")
+    options = parser.parse_args(arguments)
+    spark = build_session()
+    run(spark, options.data, options.out)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.out}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

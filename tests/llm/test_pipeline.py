@@ -64,3 +64,14 @@ def test_a_stopped_run_goes_on_after_its_last_whole_stage(spark, tmp_path, monke
         corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out"))
     assert values_of(corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")), "doc_id") == [3]
     assert calls == [[1], [2], [2]]
+
+
+def test_the_program_prints_what_each_stage_has_kept(spark, tmp_path, monkeypatch, capsys):
+    spark.range(5).toDF("doc_id").write.parquet(str(tmp_path / "documents.parquet"))
+
+    def drop_the_first(spark, docs, sf_dir):
+        return docs.orderBy("doc_id").offset(1)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", drop_the_first), ("second", drop_the_first)])
+    corpus_pipeline.main(["--data", str(tmp_path), "--out", str(tmp_path / "out")])
+    assert capsys.readouterr().out == "first 4\nsecond 3\n"
