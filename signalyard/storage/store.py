@@ -75,8 +75,7 @@ class Store:
         """Of a table that keeps the history of a state, the rows that held at the writer's last load."""
         holding = self.ledger.last_part(CURRENT, f"{_DIGEST} array<bigint>", table.name, writer)
         if holding is None:
-            first = [load_id(load) for load in self.ledger.loads(table.name, writer)]
-            return self.read_with_folders(table).where(F.col(LOAD_ID).isin(first)).drop(LOAD_ID, EVENT_DATE)
+            return self._written_by(table, writer)
         digest = row_digest(table, self.ledger.last_note(table.name, writer)["identity"])
         return only_matching(self.read(table).select("*", digest), holding, _DIGEST).drop(_DIGEST)
 
@@ -158,6 +157,14 @@ class Store:
             self.append(table, rows, load, note)
         self._discard(table, retired)
 
+    def _written_by(self, table: Table, writer: str) -> DataFrame:
+        """A writer's rows. Those that a revision has moved are known to be its own only if it has the table alone."""
+        own, revisions = (self.ledger.loads(table.name, name) for name in (writer, REVISION))
+        if own and {*own, *revisions} == set(self.ledger.loads(table.name)):
+            return self.read(table)
+        rows = self.read_with_folders(table).where(F.col(LOAD_ID).isin([load_id(load) for load in own]))
+        return rows.drop(LOAD_ID, EVENT_DATE)
+
     def _discard(self, table: Table, retired: Sequence[str]) -> None:
         """Remove the retired folders that this run wrote. Those of earlier runs are left to the storage's owner."""
         if left := [folder for folder in retired if not self.folder.discard(folder)]:

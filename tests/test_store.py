@@ -107,6 +107,15 @@ def test_a_rerun_of_a_listing_adds_only_what_is_new_and_revives_nothing_expired(
     assert values_of(jobs.ingest_ml_items(spark, raw.dir, store_dir), "item_id") == ["a", "b"]
 
 
+def test_a_state_stays_current_when_expiry_rewrites_its_day(spark, raw, store, store_dir):
+    times = {"expired": ago(days=60, hours=7), "kept": ago(days=60, hours=5), "new": ago(hours=9)}
+    raw.land("workspace_items", *(item(name, "MLModel", fetched_at=time) for name, time in times.items()))
+    jobs.ingest_ml_items(spark, raw.dir, store_dir)
+    expire(store, MACHINE_LEARNING_ITEMS.table, ago(hours=6))
+    assert values_of(store.current(MACHINE_LEARNING_ITEMS.table), "item_id") == ["kept", "new"]
+    assert store.current(MACHINE_LEARNING_ITEMS.table, "stranger").isEmpty()
+
+
 def test_a_cutoff_inside_a_day_removes_exactly_the_older_rows_from_disk(spark, store, store_dir):
     append_times(store, ago(days=5), ago(days=2, hours=6, microseconds=1), ago(days=2, hours=6), ago(days=1))
     for _ in range(2):
