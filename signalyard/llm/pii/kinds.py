@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from signalyard.llm.pii import names
 
+# Most words are in lower case and followed by more prose. No mention begins like that, so no kind is tried on them.
+_PLAIN_WORD = r"\p{Ll}++(?: \p{Ll}|[,.] )"
 # A mention neither starts nor ends inside a word. Scripts without case, which are often written without spaces, part.
-START = r"(?<![\p{LC}\d])"
+START = rf"(?<![\p{{LC}}\d])(?!{_PLAIN_WORD})"
 END = r"(?![\p{LC}\d])"
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
