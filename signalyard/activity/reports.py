@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from signalyard.activity.records import distinct_events, event_workspace
 from signalyard.functions.text import ascii_lower, is_filled, or_empty
 from signalyard.functions.times import read_time
+from signalyard.operators.joins import look_up
+from signalyard.operators.short_keys import with_short_key
 from signalyard.sources.raw import read_raw
 
 # 2 ** 14 registers give a standard error of 0.8 percent; small sets are counted exactly.
@@ -15,13 +17,15 @@ SKETCH_BITS = 14
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the events, failures and users per workspace and kind of activity, each event once."""
     polled = read_raw(spark, data_dir, "audit_events").withColumn("workspace_id", event_workspace())
-    events = distinct_events(polled).fillna({"activity": ""})
-    return events.groupBy("workspace_id", "activity").agg(
+    keyed, workspaces = with_short_key(polled, "workspace_id", "workspace_key")
+    events = distinct_events(keyed).fillna({"activity": ""})
+    summary = events.groupBy("workspace_key", "activity").agg(
         F.count("*").alias("event_count"),
         F.count_if(~F.col("is_success")).alias("failed_events"),
         F.count_distinct(ascii_lower("user_id")).alias("user_count"),
         F.max("created").alias("last_activity"),
     )
+    return look_up(summary, workspaces, "workspace_key").select("workspace_id", *summary.drop("workspace_key").columns)
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

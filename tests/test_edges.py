@@ -2,6 +2,8 @@
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from signalyard import jobs
 from signalyard.inventory.catalog import WAREHOUSES, WORKSPACE_TOTALS
 from signalyard.settings import Settings
@@ -186,6 +188,36 @@ def test_an_event_counts_as_its_first_poll_saw_it(spark, raw):
     assert rows_of(jobs.user_activity_summary(spark, raw.dir)) == [("caller", "", 2, 1, 1, ago(hours=1))]
 
 
+def test_the_activity_summary_keeps_null_keys_and_counts_repeated_rows_once(spark, raw):
+    assert rows_of(jobs.user_activity_summary(spark, raw.dir)) == []
+    events = [
+        event("moved", user_id="É", fetched_at=ago(hours=1)),
+        event("moved", workspace_id="only in a later poll"),
+        event("stayed", user_id="é", is_success=False),
+        event("upper", workspace_id="W", user_id=""),
+        event("blank", workspace_id=None, caller_workspace_id="", creation_time=None),
+        event(None, workspace_id="", caller_workspace_id=None, activity="View"),
+    ]
+    raw.land("audit_events", *events, *events)
+    raw.land("audit_events", *events)
+    assert rows_of(jobs.user_activity_summary(spark, raw.dir)) == [
+        (None, "View", 1, 0, 0, ago(hours=1)),
+        ("", "", 1, 0, 0, None),
+        ("W", "", 1, 0, 1, ago(hours=1)),
+        ("w", "", 2, 1, 2, ago(hours=1)),
+    ]
+
+
+def test_workspaces_whose_hashes_collide_are_summarised_apart(spark, raw):
+    # Both ids are made up for the test, so that they have the same hash.
+    one, other = "DSjp2kxfyOjVuCjb", "workspace-000001"
+    unowned = event("c", workspace_id=None, caller_workspace_id=None)
+    raw.land("audit_events", event("a", workspace_id=one), event("b", workspace_id=other), unowned)
+    assert spark.range(1).where(F.xxhash64(F.lit(one)) == F.xxhash64(F.lit(other))).count() == 1
+    summary = jobs.user_activity_summary(spark, raw.dir)
+    assert rows_of(summary, "workspace_id", "event_count") == [(None, 1), (one, 1), (other, 1)]
+
+
 def test_strategies_avoid_what_may_overlap(spark, raw):
     raw.land("workspace_items", item("a", "Report"))
     raw.land("workspace_snapshots", snapshot("unlisted"), snapshot("unlisted too"))

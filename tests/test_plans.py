@@ -57,6 +57,14 @@ def test_a_filter_on_a_field_does_not_split_the_line_again(spark, data_dir):
     assert plan_of(jobs.gateway_top_errors(spark, data_dir)).count("split(") == 1
 
 
+def test_the_activity_summary_shuffles_events_without_their_workspace_id(spark, data_dir, as_on_a_cluster):
+    plan = plan_of(jobs.user_activity_summary(spark, data_dir))
+    of_events = [columns for columns in re.findall(r"\) Exchange\nInput (.*)", plan) if "activity#" in columns]
+    assert of_events
+    assert not any("workspace_id#" in columns for columns in of_events)
+    assert "row_number(), 1, Partial" in plan
+
+
 def test_reports_skip_the_old_days_of_a_partitioned_table_and_other_jobs_read_it_too(spark, raw):
     def land_on(day: str, table: str, row: dict) -> None:
         folder = raw.path(table) / f"event_date={day}"
