ingest_workspace_config: pair and gather polls in one shuffle

Symptom: Loading 4 MB of configuration polls shuffled 46 MB.
Evidence: Whole responses crossed two shuffles: 27 MB to pair each poll's admin and limited response, then 19 MB to gather the days for the write.
Fix: A table's first load sends the flattened responses through one range shuffle by day, workspace and poll, which serves both; heaps of repeated rows are merged ahead of it. Later loads keep both shuffles and gain only from the flattened rows.
Effect: at 1 GB of input CPU 267 -> 294 s, shuffle 0.53 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 218 -> 71 MB; at 6 GB of input CPU 566 -> 460 s, shuffle 3.27 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.93 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 285 -> 218 MB; with hot keys, at 1 GB of input CPU 261 -> 220 s, shuffle 0.52 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.15 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 218 -> 71 MB.

@@ -45,6 +45,8 @@ class Loader:
         in_time_order: See ``WriteOptions``; it holds where a loader does not shuffle, or loads a single listing.
         scope: The column, or SQL expression, by which cycles account for the rows.
         name: Tells apart the loaders that share a table.
+        build_gathered: Gives the rows of ``build`` already ``gathered`` (see ``WriteOptions``), which spares the write
+            its shuffle. It is not used where stored rows must be left out, as that join scatters the days again.
     """
 
     table: Table
@@ -60,6 +62,7 @@ class Loader:
     in_time_order: bool = False
     scope: str = "workspace_id"
     name: str = "load"
+    build_gathered: Callable[[RawTables, Settings], DataFrame] | None = None
 
     def only_for(self, table: str, column: str, wanted: DataFrame) -> Self:
         """The loader as if a raw table had only the rows whose ``column`` is in the one of ``wanted``.
@@ -75,7 +78,7 @@ class Loader:
 
         awaits = Awaits(self.awaits.key, known) if self.follows else None
         narrowed = replace(self, build=lambda raw, settings: self.build(narrow(raw), settings), awaits=awaits)
-        return replace(narrowed, in_time_order=False)
+        return replace(narrowed, in_time_order=False, build_gathered=None)
 
     def written(self, rows: DataFrame) -> DataFrame:
         """Those of some built rows that a write keeps, in the shape of the table."""
@@ -114,9 +117,10 @@ class Job:
             log.info("%s: no new files", table.name)
             return WriteReport(table.name)
         raw, note, parts = found
-        built = rows = loader.build(raw, self.settings)
         identity = loader.identity if loader.follows else loader.identity or table.columns
         adds_to_history = bool(identity) and self.store.holds(table)
+        gathered = bool(loader.build_gathered) and not adds_to_history
+        built = rows = (loader.build_gathered if gathered else loader.build)(raw, self.settings)
         if adds_to_history:
             built = cut_lineage(table.conform(rows, *loader.skip_flags, *loader.count_flags))
             rows = self.store.unseen(table, built, identity)
@@ -128,7 +132,7 @@ class Job:
         if counted_by:
             folder = [F.lit(load_id(load)).alias(LOAD_ID), F.to_date(table.time_column).alias(EVENT_DATE)]
             parts[COUNTS] = handed.groupBy(*folder, *counted_by).count()
-        options = WriteOptions(loader.skip_flags, loader.count_flags, loader.in_time_order)
+        options = WriteOptions(loader.skip_flags, loader.count_flags, loader.in_time_order, gathered)
         return self.store.append(table, rows, load, note, options, parts)
 
     def run_all(self, loaders: Sequence[Loader]) -> list[WriteReport]:

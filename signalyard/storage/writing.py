@@ -21,11 +21,13 @@ class WriteOptions:
         in_time_order: Each task holds rows of only a few days, as when they are still in the order in which they
             landed. They are then written without a shuffle. Other rows are first gathered by day, so that every task
             does not write a small file for every day.
+        gathered: The rows still lie as ``gather_by_day`` with keys left them, and have its ``event_date``.
     """
 
     skip_flags: tuple[str, ...] = ()
     count_flags: tuple[str, ...] = ()
     in_time_order: bool = False
+    gathered: bool = False
 
 
 BY_DAY = WriteOptions()
@@ -53,21 +55,27 @@ class WriteReport:
         return f"{self.table}: " + ", ".join(f"{count} {name}" for name, count in counts.items())
 
 
-def gather_by_day(rows: DataFrame, time: str) -> DataFrame:
-    """Bring the rows of each day together. Adaptive execution merges light days and splits heavy ones."""
-    return rows.withColumn(EVENT_DATE, F.to_date(time)).hint("rebalance", EVENT_DATE).drop(EVENT_DATE)
+def gather_by_day(rows: DataFrame, time: str, *keys: str) -> DataFrame:
+    """Bring the rows of each day together. Adaptive execution merges light days and splits heavy ones.
+
+    With ``keys``, heavy days are split into ranges of those instead, and the rows keep their ``event_date``. Grouping
+    them by it and the keys then takes no further shuffle, and leaves them in the order in which they are written.
+    """
+    dated = rows.withColumn(EVENT_DATE, F.to_date(time))
+    return dated.repartitionByRange(EVENT_DATE, *keys) if keys else dated.hint("rebalance", EVENT_DATE).drop(EVENT_DATE)
 
 
 def write_rows(table: Table, rows: DataFrame, url: str, options: WriteOptions) -> WriteReport:
     """Write the rows as Parquet to a draft. Rows with a skip flag, and rows without a time, fail."""
     flags = [*options.skip_flags, *options.count_flags]
-    rows = table.conform(rows, *flags)
+    rows = table.conform(rows, *flags, EVENT_DATE) if options.gathered else table.conform(rows, *flags)
     reasons_to_skip = [F.col(flag).eqNullSafe(True) for flag in options.skip_flags]
     partitions = {}
     if table.time_column:
         reasons_to_skip.append(F.isnull(table.time_column))
-        partitions[EVENT_DATE] = F.to_date(table.time_column)
-        rows = rows if options.in_time_order else gather_by_day(rows, table.time_column)
+        # Spark would sort gathered rows a second time for a day that is derived anew.
+        partitions[EVENT_DATE] = F.col(EVENT_DATE) if options.gathered else F.to_date(table.time_column)
+        rows = rows if options.in_time_order or options.gathered else gather_by_day(rows, table.time_column)
     is_skipped = _any_of(reasons_to_skip)
     is_invalid = ~is_skipped & _any_of([F.isnull(column) for column in table.required])
 

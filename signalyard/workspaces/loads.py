@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from signalyard.functions import json_values as js
 from signalyard.functions.times import read_time
 from signalyard.inventory.records import with_item_labels
+from signalyard.operators.heaps import without_heaps
 from signalyard.plans.loading import Job, Loader
 from signalyard.settings import DEFAULTS, Settings
 from signalyard.sources.responses import HTTP_FORBIDDEN, HTTP_OK, latest_responses, with_details
-from signalyard.storage.tables import Table
-from signalyard.workspaces.records import flattened
+from signalyard.storage.tables import EVENT_DATE, Table
+from signalyard.storage.writing import gather_by_day
+from signalyard.workspaces.records import flattened, with_public_access
 
 # The note on a row that was made from the limited response.
 LIMITED_NOTE = "Limited data - requires admin permissions for full workspace config"
@@ -25,21 +27,26 @@ GIT_PROVIDER_KEYS = {
 }
 
 
-def workspace_configs(snapshots: DataFrame) -> DataFrame:
+def workspace_configs(snapshots: DataFrame, *, gathered: bool = False) -> DataFrame:
     """One row per workspace and poll: the admin response, or the limited one if the admin call was denied.
 
-    A poll that has neither is flagged ``unusable_poll``.
+    A poll that has neither is flagged ``unusable_poll``. If the rows are to come ``gathered`` by ``event_date``, the
+    shuffle that brings the responses of a poll together does that as well.
     """
-    response = F.struct(*snapshots.drop("workspace_id", "fetched_at").columns)
-    polls = snapshots.groupBy("workspace_id", "fetched_at").agg(
+    dates = {name: read_time(name) for name in ("created_date", "modified_date")}
+    responses = flattened(snapshots).drop("public_access").withColumns(dates)
+    poll = ["workspace_id", "time_generated"]
+    if gathered:
+        responses = gather_by_day(without_heaps(responses, *poll, "endpoint"), "time_generated", *poll)
+        poll = [EVENT_DATE, *poll]
+    response = F.struct(*responses.drop(*poll).columns)
+    polls = responses.groupBy(*poll).agg(
         *(F.any_value(F.when(F.col("endpoint") == name, response), True).alias(name) for name in ("admin", "limited"))
     )
     chosen = F.when(F.col("admin.http_status") == HTTP_FORBIDDEN, F.col("limited")).otherwise(F.col("admin"))
     is_limited = F.col("endpoint") == "limited"
-    return flattened(polls.withColumn("chosen", chosen).select("workspace_id", "fetched_at", "chosen.*")).withColumns(
+    return with_public_access(polls.withColumn("chosen", chosen).select(*poll, "chosen.*")).withColumns(
         {
-            "created_date": read_time("created_date"),
-            "modified_date": read_time("modified_date"),
             "is_limited": is_limited,
             "note": F.when(is_limited, LIMITED_NOTE),
             "unusable_poll": ~F.col("http_status").eqNullSafe(HTTP_OK),
@@ -87,6 +94,7 @@ WORKSPACE_CONFIGS = Loader(
     identity=("workspace_id",),
     with_later_polls=True,
     skip_flags=("unusable_poll",),
+    build_gathered=lambda raw, settings: workspace_configs(raw["workspace_snapshots"], gathered=True),
 )
 
 PERMISSIONS = Loader(

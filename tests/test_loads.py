@@ -157,6 +157,37 @@ def test_the_two_responses_of_a_poll_may_land_in_different_loads(spark, raw, sto
     assert values_of(jobs.ingest_workspace_config(spark, raw.dir, store_dir), "is_limited") == [False, True]
 
 
+@pytest.mark.parametrize("is_first_load", [True, False])
+def test_odd_and_repeated_configuration_polls_count_once(spark, raw, store, store_dir, is_first_load):
+    raw.land("workspace_snapshots")
+    if not is_first_load:
+        assert rows_of(jobs.ingest_workspace_config(spark, raw.dir, store_dir)) == []
+    usable = [
+        snapshot(None, created_date="2025"),
+        snapshot("denied", endpoint="limited", display_name=" few ", created_date=iso(days=3)),
+        *[snapshot("denied", http_status=403)] * 2000,
+    ]
+    failed = [
+        snapshot("no time", fetched_at=None),
+        snapshot("no status", http_status=None),
+        snapshot("no status", endpoint="limited"),
+        snapshot("no endpoint", endpoint=None),
+        snapshot("denied twice", http_status=403),
+        snapshot("denied twice", endpoint="limited", http_status=403),
+    ]
+    for _ in range(2):
+        raw.land("workspace_snapshots", *usable, *failed)
+    configs = jobs.ingest_workspace_config(spark, raw.dir, store_dir)
+    assert rows_of(configs, "workspace_id", "workspace_name", "created_date", "is_compliant", "is_limited") == [
+        (None, "", None, False, False),
+        ("denied", " few ", ago(days=3), False, True),
+    ]
+    report = report_of(store, "workspace_configs")
+    assert (report["written"], report["flags"]) == (2, {"unusable_poll": 3})
+    # A later load reads what was polled since a time, so it never sees the row without one.
+    assert report["failed"] == (4 if is_first_load else 3)
+
+
 def test_incomplete_grants_are_loaded_and_counted_by_type(spark, raw, store, store_dir):
     complete = {"assignment_type": "Item", "principal_id": "p", "role_name": "Viewer", "item_id": "unknown"}
     raw.land("role_assignments", complete, complete, {"assignment_type": "Workspace"}, {"assignment_type": "item"})

@@ -7,6 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from signalyard.operators.heaps import without_heaps
 from signalyard.operators.joins import flag_matching, join_followed_by, look_up, only_matching, without_matching
 from signalyard.operators.latest import earliest_by, latest_by, latest_if, top_per_key
 from signalyard.operators.ordered import SLICE, OrderedRows, sorted_slices, with_row_numbers
@@ -34,6 +35,14 @@ def test_the_latest_row_keeps_its_nulls_and_is_picked_before_the_shuffle(spark):
     assert "row_number(), 1, Partial" in plan_of(latest)
 
 
+def test_a_heap_of_repeats_shrinks_to_one_row_and_no_key_is_lost(spark):
+    usual = [("a", place, 1) for place in range(9000)]
+    heaps = [(None, None, None), ("hot", 1, 5)]
+    thinned = without_heaps(shuffled_frame(spark, usual + heaps * 2000), "key", "place")
+    assert Counter(rows_of(thinned)) == Counter(usual + heaps)
+    assert "Union" not in plan_of(without_heaps(shuffled_frame(spark, usual * 2), "key", "place"))
+
+
 def test_a_later_row_that_fails_the_condition_hides_an_earlier_one_that_meets_it(spark):
     rows = shuffled_frame(spark, [("old", 0, 0), ("hidden", 2, 1), ("hidden", 3, None), ("met", 1, 0), ("met", 2, 1)])
     assert rows_of(latest_if(rows, ["key"], "place", F.col("value") == 1)) == [("met", 2, 1)]

@@ -4,11 +4,14 @@ import inspect
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from signalyard import jobs
 from signalyard.jobs import JOBS
+from signalyard.sources.raw import read_raw
+from signalyard.workspaces.loads import workspace_configs
 from tests.rows import run, snapshot
-from tests.support import plan_of, values_of
+from tests.support import ago, guid, plan_of, values_of
 
 REPORTS = [name for name, job in JOBS.items() if "store_dir" not in inspect.signature(job).parameters]
 # These broadcast the fixed rules of the strategies, or at most two rows per slice of an order.
@@ -93,3 +96,30 @@ def test_loads_that_only_map_write_and_count_each_table_in_a_single_stage(spark,
     tracker = context.statusTracker()
     stages = [len(tracker.getJobInfo(number).stageIds) for number in tracker.getJobIdsForGroup(name)]
     assert stages == [1] * len(store.tables())
+
+
+def test_a_first_configuration_load_shuffles_and_sorts_its_rows_once(spark, data_dir, store_dir, monkeypatch):
+    frame_type, plans = type(spark.range(0)), []
+    writer_of = frame_type.write.fget
+
+    def planned_writer(rows):
+        # A partitioned write sorts its rows like this, unless they are in order already.
+        plans.append(plan_of(rows.sortWithinPartitions("event_date")))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frame_type, "write", property(planned_writer))
+    jobs.ingest_workspace_config(spark, data_dir, store_dir)
+    (plan,) = plans
+    assert re.findall(r"\) (Exchange|Sort)\n", plan) == ["Exchange", "Sort"]
+    assert "data_access_roles" not in plan
+
+
+def test_a_busy_day_a_busy_workspace_and_a_repeated_poll_are_gathered_evenly(spark, raw, as_on_a_cluster):
+    usual = [snapshot(guid(number), fetched_at=ago(days=1 + number % 4)) for number in range(1000)]
+    busy = [snapshot("busy", fetched_at=ago(seconds=1 + number)) for number in range(3000)]
+    raw.land("workspace_snapshots", *usual, *busy, *[snapshot("repeated")] * 8000)
+    configs = workspace_configs(read_raw(spark, raw.dir, "workspace_snapshots"), gathered=True)
+    files = values_of(configs.groupBy(F.spark_partition_id(), "event_date").count(), "count")
+    assert sum(files) == 4001
+    assert max(files) < 800
+    assert len(files) < 8 + 4
